@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY, line_amount, or_zero, ratio
-from tillhouse.functions.parsing import parse_iso_date, parse_quantity, parse_timestamp, present
+from tillhouse.functions.parsing import parse_iso_date, parse_timestamp, present
 from tillhouse.functions.text import column_name, fold, is_sales_file
 from tillhouse.operators.asof import match_versions
 from tillhouse.operators.cleaning import BAD_CELL_REASON
@@ -27,7 +27,7 @@ LOST_MARKERS = ("", "nan", "NaT")
 def header_layouts(files: DataFrame) -> DataFrame:
     """The header layouts of sales files (`file_name`, `modified_at`, `file_bytes`) and how each is off."""
     text = F.col("file_bytes").cast("string")
-    first_line = F.regexp_extract(text, r"\A﻿?+(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)", 1)
+    first_line = F.regexp_extract(text, r"\A\uFEFF?+(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)", 1)
     names, expected = F.split("layout", ","), F.lit(SALES_COLUMNS)
     missing, extra = F.array_except(expected, names), F.array_except(names, expected)
     return (
@@ -168,7 +168,7 @@ def reprice_dead_letters(dead_letters: DataFrame, products: DataFrame, sales: Da
     """
     cells = {name: present(F.col(name), LOST_MARKERS) for name in SALES_COLUMNS if name != "price"}
     cells["transaction_date"] = parse_iso_date(F.col("transaction_date"))
-    cells["quantity"] = F.when(F.col("quantity").rlike(r"\A\d++(?:\.\d*+)?\z"), parse_quantity(F.col("quantity")))
+    cells["quantity"] = F.regexp_substr("quantity", F.lit(r"\A\d++(?=(?:\.\d*+)?\z)")).try_cast("int")
     candidates = materialize(
         dead_letters.where(F.col("rejection_reason") == BAD_CELL_REASON.format(column="price"))
         .withColumns(cells)

@@ -36,7 +36,7 @@ def abc_snapshots(sales: DataFrame, products: DataFrame, load_dates: Sequence[da
         .withColumns({"revenue": F.sum("amount").over(in_order).cast(MONEY), "until": until})
         .select("product_id", "revenue", F.explode(F.sequence("snapshot", "until")).alias("snapshot"))
     )
-    return with_abc_classes(revenues, within=["snapshot"]).select(
+    return with_abc_classes(materialize(revenues), within=["snapshot"]).select(
         F.lit(dates)[F.col("snapshot")].alias("load_date"),
         "product_id",
         "revenue",

@@ -18,9 +18,18 @@ _NUMBER = r"\A *[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *\z"
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 
 
+def is_missing(cell: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+    """Whether the cell is null or one of the markers.
+
+    `isin` generates code for every marker, which over twelve cells is more than the JVM will compile.
+    """
+    literals = ", ".join("'" + marker.replace("\\", "\\\\").replace("'", "\\'") + "'" for marker in markers)
+    return cell.isNull() | F.array_contains(F.expr(f"cast(array({literals}) AS array<string>)"), cell)
+
+
 def present(cell: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """The cell unchanged, or null if it is one of the markers."""
-    return F.when(~cell.isin(*markers), cell)
+    return F.when(~is_missing(cell, markers), cell)
 
 
 def parse_price(cell: Column) -> Column:

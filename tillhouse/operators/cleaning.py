@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import (
     MISSING_MARKERS,
+    is_missing,
     parse_compact_date,
     parse_price,
     parse_quantity,
@@ -22,7 +23,8 @@ from tillhouse.tables import SALE, SALES_COLUMNS, Table
 DUPLICATE_REASON = "duplicated transaction_id"
 BAD_CELL_REASON = 'empty or wrong data in "{column}" column'
 
-_RECEIVED = ",".join(f"{name}:string" for name in SALES_COLUMNS)
+_TYPED_COLUMNS = [name for name, kind in SALE.types.items() if kind != "string"]
+_RECEIVED = ",".join(f"{name}:string" for name in _TYPED_COLUMNS)
 JUDGED_LINES = Table(
     "judged_lines",
     f"line_id bigint, file_name string, {SALE.schema}, rejection_reason string, received struct<{_RECEIVED}>",
@@ -36,44 +38,42 @@ def judge_lines(
 
     Of the lines of one file with the same transaction id only the last counts; missing ids are all the
     same id. That line is then dropped if a cell is missing or does not parse, so a bad correction takes
-    the earlier copies with it. Dropped lines keep their cells as they came in the struct `received`.
+    the earlier copies with it. Dropped lines keep the text of their parsed cells in the struct `received`.
 
     The last line is found by an aggregate rather than a window, because a broken export may give most
     of its lines the same id.
     """
-    parsed = {name: present(F.col(f"received.{name}"), missing_markers) for name in SALES_COLUMNS}
-    parsed["transaction_date"] = parse_compact_date(F.col("received.transaction_date"))
-    parsed["price"] = parse_price(F.col("received.price"))
-    parsed["quantity"] = parse_quantity(F.col("received.quantity"))
-    parsed["load_timestamp"] = parse_timestamp(F.col("received.load_timestamp"), timestamp_formats)
-
-    copies = ["file_name", "copy_of"]
-    lines = lines.withColumn("copy_of", present(F.col("transaction_id"), missing_markers))
+    copies = ["copy_of", "file_name"]
+    lines = lines.withColumns(
+        {
+            "copy_of": present(F.col("transaction_id"), missing_markers),
+            "parsed_transaction_date": parse_compact_date(F.col("transaction_date")),
+            "parsed_price": parse_price(F.col("price")),
+            "parsed_quantity": parse_quantity(F.col("quantity")),
+            "parsed_load_timestamp": parse_timestamp(F.col("load_timestamp"), timestamp_formats),
+        }
+    )
     repeated = (
         lines.groupBy(*copies)
         .agg(F.min("line_id").alias("first_line"), F.max("line_id").alias("last_line"))
         .where("first_line < last_line")
-        .drop("first_line")
     )
-    reason = F.when(F.col("line_id") < F.col("last_line"), DUPLICATE_REASON)
+    reason = F.when(F.expr("line_id < last_line"), DUPLICATE_REASON)
     for name in SALES_COLUMNS:
-        reason = reason.when(F.col(name).isNull(), BAD_CELL_REASON.format(column=name))
-    return (
-        attach(lines, repeated, copies)
-        .withColumn("received", F.struct(*SALES_COLUMNS))
-        .withColumns(parsed)
-        .withColumn("rejection_reason", reason)
-        .withColumn("received", F.when(F.col("rejection_reason").isNotNull(), F.col("received")))
-        .select(*JUDGED_LINES.columns)
-    )
+        lost = F.isnull(f"parsed_{name}") if name in _TYPED_COLUMNS else is_missing(F.col(name), missing_markers)
+        reason = reason.when(lost, BAD_CELL_REASON.format(column=name))
+    values = (f"parsed_{name} AS {name}" if name in _TYPED_COLUMNS else name for name in SALES_COLUMNS)
+    received = f"if(rejection_reason IS NULL, NULL, struct({', '.join(_TYPED_COLUMNS)})) AS received"
+    judged = attach(lines, repeated, copies).withColumn("rejection_reason", reason)
+    return judged.selectExpr("line_id", "file_name", *values, "rejection_reason", received)
 
 
 def valid_lines(judged: DataFrame) -> DataFrame:
     """The typed, complete lines."""
-    return judged.where(F.col("rejection_reason").isNull()).select("line_id", "file_name", *SALES_COLUMNS)
+    return judged.where("rejection_reason IS NULL").selectExpr("line_id", "file_name", *SALES_COLUMNS)
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The dropped lines, with their cells as received and the reason."""
-    rejected = judged.where(F.col("rejection_reason").isNotNull())
-    return rejected.select("line_id", "file_name", "received.*", "rejection_reason")
+    cells = (f"received.{name}" if name in _TYPED_COLUMNS else name for name in SALES_COLUMNS)
+    return judged.where("rejection_reason IS NOT NULL").selectExpr("line_id", "file_name", *cells, "rejection_reason")

@@ -8,9 +8,11 @@ blocks that follow. The result is that of the plain window wherever the cuts fal
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,25 +98,21 @@ def following(value: Column | str) -> Fold:
 class Ordering:
     """Rows grouped by the columns `by` (none for one group) and ascending in the columns `order`.
 
-    `order` must be unique within a group. Creating an ordering reads these columns once to choose the
-    cuts, so pass rows that are cheap to read again. It can then scan them, or frames derived from them.
+    Creating an ordering counts the rows and reads these columns once to choose the cuts, so pass a stored
+    table. It can then scan that table or any frame with about the same groups, such as one derived from
+    it. In the scanned rows, `order` must be unique within a group.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
         self.rows, self.by, self.order = rows, list(by), list(order)
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        positions = rows.select(*by, *order)
-        draws = positions.orderBy(F.xxhash64(*by, *order)).limit(min(partitions * DRAWS_PER_PARTITION, MAX_DRAWS))
-        cuts = (
-            draws.groupBy(*by)
-            .agg(F.collect_list(F.struct(*order)).alias("draws"))
-            .where(F.size("draws") >= DRAWS_PER_PARTITION // 2)
-            .select(*by, F.inline("draws"))
-            .toArrow()
-        )
+        spark, positions = rows.sparkSession, rows.select(*by, *order)
+        wanted = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * DRAWS_PER_PARTITION, MAX_DRAWS)
+        draws = positions.sample(wanted / max(positions.count(), wanted), seed=0).toArrow()
+        groups = [tuple(draw[name] for name in by) for draw in draws.to_pylist()]
+        sizes = Counter(groups)
+        cuts = draws.filter(pa.array([sizes[group] >= DRAWS_PER_PARTITION // 2 for group in groups], pa.bool_()))
         self._cut_count = cuts.num_rows
-        self._cuts = spark.createDataFrame(cuts, positions.schema) if cuts.num_rows else None
+        self._cuts = spark.createDataFrame(cuts, positions.schema).coalesce(1) if cuts.num_rows else None
 
     def scan(self, rows: DataFrame | None = None, /, **folds: Fold) -> DataFrame:
         """Add one column per fold to `rows`, by default those that the ordering was made from."""
@@ -135,13 +133,13 @@ class Ordering:
     def _with_blocks(self, rows: DataFrame) -> DataFrame:
         """Number each row's block by a binary search for its position among the cuts."""
         position = F.struct(*self.by, *self.order)
-        cuts = overall(self._cuts, F.sort_array(F.collect_list(position)))
-        rows = rows.withColumns({"_cuts": cuts, _BLOCK: F.lit(0)})
-        for bit in reversed(range(self._cut_count.bit_length())):
-            further = F.col(_BLOCK) + (1 << bit)
-            reached = F.try_element_at("_cuts", further) <= position
-            rows = rows.withColumn(_BLOCK, F.when(reached, further).otherwise(F.col(_BLOCK)))
-        return rows.drop("_cuts")
+        strides = F.lit([1 << bit for bit in reversed(range(self._cut_count.bit_length()))])
+
+        def advance(block: Column, stride: Column) -> Column:
+            return F.when(F.try_element_at("_cuts", block + stride) <= position, block + stride).otherwise(block)
+
+        rows = rows.withColumn("_cuts", overall(self._cuts, F.sort_array(F.collect_list(position))))
+        return rows.withColumn(_BLOCK, F.aggregate(strides, F.lit(0), advance)).drop("_cuts")
 
     def _carried(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """What each block of a cut group inherits from the others: at most two rows per cut."""

@@ -24,7 +24,7 @@ def with_abc_classes(items: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     several times, so it should be a stored table.
     """
     levels = items.groupBy(*within, "revenue").agg(F.sum("revenue").alias("level"))
-    levels = Ordering(levels, within, ["revenue"]).scan(below=sum_before("level"), leading=sum_onward("level"))
+    levels = Ordering(items, within, ["revenue"]).scan(levels, below=sum_before("level"), leading=sum_onward("level"))
     leading = F.col("leading")
     whole = leading + or_zero("below")
     classes = levels.select(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.functions.csv_text import quotes_close, split_fields, split_records, unquote
+from tillhouse.functions.csv_text import quotes_close, split_fields, split_records
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.text import SALES_FILE_GLOB, column_name, is_sales_file, without_byte_order_mark
 from tillhouse.operators.ordered import Ordering, following, previous, running_sum, sum_before
@@ -90,7 +90,7 @@ def read_exports(inbox: Inbox, files: DataFrame, scanned: DataFrame, scratch: st
             "seq": F.monotonically_increasing_id(),
             "width": F.when(malformed.isNull(), len(_CELLS)).when(whole, F.size(split_fields(malformed))),
             "problem": F.lit(None).cast("string"),
-            "read_again": ~whole | F.concat_ws("", *_CELLS, malformed).contains("�"),
+            "read_again": ~whole | F.concat_ws("", *_CELLS, malformed).contains("\ufffd"),
         }
     )
     return _deliver(inbox, files, records, scratch)
@@ -129,7 +129,7 @@ def _in_utc(instant: Column) -> Column:
 def _split_into_cells(records: DataFrame) -> DataFrame:
     """Give rows with a `record` and the flag `decodable` their cells, `width` and `problem`."""
     fields = F.when(quotes_close(F.col("record")), split_fields(F.col("record")))
-    cells = {name: unquote(F.get("fields", index)) for index, name in enumerate(_CELLS)}
+    cells = {name: F.get("fields", index) for index, name in enumerate(_CELLS)}
     problem = F.when(~F.col("decodable"), UNREADABLE).when(F.col("fields").isNull(), CORRUPTED)
     return records.withColumn("fields", fields).withColumns({**cells, "width": F.size("fields"), "problem": problem})
 
