@@ -80,7 +80,8 @@ def awkward_tables(seed: int = 1) -> dict[Table, list[dict]]:
 
 def _customer(dice: _Dice) -> dict:
     email = dice.choice(["a{}@x.example", " A{}@X.example", "Ä{}@x.example", "ä{}@x.example", "no-at", " "])
-    return {"first_name": dice.choice(["Bo", "bo"]), "city": dice.choice(CITIES), "email": email.format(dice.randrange(30))}
+    first_name, city = dice.choice(["Bo", "bo"]), dice.choice(CITIES)
+    return {"first_name": first_name, "city": city, "email": email.format(dice.randrange(30))}
 
 
 def _product(dice: _Dice) -> dict:
@@ -92,7 +93,8 @@ def _history(dice: _Dice, name: str, ids: list[str], count: int, attributes) ->
     for key in dice.keys(count):
         natural = dice.skewed(ids)
         earlier = last.get(natural)
-        start = dice.moment(earlier["start_date"] - timedelta(8), 40) if earlier else dice.moment(datetime(2022, 12, 1), 400)
+        period = (earlier["start_date"] - timedelta(8), 40) if earlier else (datetime(2022, 12, 1), 400)
+        start = dice.moment(*period)
         state = earlier if earlier and dice.random() < 0.3 else attributes(dice)
         end = dice.sometimes(0.05, dice.moment(start, 900))
         validity = {"start_date": start, "end_date": end, "is_current": dice.random() < 0.9}
@@ -119,7 +121,7 @@ def _sales(dice: _Dice, customers: list[dict], products: list[dict]) -> list[dic
             sales.append({**visit, "product_sk": key, "amount": amount, "quantity": dice.randint(1, 3)})
     keys = dice.keys(len(sales))
     dice.shuffle(keys)
-    return [{**sale, "sale_id": key, "transaction_id": f"t{number}"} for number, (sale, key) in enumerate(zip(sales, keys))]
+    return [{**sale, "sale_id": keys[number], "transaction_id": f"t{number}"} for number, sale in enumerate(sales)]
 
 
 def _staging(dice: _Dice, customers: list[dict], products: list[dict]) -> list[dict]:
@@ -185,12 +187,16 @@ def _raw_lines(dice: _Dice) -> list[dict]:
 
 def _inbox_files(dice: _Dice) -> list[dict]:
     header = csv_bytes([])
-    contents = [b"", b"\r\n\n", b"\xef\xbb\xbf", header, header.decode().encode("utf-16"), b"a,b\n1,2\n", b" \n" + header]
+    contents = [b"", b"\r\n\n", b"\xef\xbb\xbf", header, header.decode().encode("utf-16")]
+    contents += [b"a,b\n1,2\n", b" \n" + header]
     contents += [header + b'1,"never closed\n2,3\n', header + b"," * 12, header.replace(b"city", b"email")]
     contents += [header.replace(b"city", b'"CITY",\xc3\x96l'), header + b'a"b,"c"d"e,"""",\\"\n\n""\n \nx\ry\r\n']
     for number in range(24):
         columns = dice.sometimes(0.3, dice.sample(SALES_COLUMNS, 12), SALES_COLUMNS)
-        dialect = {"lineterminator": dice.choice(["\n", "\r\n"]), "quoting": dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])}
+        dialect = {
+            "lineterminator": dice.choice(["\n", "\r\n"]),
+            "quoting": dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+        }
         lines = _dirty_lines(dice, 100 if number == 0 else 8, date(2025, 1, 1) + timedelta(dice.randrange(60)))
         lines += dice.sometimes(0.2, [line("g", quantity="1001")], [])
         head, _, body = csv_bytes(lines, columns, **dialect).partition(b"\n")
@@ -199,8 +205,12 @@ def _inbox_files(dice: _Dice) -> list[dict]:
     names = [f"raw_sales_{number}.csv" for number in range(len(contents))]
     misnamed = dict.fromkeys(["_raw_sales.csv", ".hidden", "raw_sales.CSV", "raw_sales.csv.gz"], header)
     files = dict(zip(names, contents)) | misnamed | {"raw_sales {ö} 1+1%20.csv": contents[-1]}
+
+    def around_a_month_start() -> datetime:
+        return datetime(2025, dice.randint(1, 3), 1) - dice.choice([timedelta(0), timedelta(seconds=1)])
+
     return [
-        {"file_name": name, "file_bytes": content, "modified_at": datetime(2025, dice.randint(1, 3), 1) - dice.choice([timedelta(0), timedelta(seconds=1)])}
+        {"file_name": name, "file_bytes": content, "modified_at": around_a_month_start()}
         for name, content in files.items()
     ]
 
@@ -222,13 +232,14 @@ def _dead_letters(dice: _Dice) -> list[dict]:
 
 
 def _ledger(dice: _Dice) -> list[dict]:
+    months = [datetime(2024, 3, 1), datetime(2024, 4, 1)]
     return [
         {
             "id": key,
             "file_name": dice.skewed([*(f"raw_sales_{number}.csv" for number in range(0, 120, 2)), None]),
             "status": dice.choice(["failed"] * 5 + ["success"] * 3 + ["FAILED", None]),
             "error_message": dice.choice(["", "𝔵" * 400, "two\nlines", None]),
-            "processed_at": dice.sometimes(0.95, dice.moment(dice.choice([datetime(2024, 3, 1), datetime(2024, 4, 1)]), 15)),
+            "processed_at": dice.sometimes(0.95, dice.moment(dice.choice(months), 15)),
         }
         for key in dice.keys(300)
     ]

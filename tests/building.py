@@ -26,6 +26,7 @@ _ARROW_TYPES = {
     "decimal(10,2)": pa.decimal128(10, 2),
     "array<string>": pa.list_(pa.string()),
 }
+_SINCE_2020 = {"start_date": datetime(2020, 1, 1), "end_date": None, "is_current": True}
 
 
 def write_table(path: Path, table: Table, rows: Sequence[dict]) -> None:
@@ -74,6 +75,32 @@ def staged(raw_id: int, day: int = 10, **values) -> dict:
     return line(f"t{raw_id}") | typed | values
 
 
+def customer(key: int, customer_id: str = "c1", **values) -> dict:
+    """A customer version that has been current since 2020 and agrees with `line`, with some values replaced."""
+    attributes = {"first_name": "Ada", "city": "Lund", "email": "ada@shop.example"}
+    return {"customer_sk": key, "customer_id": customer_id} | attributes | _SINCE_2020 | values
+
+
+def product(key: int, product_id: str = "p1", **values) -> dict:
+    """A product version that has been current since 2020 and agrees with `line`, with some values replaced."""
+    attributes = {"name": "Kettle", "price": Decimal("10.00"), "category": "Kitchen"}
+    return {"product_sk": key, "product_id": product_id} | attributes | _SINCE_2020 | values
+
+
+def sale(key: int, day: date = date(2024, 6, 1), **values) -> dict:
+    """A loaded sale of customer version 1 and product version 1, with some values replaced."""
+    return {
+        "sale_id": key,
+        "transaction_id": f"s{key}",
+        "customer_sk": 1,
+        "product_sk": 1,
+        "sale_date": day,
+        "amount": Decimal("10.00"),
+        "quantity": 1,
+        "loaded_at": datetime(day.year, day.month, day.day, 23),
+    } | values
+
+
 def csv_bytes(lines: Sequence[dict], columns: Sequence[str] = tuple(SALES_COLUMNS), **dialect) -> bytes:
     text = io.StringIO()
     writer = csv.writer(text, **{"lineterminator": "\n", **dialect})

@@ -10,15 +10,19 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import awkward_tables
 from tests.building import write_tables
+from tillhouse.operators import ordered
 from tillhouse.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # On tables this small, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Nothing may depend on the session's zone, so the tests run in one with an odd offset.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -48,6 +52,18 @@ def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables(), []))
 
 
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def source(request) -> str:
+    """Each of the three sets of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(autouse=True)
+def cut_small_groups(monkeypatch) -> None:
+    """Have the hot groups of small tables split in the way that those of large ones are."""
+    monkeypatch.setattr(ordered, "MIN_ROWS_TO_CUT", 0)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""

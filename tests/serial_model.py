@@ -133,8 +133,8 @@ class Star:
 
     def load(self, batch: list[dict], **labels) -> tuple[Star, Counter]:
         """The star after a batch in `raw_id` order, and how many rows had each outcome."""
-        customers = _merge(self.customers, batch, "customer_id", {"city": "city", "email": "email"}, {"first_name": "first_name"})
-        products = _merge(self.products, batch, "product_id", {"price": "price", "name": "product_name"}, {"category": "product_category"})
+        customers = _merge(self.customers, batch, "customer_id", ["city", "email"], "first_name")
+        products = _merge(self.products, batch, "product_id", ["price", "name"], "category")
         after, outcomes = Star(customers, products, dict(self.sales)), Counter()
         last = {row["transaction_id"]: row for row in batch}
         for row in batch:
@@ -181,29 +181,31 @@ class Star:
         return rows
 
 
-def _merge(histories: dict, batch: list[dict], key: str, watched: dict, other: dict) -> dict:
+def _merge(histories: dict, batch: list[dict], key: str, watched: list[str], other: str) -> dict:
     merged, by_key = dict(histories), defaultdict(list)
     for row in batch:
-        by_key[row[key]].append(row)
+        by_key[row[key]].append(row | {"name": row["product_name"], "category": row["product_category"]})
     start = min((datetime.combine(row["transaction_date"], time()) for row in batch), default=None)
     for natural, rows in by_key.items():
         latest = max(rows, key=lambda row: (row["transaction_date"], row["load_timestamp"], row["raw_id"]))
         history = merged[natural] = [dict(version) for version in histories.get(natural, [])]
         for version in history:
-            differs = any(row[source] != version[name] for row in rows for name, source in watched.items())
-            differs |= any(latest[source] != version[name] for name, source in other.items())
-            if version["is_current"] and differs:
+            differs = any(row[name] != version[name] for row in rows for name in watched)
+            if version["is_current"] and (differs or latest[other] != version[other]):
                 version |= {"end_date": start, "is_current": False}
         if not any(version["is_current"] for version in history):
-            state = {name: latest[source] for name, source in (watched | other).items()}
+            state = {name: latest[name] for name in (*watched, other)}
             history.append(state | {"start_date": start, "end_date": None, "is_current": True})
     return merged
 
 
 def _valid(histories: dict, natural: str, row: dict) -> list[tuple[str, int]]:
     instant = datetime.combine(row["transaction_date"], time())
-    versions = enumerate(histories[natural])
-    return [(natural, place) for place, each in versions if each["start_date"] <= instant < (each["end_date"] or datetime.max)]
+    return [
+        (natural, place)
+        for place, version in enumerate(histories[natural])
+        if version["start_date"] <= instant < (version["end_date"] or datetime.max)
+    ]
 
 
 def exports_in(folder: str) -> dict[str, list[dict]]:

@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, rows_of, tuples_of
 from tests.serial_model import Star
 from tillhouse.operators.history import CUSTOMER, PRODUCT
 from tillhouse.operators.quality import GATE_RULES, Rule
-from tillhouse.plans import file_load, lineage
+from tillhouse.plans import lineage
 from tillhouse.plans.file_load import LoadOptions, load_and_refresh, load_files
 from tillhouse.plans.star_load import create_warehouse
 from tillhouse.sources import store as store_module
@@ -71,15 +71,16 @@ def test_load_equals_loading_the_files_one_by_one(spark, tmp_path, request, tabl
     assert {load["failed_at"] for load in expected} == {None, "gate", "constraint"}
     assert_loaded_like(spark, warehouse, loads, star, expected)
     for folder, status in (("_processed", "success"), ("_failed", "failed")):
-        assert names_in(tmp_path / "inbox" / folder) == [load["file_name"] for load in expected if load["status"] == status]
+        routed = [load["file_name"] for load in expected if load["status"] == status]
+        assert names_in(tmp_path / "inbox" / folder) == routed
     assert names_in(tmp_path / "inbox") == [name for name in files if not serial_model.is_sales_file(name)]
 
 
 def test_small_groups_and_quarantine_give_the_serial_result(spark, tmp_path, awkward, monkeypatch):
-    monkeypatch.setattr(file_load, "FILES_PER_GROUP", 4)
-    monkeypatch.setattr(store_module, "MAX_CHANGE_PIECES", 2)
+    monkeypatch.setattr(store_module, "MAX_PIECES", 2)
     files, warehouse = serial_model.exports_in(awkward), str(tmp_path / "warehouse")
-    loads = load_files(spark, fill_inbox(tmp_path / "inbox", files), warehouse, LoadOptions("quarantine"))
+    options = LoadOptions("quarantine", files_per_group=4)
+    loads = load_files(spark, fill_inbox(tmp_path / "inbox", files), warehouse, options)
 
     assert_loaded_like(spark, warehouse, loads, *serial_model.load_files(Star(), files, strict=False))
     assert set(tuples_of(Store(spark, warehouse).read(QUARANTINE), "outcome")) >= {("bad_amount",), ("no_version",)}
@@ -140,7 +141,8 @@ def test_broken_files_fail_alone_and_untidy_ones_load(spark, tmp_path):
 
 def test_options_add_rules_and_allow_a_retry_under_the_same_name(spark, tmp_path):
     files, warehouse = {"raw_sales.csv": [line("a", city="NA", first_name="Maximiliane")]}, str(tmp_path / "warehouse")
-    short_names = LoadOptions(rules=[*GATE_RULES, Rule("name_width", "length", "first_name", max_value=10)], missing_markers=[""])
+    name_width = Rule("name_width", "length", "first_name", max_value=10)
+    short_names = LoadOptions(rules=[*GATE_RULES, name_width], missing_markers=[""])
     load_files(spark, fill_inbox(tmp_path / "inbox", files), warehouse, short_names)
     retry = LoadOptions(retry_failed=True, missing_markers=[""])
     loads = load_and_refresh(spark, fill_inbox(tmp_path / "inbox", files), warehouse, date(2025, 2, 1), retry)
@@ -152,6 +154,36 @@ def test_options_add_rules_and_allow_a_retry_under_the_same_name(spark, tmp_path
     assert tuples_of(spark.table("revenue_by_city_latest")) == [("NA", "Kitchen", Decimal("20.00"), date(2025, 2, 1))]
 
 
+def test_files_behind_a_refused_one_are_judged_as_if_it_had_never_come(spark, tmp_path):
+    huge = {"price": "99999999", "quantity": "5"}
+    files = {
+        "raw_sales_1.csv": [line("a", "20250110")],
+        "raw_sales_2.csv": [line("late", "20250101"), line("b", "20250111", customer_id="c2"), line("c", "20250111")],
+        "raw_sales_3.csv": [line("b", "20250112", customer_id="c2"), line("a", "20250112", **huge)],
+        "raw_sales_4.csv": [line("c", "20250113", **huge)],
+        "raw_sales_5.csv": [line("d", "20250114", **huge)],
+        "raw_sales_6.csv": [line("typo", "02250115", customer_id="c3", product_id="p3")],
+    }
+    warehouse = str(tmp_path / "warehouse")
+    loads = load_files(spark, fill_inbox(tmp_path / "inbox", files), warehouse)
+
+    star, expected = serial_model.load_files(Star(), files)
+    assert [load["status"] == "success" for load in expected] == [True, False, True, False, False, True]
+    assert_loaded_like(spark, warehouse, loads, star, expected)
+
+
+def test_an_export_that_spans_many_splits_keeps_its_line_numbers(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    lines = [line(f"t{number % 150}", quantity=str(number)) for number in range(1, 401)]
+    inbox, warehouse = fill_inbox(tmp_path / "inbox", {"raw_sales.csv": lines}), str(tmp_path / "warehouse")
+    load_files(spark, inbox, warehouse, LoadOptions(processed=str(tmp_path / "done")))
+
+    staged, dead_letters = Store(spark, warehouse).read_existing(STAGING, DEAD_LETTERS)
+    assert tuples_of(staged, "raw_id", "quantity") == [(number, number) for number in range(251, 401)]
+    assert tuples_of(dead_letters, "line_id", "quantity") == [(number, str(number)) for number in range(1, 251)]
+    assert names_in(tmp_path / "done") == ["raw_sales.csv"]
+
+
 def test_creating_a_warehouse_again_keeps_its_rows(spark, tmp_path):
     store = create_warehouse(spark, str(tmp_path))
     assert all(store.read_as_stored(table).dtypes == list(table.types.items()) for table in WAREHOUSE)

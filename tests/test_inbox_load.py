@@ -12,7 +12,7 @@ from tests.building import csv_bytes, fill_inbox, line, read_rows
 from tests.comparing import assert_same_rows, rows_of, tuples_of
 from tillhouse.plans import inbox_load
 from tillhouse.plans.star_load import PreparedLoad
-from tillhouse.sources import sales_csv
+from tillhouse.sources import small_files
 from tillhouse.sources.store import Store
 from tillhouse.tables import DEAD_LETTERS, INBOX_FILES, INBOX_STAGING, LEDGER, QUARANTINE, SALES, SALES_COLUMNS, STAR
 
@@ -29,7 +29,8 @@ def assert_read_like_the_serial_reader(spark, inbox: str) -> None:
     outcomes, records = [], []
     for path in Path(inbox).iterdir():
         outcome, lines = serial_model.read_file(path.name, path.read_bytes())
-        outcomes.append({"file_name": path.name, "outcome": outcome, "data_rows": len(lines) if outcome == "ok" else None})
+        data_rows = len(lines) if outcome == "ok" else None
+        outcomes.append({"file_name": path.name, "outcome": outcome, "data_rows": data_rows})
         for number, cells in enumerate(lines, start=1):
             kept = {name: None if cell in serial_model.MISSING else cell for name, cell in cells.items()}
             records.append({"file_name": path.name, "record_no": number, **kept})
@@ -41,7 +42,7 @@ def assert_read_like_the_serial_reader(spark, inbox: str) -> None:
 def reading(request, monkeypatch, configure):
     """Have every file read in one of the two ways; line by line, files also span several splits."""
     if request.param == "line_by_line":
-        monkeypatch.setattr(sales_csv, "WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(small_files, "WHOLE_FILE_BYTES", 0)
         configure({"spark.sql.files.maxPartitionBytes": "6000", "spark.sql.files.openCostInBytes": "1"})
 
 
@@ -71,7 +72,8 @@ def test_inbox_reaches_the_star_as_in_the_serial_model(spark, tmp_path, request,
     assert_same_rows(rows_of(inbox_load.ingest_inbox(spark, inbox, warehouse), *loads[0]), loads)
     assert_same_rows(rows_of(inbox_load.load_staged_groups(spark, warehouse), *groups[0]), groups)
     store, columns = Store(spark, warehouse), ["file_name", "line_id", *SALES_COLUMNS]
-    assert rows_of(store.read(INBOX_STAGING).orderBy("raw_id"), *columns) == [{name: row[name] for name in columns} for row in staged]
+    in_order = [{name: row[name] for name in columns} for row in staged]
+    assert rows_of(store.read(INBOX_STAGING).orderBy("raw_id"), *columns) == in_order
     assert store.read(DEAD_LETTERS).select("raw_id").distinct().count() == sum(load["rows_rejected"] for load in loads)
     assert store.read(QUARANTINE).count() == sum(group["rows_quarantined"] for group in groups)
     assert tuples_of(store.read(LEDGER), "id") == [(number + 1,) for number in range(len(loads))]
@@ -102,5 +104,6 @@ def test_a_stop_between_two_months_loses_and_doubles_nothing(spark, tmp_path, mo
 
     deliver("c", 0)
     groups = inbox_load.load_inbox_in_groups(spark, str(inbox), warehouse)
-    assert tuples_of(groups.selectExpr("month(batch_month)", "rows_staged", "sales_added")) == [(1, 1, 1), (1, 1, 1), (2, 1, 1)]
+    by_month = groups.selectExpr("month(batch_month)", "rows_staged", "sales_added")
+    assert tuples_of(by_month) == [(1, 1, 1), (1, 1, 1), (2, 1, 1)]
     assert tuples_of(Store(spark, warehouse).read(SALES), "transaction_id") == [("a",), ("b",), ("c",)]

@@ -16,12 +16,12 @@ from tillhouse.plans import (
     quality_sql,
     reports,
     reports_sql,
-    star_load,
-    star_load_sql,
+    staged_load,
+    staged_load_sql,
 )
 
 STATED_AS = {
-    star_load.load_fact_sales: star_load_sql.STAGED_ROW_OUTCOMES,
+    staged_load.load_fact_sales: staged_load_sql.STAGED_ROW_OUTCOMES,
     deliveries.check_file_headers: deliveries_sql.HEADER_LAYOUTS,
     deliveries.list_pending_files: deliveries_sql.PENDING_FILES,
     deliveries.clean_sales: deliveries_sql.VALID_LINES,
@@ -32,6 +32,7 @@ STATED_AS = {
     deliveries.replay_dead_letters: deliveries_sql.REPRICED_DEAD_LETTERS,
     deliveries.approx_heavy_keys: deliveries_sql.HEAVY_KEYS,
     quality.validate_staging: quality_sql.STAGING_VALIDATION,
+    quality.validate_newest_day: quality_sql.NEWEST_DAY_VALIDATION,
     quality.validate_staging_by_day: quality_sql.QUALITY_BY_DAY,
     quality.gate_sales_files: quality_sql.GATED_FILES,
     quality.list_rule_violations: quality_sql.RULE_VIOLATIONS,
@@ -86,11 +87,6 @@ MERGES = {
 }
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def source(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.mark.parametrize("job", STATED_AS, ids=lambda job: job.__name__)
 def test_job_agrees_with_its_sql(spark, source, job):
     assert_same_rows(job(spark, source), sql_rows(STATED_AS[job], source))

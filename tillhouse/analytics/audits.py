@@ -68,17 +68,20 @@ def _any_null(columns: Sequence[str]) -> Column:
 
 
 def _check_rows(rows: DataFrame, **broken: Column) -> DataFrame:
+    """One result for each named condition, from a single pass."""
     results = (F.struct(F.lit(name), F.count("*"), F.count_if(test)) for name, test in broken.items())
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def _check_unique(name: str, rows: DataFrame, key: str, among: str = "true") -> DataFrame:
+    """Count the rows, `among` those that meet an SQL condition, that share their key with another."""
     copies = F.count_if(F.expr(among) & F.col(key).isNotNull())
     groups = rows.groupBy(key).agg(F.count("*").alias("count"), F.when(copies > 1, copies).alias("offending"))
     return groups.agg(F.lit(name), or_zero(F.sum("count")), or_zero(F.sum("offending")))
 
 
 def _check_reference(name: str, rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Count the rows whose key `parent` lacks. Only distinct keys are joined."""
     groups = rows.groupBy(key).count().join(parent.select(key, F.lit(True).alias("found")).distinct(), key, "left")
     orphans = F.when(F.col("found").isNull(), F.col("count"))
     return groups.agg(F.lit(name), or_zero(F.sum("count")), or_zero(F.sum(orphans)))
@@ -113,7 +116,7 @@ def price_outliers(staged: DataFrame, factor: int = 3, min_rows: int = 3) -> Dat
     best-seller's rows are never brought together.
     """
     price, usual = F.col("price"), F.col("usual_price")
-    priced = staged.where(F.col("product_id").isNotNull() & (price >= MIN_PRICE)).select("raw_id", "product_id", "price")
+    priced = staged.select("raw_id", "product_id", "price").dropna().where(price >= MIN_PRICE)
     medians = (
         Ordering(materialize(priced.groupBy("product_id", "price").count()), ["product_id"], ["price"])
         .scan(cheaper=sum_before("count"), not_cheaper=sum_onward("count"))
@@ -125,4 +128,5 @@ def price_outliers(staged: DataFrame, factor: int = 3, min_rows: int = 3) -> Dat
         .where(F.col("product_rows") >= min_rows)
     )
     direction = F.when(price * factor < usual, "low").when(price > usual * factor, "high")
-    return attach(priced, medians, ["product_id"], "inner").withColumn("direction", direction).dropna(subset="direction")
+    judged = attach(priced, medians, ["product_id"], "inner").withColumn("direction", direction)
+    return judged.where("direction IS NOT NULL")

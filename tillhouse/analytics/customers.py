@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.star import customer_days, customer_sales, sales_totals, with_sales_figures
@@ -12,7 +12,8 @@ from tillhouse.functions.text import ascii_lower
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.history import CUSTOMER
 from tillhouse.operators.joins import attach, overall
-from tillhouse.operators.ordered import Ordering, last_known, previous, running_count, running_sum, sum_before
+from tillhouse.operators.ordered import Ordering, last_known, previous, running_count, running_sum
+from tillhouse.operators.pareto import cumulative_levels
 from tillhouse.operators.upkeep import current_versions, in_insert_order
 from tillhouse.sources.folders import materialize
 
@@ -81,7 +82,7 @@ def lifecycle_by_month(sales: DataFrame, customers: DataFrame) -> DataFrame:
     monthly = _active_months(sales, customers).groupBy("sale_month")
     monthly = materialize(monthly.agg(*(count.alias(name) for name, count in counts.items())))
     months = F.sequence(F.min("sale_month"), F.max("sale_month"), F.expr("INTERVAL 1 MONTH"))
-    carried = monthly.select(F.add_months("sale_month", 1).alias("sale_month"), F.col("active_customers").alias("before"))
+    carried = monthly.selectExpr("add_months(sale_month, 1) AS sale_month", "active_customers AS before")
     return (
         monthly.agg(months.alias("months"))
         .select(F.explode("months").alias("sale_month"))
@@ -95,7 +96,8 @@ def lifecycle_by_month(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def rfm_scores(sales: DataFrame, customers: DataFrame, levels: int = 5) -> DataFrame:
     """Score customers from 1 to `levels` on recency, frequency and revenue, by the share who do worse.
 
-    Ranks are exact and ties score alike. They come from a running count over the distinct values.
+    Ranks are exact and ties score alike. Customers are never sorted: a cumulative count over the distinct
+    values of each measure gives the few values at which its score steps up.
     """
     profiles = materialize(
         customer_days(sales, customers)
@@ -106,24 +108,27 @@ def rfm_scores(sales: DataFrame, customers: DataFrame, levels: int = 5) -> DataF
             total("amount").alias("revenue"),
         )
     )
-    scored_on = {"r_score": "last_day", "f_score": "frequency", "m_score": "revenue"}
-    values = materialize(profiles.unpivot([], list(scored_on.values()), "measure", "value").groupBy("measure", "value").count())
-    scores = materialize(
-        Ordering(values, ["measure"], ["value"])
-        .scan(worse=sum_before("count"))
-        .withColumn("score", 1 + F.call_function("div", or_zero("worse") * levels, overall(profiles, F.count("*"))))
+    score_names = {"last_day": "r_score", "frequency": "f_score", "revenue": "m_score"}
+    values = profiles.unpivot([], list(score_names), "measure", "value").withColumn("customers", F.lit(1))
+    steps = (
+        cumulative_levels(values, ["measure"], "value", weight="customers")
+        .groupBy("measure", F.expr(f"cast(1 + below * {levels} div whole AS int)").alias("score"))
+        .agg(F.min("value").alias("start"))
+        .collect()
     )
-    result = profiles.withColumn("recency_days", overall(profiles, F.max("last_day")) - F.col("last_day"))
-    for name, measure in scored_on.items():
-        value = F.col("value").cast(profiles.schema[measure].dataType).alias(measure)
-        result = result.join(scores.where(F.col("measure") == measure).select(value, F.col("score").cast("int").alias(name)), measure)
-    return result.select("customer_id", "recency_days", "frequency", "revenue", *scored_on)
+
+    def score(measure: str) -> Column:
+        reached = (F.when(F.col(measure) >= step.start, step.score) for step in steps if step.measure == measure)
+        return F.array_max(F.array(F.lit(1), *reached)).alias(score_names[measure])
+
+    recency = (overall(profiles, F.max("last_day")) - F.col("last_day")).alias("recency_days")
+    return profiles.select("customer_id", recency, "frequency", "revenue", *map(score, score_names))
 
 
 def customer_moves(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Moves from one city to another, with the revenue until each customer's next move."""
     ordering = in_insert_order(CUSTOMER, customers)
-    versions = ordering.scan(previous_city=previous("city")).withColumn("moves", F.col("previous_city") != F.col("city"))
+    versions = ordering.scan(previous_city=previous("city")).withColumn("moves", F.expr("previous_city != city"))
     stays = ordering.scan(versions, from_city=last_known(F.when(F.col("moves"), F.col("previous_city"))))
     return (
         stays.dropna(subset="from_city")
@@ -179,5 +184,6 @@ def linked_accounts(sales: DataFrame, customers: DataFrame) -> DataFrame:
         .join(connected_components(links).withColumnRenamed("node", "customer_id"), "customer_id", "left")
         .select("customer_id", F.coalesce("component", "customer_id").alias("group_id"), "sale_count")
     )
-    groups = accounts.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("sale_count").alias("group_sales"))
+    figures = [F.count("*").alias("group_size"), F.sum("sale_count").alias("group_sales")]
+    groups = accounts.groupBy("group_id").agg(*figures)
     return attach(accounts.drop("sale_count"), groups, ["group_id"])

@@ -12,14 +12,13 @@ from tillhouse.operators.asof import match_versions
 from tillhouse.operators.cleaning import BAD_CELL_REASON
 from tillhouse.operators.facts import ALREADY_LOADED, known_transactions
 from tillhouse.operators.history import PRODUCT, Dimension, latest_states
-from tillhouse.operators.joins import attach
 from tillhouse.operators.ordered import Ordering, running_count
 from tillhouse.operators.quality import QUANTITY_RANGE
 from tillhouse.operators.upkeep import current_versions
 from tillhouse.sources.folders import materialize
 from tillhouse.tables import COLUMN_WIDTHS, FAILED, SALES_COLUMNS, STAGING, SUCCESS
 
-RECOVERED = "recovered"
+RECOVERED, NO_PRICE = "recovered", "no_price"
 # How dead letters that were stored after parsing spell a lost value.
 LOST_MARKERS = ("", "nan", "NaT")
 
@@ -58,8 +57,8 @@ def pending_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
         .select("file_name", or_zero("attempts").alias("attempts"), action.alias("action"), "modified_at")
     )
     queue = Ordering(planned.where("action != 'archive'"), [], ["modified_at", "file_name"])
-    archived = planned.where("action = 'archive'")
-    return queue.scan(queue_position=running_count()).unionByName(archived, allowMissingColumns=True).drop("modified_at")
+    queued, archived = queue.scan(queue_position=running_count()), planned.where("action = 'archive'")
+    return queued.unionByName(archived, allowMissingColumns=True).drop("modified_at")
 
 
 def column_profiles(lines: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def column_profiles(lines: DataFrame) -> DataFrame:
     widths = F.map_from_arrays(F.lit(list(COLUMN_WIDTHS)), F.lit(list(COLUMN_WIDTHS.values())))
     return (
         lines.unpivot("file_name", SALES_COLUMNS, "column_name", "cell")
-        .groupBy("file_name", "column_name", present(F.col("cell")).alias("value"))
+        .groupBy("file_name", "column_name", present("cell").alias("value"))
         .count()
         .groupBy("file_name", "column_name")
         .agg(
@@ -146,7 +145,7 @@ def dead_letter_summary(dead_letters: DataFrame, sales: DataFrame) -> DataFrame:
     transactions = dead_letters.groupBy(
         F.coalesce(month, F.lit("unknown")).alias("load_month"),
         F.coalesce("rejection_reason", F.lit("unknown")).alias("rejection_reason"),
-        present(F.col("transaction_id"), ("", "nan")).alias("transaction_id"),
+        present("transaction_id", ("", "nan")).alias("transaction_id"),
     ).count()
     loaded = known_transactions(sales, dead_letters).withColumn("loaded", F.lit(True))
     return (
@@ -166,7 +165,7 @@ def reprice_dead_letters(dead_letters: DataFrame, products: DataFrame, sales: Da
 
     `outcome` is recovered, already_loaded or no_price; only recovered rows have a `price` and an `amount`.
     """
-    cells = {name: present(F.col(name), LOST_MARKERS) for name in SALES_COLUMNS if name != "price"}
+    cells = {name: present(name, LOST_MARKERS) for name in SALES_COLUMNS if name != "price"}
     cells["transaction_date"] = parse_iso_date(F.col("transaction_date"))
     cells["quantity"] = F.regexp_substr("quantity", F.lit(r"\A\d++(?=(?:\.\d*+)?\z)")).try_cast("int")
     candidates = materialize(
@@ -178,7 +177,7 @@ def reprice_dead_letters(dead_letters: DataFrame, products: DataFrame, sales: Da
         .agg(F.max(F.struct("raw_id", *cells)).alias("last"))
         .select("last.*")
     )
-    outcome = F.when(F.col("loaded"), ALREADY_LOADED).when(F.col("product_matches") == 0, "no_price").otherwise(RECOVERED)
+    outcome = F.when(F.col("loaded"), ALREADY_LOADED).when(F.isnull("product_sk"), NO_PRICE).otherwise(RECOVERED)
     return (
         match_versions(candidates, PRODUCT, products, "transaction_date")
         .join(products.select("product_sk", "price"), "product_sk", "left")

@@ -66,7 +66,8 @@ def abc_customers(sales: DataFrame, customers: DataFrame, tolerance: Decimal = D
     The two class borders are found as revenue thresholds in a histogram. Only a customer whose share is
     within `tolerance` of a border can end up on its other side.
     """
-    revenues = materialize(customer_sales(sales, customers).groupBy("customer_id").agg(total("amount").alias("revenue")))
+    by_customer = customer_sales(sales, customers).groupBy("customer_id")
+    revenues = materialize(by_customer.agg(total("amount").alias("revenue")))
     # Buckets 1% wide cover every possible revenue with a few thousand rows.
     histogram = _histogram(revenues, F.floor(F.log(1.01, F.greatest("revenue", F.lit(ONE_CENT)))))
     whole = sum(bucket.mass for bucket in histogram)
@@ -100,16 +101,18 @@ def _threshold(revenues: DataFrame, histogram: list[Row], allowance: Decimal, sl
 def heavy_keys(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values that fill at least `min_share` of the non-empty cells of each column, with their counts.
 
-    A first pass keeps a few hundred counters per task and cannot miss such a value. A second counts the
-    candidates alone. Neither shuffles the column's distinct values.
+    A first pass keeps 2 / `min_share` counters, which cannot miss such a value. A second broadcasts those
+    candidates and counts them exactly. Neither shuffles the column's distinct values.
     """
 
     def heavy(column: str) -> DataFrame:
         cells = rows.select(F.col(column).alias("cell")).where("cell != ''")
         candidates = cells.freqItems(["cell"], min_share / 2).select(F.explode("cell_freqItems").alias("key_value"))
-        counts = cells.join(F.broadcast(candidates), F.col("cell") == F.col("key_value"), "left").groupBy("key_value").count()
         return (
-            counts.agg(F.sum("count").alias("cell_count"), F.collect_list(F.struct("key_value", "count")).alias("counts"))
+            cells.join(F.broadcast(candidates), F.col("cell") == F.col("key_value"), "left")
+            .groupBy("key_value")
+            .count()
+            .selectExpr("sum(count) AS cell_count", "collect_list(struct(key_value, count)) AS counts")
             .select("cell_count", F.inline("counts"))
             .where(F.col("key_value").isNotNull() & (ratio("count", "cell_count") >= min_share))
             .select(F.lit(column).alias("column_name"), "key_value", "cell_count", F.col("count").alias("approx_count"))

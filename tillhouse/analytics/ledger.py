@@ -57,7 +57,7 @@ def daily_report(ledger: DataFrame, report_day: date | None = None) -> DataFrame
 def report_history(ledger: DataFrame) -> DataFrame:
     """The daily counts for every day from the ledger's first to its last, with the failure rate of 7 days."""
     daily = ledger.dropna(subset="processed_at").groupBy(day_of("processed_at").alias("day")).agg(*_outcome_counts())
-    calendar = daily.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("report_date"))
+    calendar = daily.selectExpr("sequence(min(day), max(day)) AS days").selectExpr("explode(days) AS report_date")
     # Each day is handed to the seven reports that it counts in, so that no window spans the whole ledger.
     weeks = daily.withColumn("report_date", F.explode(F.sequence("day", F.date_add("day", 6))))
     today, loads = F.col("day") == F.col("report_date"), F.col("success_count") + F.col("failed_count")

@@ -48,17 +48,20 @@ def price_elasticity(sales: DataFrame, products: DataFrame, load_date: date) ->
     )
 
 
-def retention_figures() -> list[Column]:
-    """Aggregates over customers with a `sale_count`: how many there are, and how many bought again."""
-    everyone, returned = F.count("*"), F.count_if(F.col("sale_count") >= 2)
-    percentage = divide_rounded(returned * 100, everyone, 0).cast("decimal(10,2)")
-    return [everyone.alias("total_customers"), returned.alias("returned"), percentage.alias("percentage")]
+def retention_percentage() -> Column:
+    """How many of `total_customers` have `returned`, in whole percent; null without customers."""
+    return divide_rounded(F.col("returned") * 100, "total_customers", 0).cast("decimal(10,2)")
 
 
 def customer_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """One row: the customers who bought, those who bought at least twice, and their whole percentage."""
-    buyers = customer_sales(sales, customers).groupBy("customer_id").agg(F.sum("sale_count").alias("sale_count"))
-    return buyers.agg(*retention_figures())
+    return (
+        customer_sales(sales, customers)
+        .groupBy("customer_id")
+        .agg(F.sum("sale_count").alias("sale_count"))
+        .selectExpr("count(*) AS total_customers", "count_if(sale_count >= 2) AS returned")
+        .withColumn("percentage", retention_percentage())
+    )
 
 
 def revenue_by_city(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -90,6 +90,7 @@ def lasting_versions(products: DataFrame, as_of: date) -> DataFrame:
 
 
 def with_units_sold(versions: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add the `units` sold of each product version, 0 for those without sales."""
     sold = versions.join(sales_totals(sales, "product_sk"), "product_sk", "left")
     return sold.select(*versions.columns, or_zero("quantity").alias("units"))
 
@@ -144,7 +145,8 @@ def price_volume_bridge(sales: DataFrame, products: DataFrame, year: int) -> Dat
 def _basket_entries(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """A basket is what one customer bought on one day and was loaded at one time."""
     basket = F.struct("customer_id", "sale_date", "loaded_at").alias("basket")
-    return materialize(star_sales(sales, customers, products).select(basket, F.col("product_id").alias("item")).distinct())
+    entries = star_sales(sales, customers, products).select(basket, F.col("product_id").alias("item"))
+    return materialize(entries.distinct())
 
 
 def bought_together(sales: DataFrame, customers: DataFrame, products: DataFrame, min_baskets: int) -> DataFrame:

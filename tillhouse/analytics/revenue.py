@@ -58,8 +58,8 @@ def revenue_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
 
 def top_products_by_city(sales: DataFrame, customers: DataFrame, products: DataFrame, places: int) -> DataFrame:
     """The products with most revenue in each city. Every task keeps only its own best before the shuffle."""
-    revenues = star_sales(sales, customers, products).groupBy("city", "product_id").agg(total("amount").alias("revenue"))
-    revenues = materialize(revenues)
+    by_product = star_sales(sales, customers, products).groupBy("city", "product_id")
+    revenues = materialize(by_product.agg(total("amount").alias("revenue")))
     place = F.row_number().over(Window.partitionBy("city").orderBy(F.desc("revenue"), "product_id"))
     return (
         revenues.withColumn("place", place)
@@ -73,7 +73,8 @@ def category_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Daily revenue per category without gaps, with trailing sums and growth over the year before."""
     daily = materialize(category_sales(sales, products, "sale_date"))
     days = overall(daily, F.sequence(F.min("sale_date"), F.max("sale_date")))
-    calendar = daily.select("category").distinct().withColumn("days", days).select("category", F.explode("days").alias("sale_date"))
+    categories = daily.select("category").distinct().withColumn("days", days)
+    calendar = categories.selectExpr("category", "explode(days) AS sale_date")
     by_day = Window.partitionBy("category").orderBy("sale_date")
 
     def trailing(length: int) -> Column:

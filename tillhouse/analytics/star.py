@@ -51,5 +51,5 @@ def customer_days(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def with_sales_figures(versions: DataFrame, sales: DataFrame, key: str) -> DataFrame:
     """Add `sale_count` and `revenue` to the versions of a dimension, 0 for those without sales."""
-    figures = versions.join(sales_totals(sales, key), key, "left")
-    return figures.select(*versions.columns, or_zero("sale_count").alias("sale_count"), money("amount").alias("revenue"))
+    figures = [or_zero("sale_count").alias("sale_count"), money("amount").alias("revenue")]
+    return versions.join(sales_totals(sales, key), key, "left").select(*versions.columns, *figures)

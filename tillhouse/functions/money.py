@@ -7,16 +7,15 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import as_column
+
 MONEY = "decimal(38,2)"
 ONE_CENT = Decimal("0.01")
 LARGEST_AMOUNT = Decimal("99999999.99")
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def or_zero(value: Column | str) -> Column:
+    """The value, or 0 for the null that an empty sum or an outer join leaves."""
     return F.coalesce(value, F.lit(0))
 
 
@@ -37,7 +36,7 @@ def line_amount() -> Column:
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A floating-point quotient, null when the denominator is 0."""
-    return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
+    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
 def divide_rounded(numerator: Column | str, denominator: Column | str, places: int) -> Column:
@@ -46,7 +45,7 @@ def divide_rounded(numerator: Column | str, denominator: Column | str, places: i
     Spark's decimal division rounds to as few as six places by itself, and rounding that result again
     can be off by one in the last place. Integer division has no such first rounding.
     """
-    top, bottom = _column(numerator).cast(MONEY), _column(denominator).cast(MONEY)
+    top, bottom = as_column(numerator).cast(MONEY), as_column(denominator).cast(MONEY)
     half = F.when(top < 0, -bottom).otherwise(bottom)
     steps = F.call_function("div", top * (2 * 10**places) + half, F.nullif(bottom * 2, F.lit(0)))
     return steps.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-places))

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import as_column
+
 # Cells that mean "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
@@ -18,18 +20,19 @@ _NUMBER = r"\A *[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *\z"
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 
 
-def is_missing(cell: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+def is_missing(cell: Column | str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Whether the cell is null or one of the markers.
 
     `isin` generates code for every marker, which over twelve cells is more than the JVM will compile.
     """
     literals = ", ".join("'" + marker.replace("\\", "\\\\").replace("'", "\\'") + "'" for marker in markers)
-    return cell.isNull() | F.array_contains(F.expr(f"cast(array({literals}) AS array<string>)"), cell)
+    listed = F.array_contains(F.expr(f"cast(array({literals}) AS array<string>)"), as_column(cell))
+    return F.coalesce(listed, F.lit(True))
 
 
-def present(cell: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+def present(cell: Column | str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """The cell unchanged, or null if it is one of the markers."""
-    return F.when(~is_missing(cell, markers), cell)
+    return F.when(~is_missing(cell, markers), as_column(cell))
 
 
 def parse_price(cell: Column) -> Column:

@@ -42,14 +42,17 @@ def forecast(daily: DataFrame, first_day: Column, horizon_days: int) -> DataFram
         units_where(age.between(year - horizon_days + 1, year)).alias("ahead_last_year"),
         F.max(age).alias("days_known"),
     )
-    categories = history.groupBy("category", "first_day").agg(figures.alias("own")).withColumn("pool", overall(history, figures))
+    categories = history.groupBy("category", "first_day").agg(figures.alias("own"))
+    categories = categories.withColumn("pool", overall(history, figures))
     own, pool = F.col("own"), F.col("pool")
 
-    def pooled(part: Callable[[Column], Column], whole: str) -> Column:
-        return (part(own) + POOLING_UNITS * ratio(part(pool), pool[whole])) / (own[whole] + POOLING_UNITS)
+    def pooled(part: Callable[[Column], Column], whole: str, days_needed: int) -> Column:
+        """A part over a whole, pulled toward the pool's ratio; null while the history is too short."""
+        blended = (part(own) + POOLING_UNITS * ratio(part(pool), pool[whole])) / (own[whole] + POOLING_UNITS)
+        return F.when(pool["days_known"] >= days_needed, blended)
 
-    weekday = F.when(pool["days_known"] >= 28, 7 * pooled(lambda of: of["weekdays"][F.weekday("sale_date")], "all_units"))
-    season = F.when(pool["days_known"] >= year + horizon_days, pooled(lambda of: of["ahead_last_year"], "recent_last_year"))
+    weekday = 7 * pooled(lambda of: of["weekdays"][F.weekday("sale_date")], "all_units", 28)
+    season = pooled(lambda of: of["ahead_last_year"], "recent_last_year", year + horizon_days)
     baseline = own["recent"] / horizon_days
     expected = baseline * F.coalesce(weekday, F.lit(1.0)) * F.coalesce(season**SEASON_DAMPING, F.lit(1.0))
     days = F.sequence("first_day", F.date_add("first_day", horizon_days - 1))

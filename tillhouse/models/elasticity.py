@@ -70,9 +70,11 @@ def _narrow(evidence: DataFrame) -> DataFrame:
     point = F.struct("trial", "slope")
     rising, falling = F.max(F.when(slope > 0, point)), F.min(F.when(slope <= 0, point))
     # Where the slope keeps its sign, both ends meet at the limit.
-    ends = slopes.groupBy("category").agg(F.coalesce(rising, falling).alias("left"), F.coalesce(falling, rising).alias("right"))
+    ends = [F.coalesce(rising, falling).alias("left"), F.coalesce(falling, rising).alias("right")]
     crossing = F.coalesce(F.try_divide("left.slope", F.col("left.slope") - F.col("right.slope")), F.lit(0.0))
     return (
-        ends.withColumns({"low": F.col("left.trial"), "high": F.col("right.trial")})
+        slopes.groupBy("category")
+        .agg(*ends)
+        .withColumns({"low": F.col("left.trial"), "high": F.col("right.trial")})
         .select("category", "low", "high", (low + (high - low) * crossing).alias("elasticity"))
     )

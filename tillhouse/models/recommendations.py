@@ -31,7 +31,8 @@ def recommend(sales: DataFrame, slots: int) -> DataFrame:
     of those can reach a slot.
     """
     first_sale = F.min(F.struct("sale_date", "sale_id")).alias("first")
-    purchases = materialize(sales.groupBy("customer_id", "product_id").agg(first_sale).select("*", "first.*").drop("first"))
+    bought = ["customer_id", "product_id"]
+    purchases = materialize(sales.groupBy(*bought).agg(first_sale).select(*bought, "first.*"))
     owned, popularity = run_together(
         sales.sparkSession, lambda: materialize(_in_order(purchases)), lambda: materialize(_popularity(purchases))
     )
@@ -59,6 +60,7 @@ def recommend(sales: DataFrame, slots: int) -> DataFrame:
 
 
 def _in_order(purchases: DataFrame) -> DataFrame:
+    """Each customer's products with the `number` in which they were first bought, and the one `before`."""
     ordering = Ordering(purchases, ["customer_id"], ["sale_date", "sale_id"])
     return ordering.scan(number=running_count(), before=previous("product_id")).drop("sale_date", "sale_id")
 
@@ -67,7 +69,8 @@ def _popularity(purchases: DataFrame) -> DataFrame:
     """Each product's `share` of all purchases and its `rank` by that, from 1."""
     buyers = purchases.groupBy("product_id").agg((-F.count("*")).alias("minus_buyers"))
     ranked = Ordering(buyers, [], ["minus_buyers", "product_id"]).scan(rank=running_count())
-    return ranked.select("product_id", "rank", (-F.col("minus_buyers") / overall(purchases, F.count("*"))).alias("share"))
+    share = -F.col("minus_buyers") / overall(purchases, F.count("*"))
+    return ranked.select("product_id", "rank", share.alias("share"))
 
 
 def _links(owned: DataFrame) -> DataFrame:
@@ -75,5 +78,6 @@ def _links(owned: DataFrame) -> DataFrame:
     steps = owned.dropna(subset="before").select(F.col("before").alias("origin"), "product_id")
     counts = steps.union(steps.select("product_id", "origin")).groupBy("origin", "product_id").count()
     totals = counts.groupBy("origin").agg(F.sum("count").alias("steps"))
-    chance = F.col("count") / (F.col("steps") + PRIOR_STEPS)
-    return attach(counts, totals, ["origin"]).select("origin", "product_id", chance.alias("chance")).where(F.col("chance") >= MIN_CHANCE)
+    chance = (F.col("count") / (F.col("steps") + PRIOR_STEPS)).alias("chance")
+    links = attach(counts, totals, ["origin"]).select("origin", "product_id", chance)
+    return links.where(F.col("chance") >= MIN_CHANCE)

@@ -9,8 +9,8 @@ from __future__ import annotations
 from datetime import date, timedelta
 from math import log1p
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +68,8 @@ def train(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
         {"features": [a_year_ago.get(name, 0.0) for name in features], "label": 0.0},
     ]
     examples = materialize(examples.union(Table("prior", "features array<double>, label double").of(spark, prior)))
-    regression = LogisticRegression(regParam=0.001, tol=1e-4, maxIter=50)
+    # With so few features, reweighted least squares needs far fewer passes over the data than a gradient method.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-3)
     fitted = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
     terms = {INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.toArray().tolist()))}
     return COEFFICIENTS.of(spark, [{"term": term, "coefficient": value} for term, value in terms.items()])

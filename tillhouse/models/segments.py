@@ -65,7 +65,8 @@ def train(customers: DataFrame, segments: int) -> DataFrame:
     fitted = KMeans(k=segments, seed=SEED, maxIter=60, tol=0.005).fit(points)
     centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda centre: centre[::-1])
     scaling = {"means": means, "deviations": deviations}
-    return CENTRES.of(spark, [{"segment": number, "centre": centre, **scaling} for number, centre in enumerate(centres)])
+    rows = [{"segment": number, "centre": centre, **scaling} for number, centre in enumerate(centres)]
+    return CENTRES.of(spark, rows)
 
 
 def assign(customers: DataFrame, model: DataFrame) -> DataFrame:

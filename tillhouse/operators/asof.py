@@ -1,8 +1,15 @@
-"""The as-of join: which versions of a customer or product were valid on the day of a sale."""
+"""The as-of join: which versions of a customer or product were valid on the day of a sale.
+
+Comparing every sale of a best-seller with each of its versions would be quadratic. The range join
+instead runs between a key's distinct days and its distinct spans of days, both bounded by the calendar,
+and the sales then look up the answer by equality.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import first_day_from
@@ -11,35 +18,44 @@ from tillhouse.operators.history import Dimension
 from tillhouse.operators.joins import attach
 
 
-def match_versions(
+def valid_versions(
     rows: DataFrame, dimension: Dimension, versions: DataFrame, day: str, batch: str | None = None
 ) -> DataFrame:
-    """Add the highest surrogate key valid at 00:00 of `day`, and the number `<dimension>_matches`.
-
-    Every row comes out exactly once. With `batch`, a row only matches the versions that the batch in
-    that column sees (see `history.with_visibility`).
+    """For each natural key and `day` of `rows`: how many versions are valid at 00:00, and the highest key.
 
-    Comparing every sale of a best-seller with each of its versions would be quadratic. The range join
-    instead runs between a key's distinct days and its distinct spans of days, both bounded by the
-    calendar, and the sales then look up the answer by equality.
+    The number is called `<dimension>_matches`; where it would be 0, there is no row. With `batch`, there
+    is a row for each batch too, and `versions` are `history.version_forms`, which say what a batch sees.
     """
     natural, surrogate, matches = dimension.natural, dimension.surrogate, f"{dimension.name}_matches"
-    asked = [natural, day, batch] if batch else [natural, day]
-    visibility = ["seen_from", "seen_until"] if batch else []
+    asked, visibility, covers = [natural, day], [], _within(day, "first_day", "end_day")
+    if batch:
+        asked, visibility = [*asked, batch], ["seen_from", "seen_until"]
+        covers = f"{covers} AND {_within(batch, *visibility)}"
     spans = (
         versions.withColumns({"first_day": first_day_from("start_date"), "end_day": first_day_from("end_date")})
-        .where(F.col("end_day").isNull() | (F.col("first_day") < F.col("end_day")))
+        .where("end_day IS NULL OR first_day < end_day")
         .groupBy(natural, "first_day", "end_day", *visibility)
         .agg(F.max(surrogate).alias(surrogate), F.count("*").alias(matches))
     )
-    covering = rows.select(*asked).distinct().join(spans, natural).where(_within(day, "first_day", "end_day"))
-    if batch:
-        covering = covering.where(_within(batch, *visibility))
-    answers = covering.groupBy(*asked).agg(F.max(surrogate).alias(surrogate), F.sum(matches).alias(matches))
-    return attach(rows, answers, asked).withColumn(matches, or_zero(matches))
+    covering = rows.select(*asked).distinct().join(spans, natural).where(covers)
+    return covering.groupBy(*asked).agg(F.max(surrogate).alias(surrogate), F.sum(matches).alias(matches))
+
+
+def match_versions(rows: DataFrame, dimension: Dimension, versions: DataFrame, day: str) -> DataFrame:
+    """Add the surrogate key and the number that `valid_versions` finds. Every row comes out exactly once."""
+    matches = f"{dimension.name}_matches"
+    answers = valid_versions(rows, dimension, versions, day)
+    return attach(rows, answers, [dimension.natural, day]).withColumn(matches, or_zero(matches))
+
+
+def last_change_day(versions: DataFrame) -> date:
+    """The day from which none of `versions` starts or ends any more, so that all later days match alike."""
+    changes = versions.selectExpr("greatest(start_date, end_date) AS changed_at")
+    # The first 00:00 after an end in the very last day is beyond Python's calendar.
+    last = F.max(F.least(first_day_from("changed_at"), F.lit(date.max)))
+    return changes.agg(last).first()[0] or date.min
 
 
-def _within(value: str, start: str, end: str) -> Column:
-    """Whether a value lies in a half-open range whose null bounds are open."""
-    from_start = F.col(start).isNull() | (F.col(start) <= F.col(value))
-    return from_start & (F.col(end).isNull() | (F.col(value) < F.col(end)))
+def _within(value: str, start: str, end: str) -> str:
+    """The condition that a value lies in a half-open range whose null bounds are open."""
+    return f"({start} IS NULL OR {start} <= {value}) AND ({end} IS NULL OR {value} < {end})"

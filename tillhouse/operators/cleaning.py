@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import (
@@ -24,13 +24,28 @@ DUPLICATE_REASON = "duplicated transaction_id"
 BAD_CELL_REASON = 'empty or wrong data in "{column}" column'
 
 _TYPED_COLUMNS = [name for name, kind in SALE.types.items() if kind != "string"]
-_RECEIVED = ",".join(f"{name}:string" for name in _TYPED_COLUMNS)
+_RECEIVED = "struct<" + ",".join(f"{name}:string" for name in _TYPED_COLUMNS) + ">"
 JUDGED_LINES = Table(
     "judged_lines",
-    f"line_id bigint, file_name string, {SALE.schema}, rejection_reason string, received struct<{_RECEIVED}>",
+    f"line_id bigint, file_name string, {SALE.schema}, rejection_reason string, received {_RECEIVED}",
 )
 
 
+def mark_superseded(rows: DataFrame, same: Sequence[str], position: str) -> DataFrame:
+    """Add `superseded`: whether a row with a higher `position` agrees in `same`, where nulls agree too.
+
+    The last copy is found by an aggregate rather than a window, because a broken export may give most
+    of its lines one id. Only the keys that do repeat are joined back.
+    """
+    repeated = (
+        rows.groupBy(*same)
+        .agg(F.min(position).alias("_first_copy"), F.max(position).alias("_last_copy"))
+        .where("_first_copy < _last_copy")
+    )
+    superseded = F.expr(f"({position} < _last_copy) IS TRUE")
+    return attach(rows, repeated, same).withColumn("superseded", superseded).drop("_first_copy", "_last_copy")
+
+
 def judge_lines(
     lines: DataFrame, missing_markers: Sequence[str] = MISSING_MARKERS, timestamp_formats: Sequence[str] = ()
 ) -> DataFrame:
@@ -39,33 +54,24 @@ def judge_lines(
     Of the lines of one file with the same transaction id only the last counts; missing ids are all the
     same id. That line is then dropped if a cell is missing or does not parse, so a bad correction takes
     the earlier copies with it. Dropped lines keep the text of their parsed cells in the struct `received`.
-
-    The last line is found by an aggregate rather than a window, because a broken export may give most
-    of its lines the same id.
     """
-    copies = ["copy_of", "file_name"]
-    lines = lines.withColumns(
-        {
-            "copy_of": present(F.col("transaction_id"), missing_markers),
-            "parsed_transaction_date": parse_compact_date(F.col("transaction_date")),
-            "parsed_price": parse_price(F.col("price")),
-            "parsed_quantity": parse_quantity(F.col("quantity")),
-            "parsed_load_timestamp": parse_timestamp(F.col("load_timestamp"), timestamp_formats),
-        }
-    )
-    repeated = (
-        lines.groupBy(*copies)
-        .agg(F.min("line_id").alias("first_line"), F.max("line_id").alias("last_line"))
-        .where("first_line < last_line")
-    )
-    reason = F.when(F.expr("line_id < last_line"), DUPLICATE_REASON)
+    parsed = {
+        "parsed_transaction_date": parse_compact_date(F.col("transaction_date")),
+        "parsed_price": parse_price(F.col("price")),
+        "parsed_quantity": parse_quantity(F.col("quantity")),
+        "parsed_load_timestamp": parse_timestamp(F.col("load_timestamp"), timestamp_formats),
+    }
+    reason = F.when(F.col("superseded"), DUPLICATE_REASON)
     for name in SALES_COLUMNS:
-        lost = F.isnull(f"parsed_{name}") if name in _TYPED_COLUMNS else is_missing(F.col(name), missing_markers)
+        lost = F.isnull(f"parsed_{name}") if name in _TYPED_COLUMNS else is_missing(name, missing_markers)
         reason = reason.when(lost, BAD_CELL_REASON.format(column=name))
+
+    lines = lines.withColumn("copy_of", present("transaction_id", missing_markers))
+    lines = mark_superseded(lines, ["copy_of", "file_name"], "line_id")
+    lines = _computed_once(_computed_once(lines, parsed), {"rejection_reason": reason})
     values = (f"parsed_{name} AS {name}" if name in _TYPED_COLUMNS else name for name in SALES_COLUMNS)
     received = f"if(rejection_reason IS NULL, NULL, struct({', '.join(_TYPED_COLUMNS)})) AS received"
-    judged = attach(lines, repeated, copies).withColumn("rejection_reason", reason)
-    return judged.selectExpr("line_id", "file_name", *values, "rejection_reason", received)
+    return lines.selectExpr("line_id", "file_name", *values, "rejection_reason", received)
 
 
 def valid_lines(judged: DataFrame) -> DataFrame:
@@ -76,4 +82,15 @@ def valid_lines(judged: DataFrame) -> DataFrame:
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The dropped lines, with their cells as received and the reason."""
     cells = (f"received.{name}" if name in _TYPED_COLUMNS else name for name in SALES_COLUMNS)
-    return judged.where("rejection_reason IS NOT NULL").selectExpr("line_id", "file_name", *cells, "rejection_reason")
+    dropped = judged.where("rejection_reason IS NOT NULL")
+    return dropped.selectExpr("line_id", "file_name", *cells, "rejection_reason")
+
+
+def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, for costly expressions that a filter will follow.
+
+    Spark pushes a filter through a projection by copying the projected expressions into it, which would
+    parse every cell several times. It does not push one through a generator.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))

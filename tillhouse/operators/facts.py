@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import LARGEST_AMOUNT, ONE_CENT, line_amount
-from tillhouse.operators.asof import match_versions
-from tillhouse.operators.history import CUSTOMER, PRODUCT
-from tillhouse.operators.joins import attach
+from tillhouse.functions.money import LARGEST_AMOUNT, ONE_CENT
 from tillhouse.operators.keys import LANE, with_surrogate_keys
 from tillhouse.tables import SALES, Table
 
+# What can become of a staged row.
 LOADED = "loaded"
 DUPLICATE, ALREADY_LOADED = "duplicate", "already_loaded"
 BAD_AMOUNT, NO_VERSION, MANY_VERSIONS = "bad_amount", "no_version", "many_versions"
@@ -22,61 +20,53 @@ VIOLATIONS = (BAD_AMOUNT, NO_VERSION, MANY_VERSIONS)
 # Fact rows with the staged row that each comes from, and what became of it.
 CANDIDATE_SALES = Table(SALES.name, f"{SALES.schema}, batch_no bigint, raw_id bigint, outcome string")
 
-
-def mark_superseded(staged: DataFrame) -> DataFrame:
-    """Add `superseded`: whether a later row of the same batch has the same transaction id."""
-    copies = ["batch_no", "transaction_id"]
-    repeated = (
-        staged.groupBy(*copies)
-        .agg(F.min("raw_id").alias("first_copy"), F.max("raw_id").alias("last_copy"))
-        .where("first_copy < last_copy")
-    )
-    superseded = F.coalesce(F.col("raw_id") < F.col("last_copy"), F.lit(False))
-    return attach(staged, repeated, copies).withColumn("superseded", superseded).drop("first_copy", "last_copy")
+_OUTCOME_ON_ITS_OWN = f"""
+    CASE
+        WHEN superseded THEN '{DUPLICATE}'
+        WHEN is_known THEN '{ALREADY_LOADED}'
+        WHEN price * quantity NOT BETWEEN {ONE_CENT} AND {LARGEST_AMOUNT} THEN '{BAD_AMOUNT}'
+        WHEN customer_sk IS NULL OR product_sk IS NULL THEN '{NO_VERSION}'
+        WHEN customer_matches > 1 OR product_matches > 1 THEN '{MANY_VERSIONS}'
+        ELSE '{LOADED}'
+    END"""
 
 
 def known_transactions(sales: DataFrame, staged: DataFrame) -> DataFrame:
-    """The staged transaction ids that the fact already has.
+    """The distinct staged transaction ids that the fact already has.
 
     The fact is the streamed side of the join, so a delivery small enough to broadcast is checked
     against it without shuffling it.
     """
-    return sales.select("transaction_id").join(staged, "transaction_id", "left_semi").distinct()
+    delivered = staged.select("transaction_id").distinct()
+    return sales.select("transaction_id").join(delivered, "transaction_id", "left_semi").distinct()
 
 
-def candidate_sales(
-    staged: DataFrame, customers: DataFrame, products: DataFrame, known: DataFrame, last_sale_id: int
-) -> DataFrame:
-    """Bind usable staged rows to versions and give each an `outcome`; the loaded ones are fact rows.
+def candidate_sales(bound: DataFrame, known: DataFrame, last_sale_id: int, all_or_nothing: bool) -> DataFrame:
+    """Give usable staged rows an `outcome` and the columns of the fact; the loaded ones are fact rows.
 
-    `staged` has `batch_no` and `superseded`. The versions come from `history.with_visibility`, so every
-    batch binds to the dimensions as they are right after its own merge. A transaction is loaded once:
-    not if its id is among the distinct `known` ones, nor if an earlier batch loads it.
+    `bound` has `batch_no`, `superseded`, and for both dimensions what `asof.valid_versions` found. A
+    transaction is loaded once: not if its id is among the distinct `known` ones, nor if an earlier batch
+    loads it. Batches that are `all_or_nothing` load every new transaction that they hold, if they count.
     """
-    rows = staged.join(known.withColumn("is_known", F.lit(True)), "transaction_id", "left")
-    rows = match_versions(rows, CUSTOMER, customers, "transaction_date", batch="batch_no")
-    rows = match_versions(rows, PRODUCT, products, "transaction_date", batch="batch_no")
-    fewest, most = F.least("customer_matches", "product_matches"), F.greatest("customer_matches", "product_matches")
-    on_its_own = (
-        F.when(F.col("superseded"), DUPLICATE)
-        .when(F.col("is_known"), ALREADY_LOADED)
-        .when(~line_amount().between(ONE_CENT, LARGEST_AMOUNT), BAD_AMOUNT)
-        .when(fewest == 0, NO_VERSION)
-        .when(most > 1, MANY_VERSIONS)
-        .otherwise(LOADED)
+    rows = bound.join(known.withColumn("is_known", F.lit(True)), "transaction_id", "left").selectExpr(
+        "transaction_id",
+        "customer_sk",
+        "product_sk",
+        "transaction_date AS sale_date",
+        "try_cast(price * quantity AS decimal(10,2)) AS amount",
+        "quantity",
+        "batch_no",
+        "raw_id",
+        f"{_OUTCOME_ON_ITS_OWN} AS outcome",
     )
-    # Superseded copies are spread over all lanes, which leaves a transaction one row per batch in its own.
-    spread_by = ["transaction_id", F.when(F.col("superseded"), F.col("raw_id"))]
-    rows = rows.withColumn("outcome", on_its_own)
-    rows = with_surrogate_keys(rows, "sale_id", last_sale_id, spread_by, ["transaction_id", "batch_no", "raw_id"])
-    deliveries = Window.partitionBy(LANE, "transaction_id")
-    loaded_in = F.min(F.when(F.col("outcome") == LOADED, F.col("batch_no"))).over(deliveries)
-    resent = ~F.col("superseded") & (loaded_in < F.col("batch_no"))
-    return rows.withColumns(
-        {
-            "outcome": F.when(resent, ALREADY_LOADED).otherwise(F.col("outcome")),
-            "sale_date": F.col("transaction_date"),
-            "amount": line_amount().try_cast("decimal(10,2)"),
-            "loaded_at": F.localtimestamp(),
-        }
-    ).select(*CANDIDATE_SALES.columns)
+    outcome, transaction = F.col("outcome"), F.col("transaction_id")
+    # Duplicates are spread over all lanes, which leaves a transaction one row per batch in its own.
+    spread_by = [transaction, F.when(outcome == DUPLICATE, F.col("raw_id"))]
+    order = ["transaction_id", "batch_no", "raw_id"]
+    rows = with_surrogate_keys(rows, "sale_id", last_sale_id, spread_by, order)
+
+    takes_it = outcome != DUPLICATE if all_or_nothing else outcome == LOADED
+    earlier = Window.partitionBy(LANE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.last(F.when(takes_it, transaction), ignorenulls=True).over(earlier) == transaction
+    outcome = F.when(taken & (outcome != DUPLICATE), ALREADY_LOADED).otherwise(outcome)
+    return CANDIDATE_SALES.conform(rows.withColumns({"outcome": outcome, "loaded_at": F.localtimestamp()}))

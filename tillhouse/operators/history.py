@@ -1,8 +1,18 @@
-"""Dimensions that keep history (slowly changing, type 2): merging batches and rebuilding from scratch."""
+"""Dimensions that keep history (slowly changing, type 2): merging batches and rebuilding from scratch.
+
+Any number of batches are merged in one plan, with the result of merging them one after another:
+
+1. `state_runs` reduces the staged rows to the stretches of batches over which a key keeps its state.
+2. `with_closings` tells for each stored version whether a run continues it, and which batch closes it.
+3. `opened_versions` makes a new version of every run that continues none.
+
+Stored and new versions then carry `closed_in` and `closed_at`. From those, `as_merged` gives the final
+dimension and `version_forms` the dimension as each batch sees it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,9 +20,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.joins import attach, overall
-from tillhouse.operators.keys import with_surrogate_keys
+from tillhouse.operators.joins import overall
+from tillhouse.operators.keys import LANE, with_surrogate_keys
 from tillhouse.operators.quality import MIN_PRICE
+from tillhouse.sources.folders import materialize
 from tillhouse.tables import CUSTOMERS, PRODUCTS, STAGING, Table
 
 # Of several staged rows, the greatest in these columns holds the latest state.
@@ -25,7 +36,8 @@ class Dimension:
 
     `sources` maps each attribute to its staged column. A difference in a `watched` attribute opens a
     version if it shows in any row of a batch, even if the batch undoes it. `overwritten` attributes are
-    corrected in all versions and open none (type 1). The rest open one if the latest row differs.
+    corrected in all versions and open none (type 1). The rest open one if the latest row differs. Text is
+    compared exactly, or under `collation` if that names one of Spark's.
     """
 
     name: str
@@ -33,6 +45,7 @@ class Dimension:
     sources: Mapping[str, str]
     watched: tuple[str, ...]
     overwritten: tuple[str, ...] = ()
+    collation: str | None = None
 
     @property
     def surrogate(self) -> str:
@@ -46,9 +59,15 @@ class Dimension:
     def attributes(self) -> list[str]:
         return list(self.sources)
 
+    def comparable(self, attributes: Iterable[str]) -> Column:
+        """Some attributes as one value, which is equal for two rows that show no change in them."""
+        texts = [name for name, kind in self.table.types.items() if kind == "string" and self.collation]
+        values = (f"{name} COLLATE {self.collation} AS {name}" if name in texts else name for name in attributes)
+        return F.expr(f"struct({', '.join(values)})")
+
     def state(self) -> Column:
         """The attributes that keep history, as one comparable value."""
-        return F.struct(*(name for name in self.attributes if name not in self.overwritten))
+        return self.comparable(name for name in self.attributes if name not in self.overwritten)
 
     def with_history_for(self, *attributes: str) -> Dimension:
         """The same dimension with history for these attributes only; the others are overwritten."""
@@ -57,15 +76,18 @@ class Dimension:
         others = tuple(name for name in self.attributes if name not in attributes)
         return replace(self, watched=attributes, overwritten=others)
 
-    def rename_staged(self, staged: DataFrame) -> DataFrame:
-        return staged.withColumnsRenamed({source: name for name, source in self.sources.items()})
-
 
 CUSTOMER = Dimension(
-    "customer", CUSTOMERS, {"first_name": "first_name", "city": "city", "email": "email"}, ("city", "email")
+    "customer",
+    CUSTOMERS,
+    sources={"first_name": "first_name", "city": "city", "email": "email"},
+    watched=("city", "email"),
 )
 PRODUCT = Dimension(
-    "product", PRODUCTS, {"name": "product_name", "price": "price", "category": "product_category"}, ("price", "name")
+    "product",
+    PRODUCTS,
+    sources={"name": "product_name", "price": "price", "category": "product_category"},
+    watched=("price", "name"),
 )
 
 
@@ -79,17 +101,17 @@ def is_usable() -> Column:
     return is_complete() & (F.col("price") >= MIN_PRICE)
 
 
-def as_one_batch(staged: DataFrame, batch_no: int = 1) -> DataFrame:
+def as_one_batch(staged: DataFrame) -> DataFrame:
     """Add `batch_no` and `batch_start`: 00:00 of the earliest sale, so that every sale finds a version."""
     start = overall(staged, midnight(F.min("transaction_date")))
-    return staged.withColumns({"batch_no": F.lit(batch_no).cast("bigint"), "batch_start": start})
+    return staged.withColumns({"batch_no": F.lit(1), "batch_start": start})
 
 
-def as_calendar_batches(staged: DataFrame, batch_no: Column) -> DataFrame:
-    """Like `as_one_batch`, with one batch for each day or month that `batch_no` numbers."""
-    staged = staged.withColumn("batch_no", batch_no.cast("bigint"))
+def as_daily_batches(staged: DataFrame, day: Column) -> DataFrame:
+    """Like `as_one_batch`, with one batch for each `day`, numbered by the days since 1970."""
+    staged = staged.withColumn("batch_no", F.unix_date(day))
     starts = staged.groupBy("batch_no").agg(midnight(F.min("transaction_date")).alias("batch_start"))
-    return staged.join(F.broadcast(starts), "batch_no")
+    return staged.join(F.broadcast(starts), "batch_no")  # One row per calendar day.
 
 
 def latest_states(dimension: Dimension, staged: DataFrame, *by: str) -> DataFrame:
@@ -99,103 +121,122 @@ def latest_states(dimension: Dimension, staged: DataFrame, *by: str) -> DataFram
     rows disagree in a watched attribute. Some row differs from a version in a watched attribute exactly
     if the rows waver or the latest one differs, so merges never need the single rows again.
     """
-    watched = F.struct(*dimension.watched)
+    watched = dimension.comparable(dimension.watched)
+    latest = (f"latest.{name}" for name in ("raw_id", *dimension.attributes))
     return (
-        dimension.rename_staged(staged)
+        staged.withColumnsRenamed({source: name for name, source in dimension.sources.items()})
         .groupBy(dimension.natural, *by)
         .agg(
             F.max(F.struct(*RECENCY, *dimension.attributes)).alias("latest"),
             (F.min(watched) != F.max(watched)).alias("wavers"),
             F.count("*").alias("row_count"),
         )
-        .withColumns({name: F.col(f"latest.{name}") for name in ("raw_id", *dimension.attributes)})
-        .drop("latest")
+        .selectExpr(dimension.natural, *by, *latest, "wavers", "row_count")
     )
 
 
-def version_changes(
-    dimension: Dimension, stored: DataFrame, staged: DataFrame, last_key: int | Column
-) -> DataFrame:
-    """The versions that batches open or close when they are merged in the order of `batch_no`.
+def state_runs(dimension: Dimension, staged: DataFrame, last_key: int | Column) -> DataFrame:
+    """For each key, one would-be version for its first batch and for every batch that changes it.
 
-    Each comes in its final form, with the batches that it is `opened_in` (null for a stored version) and
-    `closed_in` (null for one that stays current). A batch takes effect at its `batch_start`. Any number
-    of batches take one plan: the windows hold one row per batch for a key, however many sales it has.
+    `staged` has `batch_no` and `batch_start`. A run is `opened_in` one batch and `closed_in` the one that
+    opens the next, at whose start it is `closed_at`. The windows hold one row per batch for a key, however
+    many sales it has, and share one shuffle with the assignment of surrogate keys above `last_key`.
     """
     natural, state = dimension.natural, dimension.state()
-    steps = latest_states(dimension, staged, "batch_no", "batch_start").withColumn("state", state)
-    current = stored.where("is_current")
-
-    in_batch_order = Window.partitionBy(natural).orderBy("batch_no")
-    held = current.select(natural, state.alias("state"), F.lit(True).alias("held")).distinct()
-    differs = F.coalesce(F.col("state") != F.lag("state").over(in_batch_order), F.col("held").isNull())
-    opened = (
-        steps.join(held, [natural, "state"], "left")
-        .withColumn("opens", F.col("wavers") | differs)
-        .where("opens")
-        .select(
+    steps = latest_states(dimension, staged, "batch_no", "batch_start")
+    in_order = Window.partitionBy(LANE, natural).orderBy("batch_no")
+    return (
+        with_surrogate_keys(steps, dimension.surrogate, last_key, [natural], [natural, "batch_no"])
+        .withColumn("changed", state != F.lag(state).over(in_order))
+        .where("wavers OR changed IS NOT FALSE")
+        .withColumns(
+            {"closed_in": F.lead("batch_no").over(in_order), "closed_at": F.lead("batch_start").over(in_order)}
+        )
+        .selectExpr(
+            dimension.surrogate,
             natural,
             *dimension.attributes,
-            F.col("batch_start").alias("start_date"),
-            F.lead("batch_start").over(in_batch_order).alias("end_date"),
-            F.col("batch_no").alias("opened_in"),
-            F.lead("batch_no").over(in_batch_order).alias("closed_in"),
+            "batch_start AS start_date",
+            "batch_no AS opened_in",
+            "closed_in",
+            "closed_at",
+            "wavers",
+            "changed IS NULL AS is_first",
         )
     )
-    opened = with_surrogate_keys(opened, dimension.surrogate, last_key, [natural], [natural, "opened_in"])
 
-    closed = (
-        current.join(steps.select(natural, "state", "wavers", "batch_no", "batch_start"), natural)
-        .where(F.col("wavers") | (F.col("state") != state))
-        .groupBy(dimension.surrogate, natural, *dimension.attributes, "start_date")
-        .agg(F.min_by("batch_start", "batch_no").alias("end_date"), F.min("batch_no").alias("closed_in"))
-    )
+
+def with_closings(dimension: Dimension, stored: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
+    """The stored versions of the keys in `runs`, or all of them if `how` is "left", with their fate.
+
+    A current version is `continued` if its key's first run shows no change from it, and then closes when
+    that run does. Any other current version is closed by that run's opening. The struct `run` holds it.
+    """
+    details = F.struct("*", dimension.state().alias("state")).alias("run")
+    first_runs = runs.where("is_first").select(dimension.natural, details)
+    continued = F.expr("is_current AND NOT run.wavers") & (F.col("run.state") == dimension.state())
     return (
-        opened.unionByName(closed, allowMissingColumns=True)
-        .withColumn("is_current", F.col("closed_in").isNull())
-        .select(*dimension.table.columns, "opened_in", "closed_in")
+        stored.join(first_runs, dimension.natural, how)
+        .withColumn("continued", continued)
+        .selectExpr(
+            "*",
+            "CASE WHEN continued THEN run.closed_in WHEN is_current THEN run.opened_in END AS closed_in",
+            "CASE WHEN continued THEN run.closed_at WHEN is_current THEN run.start_date END AS closed_at",
+        )
     )
 
 
-def change_log(changes: DataFrame) -> DataFrame:
-    """Turn `version_changes` into one row per event, so that batches can be published one by one.
+def opened_versions(dimension: Dimension, runs: DataFrame, closings: DataFrame | None = None) -> DataFrame:
+    """The runs that continue no version of `with_closings`, as current versions that are yet to be closed."""
+    if closings is not None:
+        continued = closings.where("continued").selectExpr(dimension.natural, "run.opened_in").distinct()
+        runs = runs.join(continued, [dimension.natural, "opened_in"], "left_anti")
+    validity = ["cast(NULL AS timestamp_ntz) AS end_date", "true AS is_current"]
+    return runs.drop("wavers", "is_first").selectExpr("*", *validity)
 
-    `revision` is the batch. A version that is opened and closed appears twice, first as a current one.
-    """
-    events = changes.withColumn("revision", F.explode(F.array("opened_in", "closed_in"))).dropna(subset="revision")
-    closing = F.col("revision").eqNullSafe(F.col("closed_in"))
-    as_of_event = {"end_date": F.when(closing, F.col("end_date")), "is_current": ~closing}
-    return events.withColumns(as_of_event).drop("opened_in", "closed_in")
 
+def as_merged(versions: DataFrame) -> DataFrame:
+    """Stored or opened versions in the form that the last batch leaves them in."""
+    closed = {"end_date": F.coalesce("closed_at", "end_date"), "is_current": F.expr("is_current AND closed_in IS NULL")}
+    return versions.withColumns(closed)
 
-def with_visibility(dimension: Dimension, stored: DataFrame, log: DataFrame) -> DataFrame:
-    """Every form that a version takes under a `change_log`, with the batches that see it in that form.
 
-    Those are the batches from `seen_from` to before `seen_until`; a null bound is open.
+def version_forms(dimension: Dimension, runs: DataFrame, closings: DataFrame) -> DataFrame:
+    """Every form that a version takes on the way through the batches: one, or two if it gets closed.
+
+    A form is seen by the batches from `seen_from` to before `seen_until`; a null bound is open. The forms
+    that have a `seen_from` are therefore the rows that this batch writes.
     """
-    log = log.withColumnRenamed("revision", "seen_from")
-    closed = log.where(~F.col("is_current"))
-    closings = closed.select(dimension.surrogate, F.col("seen_from").alias("seen_until"))
-    return (
-        stored.unionByName(log.where("is_current"), allowMissingColumns=True)
-        .join(closings, dimension.surrogate, "left")
-        .unionByName(closed, allowMissingColumns=True)
+    versions = closings.unionByName(opened_versions(dimension, runs, closings), allowMissingColumns=True)
+    forms = versions.selectExpr("*", "explode(if(closed_in IS NULL, array(false), array(false, true))) AS closed")
+    return forms.selectExpr(
+        dimension.surrogate,
+        dimension.natural,
+        *dimension.attributes,
+        "start_date",
+        "if(closed, closed_at, end_date) AS end_date",
+        "is_current AND NOT closed AS is_current",
+        "if(closed, closed_in, opened_in) AS seen_from",
+        "if(closed, NULL, closed_in) AS seen_until",
     )
 
 
 def merge_batch(dimension: Dimension, stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The whole dimension after merging one batch of usable staged rows. An empty batch changes nothing."""
-    columns = dimension.table.columns
+    """The whole dimension after merging one batch of usable staged rows. An empty batch changes nothing.
+
+    `action` says whether a version was kept, closed or inserted, and `corrected` whether the batch
+    changed one of its overwritten attributes.
+    """
     last_key = overall(stored, or_zero(F.max(dimension.surrogate)))
-    changes = version_changes(dimension, stored, as_one_batch(batch), last_key)
-    untouched = stored.join(changes.where("opened_in IS NULL"), dimension.surrogate, "left_anti")
-    merged = untouched.unionByName(changes.select(*columns))
-    if dimension.overwritten:
-        latest = F.struct(*dimension.overwritten).alias("latest")
-        corrections = latest_states(dimension, batch).select(dimension.natural, latest)
-        corrected = {name: F.coalesce(f"latest.{name}", name) for name in dimension.overwritten}
-        merged = attach(merged, corrections, [dimension.natural]).withColumns(corrected)
-    return merged.select(*columns)
+    runs = materialize(state_runs(dimension, as_one_batch(batch), last_key))
+    closings = with_closings(dimension, stored, runs, "left")
+    differs = " OR ".join(["false", *(f"run.{name} != {name}" for name in dimension.overwritten)])
+    old = closings.selectExpr(
+        "*", "if(closed_in IS NULL, 'kept', 'closed') AS action", f"({differs}) IS TRUE AS corrected"
+    ).withColumns({name: F.coalesce(f"run.{name}", name) for name in dimension.overwritten})
+    new = opened_versions(dimension, runs, closings).selectExpr("*", "'inserted' AS action", "false AS corrected")
+    merged = as_merged(old.unionByName(new, allowMissingColumns=True))
+    return merged.selectExpr(*dimension.table.columns, "action", "corrected")
 
 
 def history_by_sale_date(dimension: Dimension, staged: DataFrame) -> DataFrame:
@@ -205,24 +246,26 @@ def history_by_sale_date(dimension: Dimension, staged: DataFrame) -> DataFrame:
     `row_count` is the number of staged rows in a version. The windows hold one row per key and day.
     """
     natural, state = dimension.natural, dimension.state()
-    by_day = Window.partitionBy(natural).orderBy("transaction_date")
-    openings = (
-        latest_states(dimension, staged, "transaction_date")
+    days = latest_states(dimension, staged, "transaction_date")
+    by_day = Window.partitionBy(LANE, natural).orderBy("transaction_date")
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        with_surrogate_keys(days, dimension.surrogate, 0, [natural], [natural, "transaction_date"])
         .withColumns(
             {
                 "opens": ~state.eqNullSafe(F.lag(state).over(by_day)),
                 "rows_before": F.sum("row_count").over(by_day) - F.col("row_count"),
-                "all_rows": F.sum("row_count").over(Window.partitionBy(natural)),
+                "all_rows": F.sum("row_count").over(all_days),
                 "start_date": midnight(F.col("transaction_date")),
             }
         )
         .where("opens")
+        .withColumns(
+            {
+                "end_date": F.lead("start_date").over(by_day),
+                "rows_to_end": F.coalesce(F.lead("rows_before").over(by_day), "all_rows"),
+            }
+        )
+        .withColumn("is_current", F.isnull("end_date"))
+        .selectExpr(*dimension.table.columns, "rows_to_end - rows_before AS row_count")
     )
-    versions = openings.withColumns(
-        {
-            "end_date": F.lead("start_date").over(by_day),
-            "row_count": F.coalesce(F.lead("rows_before").over(by_day), "all_rows") - F.col("rows_before"),
-        }
-    ).withColumn("is_current", F.col("end_date").isNull())
-    keyed = with_surrogate_keys(versions, dimension.surrogate, 0, [natural], [natural, "start_date"])
-    return keyed.select(*dimension.table.columns, "row_count")

@@ -1,12 +1,15 @@
-"""Joins of detail rows with figures computed from them."""
+"""Bringing detail rows together with figures computed from them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import literal, quoted
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` with a summary that has one row per key, in a way that lets Spark split hot keys.
@@ -15,11 +18,16 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     aggregate on the join keys does not: it is already partitioned by them. Null-safe equality joins on
     derived expressions, so both sides are shuffled for the join. Null keys match each other.
     """
-    other = {key: f"_summary_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in other.items()]
-    return rows.join(summary.withColumnsRenamed(other), same, how).drop(*other.values())
+    other = {key: f"_summary_{number}" for number, key in enumerate(keys)}
+    same = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in other.items())
+    return rows.join(summary.withColumnsRenamed(other), F.expr(same), how).drop(*other.values())
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """An aggregate over all of `rows`, as a scalar subquery for use in any other DataFrame."""
     return rows.agg(aggregate).scalar()
+
+
+def lookup(values: Mapping[Any, Any], key: str) -> Column:
+    """The value that a short mapping has for the column `key`, or null."""
+    return F.try_element_at(F.create_map(*(literal(item) for entry in values.items() for item in entry)), key)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import attach, overall
 
-# Cut points are drawn like those of a range partitioner. A group that gets half the draws of one
-# shuffle partition is cut at each of its draws. MAX_DRAWS bounds all that is collected or broadcast.
+# Cut points are drawn like those of a range partitioner. A group that gets half the draws of one shuffle
+# partition, and has about MIN_ROWS_TO_CUT rows or more, is cut at each of its draws. MAX_DRAWS bounds all
+# that is collected or broadcast.
 DRAWS_PER_PARTITION = 32
 MAX_DRAWS = 100_000
+MIN_ROWS_TO_CUT = 5_000
 
 _BLOCK = "_block"
 
@@ -30,12 +33,13 @@ _BLOCK = "_block"
 class Fold:
     """An aggregate over the rows before a row, or after it if `backward`; nulls are passed over."""
 
-    kind: str
+    kind: Literal["sum", "max", "min", "nearest"]
     value: Column | str
     includes_row: bool
     backward: bool = False
 
     def over(self, value: Column | str, by: Sequence[str], order: Sequence[str], includes_row: bool) -> Column:
+        """The fold of `value` as a plain window function."""
         direction = [F.desc(name) if self.backward else F.asc(name) for name in order]
         window = Window.partitionBy(*by).orderBy(*direction)
         frame = window.rowsBetween(Window.unboundedPreceding, 0 if includes_row else -1)
@@ -44,12 +48,14 @@ class Fold:
         return F.call_function(self.kind, value).over(frame)
 
     def of_block(self, position: Column) -> Column:
+        """The aggregate that sums up a whole block for the blocks behind it."""
         if self.kind == "nearest":
             at_edge = F.min_by if self.backward else F.max_by
             return at_edge(self.value, F.when(F.isnotnull(self.value), position))
         return F.call_function(self.kind, self.value)
 
     def combine(self, own: Column, carried: Column) -> Column:
+        """A row's result, from its result inside its block and what the block inherits."""
         if self.kind == "sum":
             return F.coalesce(own + carried, own, carried)
         return {"nearest": F.coalesce, "max": F.greatest, "min": F.least}[self.kind](own, carried)
@@ -61,22 +67,27 @@ def running_count() -> Fold:
 
 
 def running_sum(value: Column | str) -> Fold:
+    """The sum up to and including the row."""
     return Fold("sum", value, includes_row=True)
 
 
 def sum_before(value: Column | str) -> Fold:
+    """The sum over the earlier rows; null for the first."""
     return Fold("sum", value, includes_row=False)
 
 
 def sum_onward(value: Column | str) -> Fold:
+    """The sum from the row to the end of its group."""
     return Fold("sum", value, includes_row=True, backward=True)
 
 
 def max_before(value: Column | str) -> Fold:
+    """The greatest value of the earlier rows."""
     return Fold("max", value, includes_row=False)
 
 
 def min_after(value: Column | str) -> Fold:
+    """The least value of the later rows."""
     return Fold("min", value, includes_row=False, backward=True)
 
 
@@ -105,14 +116,10 @@ class Ordering:
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
         self.rows, self.by, self.order = rows, list(by), list(order)
-        spark, positions = rows.sparkSession, rows.select(*by, *order)
-        wanted = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * DRAWS_PER_PARTITION, MAX_DRAWS)
-        draws = positions.sample(wanted / max(positions.count(), wanted), seed=0).toArrow()
-        groups = [tuple(draw[name] for name in by) for draw in draws.to_pylist()]
-        sizes = Counter(groups)
-        cuts = draws.filter(pa.array([sizes[group] >= DRAWS_PER_PARTITION // 2 for group in groups], pa.bool_()))
-        self._cut_count = cuts.num_rows
-        self._cuts = spark.createDataFrame(cuts, positions.schema).coalesce(1) if cuts.num_rows else None
+        positions = rows.select(*by, *order)
+        cuts = _draw_cuts(positions, self.by)
+        self._cut_count = cuts.num_rows if cuts else 0
+        self._cuts = rows.sparkSession.createDataFrame(cuts, positions.schema).coalesce(1) if cuts else None
 
     def scan(self, rows: DataFrame | None = None, /, **folds: Fold) -> DataFrame:
         """Add one column per fold to `rows`, by default those that the ordering was made from."""
@@ -150,3 +157,16 @@ class Ordering:
         inherited = [fold.over(name, self.by, [_BLOCK], False).alias(name) for name, fold in folds.items()]
         blocks = rows.groupBy(*self.by, _BLOCK).agg(*summaries)
         return blocks.select(*self.by, _BLOCK, F.struct(*inherited).alias("_carried"))
+
+
+def _draw_cuts(positions: DataFrame, by: Sequence[str]) -> pa.Table | None:
+    """Random positions inside the groups that are too large for one task."""
+    row_count = positions.count()
+    if row_count <= MIN_ROWS_TO_CUT:
+        return None
+    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(partitions * DRAWS_PER_PARTITION, MAX_DRAWS, row_count) / row_count
+    draws = positions.sample(fraction, seed=0).toArrow()
+    groups = [tuple(draw[name] for name in by) for draw in draws.to_pylist()]
+    sizes, large = Counter(groups), max(DRAWS_PER_PARTITION / 2, MIN_ROWS_TO_CUT * fraction)
+    return draws.filter(pa.array([sizes[group] >= large for group in groups], pa.bool_()))

@@ -1,39 +1,65 @@
-"""ABC classes by cumulative share of revenue."""
+"""Cumulative totals over amounts, and the ABC classes that follow from them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import divide_rounded, or_zero
+from tillhouse.functions.money import divide_rounded
 from tillhouse.operators.joins import attach
-from tillhouse.operators.ordered import Ordering, sum_before, sum_onward
 
 # The cumulative share of revenue, in percent, up to which an item is in class A and in class B.
 CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
 
+def cumulative_levels(rows: DataFrame, within: Sequence[str], amount: str, weight: str) -> DataFrame:
+    """One row per group and distinct `amount`, with the `weight` that lies `below` it and the group's `whole`.
+
+    A running sum over all amounts would sort them in one task. Here they are cut into bands by their
+    square root, summed up inside each band, and offset by the totals of the lower bands. Both steps are
+    small whatever the data: amounts that add up to 10^14 fall into at most 70,000 bands, and no band holds
+    two million different ones, because low bands are narrow and few amounts can be high.
+    """
+    bands = [*within, "band"]
+    in_band, across_bands = Window.partitionBy(*bands), Window.partitionBy(*within)
+    levels = (
+        rows.groupBy(*within, amount)
+        .agg(F.sum(weight).alias("level"))
+        .withColumn("band", F.expr(f"floor(sqrt(greatest({amount}, 0)))"))
+        .withColumn("below_in_band", F.sum("level").over(in_band.orderBy(amount)) - F.col("level"))
+    )
+    offsets = (
+        levels.groupBy(*bands)
+        .agg(F.sum("level").alias("level"))
+        .select(
+            *bands,
+            (F.sum("level").over(across_bands.orderBy("band")) - F.col("level")).alias("below_band"),
+            F.sum("level").over(across_bands).alias("whole"),
+        )
+    )
+    return levels.join(offsets, bands).selectExpr(*within, amount, "below_band + below_in_band AS below", "whole")
+
+
 def with_abc_classes(items: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add `running_share` and `abc_category` to items with a `revenue`, separately for each `within`.
 
     An item's share is the revenue of all items that earn at least as much, over the total, so ties
-    share a class. The class is decided on the exact share, not the rounded one. `items` is read
-    several times, so it should be a stored table.
+    share a class. The class is decided on the exact share, not the rounded one. `items` is read more
+    than once, so it should be a stored table.
     """
-    levels = items.groupBy(*within, "revenue").agg(F.sum("revenue").alias("level"))
-    levels = Ordering(items, within, ["revenue"]).scan(levels, below=sum_before("level"), leading=sum_onward("level"))
-    leading = F.col("leading")
-    whole = leading + or_zero("below")
-    classes = levels.select(
-        *within,
-        "revenue",
-        divide_rounded(leading, whole, 4).cast("decimal(5,4)").alias("running_share"),
-        F.when(leading * 100 <= whole * CLASS_A_PERCENT, "A")
-        .when(leading * 100 <= whole * CLASS_B_PERCENT, "B")
-        .otherwise("C")
-        .alias("abc_category"),
+    abc_category = f"""
+        CASE
+            WHEN top * 100 <= whole * {CLASS_A_PERCENT} THEN 'A'
+            WHEN top * 100 <= whole * {CLASS_B_PERCENT} THEN 'B'
+            ELSE 'C'
+        END"""
+    classes = (
+        cumulative_levels(items, within, "revenue", weight="revenue")
+        .withColumn("top", F.expr("whole - below"))
+        .withColumn("running_share", divide_rounded("top", "whole", 4).cast("decimal(5,4)"))
+        .selectExpr(*within, "revenue", "running_share", f"{abc_category} AS abc_category")
     )
-    return attach(items, classes, [*within, "revenue"])
+    return attach(items, classes, ["revenue", *within])

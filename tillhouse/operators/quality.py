@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, StringType
 
+from tillhouse.functions.columns import quoted
 from tillhouse.functions.money import ONE_CENT, or_zero
 from tillhouse.operators.joins import attach
 from tillhouse.tables import STAGING
@@ -77,7 +78,7 @@ class Rule:
         return value.isNotNull() & ~holds
 
     def value(self) -> Column:
-        return F.col("`" + self.column.replace("`", "``") + "`")
+        return F.col(quoted(self.column))
 
     def within_bounds(self, number: Column) -> Column:
         above = F.lit(True) if self.min_value is None else number >= self.min_value
@@ -109,10 +110,6 @@ STAGING_RULES = (
 GATE_RULES = (EMAIL_FORMAT, PRICE_MIN, QUANTITY_RANGE)
 
 
-def any_broken(rules: Sequence[Rule]) -> Column:
-    return reduce(lambda found, rule: found | rule.broken(), rules, F.lit(False))
-
-
 def evaluate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: `rule_name`, `status`, and how many values were `checked` and `unexpected`.
 

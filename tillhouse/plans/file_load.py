@@ -9,27 +9,27 @@ which only has to be repeated for the files behind one that breaks a constraint.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from decimal import Decimal
-from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import midnight
 from tillhouse.functions.parsing import MISSING_MARKERS
-from tillhouse.operators.cleaning import JUDGED_LINES, judge_lines, rejected_lines
-from tillhouse.operators.facts import LOADED, known_transactions
+from tillhouse.operators.cleaning import JUDGED_LINES, judge_lines, rejected_lines, valid_lines
+from tillhouse.operators.facts import BAD_AMOUNT, LOADED, known_transactions
 from tillhouse.operators.gate import file_verdicts
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.quality import GATE_RULES, Rule
 from tillhouse.plans.marts import refresh_marts
-from tillhouse.plans.star_load import BatchFigures, OnViolation, PreparedLoad, create_warehouse, quarantines
+from tillhouse.plans.star_load import Batches, BatchFigures, OnViolation, PreparedLoad, create_warehouse
 from tillhouse.session import run_together
+from tillhouse.sources.exports import read_exports, scan_exports
 from tillhouse.sources.folders import Folder, materialize
 from tillhouse.sources.inbox import Inbox
-from tillhouse.sources.sales_csv import Delivery, read_exports, scan_exports
+from tillhouse.sources.sales_csv import Delivery
 from tillhouse.sources.store import Store
 from tillhouse.tables import (
     DEAD_LETTERS,
@@ -45,24 +45,35 @@ from tillhouse.tables import (
 
 log = logging.getLogger(__name__)
 
-FILES_PER_GROUP = 64
 CONSTRAINT = "constraint"
 
-_FILE_NAMES = Table("file_names", "file_name string")
+_FILE_BATCHES = Table("file_batches", "file_name string, batch_no bigint")
 # Judged lines are written once, the valid ones in a folder per file that then serves as the staging table.
 _STAGED_LINES = Table(STAGING.name, f"raw_id bigint, batch_no bigint, {JUDGED_LINES.schema}")
-_REJECTED = "rejected"
 
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """How files are judged. `before_commit` gets each file's name and may stop the run by raising."""
+    """How files are judged and handled.
+
+    on_violation       whether a sale that breaks a constraint of the fact fails its file or is quarantined
+    retry_failed       whether a file that failed is taken again when it arrives under the same name
+    rules              the quality gate's rules, which must judge single rows
+    missing_markers    the cells that mean "no value"
+    timestamp_formats  Spark patterns that `load_timestamp` may have besides the standard one
+    processed, failed  where finished files are moved, by default to hidden folders of the inbox
+    files_per_group    how many large files share one scan of the fact and the dimensions
+    before_commit      gets each large file's name once all is written for it; raising stops the run
+    """
 
     on_violation: OnViolation = "fail"
     retry_failed: bool = False
     rules: Sequence[Rule] = GATE_RULES
     missing_markers: Sequence[str] = MISSING_MARKERS
     timestamp_formats: Sequence[str] = ()
+    processed: str | None = None
+    failed: str | None = None
+    files_per_group: int = 64
     before_commit: Callable[[str], None] | None = None
 
 
@@ -74,15 +85,17 @@ def load_files(spark: SparkSession, inbox: str, warehouse: str, options: LoadOpt
     either case, and the file is then moved to the processed or the failed folder. After a stop at any
     point, calling this again finishes the job: a file with a ledger row is never loaded twice.
     """
-    folder = Inbox(spark, inbox)
+    folder = Inbox(spark, inbox, options.processed, options.failed)
     store = create_warehouse(spark, warehouse)
-    waiting = folder.waiting(finished_files(store, options)).select("file_name")
-    names = iter(sorted(waiting.toArrow()["file_name"].to_pylist()))
-    while group := list(islice(names, FILES_PER_GROUP)):
-        load_group(store, folder, group, scan_exports(spark.read, [folder.path(name) for name in group]), options)
-    loads = store.read(FILE_LOADS)
-    folder.route(loads)
-    return loads
+    listed = folder.sales_files().join(finished_files(store, options), "file_name", "left").collect()
+    folder.route((file.file_name, file.status) for file in listed if file.status)
+    waiting = sorted(file.file_name for file in listed if not file.status)
+    for start in range(0, len(waiting), options.files_per_group):
+        names = waiting[start : start + options.files_per_group]
+        with Folder.temporary(spark) as scratch:
+            delivery = read_exports(folder, scan_exports(spark.read, list(map(folder.path, names))), scratch)
+            folder.route(load_group(store, delivery, names, options, scratch).items())
+    return store.read(FILE_LOADS)
 
 
 def load_and_refresh(
@@ -94,24 +107,32 @@ def load_and_refresh(
     return loads
 
 
-def finished_files(store: Store, options: LoadOptions) -> DataFrame:
-    """The names of the files that must not be loaded again."""
-    loads = store.read(FILE_LOADS)
-    return (loads.where(F.col("status") == SUCCESS) if options.retry_failed else loads).select("file_name")
+def finished_files(store: Store, options: LoadOptions = LoadOptions()) -> DataFrame:
+    """`file_name` and `status` of the files that the ledger says must not be loaded again."""
+    final = [SUCCESS] if options.retry_failed else [SUCCESS, FAILED]
+    status = F.when(F.bool_or(F.col("status") == SUCCESS), SUCCESS).otherwise(FAILED)
+    return store.read(LEDGER).where(F.col("status").isin(final)).groupBy("file_name").agg(status.alias("status"))
 
 
-def load_group(store: Store, inbox: Inbox, names: Sequence[str], scanned: DataFrame, options: LoadOptions) -> None:
-    """Load and commit the named files in the given order, from the rows that `scan_exports` gives."""
-    with Folder.temporary(store.spark) as scratch:
-        files = _FILE_NAMES.of(store.spark, [{"file_name": name} for name in names])
-        _Group(store, names, read_exports(inbox, files, scanned, scratch), options, scratch).load()
-    store.fold_long_change_logs()
+def load_group(
+    store: Store, delivery: Delivery, names: Sequence[str], options: LoadOptions, scratch: str
+) -> dict[str, str]:
+    """Load and commit the named files of a delivery in the given order, and return the status of each."""
+    group = _Group(store, delivery, names, options, scratch)
+    pending, reach = group.files, len(names)
+    while pending:
+        settled = group.settle(pending[:reach])
+        # Looking at most twice as far as the last attempt got bounds the work that failures waste.
+        pending, reach = pending[settled:], 2 * settled
+    store.tidy(LEDGER, FILE_LOADS)
+    return {file.file_name: file.status for file in group.files}
 
 
 @dataclass
 class _File:
     """One file's ledger row in the making."""
 
+    id: int
     file_name: str
     batch_no: int
     status: str
@@ -131,8 +152,8 @@ class _File:
         self.customer_versions_added = figures.customer_versions_added
         self.product_versions_added = figures.product_versions_added
 
-    def refuse(self, figures: BatchFigures) -> None:
-        counts = ", ".join(f"{outcome}: {rows}" for outcome, rows in figures.violations.items())
+    def refuse(self, violations: Mapping[str, int]) -> None:
+        counts = ", ".join(f"{outcome}: {rows}" for outcome, rows in violations.items())
         self.status, self.failed_at = FAILED, CONSTRAINT
         self.error_message = f"new sales break the constraints of the fact ({counts})"
 
@@ -140,77 +161,85 @@ class _File:
 class _Group:
     """A group of files, cleaned and gated together when it is made, and then committed one by one."""
 
-    def __init__(self, store: Store, names: Sequence[str], delivery: Delivery, options: LoadOptions, scratch: str):
+    def __init__(self, store: Store, delivery: Delivery, names: Sequence[str], options: LoadOptions, scratch: str):
         self.store, self.options = store, options
-        self.first_batch = store.version + 1
-        batch_no = _lookup({name: self.first_batch + index for index, name in enumerate(names)}, "file_name")
-        judged = judge_lines(delivery.lines, options.missing_markers, options.timestamp_formats)
-        judged = judged.withColumns({"raw_id": F.col("line_id"), "batch_no": batch_no})
-        label = F.when(F.col("rejection_reason").isNull(), F.col("batch_no").cast("string")).otherwise(_REJECTED)
-        self.staging, self.last_ledger_id, last_dead_letter = run_together(
-            store.spark,
-            lambda: store.write_split(_STAGED_LINES, judged, label),
-            lambda: store.last_key(LEDGER),
-            lambda: store.last_key(DEAD_LETTERS),
-        )
+        spark, first_batch = store.spark, store.next_revision
+        batches = {name: first_batch + index for index, name in enumerate(names)}
+        batch_no = lookup(batches, "file_name")
 
+        named = delivery.lines.where(F.col("file_name").isin(list(names)))
+        judged = judge_lines(named, options.missing_markers, options.timestamp_formats)
+        judged = judged.withColumns({"raw_id": F.col("line_id"), "batch_no": batch_no})
+        label = F.expr("if(rejection_reason IS NULL, cast(batch_no AS string), 'rejected')")
+        self.staging = store.write_split(_STAGED_LINES, judged, label)
         lines = store.read_folders(_STAGED_LINES, self.staging.values())
-        verdicts = file_verdicts(delivery.files, lines, options.rules).withColumn("batch_no", batch_no)
+
+        listing = _FILE_BATCHES.of(spark, [{"file_name": name, "batch_no": batches[name]} for name in names])
+        verdicts = file_verdicts(delivery.outcomes(listing), lines, options.rules).drop("outcome", "data_rows")
         # Interleaving the files' line numbers gives every rejected line a key of its own.
-        key = last_dead_letter + F.col("line_id") * len(names) + (batch_no - self.first_batch)
+        last_dead_letter = store.last_key(DEAD_LETTERS)
+        key = F.col("line_id") * len(names) + batch_no + (last_dead_letter - first_batch)
+        dead_letters = rejected_lines(lines).withColumn("raw_id", key)
         verdict_rows, self.dead_letters, self.known = run_together(
-            store.spark,
-            verdicts.drop("outcome", "data_rows").collect,
-            lambda: store.write_split(DEAD_LETTERS, rejected_lines(lines).withColumn("raw_id", key), batch_no),
-            lambda: materialize(known_transactions(store.read(SALES), lines), scratch),
+            spark,
+            verdicts.collect,
+            lambda: store.write_split(DEAD_LETTERS, dead_letters, batch_no),
+            lambda: materialize(known_transactions(store.read(SALES), valid_lines(lines)), scratch),
         )
-        self.files = sorted((_File(**row.asDict()) for row in verdict_rows), key=lambda file: file.batch_no)
+        in_order = enumerate(sorted(verdict_rows, key=lambda row: row.batch_no), start=store.last_key(LEDGER) + 1)
+        self.files = [_File(id=number, **row.asDict()) for number, row in in_order]
         self.last_dead_letter = last_dead_letter + (max(file.rows_read for file in self.files) + 1) * len(names)
 
-    def load(self) -> None:
-        pending, reach = self.files, len(self.files)
-        while pending:
-            settled = self._settle(pending[:reach])
-            # Looking at most twice as far as the last attempt got bounds the work that failures waste.
-            pending, reach = pending[settled:], 2 * settled
-
-    def _settle(self, files: list[_File]) -> int:
+    def settle(self, files: list[_File]) -> int:
         """Commit files up to and including the first that breaks a constraint; return how many."""
-        merging = [file for file in files if file.rows_staged]
+        merging = [file for file in files if file.status == SUCCESS and file.rows_staged]
         if not merging:
-            self._commit(files, None, {})
+            self._commit(files, None)
             return len(files)
 
-        starts = _lookup({file.batch_no: file.first_sale_date for file in merging}, "batch_no")
         staged = self.store.read_folders(_STAGED_LINES, (self.staging[str(file.batch_no)] for file in merging))
-        load = PreparedLoad(self.store, staged.withColumn("batch_start", midnight(starts)), self.known, repeats=False)
-        lenient = quarantines(self.options.on_violation)
-        for file in merging:
-            figures = load.figures(file.batch_no)
-            if figures.violations and not lenient:
-                file.refuse(figures)
-                files = files[: files.index(file) + 1]
-                break
-            file.accept(figures)
-        self._commit(files, load, load.write_quarantine() if lenient else {})
+        first_days = {file.batch_no: file.first_sale_date for file in merging}
+        batches = Batches(staged.withColumn("superseded", F.lit(False)), first_days, self.known)
+        load = PreparedLoad(self.store, batches, self.options.on_violation)
+        refused = self._judge(merging, load)
+        files = files[: files.index(refused) + 1] if refused else files
+        self._commit(files, load)
 
         published = F.col("batch_no").isin([file.batch_no for file in files if file.status == SUCCESS])
         added = load.candidates.where(published & (F.col("outcome") == LOADED))
         self.known = self.known.union(added.select("transaction_id"))
         return len(files)
 
-    def _commit(self, files: list[_File], load: PreparedLoad | None, quarantine: dict[str, str]) -> None:
-        ids = {file.batch_no: self.last_ledger_id + 1 + file.batch_no - self.first_batch for file in files}
-        rows = FILE_LOADS.of(self.store.spark, [{"id": ids[file.batch_no], **asdict(file)} for file in files])
-        ledger = self.store.write_split(FILE_LOADS, rows.withColumn("processed_at", F.localtimestamp()), F.col("id"))
+    def _judge(self, files: list[_File], load: PreparedLoad) -> _File | None:
+        """Accept files up to the first that breaks a constraint, and return that one."""
+        refused = None
+        for file in files:
+            figures = load.figures(file.batch_no)
+            if refused:
+                # These figures assumed that the refused file is loaded, but a bad amount stays one.
+                if BAD_AMOUNT in figures.violations:
+                    file.refuse({BAD_AMOUNT: figures.violations[BAD_AMOUNT]})
+            elif figures.violations and self.options.on_violation == "fail":
+                file.refuse(figures.violations)
+                refused = file
+            else:
+                file.accept(figures)
+        return refused
+
+    def _commit(self, files: list[_File], load: PreparedLoad | None) -> None:
+        """Give each file one commit with its staging table, dead letters, ledger row, versions and sales."""
+        records = FILE_LOADS.of(self.store.spark, [asdict(file) for file in files])
+        records = records.withColumn("processed_at", F.localtimestamp())
+        ledger = self.store.write_split(FILE_LOADS, records, F.col("batch_no"))
+        quarantine = load.write_quarantine() if load and self.options.on_violation == "quarantine" else {}
         for file in files:
-            batch, ledger_id = str(file.batch_no), ids[file.batch_no]
+            batch = str(file.batch_no)
             with self.store.transaction() as change:
                 change.clear(STAGING)
                 change.publish(STAGING, self.staging.get(batch))
                 change.publish(DEAD_LETTERS, self.dead_letters.get(batch), last_key=self.last_dead_letter)
-                change.publish(LEDGER, ledger[str(ledger_id)], last_key=ledger_id)
-                change.publish(FILE_LOADS, ledger[str(ledger_id)])
+                change.publish(LEDGER, ledger[batch], last_key=file.id)
+                change.publish(FILE_LOADS, ledger[batch])
                 if load and file.status == SUCCESS:
                     load.publish(change, file.batch_no)
                     change.publish(QUARANTINE, quarantine.get(batch))
@@ -220,7 +249,3 @@ class _Group:
                 log.info("loaded %s: %d sales added", file.file_name, file.sales_added)
             else:
                 log.warning("could not load %s: %s", file.file_name, file.error_message)
-
-
-def _lookup(values: dict, key: str) -> Column:
-    return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[F.col(key)]

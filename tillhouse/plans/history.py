@@ -1,4 +1,8 @@
-"""Jobs that build, merge and mend the customer and product dimensions."""
+"""Jobs that build, merge and mend the customer and product dimensions.
+
+They read the tables at `source` and commit to the store `target`, which may be `source` itself. Without
+a target they are dry runs in the scratch folder.
+"""
 
 from __future__ import annotations
 
@@ -18,12 +22,14 @@ from tillhouse.operators.history import (
     CUSTOMER,
     PRODUCT,
     Dimension,
-    as_calendar_batches,
+    as_daily_batches,
+    as_merged,
     history_by_sale_date,
     is_complete,
     is_usable,
     merge_batch,
-    version_changes,
+    opened_versions,
+    state_runs,
 )
 from tillhouse.session import run_together
 from tillhouse.sources.folders import materialize
@@ -31,38 +37,29 @@ from tillhouse.sources.store import Store, read_table, read_tables, save_table
 from tillhouse.tables import CUSTOMERS, PRODUCTS, SALES, STAGING, Table
 
 MONTH_ENDS = tuple(day - timedelta(days=1) for day in month_starts(date(2023, 2, 1), 24))
+IGNORING_CASE_AND_ACCENTS = "UNICODE_CI_AI"
 
 
 def merge_staged(spark: SparkSession, source: str, dimension: Dimension, target: str | None = None) -> DataFrame:
     """Merge the usable staged rows into a dimension and store it.
 
-    Returns the stored versions with their `version_no`, the `action` taken (kept, closed or inserted),
-    and in the struct `before` the attributes that an old version had.
+    Returns the stored versions with their `version_no`, and `action` and `corrected` as in `merge_batch`.
     """
     staged, stored = read_tables(spark, source, STAGING, dimension.table)
-    merged = save_table(dimension.table, merge_batch(dimension, stored, staged.where(is_usable())), target)
-    before = stored.select(dimension.surrogate, F.struct(*dimension.attributes, "is_current").alias("before"))
-    action = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before.is_current") != F.col("is_current"), "closed")
-        .otherwise("kept")
-    )
-    details = [name for name in merged.columns if name != dimension.natural]
-    return (
-        upkeep.with_version_numbers(dimension, merged)
-        .join(before, dimension.surrogate, "left")
-        .select(dimension.natural, "version_no", *details, action.alias("action"), "before")
-    )
+    table = _extended(dimension.table, "action string, corrected boolean")
+    merged = save_table(table, merge_batch(dimension, stored, staged.where(is_usable())), target)
+    details = [name for name in table.columns if name != dimension.natural]
+    return upkeep.with_version_numbers(dimension, merged).selectExpr(dimension.natural, "version_no", *details)
 
 
 def merge_customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the staged batch into the customer dimension, keeping the history of every attribute."""
-    return merge_staged(spark, source, CUSTOMER, target).drop("before")
+    return merge_staged(spark, source, CUSTOMER, target).drop("corrected")
 
 
 def merge_product_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the staged batch into the product dimension, keeping the history of every attribute."""
-    return merge_staged(spark, source, PRODUCT, target).drop("before")
+    return merge_staged(spark, source, PRODUCT, target).drop("corrected")
 
 
 def merge_customers_overwrite_name(
@@ -70,8 +67,17 @@ def merge_customers_overwrite_name(
 ) -> DataFrame:
     """Merge customers with history for `keep_history` only, so that a corrected name opens no version."""
     merged = merge_staged(spark, source, CUSTOMER.with_history_for(*keep_history), target)
-    renamed = F.coalesce(F.col("first_name") != F.col("before.first_name"), F.lit(False))
-    return merged.withColumn("renamed", renamed).drop("customer_sk", "action", "before")
+    return merged.withColumnRenamed("corrected", "renamed").drop("customer_sk", "action")
+
+
+def merge_customers_ignoring_spelling(
+    spark: SparkSession, source: str, collation: str = IGNORING_CASE_AND_ACCENTS, target: str | None = None
+) -> DataFrame:
+    """Merge customers like a database that ignores case and accents: "MALMO" for "Malmö" is no move.
+
+    Ids are still compared exactly, and a version that is opened takes the latest row's spelling.
+    """
+    return merge_staged(spark, source, replace(CUSTOMER, collation=collation), target).drop("corrected")
 
 
 def preview_customer_changes(spark: SparkSession, source: str) -> DataFrame:
@@ -83,11 +89,11 @@ def preview_customer_changes(spark: SparkSession, source: str) -> DataFrame:
 def backfill_product_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build, in one run, the product dimension that merging each export day's rows in turn would give."""
     staged = read_table(spark, source, STAGING).where(is_usable())
-    batches = as_calendar_batches(staged, F.unix_date(day_of("load_timestamp")))
-    versions = version_changes(PRODUCT, PRODUCTS.empty(spark), batches, last_key=0)
-    dated = versions.withColumn("batch_day", F.date_from_unix_date(F.col("opened_in").cast("int")))
-    stored = save_table(_extended(PRODUCTS, "batch_day date"), dated, target)
-    return upkeep.with_version_numbers(PRODUCT, stored).select("product_id", "version_no", "batch_day", *PRODUCTS.columns[2:])
+    runs = state_runs(PRODUCT, as_daily_batches(staged, day_of("load_timestamp")), last_key=0)
+    versions = as_merged(opened_versions(PRODUCT, runs)).withColumn("batch_day", F.date_from_unix_date("opened_in"))
+    numbered = upkeep.with_version_numbers(PRODUCT, save_table(_extended(PRODUCTS, "batch_day date"), versions, target))
+    validity = ["start_date", "end_date", "is_current"]
+    return numbered.select("product_id", "version_no", "batch_day", *PRODUCT.attributes, *validity)
 
 
 def rebuild_customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of, month_of
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.parsing import present
-from tillhouse.operators.cleaning import judge_lines, rejected_lines, valid_lines
+from tillhouse.operators.cleaning import judge_lines, mark_superseded, rejected_lines, valid_lines
 from tillhouse.operators.facts import known_transactions
 from tillhouse.operators.gate import file_verdicts
-from tillhouse.operators.history import as_calendar_batches
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import Ordering, running_count, sum_before
 from tillhouse.plans.file_load import LoadOptions, finished_files
-from tillhouse.plans.star_load import PreparedLoad, create_warehouse
+from tillhouse.plans.star_load import Batches, PreparedLoad, create_warehouse
 from tillhouse.session import run_together
 from tillhouse.sources.folders import Folder, materialize
 from tillhouse.sources.inbox import Inbox
-from tillhouse.sources.sales_csv import Delivery, read_inbox
-from tillhouse.sources.store import Transaction
+from tillhouse.sources.sales_csv import Delivery
+from tillhouse.sources.small_files import read_inbox
+from tillhouse.sources.store import Store, Transaction
 from tillhouse.tables import (
     DEAD_LETTERS,
     FILE_LOADS,
@@ -50,13 +51,17 @@ _LOADED_UP_TO = "inbox.loaded_up_to"
 
 def triage_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """Say for every file in an inbox whether a load could read it, or what is wrong with it."""
-    return read_inbox(Inbox(spark, inbox)).files.select("file_name", "outcome", "data_rows")
+    folder = Inbox(spark, inbox)
+    files = folder.files()
+    return read_inbox(folder, files).outcomes(files).select("file_name", "outcome", "data_rows")
 
 
 def read_sales_records(spark: SparkSession, inbox: str) -> DataFrame:
     """The records of an inbox's readable sales files as one table of text, with missing cells as nulls."""
-    cells = (present(F.col(name)).alias(name) for name in SALES_COLUMNS)
-    return read_inbox(Inbox(spark, inbox)).lines.select("file_name", F.col("line_id").alias("record_no"), *cells)
+    folder = Inbox(spark, inbox)
+    lines = read_inbox(folder, folder.files()).lines
+    cells = (present(name).alias(name) for name in SALES_COLUMNS)
+    return lines.select("file_name", F.col("line_id").alias("record_no"), *cells)
 
 
 def ingest_inbox(spark: SparkSession, inbox: str, warehouse: str, options: LoadOptions = LoadOptions()) -> DataFrame:
@@ -66,41 +71,45 @@ def ingest_inbox(spark: SparkSession, inbox: str, warehouse: str, options: LoadO
     and the files are then moved to the processed or the failed folder. Misnamed files stay where they
     are. A second run finds nothing to do.
     """
-    folder = Inbox(spark, inbox)
+    folder = Inbox(spark, inbox, options.processed, options.failed)
     store = create_warehouse(spark, warehouse)
-    waiting = folder.waiting(finished_files(store, options))
+    waiting = folder.sales_files().join(finished_files(store, options), "file_name", "left_anti")
     if not waiting.isEmpty():
         with Folder.temporary(spark) as scratch, store.transaction() as change:
-            stage_delivery(change, read_inbox(folder, waiting, scratch), options, scratch)
-    loads = store.read(FILE_LOADS)
-    folder.route(loads)
-    return loads
+            stage_delivery(change, read_inbox(folder, waiting, scratch), waiting, options, scratch)
+        store.tidy(LEDGER, FILE_LOADS)
+    folder.route_in_tasks(finished_files(store))
+    return store.read(FILE_LOADS)
 
 
-def stage_delivery(change: Transaction, delivery: Delivery, options: LoadOptions, scratch: str) -> None:
-    """Add a delivery's staged rows, dead letters and ledger rows to a transaction.
+def stage_delivery(
+    change: Transaction, delivery: Delivery, listing: DataFrame, options: LoadOptions, scratch: str
+) -> None:
+    """Add the staged rows, dead letters and ledger rows of the listed files to a transaction.
 
     Rows are keyed in the order of file name and position. Only the list of files is sorted for that.
     """
     store = change.store
     tables = (LEDGER, INBOX_STAGING, DEAD_LETTERS)
+    files = delivery.outcomes(listing)
+    lines = judge_lines(delivery.lines, options.missing_markers, options.timestamp_formats)
     judged, by_name, (file_count, line_count), last_keys = run_together(
         store.spark,
-        lambda: materialize(judge_lines(delivery.lines, options.missing_markers, options.timestamp_formats), scratch),
-        lambda: Ordering(delivery.files, [], ["file_name"]),
-        delivery.files.agg(F.count("*"), or_zero(F.sum("data_rows"))).first,
+        lambda: materialize(lines, scratch),
+        lambda: Ordering(listing, [], ["file_name"]),
+        files.agg(F.count("*"), or_zero(F.sum("data_rows"))).first,
         lambda: {table: store.last_key(table) for table in tables},
     )
-    files = by_name.scan(file_no=running_count(), lines_before=sum_before("data_rows"))
+    files = by_name.scan(files, file_no=running_count(), lines_before=sum_before("data_rows"))
     verdicts = materialize(file_verdicts(files, judged, options.rules), scratch)
 
     placed = verdicts.select("file_name", "modified_at", "status", "lines_before")
     position = or_zero("lines_before") + F.col("line_id")
     staged = valid_lines(judged).join(placed.where(F.col("status") == SUCCESS), "file_name")
     rejected = rejected_lines(judged).join(placed, "file_name")
-    ledger = verdicts.withColumns({"id": last_keys[LEDGER] + F.col("file_no"), "processed_at": F.localtimestamp()})
+    stamp = {"id": last_keys[LEDGER] + F.col("file_no"), "processed_at": F.localtimestamp()}
     # These files reach the star in groups, so the figures of a load of their own stay null.
-    ledger = ledger.unionByName(FILE_LOADS.empty(store.spark), allowMissingColumns=True)
+    ledger = verdicts.withColumns(stamp).unionByName(FILE_LOADS.empty(store.spark), allowMissingColumns=True)
     folders = run_together(
         store.spark,
         lambda: store.write(FILE_LOADS, ledger),
@@ -119,27 +128,29 @@ def load_staged_groups(spark: SparkSession, warehouse: str) -> DataFrame:
     must not hold up thousands of files, so rows that break a constraint are quarantined, for good.
     """
     store = create_warehouse(spark, warehouse)
-    finished = store.read(GROUP_LOADS).groupBy("batch_month").agg(F.max("last_raw_id").alias("loaded_up_to"))
-    pending = (
-        store.read(INBOX_STAGING)
-        .where(F.col("raw_id") > store.mark(_LOADED_UP_TO, 0))
-        .withColumn("batch_month", month_of(day_of("modified_at")))
-        .join(F.broadcast(finished), "batch_month", "left")
-        .where(F.col("raw_id") > or_zero("loaded_up_to"))
+    pending = _pending_rows(store)
+    sizes = pending.groupBy("batch_month").agg(
+        F.count("*").alias("rows_staged"),
+        F.max("raw_id").alias("last_raw_id"),
+        F.min("transaction_date").alias("first_day"),
     )
-    sizes = pending.groupBy("batch_month").agg(F.count("*").alias("rows_staged"), F.max("raw_id").alias("last_raw_id"))
-    months = dict(enumerate(sorted(sizes.collect()), start=store.version + 1))
+    months = dict(enumerate(sorted(sizes.collect()), start=store.next_revision))
     if not months:
         return store.read(GROUP_LOADS)
 
-    month_no = F.array_position(F.lit([month.batch_month for month in months.values()]), F.col("batch_month"))
-    batches = as_calendar_batches(pending, store.version + month_no)
-    load = PreparedLoad(store, batches, known_transactions(store.read(SALES), pending))
+    batch_of = {month.batch_month: batch_no for batch_no, month in months.items()}
+    numbered = pending.withColumn("batch_no", lookup(batch_of, "batch_month"))
+    batches = Batches(
+        rows=mark_superseded(numbered, ["transaction_id", "batch_no"], "raw_id"),
+        first_days={batch_no: month.first_day for batch_no, month in months.items()},
+        known=known_transactions(store.read(SALES), pending),
+    )
+    load = PreparedLoad(store, batches, "quarantine")
     rows = []
     for batch_no, month in months.items():
         figures = load.figures(batch_no)
-        quarantined = sum(figures.violations.values())
-        rows.append({**month.asDict(), **asdict(figures), "batch_no": batch_no, "rows_quarantined": quarantined})
+        own = {"batch_no": batch_no, "rows_quarantined": sum(figures.violations.values())}
+        rows.append(month.asDict() | asdict(figures) | own)
     quarantine, records = run_together(
         spark,
         load.write_quarantine,
@@ -152,7 +163,7 @@ def load_staged_groups(spark: SparkSession, warehouse: str) -> DataFrame:
             change.publish(GROUP_LOADS, records[str(batch_no)])
             if batch_no == max(months):
                 change.mark(_LOADED_UP_TO, max(month.last_raw_id for month in months.values()))
-    store.fold_long_change_logs()
+    store.tidy(GROUP_LOADS)
     return store.read(GROUP_LOADS)
 
 
@@ -162,3 +173,19 @@ def load_inbox_in_groups(
     """Take an inbox of small files all the way into the star; return the record of all group loads."""
     ingest_inbox(spark, inbox, warehouse, options)
     return load_staged_groups(spark, warehouse)
+
+
+def _pending_rows(store: Store) -> DataFrame:
+    """The staged rows that no batch has taken, with their `batch_month`.
+
+    The mark of the last finished run prunes the scan. The record of each month, one row per calendar month,
+    covers a run that stopped between two of its batches.
+    """
+    finished = store.read(GROUP_LOADS).groupBy("batch_month").agg(F.max("last_raw_id").alias("loaded_up_to"))
+    return (
+        store.read(INBOX_STAGING)
+        .where(F.col("raw_id") > store.mark(_LOADED_UP_TO, 0))
+        .withColumn("batch_month", month_of(day_of("modified_at")))
+        .join(F.broadcast(finished), "batch_month", "left")
+        .where(F.col("raw_id") > or_zero("loaded_up_to"))
+    )

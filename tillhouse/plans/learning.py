@@ -31,7 +31,8 @@ def predict_repeat_purchase(
     last_day = days.agg(F.max("sale_date")).first()[0] or DEFAULT_LOAD_DATE
     cutoff = last_day - timedelta(horizon_days)
     model = save_table(repeat_purchase.COEFFICIENTS, repeat_purchase.train(days, cutoff, horizon_days), target)
-    return repeat_purchase.score(days, model, cutoff).select("customer_id", "recency_days", "bought_again", "probability")
+    scored = repeat_purchase.score(days, model, cutoff)
+    return scored.select("customer_id", "recency_days", "bought_again", "probability")
 
 
 def segment_customers(spark: SparkSession, source: str, count: int = 5, target: str | None = None) -> DataFrame:

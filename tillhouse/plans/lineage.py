@@ -8,27 +8,29 @@ from tillhouse.analytics.star import with_sales_figures
 from tillhouse.operators.facts import CANDIDATE_SALES
 from tillhouse.operators.history import Dimension
 from tillhouse.operators.upkeep import with_version_numbers
+from tillhouse.sources.folders import materialize
 from tillhouse.sources.store import read_tables
 from tillhouse.tables import CUSTOMERS, FILE_LOADS, PRODUCTS, SALES
 
 
 def sales_by_file(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every sale that the main load added, with the file it came from and the versions it was bound to."""
-    sales, customers, products, loads = read_tables(spark, warehouse, CANDIDATE_SALES, CUSTOMERS, PRODUCTS, FILE_LOADS)
-    customers = customers.selectExpr("customer_sk", "customer_id", "city", "start_date AS customer_start")
-    products = products.selectExpr("product_sk", "product_id", "price AS list_price", "start_date AS product_start")
+    tables = (CANDIDATE_SALES, FILE_LOADS, CUSTOMERS, PRODUCTS)
+    sales, loads, customers, products = read_tables(spark, warehouse, *tables)
+    customer = ["customer_sk", "customer_id", "city", "start_date AS customer_start"]
+    product = ["product_sk", "product_id", "price AS list_price", "start_date AS product_start"]
     return (
         sales.join(loads.select("batch_no", "file_name"), "batch_no")
         .select("transaction_id", "file_name", "sale_date", "quantity", "amount", "customer_sk", "product_sk")
-        .join(customers, "customer_sk")
-        .join(products, "product_sk")
+        .join(customers.selectExpr(*customer), "customer_sk")
+        .join(products.selectExpr(*product), "product_sk")
         .drop("customer_sk", "product_sk")
     )
 
 
 def versions_with_sales(spark: SparkSession, warehouse: str, dimension: Dimension) -> DataFrame:
-    """A dimension's versions, numbered for each key, with the count and revenue of the sales bound to each."""
+    """A dimension's versions, numbered for each key, with the count and revenue of their sales."""
     sales, versions = read_tables(spark, warehouse, SALES, dimension.table)
-    figures = with_sales_figures(with_version_numbers(dimension, versions), sales, dimension.surrogate)
-    validity = ["start_date", "end_date", "is_current"]
-    return figures.select(dimension.natural, "version_no", *dimension.attributes, *validity, "sale_count", "revenue")
+    numbered = with_version_numbers(dimension, materialize(versions))
+    details = [*dimension.attributes, "start_date", "end_date", "is_current", "sale_count", "revenue"]
+    return with_sales_figures(numbered, sales, dimension.surrogate).select(dimension.natural, "version_no", *details)

@@ -121,7 +121,8 @@ def apply_increment(store: Store, number: int, new_sales: DataFrame, customers:
 
     def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("revenue", "units", "sale_count"))
-        return stored.union(arrived).groupBy(*MONTHLY_CITY_SALES.key).agg(*sums, F.max("last_increment").alias("last_increment"))
+        last_increment = F.max("last_increment").alias("last_increment")
+        return stored.union(arrived).groupBy(*MONTHLY_CITY_SALES.key).agg(*sums, last_increment)
 
     figures = monthly_city_sales(new_sales, customers, products).withColumn("last_increment", F.lit(number))
     with store.transaction() as change:

@@ -72,10 +72,16 @@ PRICE_ELASTICITY = Mart(
     view_order=("name", "price"),
 )
 CUSTOMER_RETENTION = Mart(
-    "customer_retention", "total_customers bigint, returned bigint, percentage decimal(10,2)", key=(), control="returned"
+    "customer_retention",
+    "total_customers bigint, returned bigint, percentage decimal(10,2)",
+    key=(),
+    control="returned",
 )
 REVENUE_BY_CITY = Mart(
-    "revenue_by_city", "city string, category string, revenue decimal(38,2)", key=("city", "category"), control="revenue"
+    "revenue_by_city",
+    "city string, category string, revenue decimal(38,2)",
+    key=("city", "category"),
+    control="revenue",
 )
 STANDARD_MARTS = (ABC_ANALYSIS, CATEGORY_SALES, PRICE_ELASTICITY, CUSTOMER_RETENTION, REVENUE_BY_CITY)
 

@@ -11,18 +11,20 @@ _BAD_COUNTS = f"""
     count(*) FILTER ({_BAD_QUANTITY}) AS bad_quantities
 """
 
-STAGING_VALIDATION = f"""
-WITH names AS (
+_VALIDATION = f"""
+WITH staged AS (
+    SELECT * FROM stg_raw_sales WHERE {{scope}}
+), names AS (
     SELECT column_name, expected FROM (DESCRIBE stg_raw_sales)
     FULL JOIN (SELECT unnest({STAGING.columns}) AS expected) ON column_name = expected
 ), results (rule_name, checked, unexpected, by_row) AS (
-    SELECT 'transaction_id_not_null', count(*), count(*) - count(transaction_id), true FROM stg_raw_sales
-    UNION ALL SELECT 'email_format', count(email), count(*) FILTER ({_BAD_EMAIL}), true FROM stg_raw_sales
-    UNION ALL SELECT 'price_min', count(price), count(*) FILTER ({_BAD_PRICE}), true FROM stg_raw_sales
-    UNION ALL SELECT 'quantity_range', count(quantity), count(*) FILTER ({_BAD_QUANTITY}), true FROM stg_raw_sales
+    SELECT 'transaction_id_not_null', count(*), count(*) - count(transaction_id), true FROM staged
+    UNION ALL SELECT 'email_format', count(email), count(*) FILTER ({_BAD_EMAIL}), true FROM staged
+    UNION ALL SELECT 'price_min', count(price), count(*) FILTER ({_BAD_PRICE}), true FROM staged
+    UNION ALL SELECT 'quantity_range', count(quantity), count(*) FILTER ({_BAD_QUANTITY}), true FROM staged
     UNION ALL SELECT 'date_format', count(transaction_date),
-        count(*) FILTER (year(transaction_date) NOT BETWEEN 0 AND 9999), true FROM stg_raw_sales
-    UNION ALL SELECT 'transaction_id_distinct', count(DISTINCT transaction_id), 0, false FROM stg_raw_sales
+        count(*) FILTER (year(transaction_date) NOT BETWEEN 0 AND 9999), true FROM staged
+    UNION ALL SELECT 'transaction_id_distinct', count(DISTINCT transaction_id), 0, false FROM staged
     UNION ALL SELECT 'column_set', count(column_name),
         count(*) FILTER (column_name IS DISTINCT FROM expected), false FROM names
 )
@@ -31,6 +33,8 @@ SELECT rule_name, checked, unexpected,
        unexpected = 0 AS success, bool_and(unexpected = 0) OVER () AS suite_success
 FROM results
 """
+STAGING_VALIDATION = _VALIDATION.format(scope="true")
+NEWEST_DAY_VALIDATION = _VALIDATION.format(scope="transaction_date = (SELECT max(transaction_date) FROM stg_raw_sales)")
 
 QUALITY_BY_DAY = f"""
 SELECT transaction_date, count(*) AS row_count, count(*) - count(transaction_id) AS null_ids,

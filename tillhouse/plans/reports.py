@@ -13,7 +13,9 @@ from tillhouse.sources.store import read_table, read_tables, save_table
 from tillhouse.tables import CUSTOMERS, LEDGER, PRODUCTS, SALES, STAR, Table
 
 CUSTOMER_SKETCHES = Table(
-    "customer_sketches", "category string, sale_month date, sale_count bigint, sketch binary", ("category", "sale_month")
+    "customer_sketches",
+    "category string, sale_month date, sale_count bigint, sketch binary",
+    key=("category", "sale_month"),
 )
 
 

@@ -97,7 +97,8 @@ WITH RECURSIVE emails AS (
            translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS email
     FROM dim_customer WHERE contains(email, '@')
 ), links AS (
-    SELECT DISTINCT one.customer_id AS reached, other.customer_id AS next FROM emails one JOIN emails other USING (email)
+    SELECT DISTINCT one.customer_id AS reached, other.customer_id AS next
+    FROM emails one JOIN emails other USING (email)
 ), reach (customer_id, reached) AS (
     SELECT customer_id, customer_id FROM dim_customer
     UNION SELECT customer_id, next FROM reach JOIN links USING (reached)

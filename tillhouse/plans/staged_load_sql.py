@@ -1,4 +1,4 @@
-"""The loads in `star_load` stated as plain DuckDB SQL. The tests hold the jobs to these."""
+"""The loads in `staged_load` stated as plain DuckDB SQL. The tests hold the jobs to these."""
 
 from tillhouse.plans.history_sql import CUSTOMERS_AFTER_BATCH, PRODUCTS_AFTER_BATCH, USABLE_ROWS
 

@@ -3,34 +3,46 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 from functools import partial, reduce
-from typing import Literal
+from itertools import accumulate
+from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import LARGEST_AMOUNT, line_amount, total
-from tillhouse.operators import facts
-from tillhouse.operators.facts import CANDIDATE_SALES, LOADED, SKIPPED, UNUSABLE, VIOLATIONS
+from tillhouse.functions.dates import midnight
+from tillhouse.operators.asof import last_change_day, valid_versions
+from tillhouse.operators.cleaning import mark_superseded
+from tillhouse.operators.facts import (
+    CANDIDATE_SALES,
+    LOADED,
+    SKIPPED,
+    UNUSABLE,
+    VIOLATIONS,
+    candidate_sales,
+    known_transactions,
+)
 from tillhouse.operators.history import (
     CUSTOMER,
     PRODUCT,
     Dimension,
-    as_one_batch,
-    change_log,
     is_usable,
-    version_changes,
-    with_visibility,
+    state_runs,
+    version_forms,
+    with_closings,
 )
-from tillhouse.operators.joins import overall
+from tillhouse.operators.joins import attach, lookup
 from tillhouse.session import run_together
-from tillhouse.sources.store import Store, Transaction, read_table, read_tables
-from tillhouse.tables import CUSTOMERS, PRODUCTS, QUARANTINE, SALES, STAGING, STAR, WAREHOUSE, Table
+from tillhouse.sources.folders import Folder, materialize
+from tillhouse.sources.store import Store, Transaction
+from tillhouse.tables import CUSTOMERS, PRODUCTS, QUARANTINE, SALES, STAGING, WAREHOUSE, Table
 
-# What to do with a batch in which a sale is too late for its versions or has an amount out of range.
+# What to do with a batch in which a sale is too late for its versions or has an amount out of range:
+# refuse the whole batch, or set those rows aside and load the rest.
 OnViolation = Literal["fail", "quarantine"]
 
 
@@ -39,14 +51,25 @@ def create_warehouse(spark: SparkSession, location: str | None = None) -> Store:
     return Store(spark, location).create(*WAREHOUSE)
 
 
-def quarantines(on_violation: OnViolation) -> bool:
-    if on_violation not in ("fail", "quarantine"):
-        raise ValueError(f"on_violation must be 'fail' or 'quarantine', not {on_violation!r}")
-    return on_violation == "quarantine"
+@dataclass(frozen=True)
+class Batches:
+    """Usable staged rows that are to be loaded batch by batch.
+
+    `rows` has `batch_no` and `superseded` next to the staging columns. `first_days` has each batch's
+    earliest sale date, in load order. `known` has those of the transaction ids that the fact already has.
+    Batch numbers order the dimensions' change logs, so they count up from the store's `next_revision`, and
+    every number must get a commit of its own.
+    """
+
+    rows: DataFrame
+    first_days: Mapping[int, date]
+    known: DataFrame
 
 
 @dataclass(frozen=True)
 class BatchFigures:
+    """What one batch adds to the star if it is published. `violations` counts rows by their outcome."""
+
     sales_added: int
     revenue_added: Decimal
     rows_skipped: int
@@ -55,30 +78,43 @@ class BatchFigures:
     product_versions_added: int
 
 
-class PreparedLoad:
-    """The effect of loading some batches in order, written to the warehouse but not yet visible.
+@dataclass(frozen=True)
+class _Merge:
+    """A dimension's change log by batch, and the `matches` that sales find under their `lookup_day`."""
+
+    dimension: Dimension
+    last_key_before: int
+    log: dict[str, str]
+    lookup_day: Column
+    matches: DataFrame
 
-    `staged` holds usable rows with `batch_no` and `batch_start`, and `known` those of their transaction
-    ids that the fact has. `repeats` says whether a batch may hold a transaction twice. Batch numbers
-    order the dimensions' change logs: number a batch above the store's version, and at most as the
-    commit that will publish it.
+    def bind(self, rows: DataFrame) -> DataFrame:
+        asked = [self.dimension.natural, "lookup_day", "batch_no"]
+        return rows.withColumn("lookup_day", self.lookup_day).join(self.matches, asked, "left")
+
+
+class PreparedLoad:
+    """The effect of loading batches in order, written to the warehouse but not yet visible.
 
     Each batch is worked out as if those before it were published. The caller publishes them in order
-    and, if it refuses one, prepares the later ones again.
+    and, if it refuses one, prepares the later ones again. `candidates` has the outcome of every row.
     """
 
-    def __init__(self, store: Store, staged: DataFrame, known: DataFrame, repeats: bool = True):
-        self._store, self._staged = store, staged
-        tables = (CUSTOMERS, PRODUCTS, SALES)
-        self._last_keys = dict(zip(tables, run_together(store.spark, *(partial(store.last_key, t) for t in tables))))
-        logs = run_together(store.spark, partial(self._write_log, CUSTOMER), partial(self._write_log, PRODUCT))
-        self._logs = dict(zip((CUSTOMERS, PRODUCTS), logs))
-
-        customers, products = (with_visibility(d, store.read(d.table), self._log(d)) for d in (CUSTOMER, PRODUCT))
-        rows = facts.mark_superseded(staged) if repeats else staged.withColumn("superseded", F.lit(False))
-        candidates = facts.candidate_sales(rows, customers, products, known, self._last_keys[SALES])
-        label = F.when(F.col("outcome") == LOADED, F.col("batch_no").cast("string")).otherwise("not_loaded")
-        self._sales = store.write_split(CANDIDATE_SALES, candidates, label)
+    def __init__(self, store: Store, batches: Batches, on_violation: OnViolation):
+        if on_violation not in get_args(OnViolation):
+            raise ValueError(f"on_violation must be 'fail' or 'quarantine', not {on_violation!r}")
+        self._store, self._batches = store, batches
+        with Folder.temporary(store.spark) as scratch:
+            self._last_sale_id, *self._merges = run_together(
+                store.spark,
+                partial(store.last_key, SALES),
+                partial(self._merge, CUSTOMER, scratch),
+                partial(self._merge, PRODUCT, scratch),
+            )
+            bound = reduce(lambda rows, merge: merge.bind(rows), self._merges, batches.rows)
+            candidates = candidate_sales(bound, batches.known, self._last_sale_id, on_violation == "fail")
+            label = F.expr(f"if(outcome = '{LOADED}', cast(batch_no AS string), 'not_loaded')")
+            self._sales = self._write_by_batch(CANDIDATE_SALES, candidates, label)
         self.candidates = store.read_folders(CANDIDATE_SALES, self._sales.values())
         self._tally = self._count()
 
@@ -96,38 +132,64 @@ class PreparedLoad:
 
     def violating_rows(self) -> DataFrame:
         """The staged rows that break a constraint of the fact, as rows of the quarantine table."""
-        violating = self.candidates.where(F.col("outcome").isin(*VIOLATIONS)).select("batch_no", "raw_id", "outcome")
-        return QUARANTINE.conform(self._staged.join(violating, ["batch_no", "raw_id"]))
+        row = ["raw_id", "batch_no"]
+        violating = self.candidates.where(F.col("outcome").isin(*VIOLATIONS)).select(*row, "outcome")
+        return QUARANTINE.conform(self._batches.rows.join(violating, row))
 
     def write_quarantine(self) -> dict[str, str]:
         """Write `violating_rows` to a folder for each batch."""
-        return self._store.write_split(QUARANTINE, self.violating_rows(), F.col("batch_no"))
+        return self._write_by_batch(QUARANTINE, self.violating_rows(), F.col("batch_no"))
 
     def publish(self, change: Transaction, batch_no: int) -> None:
         """Add one batch's versions and sales to a transaction."""
-        for table, folders in self._logs.items():
-            change.publish_changes(table, folders.get(str(batch_no)), last_key=self._last_key(table, table.name))
-        change.publish(SALES, self._sales.get(str(batch_no)), last_key=self._last_key(SALES, LOADED))
-
-    def _write_log(self, dimension: Dimension) -> dict[str, str]:
-        table = dimension.table
-        changes = version_changes(dimension, self._store.read(table), self._staged, self._last_keys[table])
-        return self._store.write_split(table.changes, change_log(changes), F.col("revision"))
-
-    def _log(self, dimension: Dimension) -> DataFrame:
-        return self._store.read_folders(dimension.table.changes, self._logs[dimension.table].values())
+        for merge in self._merges:
+            table = merge.dimension.table
+            last_key = self._last_key(table.name, merge.last_key_before)
+            change.publish_changes(table, merge.log.get(str(batch_no)), last_key=last_key)
+        last_key = self._last_key(LOADED, self._last_sale_id)
+        change.publish(SALES, self._sales.get(str(batch_no)), last_key=last_key)
+
+    def _merge(self, dimension: Dimension, scratch: str) -> _Merge:
+        """Merge the batches into one dimension, which is scanned once and, for a small load, not shuffled."""
+        table, first_days = dimension.table, self._batches.first_days
+        rows = self._batches.rows.withColumn("batch_start", midnight(lookup(first_days, "batch_no")))
+        last_key = self._store.last_key(table)
+        runs = materialize(state_runs(dimension, rows, last_key), scratch)
+        # Versions that ended before the earliest sale can neither change nor match.
+        ended = f"NOT is_current AND end_date IS NOT NULL AND end_date <= DATE '{min(first_days.values())}'"
+        closings = materialize(with_closings(dimension, self._store.read(table).where(f"NOT ({ended})"), runs), scratch)
+        forms = version_forms(dimension, runs, closings)
+
+        def write_log() -> dict[str, str]:
+            changes = forms.where("seen_from IS NOT NULL").withColumnRenamed("seen_from", "revision")
+            return self._write_by_batch(table.changes, changes, F.col("revision"))
+
+        def match() -> tuple[Column, DataFrame]:
+            # All days from the last change that a batch sees have the same answer, so unless a batch is
+            # late, each of its keys is looked up once and not once per day.
+            _, *last_changes = accumulate(first_days.values(), max, initial=last_change_day(closings))
+            day = F.least("transaction_date", lookup(dict(zip(first_days, last_changes)), "batch_no"))
+            found = valid_versions(rows.withColumn("lookup_day", day), dimension, forms, "lookup_day", "batch_no")
+            return day, materialize(found, scratch)
+
+        log, (lookup_day, matches) = run_together(self._store.spark, write_log, match)
+        return _Merge(dimension, last_key, log, lookup_day, matches)
+
+    def _write_by_batch(self, table: Table, rows: DataFrame, label: Column) -> dict[str, str]:
+        return self._store.write_split(table, rows, label, gather=len(self._batches.first_days) > 1)
 
     def _count(self) -> list[Row]:
         """Per batch, one row for each outcome and one for each dimension's new versions."""
-        entries = [self.candidates.select("batch_no", F.col("outcome").alias("kind"), F.col("sale_id").alias("key"), "amount")]
-        for dimension in (CUSTOMER, PRODUCT):
-            opened = self._log(dimension).where("is_current")
-            entries.append(opened.select("revision", F.lit(dimension.table.name), dimension.surrogate, F.lit(None)))
+        entries = self.candidates.selectExpr("batch_no", "outcome AS kind", "sale_id AS key", "amount")
+        for merge in self._merges:
+            table = merge.dimension.table
+            opened = self._store.read_folders(table.changes, merge.log.values()).where("is_current")
+            entries = entries.union(opened.selectExpr("revision", f"'{table.name}'", *table.key, "NULL"))
         totals = [F.count("*").alias("row_count"), F.sum("amount").alias("amount"), F.max("key").alias("last_key")]
-        return reduce(DataFrame.union, entries).groupBy("batch_no", "kind").agg(*totals).collect()
+        return entries.groupBy("batch_no", "kind").agg(*totals).collect()
 
-    def _last_key(self, table: Table, kind: str) -> int:
-        return max([self._last_keys[table], *(row.last_key for row in self._tally if row.kind == kind)])
+    def _last_key(self, kind: str, before: int) -> int:
+        return max([before, *(row.last_key for row in self._tally if row.kind == kind)])
 
 
 @dataclass(frozen=True)
@@ -144,71 +206,26 @@ def load_batch(store: Store, staged: DataFrame, on_violation: OnViolation = "fai
 
     Rows with a null or without a positive price are left out. With "fail", one sale that breaks a
     constraint of the fact leaves the warehouse as it was. With "quarantine", such rows and the unusable
-    ones go to the quarantine table and the rest is committed.
+    ones go to the quarantine table and the rest is committed. Loading a batch again doubles neither.
     """
-    lenient = quarantines(on_violation)
-    batch_no = store.version + 1
+    batch_no = store.next_revision
+    staged = staged.withColumn("batch_no", F.lit(batch_no))
     usable = staged.where(is_usable())
-    load = PreparedLoad(store, as_one_batch(usable, batch_no), facts.known_transactions(store.read(SALES), usable))
-    figures = load.figures(batch_no)
-    committed = lenient or not figures.violations
-    if committed:
-        with store.transaction() as change:
-            load.publish(change, batch_no)
-            if lenient:
-                unusable = staged.where(~is_usable()).withColumns({"batch_no": F.lit(batch_no), "outcome": F.lit(UNUSABLE)})
-                change.append(QUARANTINE, load.violating_rows().unionByName(QUARANTINE.conform(unusable)))
-        store.fold_long_change_logs()
-    return BatchResult(committed, figures, load.candidates)
-
-
-def load_fact_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the staging table at `source` into a branch of its star, quarantining what cannot be loaded.
-
-    Returns the outcome of every staged row and, for those that were loaded, the amount and the versions
-    that the sale was bound to.
-    """
-    staged = read_table(spark, source, STAGING)
-    store = Store(spark, source).branch(STAR, target)
-    candidates = load_batch(store, staged, "quarantine").candidates
-    customers = store.read(CUSTOMERS).select("customer_sk", "city", F.col("start_date").alias("customer_start"))
-    products = store.read(PRODUCTS).selectExpr("product_sk", "price AS list_price", "start_date AS product_start")
-    identity = ["raw_id", "transaction_id", "outcome"]
-    loaded = (
-        candidates.where(F.col("outcome") == LOADED)
-        .join(customers, "customer_sk")
-        .join(products, "product_sk")
-        .select(*identity, "amount", "city", "customer_start", "list_price", "product_start")
+    batches = Batches(
+        rows=mark_superseded(usable, ["transaction_id"], "raw_id"),
+        first_days={batch_no: usable.agg(F.min("transaction_date")).first()[0] or date.max},
+        known=known_transactions(store.read(SALES), usable),
     )
-    refused = candidates.where(F.col("outcome") != LOADED).select(*identity)
-    unusable = staged.where(~is_usable()).withColumn("outcome", F.lit(UNUSABLE)).select(*identity)
-    return loaded.unionByName(refused.unionByName(unusable), allowMissingColumns=True)
-
-
-def commit_staged_batch(
-    spark: SparkSession, source: str, period_start: date = date(2025, 1, 1), target: str | None = None
-) -> DataFrame:
-    """Commit the staging table at `source` to a branch of its star strictly, in two attempts.
-
-    The first takes all usable rows. The second leaves out what typically gets a catch-up delivery rolled
-    back: rows from before `period_start` and amounts that the fact cannot hold. Returns for each attempt
-    whether it was committed, and the size of the star as a new reader finds it afterwards.
-    """
-    staged = read_table(spark, source, STAGING)
-    storable = (F.col("quantity") >= 1) & (line_amount() <= LARGEST_AMOUNT)
-    attempts = [staged, staged.where(storable & (F.col("transaction_date") >= period_start))]
-    store = Store(spark, source).branch(STAR, target)
-    reports = []
-    for number, batch in enumerate(attempts, start=1):
-        committed = load_batch(store, batch).committed
-        sales, customers, products = read_tables(spark, store.location, *STAR)
-        reports.append(
-            sales.agg(F.count("*").alias("sale_count"), total("amount").alias("revenue")).select(
-                F.lit(number).alias("attempt"),
-                F.lit(committed).alias("committed"),
-                overall(customers, F.count("*")).alias("customer_versions"),
-                overall(products, F.count("*")).alias("product_versions"),
-                "*",
-            )
-        )
-    return reduce(DataFrame.union, reports)
+    load = PreparedLoad(store, batches, on_violation)
+    figures = load.figures(batch_no)
+    if figures.violations and on_violation == "fail":
+        return BatchResult(False, figures, load.candidates)
+
+    with store.transaction() as change:
+        load.publish(change, batch_no)
+        if on_violation == "quarantine":
+            unusable = QUARANTINE.conform(staged.where(~is_usable()).withColumn("outcome", F.lit(UNUSABLE)))
+            set_aside, held = load.violating_rows().union(unusable), store.read(QUARANTINE).drop("batch_no")
+            change.append(QUARANTINE, attach(set_aside, held, [*STAGING.columns, "outcome"], "left_anti"))
+    store.tidy()
+    return BatchResult(True, figures, load.candidates)

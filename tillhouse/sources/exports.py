@@ -1,0 +1,173 @@
+"""Reading large sales exports, each split over many tasks and bound by its own header.
+
+They go through Spark's CSV reader. That reader cannot split a file with line breaks inside quotes, and
+it hides bad bytes, so a file that shows signs of either is read again line by line and its records are
+put together across tasks. Both ways yield records of twelve unnamed cells, which are written down once,
+judged per file, numbered, and bound to the sales columns.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from tillhouse.functions.csv_text import quotes_close, split_fields
+from tillhouse.functions.money import or_zero
+from tillhouse.functions.text import SALES_FILE_GLOB
+from tillhouse.operators.ordered import Ordering, following, previous, running_sum, sum_before
+from tillhouse.sources.folders import materialize
+from tillhouse.sources.inbox import Inbox
+from tillhouse.sources.sales_csv import OK, Delivery, file_outcome, header_layout
+from tillhouse.tables import SALES_COLUMNS
+
+_CELLS = [f"cell_{number}" for number in range(1, len(SALES_COLUMNS) + 1)]
+_ANY_COLUMN_NAME = rf"(?i)\A(?:{'|'.join(SALES_COLUMNS).replace('_', '[ _-]')})\z"
+_RECORDS_PER_SPLIT = 1_000_000
+
+
+def scan_exports(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """Spark's CSV scan with a declared all-text schema, in batch or as a stream.
+
+    Headers are read as rows, since Spark would bind every file by the position of its columns.
+    """
+    rows = (
+        reader.schema(", ".join(f"{name} string" for name in (*_CELLS, "malformed")))
+        .options(escape='"', columnNameOfCorruptRecord="malformed", pathGlobFilter=SALES_FILE_GLOB)
+        .csv(paths)
+    )
+    return rows.select(*_file_and_split(), "*")
+
+
+def read_exports(inbox: Inbox, scanned: DataFrame, scratch: str | None = None) -> Delivery:
+    """Judge and bind an inbox's files from the rows that `scan_exports` gives for them."""
+    malformed = F.col("malformed")
+    whole = F.coalesce(quotes_close(malformed), F.lit(True))
+    marked = {
+        # Rises by one from row to row within a split. It is written once and never compared across tasks.
+        "seq": F.monotonically_increasing_id(),
+        "width": F.when(malformed.isNull(), len(_CELLS)).when(whole, F.size(split_fields(malformed))),
+        "decodable": ~F.concat_ws("", *_CELLS, malformed).contains("\ufffd"),
+    }
+    records = _land(scanned.withColumns(marked), scratch)
+    splits = materialize(_describe_splits(records), scratch)
+    files = splits.where("records_before = 0").select("file_name", "doubtful", "layout").collect()
+
+    reordered = any(file.layout and file.layout != sorted(file.layout) for file in files)
+    delivery = _bind(records, splits.where("NOT doubtful"), reordered)
+    doubtful = [file.file_name for file in files if file.doubtful]
+    return delivery.union(read_line_by_line(inbox, doubtful, scratch)) if doubtful else delivery
+
+
+def read_line_by_line(inbox: Inbox, names: Sequence[str], scratch: str | None = None) -> Delivery:
+    """Read files of any size whose records may span lines, without giving a whole file to one task."""
+    record = F.col("record")
+    cells = {name: F.get("fields", index) for index, name in enumerate(_CELLS)}
+    records = (
+        _join_lines(inbox, names, scratch)
+        .withColumn("fields", F.when(quotes_close(record), split_fields(record)))
+        .withColumns({**cells, "width": F.array_size("fields")})
+        .withColumn("split", F.floor(F.col("seq") / _RECORDS_PER_SPLIT))
+    )
+    records = _land(records, scratch)
+    return _bind(records, materialize(_describe_splits(records), scratch), reordered=True)
+
+
+def _file_and_split() -> list[Column]:
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return [name.alias("file_name"), F.col("_metadata.file_block_start").alias("split")]
+
+
+def _join_lines(inbox: Inbox, names: Sequence[str], scratch: str | None) -> DataFrame:
+    """The text of each `record` with its number `seq`; the text is null if a quote in it never closes.
+
+    Whether a line starts inside a quoted field depends on all lines before it. But each line on its own
+    either keeps that state, flips it, or forces it to one value, so the state is that of the last
+    forcing line, flipped as often as the lines since then say.
+    """
+    text = F.col("value")
+    lines = inbox.spark.read.text([inbox.path(name) for name in names], lineSep="\n").select(
+        *_file_and_split(),
+        F.monotonically_increasing_id().alias("line"),
+        F.make_valid_utf8(text).alias("value"),
+        F.is_valid_utf8(text).alias("decodable"),
+        (~quotes_close(text)).alias("opens"),
+        (~quotes_close(F.concat(F.lit('"'), text))).alias("stays_open"),
+    )
+    in_file_order = Ordering(materialize(lines, scratch), ["file_name"], ["split", "line"])
+    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), or_zero("flips")
+    lines = in_file_order.scan(flips=sum_before((opens & ~stays_open).cast("int")))
+    lines = in_file_order.scan(lines, forced=previous(F.when(opens == stays_open, opens.cast("int") - flips)))
+    starts_in_quotes = F.pmod(or_zero("forced") + flips, F.lit(2)) == 1
+    lines = materialize(lines.withColumn("continues", starts_in_quotes), scratch)
+
+    continues = F.col("continues")
+    ends_record = ~F.when(continues, stays_open).otherwise(opens)
+    lines = in_file_order.scan(
+        lines.where(continues | ~text.isin("", "\r")),
+        seq=running_sum((~continues).cast("int")),
+        ends_later=following(F.when(ends_record, True)),
+    )
+    # A record that never ends may hold the rest of the file. Its text is not needed to call it corrupted.
+    piece = F.when(ends_record | F.col("ends_later"), F.struct("split", "line", "value"))
+    records = lines.groupBy("file_name", "seq").agg(
+        F.array_join(F.sort_array(F.collect_list(piece))["value"], "\n").alias("value"),
+        F.bool_and("decodable").alias("decodable"),
+    )
+    return records.withColumn("record", F.when(text != "", F.regexp_replace(text, r"\r\z", "")))
+
+
+def _land(records: DataFrame, scratch: str | None) -> DataFrame:
+    """Write records down once. Those that would make a good header get its `layout`."""
+    may_be_header = (F.col("width") == len(_CELLS)) & F.col(_CELLS[0]).rlike(_ANY_COLUMN_NAME)
+    records = records.withColumn("layout", F.when(may_be_header, header_layout(F.array(*_CELLS))))
+    landed = ["file_name", "split", "seq", "width", "decodable", "layout", *_CELLS]
+    return materialize(records.selectExpr(*landed), scratch)
+
+
+def _describe_splits(records: DataFrame) -> DataFrame:
+    """One row per split of a file: where its records stand in the file, and the verdict on the file.
+
+    A record has no `width` if a quote in it does not close. That, or a bad byte, makes its file `doubtful`.
+    """
+    splits = records.groupBy("file_name", "split").agg(
+        F.min(F.struct("seq", "width", "layout")).alias("first"),
+        F.count("*").alias("records"),
+        F.max("width").alias("widest"),
+        F.bool_and("decodable").alias("decodable"),
+        F.bool_or(F.isnull("width")).alias("unclosed"),
+    )
+    in_order = Window.partitionBy("file_name").orderBy("split")
+    file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    header = F.first("first").over(file)
+    decodable, unclosed = F.min("decodable").over(file), F.max("unclosed").over(file)
+    too_wide = F.max("widest").over(file) > header["width"]
+    return splits.select(
+        "file_name",
+        "split",
+        F.col("first.seq").alias("first_seq"),
+        (F.sum("records").over(in_order) - F.col("records")).alias("records_before"),
+        F.sum("records").over(file).alias("file_records"),
+        header["layout"].alias("layout"),
+        file_outcome(decodable, unclosed | too_wide, header["layout"]).alias("outcome"),
+        (unclosed | ~decodable).alias("doubtful"),
+    )
+
+
+def _bind(records: DataFrame, splits: DataFrame, reordered: bool) -> Delivery:
+    """Number the records and name their cells.
+
+    Unless a header is `reordered`, naming is plain renaming, which lets later steps read single columns.
+    """
+    by_header = [f"elt(layout[{index}], {', '.join(_CELLS)})" for index in range(len(_CELLS))]
+    cells = (f"{cell} AS {name}" for cell, name in zip(by_header if reordered else _CELLS, SALES_COLUMNS))
+    lines = (
+        records.drop("layout")
+        .join(splits.where(F.col("outcome") == OK), ["file_name", "split"])
+        .selectExpr("file_name", "seq - first_seq + records_before AS line_id", *cells)
+        .where("line_id > 0")
+    )
+    data_rows = F.when(F.col("outcome") == OK, F.col("file_records") - 1).alias("data_rows")
+    return Delivery(splits.where("records_before = 0").select("file_name", "outcome", data_rows), lines)

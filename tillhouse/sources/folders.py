@@ -23,14 +23,16 @@ class Folder:
         self._folder = self._files.makeQualified(path)
         self.uri: str = self._folder.toString()
 
-    def exists(self) -> bool:
-        return self._files.exists(self._folder)
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder, or a path inside it, exists."""
+        return self._files.exists(self._path(self._folder, name))
 
-    def names(self) -> list[str]:
-        """The names of the files and folders directly inside; none if the folder does not exist."""
-        if not self.exists():
+    def names(self, inside: str = ".") -> list[str]:
+        """The names of what lies directly in the folder or a subfolder; none if that does not exist."""
+        if not self.exists(inside):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._folder))
+        entries = self._files.listStatus(self._path(self._folder, inside))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(self._folder, name))
@@ -41,8 +43,8 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears with all of its content at once; refuse to replace one."""
-        draft = self._path(self._folder, f"_{uuid.uuid4().hex}.draft")
         target = self._path(self._folder, name)
+        draft = target.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

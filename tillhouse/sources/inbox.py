@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_sales_file
@@ -30,8 +30,8 @@ class Inbox:
         self.spark = spark
         self.location = folder.uri
         self._destinations = {
-            SUCCESS: Folder(spark, processed or f"{folder.uri}/_processed").uri,
-            FAILED: Folder(spark, failed or f"{folder.uri}/_failed").uri,
+            SUCCESS: Folder(spark, processed).uri if processed else f"{folder.uri}/_processed",
+            FAILED: Folder(spark, failed).uri if failed else f"{folder.uri}/_failed",
         }
 
     def path(self, file_name: str = "") -> str:
@@ -47,35 +47,44 @@ class Inbox:
             "size": pa.array([entry.size for entry in found], pa.int64()),
             "modified_at": pa.array([entry.mtime_ns // 1000 for entry in found], pa.timestamp("us")),
         }
-        return self.spark.createDataFrame(pa.table(listing), "file_name string, size bigint, modified_at timestamp_ntz")
+        schema = "file_name string, size bigint, modified_at timestamp_ntz"
+        return self.spark.createDataFrame(pa.table(listing), schema)
 
-    def waiting(self, finished: DataFrame) -> DataFrame:
-        """The sales files in the inbox whose `file_name` is not in `finished`."""
-        return self.files().where(is_sales_file(F.col("file_name"))).join(finished, "file_name", "left_anti")
+    def sales_files(self) -> DataFrame:
+        """Those of `files` that are named like sales exports."""
+        return self.files().where(is_sales_file(F.col("file_name")))
 
-    def route(self, loads: DataFrame) -> None:
-        """Move every file that has a row in `loads` to the folder for its `status`, in Spark tasks.
+    def route(self, outcomes: Iterable[tuple[str, str]]) -> None:
+        """Move files, given by name and status, to the folder for that status.
 
-        Routing can be repeated, which finishes the work of a run that stopped after its commit. It never
-        replaces a file: one that arrives under the name of an earlier one gets a suffix.
+        A file that is no longer in the inbox is passed over, so routing can be repeated. No file is ever
+        replaced: one that arrives under the name of an earlier one gets a suffix.
         """
+        self._mover()(outcomes)
+
+    def route_in_tasks(self, outcomes: DataFrame) -> None:
+        """`route` for very many files, given by the columns `file_name` and `status`."""
+        present = outcomes.join(self.sales_files(), "file_name", "left_semi").select("file_name", "status")
+        tasks = self.spark.sparkContext.defaultParallelism
+        present.repartition(tasks, "file_name").foreachPartition(self._mover())
+
+    def _mover(self) -> Callable[[Iterable[tuple[str, str]]], None]:
+        """The routing as a closure, which executors can run without having this library installed."""
         inbox = _arrow_uri(self.location)
         destinations = {status: _arrow_uri(uri) for status, uri in self._destinations.items()}
 
-        def move(files: Iterator[Row]) -> None:
+        def move(outcomes: Iterable[tuple[str, str]]) -> None:
             file_system, source = fs.FileSystem.from_uri(inbox)
             folders = {status: fs.FileSystem.from_uri(uri)[1] for status, uri in destinations.items()}
             for folder in folders.values():
                 file_system.create_dir(folder)
-            for name, status in files:
+            for name, status in outcomes:
                 origin, target = file_system.get_file_info([f"{source}/{name}", f"{folders[status]}/{name}"])
                 if origin.is_file:
-                    taken = target.type != fs.FileType.NotFound
-                    file_system.move(origin.path, f"{target.path}.{uuid.uuid4().hex}" if taken else target.path)
+                    suffix = "" if target.type == fs.FileType.NotFound else f".{uuid.uuid4().hex}"
+                    file_system.move(origin.path, target.path + suffix)
 
-        status = F.when(F.bool_or(F.col("status") == SUCCESS), SUCCESS).otherwise(FAILED)
-        finished = loads.join(self.files(), "file_name", "left_semi").groupBy("file_name").agg(status)
-        finished.repartition(self.spark.sparkContext.defaultParallelism, "file_name").foreachPartition(move)
+        return move
 
 
 def _arrow_uri(hadoop_uri: str) -> str:

@@ -1,26 +1,17 @@
-"""Reading many sales CSV files at once, each by its own header, so that a broken one stops no other.
+"""What makes a sales CSV file readable, and how its header binds fields to the sales columns.
 
-Large exports go through Spark's CSV reader, split over many tasks. Small files are read whole. A file
-that suits neither way, such as a large one with line breaks inside quotes, is read again line by line
-and its records are put together across tasks. All three yield records of twelve unnamed cells, which
-are then judged per file and bound to the sales columns.
+`exports` reads large files and `small_files` very many small ones. Both judge each file by these rules,
+so that a broken one stops no other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-
-from tillhouse.functions.csv_text import quotes_close, split_fields, split_records
-from tillhouse.functions.money import or_zero
-from tillhouse.functions.text import SALES_FILE_GLOB, column_name, is_sales_file, without_byte_order_mark
-from tillhouse.operators.ordered import Ordering, following, previous, running_sum, sum_before
-from tillhouse.sources.folders import materialize
-from tillhouse.sources.inbox import Inbox
+
+from tillhouse.functions.text import column_name, is_sales_file
 from tillhouse.tables import SALES_COLUMNS
 
 OK, SKIPPED = "ok", "skipped"
@@ -32,213 +23,35 @@ PROBLEMS = {
     WRONG_COLUMNS: "the header does not name each of the twelve sales columns once",
 }
 
-# No task holds a file larger than this in memory.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
-
-_CELLS = [f"cell_{number}" for number in range(1, len(SALES_COLUMNS) + 1)]
-_RECORDS_PER_SPLIT = 1_000_000
-
 
 @dataclass(frozen=True)
 class Delivery:
     """What was found in a set of files.
 
-    `files` is the listing with each file's `outcome` and, if that is `OK`, its number of `data_rows`.
-    `lines` has the data records of those files: `file_name`, `line_id` (the record's number in its file,
-    from 1) and the twelve sales columns as received.
+    `findings` has `file_name`, `outcome` and, if that is `OK`, the number of `data_rows`; empty files may
+    lack a row. `lines` has the data records of the files that are OK: `file_name`, `line_id` (the record's
+    number in its file, from 1) and the twelve sales columns as received.
     """
 
-    files: DataFrame
+    findings: DataFrame
     lines: DataFrame
 
+    def outcomes(self, listing: DataFrame) -> DataFrame:
+        """Add `outcome` and `data_rows` to a listing of the files that were read, empty and misnamed ones too."""
+        outcome = F.when(is_sales_file(F.col("file_name")), F.coalesce("outcome", F.lit(EMPTY))).otherwise(SKIPPED)
+        return listing.join(self.findings, "file_name", "left").withColumn("outcome", outcome)
 
-def scan_exports(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """Spark's CSV scan with a declared all-text schema, in batch or as a stream.
+    def union(self, other: Delivery) -> Delivery:
+        return Delivery(self.findings.unionByName(other.findings), self.lines.unionByName(other.lines))
 
-    Headers are read as rows, since Spark would bind every file by the position of its columns.
-    """
-    rows = (
-        reader.schema(", ".join(f"{name} string" for name in (*_CELLS, "malformed")))
-        .options(escape='"', columnNameOfCorruptRecord="malformed", pathGlobFilter=SALES_FILE_GLOB)
-        .csv(paths)
-    )
-    return rows.select(*_file_and_split(), *rows.columns)
-
-
-def scan_small_files(reader: DataFrameReader | DataStreamReader, inbox: Inbox) -> DataFrame:
-    """`file_name`, `modified_at` and `content` of an inbox's sales files; large files have no content."""
-    files = (
-        reader.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("pathGlobFilter", SALES_FILE_GLOB)
-        .load(inbox.path())
-        .withColumn("file_name", F.substring_index("path", "/", -1))
-        .withColumn("modified_at", _in_utc(F.col("modificationTime")))
-    )
-    small = files.where(F.col("length") <= WHOLE_FILE_BYTES).select("file_name", "modified_at", "content")
-    large = files.where(F.col("length") > WHOLE_FILE_BYTES).select("file_name", "modified_at")
-    return small.unionByName(large, allowMissingColumns=True)
-
-
-def read_exports(inbox: Inbox, files: DataFrame, scanned: DataFrame, scratch: str | None = None) -> Delivery:
-    """Judge and bind the listed `files` from the rows that `scan_exports` gives for them."""
-    malformed = F.col("malformed")
-    whole = F.coalesce(quotes_close(malformed), F.lit(True))
-    records = scanned.withColumns(
-        {
-            # Rises by one from row to row within a split. It is written once and never compared across tasks.
-            "seq": F.monotonically_increasing_id(),
-            "width": F.when(malformed.isNull(), len(_CELLS)).when(whole, F.size(split_fields(malformed))),
-            "problem": F.lit(None).cast("string"),
-            "read_again": ~whole | F.concat_ws("", *_CELLS, malformed).contains("\ufffd"),
-        }
-    )
-    return _deliver(inbox, files, records, scratch)
-
-
-def read_small_files(inbox: Inbox, files: DataFrame, scanned: DataFrame, scratch: str | None = None) -> Delivery:
-    """Judge and bind the listed `files` from the contents that `scan_small_files` gives."""
-    text = F.col("content").cast("string")
-    contents = scanned.join(files, "file_name", "left_semi").select(
-        "file_name",
-        text.isNull().alias("read_again"),
-        F.is_valid_utf8(text).alias("decodable"),
-        F.when(F.is_valid_utf8(text), split_records(without_byte_order_mark(text)))
-        .otherwise(F.array(F.lit("")))
-        .alias("records"),
-    )
-    records = contents.select("*", F.lit(0).alias("split"), F.posexplode("records").alias("seq", "record"))
-    return _deliver(inbox, files, _split_into_cells(records), scratch)
-
-
-def read_inbox(inbox: Inbox, files: DataFrame | None = None, scratch: str | None = None) -> Delivery:
-    """Read an inbox of mostly small files: all of them, or the listed `files`."""
-    listing = inbox.files() if files is None else files
-    return read_small_files(inbox, listing, scan_small_files(inbox.spark.read, inbox), scratch)
-
-
-def _file_and_split() -> list[Column]:
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return [name.alias("file_name"), F.col("_metadata.file_block_start").alias("split")]
-
-
-def _in_utc(instant: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
-
-
-def _split_into_cells(records: DataFrame) -> DataFrame:
-    """Give rows with a `record` and the flag `decodable` their cells, `width` and `problem`."""
-    fields = F.when(quotes_close(F.col("record")), split_fields(F.col("record")))
-    cells = {name: F.get("fields", index) for index, name in enumerate(_CELLS)}
-    problem = F.when(~F.col("decodable"), UNREADABLE).when(F.col("fields").isNull(), CORRUPTED)
-    return records.withColumn("fields", fields).withColumns({**cells, "width": F.size("fields"), "problem": problem})
-
-
-def _read_line_by_line(inbox: Inbox, names: Sequence[str], scratch: str | None) -> DataFrame:
-    """Read files of any size whose records may span lines, without giving a whole file to one task.
-
-    Whether a line starts inside a quoted field depends on all lines before it. But each line on its own
-    either keeps that state, flips it, or forces it to one value, so the state is that of the last
-    forcing line, flipped as often as the lines since then say.
-    """
-    text = F.col("value")
-    lines = inbox.spark.read.text([inbox.path(name) for name in names], lineSep="\n").select(
-        *_file_and_split(),
-        F.monotonically_increasing_id().alias("seq"),
-        F.make_valid_utf8(text).alias("value"),
-        F.is_valid_utf8(text).alias("decodable"),
-        (~quotes_close(text)).alias("opens"),
-        (~quotes_close(F.concat(F.lit('"'), text))).alias("stays_open"),
-    )
-    in_file_order = Ordering(materialize(lines, scratch), ["file_name"], ["split", "seq"])
-    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), or_zero("flips")
-    lines = in_file_order.scan(flips=sum_before((opens & ~stays_open).cast("int")))
-    lines = in_file_order.scan(lines, forced=previous(F.when(opens == stays_open, opens.cast("int") - flips)))
-    lines = materialize(lines.withColumn("continues", F.pmod(or_zero("forced") + flips, F.lit(2)) == 1), scratch)
-
-    continues = F.col("continues")
-    ends_record = ~F.when(continues, stays_open).otherwise(opens)
-    lines = in_file_order.scan(
-        lines.where(continues | ~text.isin("", "\r")),
-        number=running_sum((~continues).cast("int")),
-        ends_later=following(F.when(ends_record, True)),
-    )
-    # A record that never ends may hold the rest of the file. Its text is not needed to call it corrupted.
-    piece = F.when(ends_record | F.col("ends_later"), F.struct("split", "seq", "value"))
-    records = lines.groupBy("file_name", "number").agg(
-        F.array_join(F.sort_array(F.collect_list(piece))["value"], "\n").alias("value"),
-        F.bool_and("decodable").alias("decodable"),
-    )
-    positioned = {
-        "record": F.when(text != "", F.regexp_replace(text, r"\r\z", "")),
-        "split": F.floor(F.col("number") / _RECORDS_PER_SPLIT),
-        "seq": F.col("number"),
-        "read_again": F.lit(False),
-    }
-    return _split_into_cells(records.withColumns(positioned))
-
-
-def _land(records: DataFrame, scratch: str | None) -> DataFrame:
-    """Write records down once. Those that would make a good header get its `layout`: each column's cell."""
-    names_a_column = F.col(_CELLS[0]).rlike(rf"(?i)\A(?:{'|'.join(SALES_COLUMNS).replace('_', '[ _-]')})\z")
-    names = F.when((F.col("width") == len(_CELLS)) & names_a_column, F.transform(F.array(*_CELLS), column_name))
-    positions = F.array(*(F.array_position("names", name).cast("int") for name in SALES_COLUMNS))
-    layout = F.when(F.sort_array("names") == F.lit(sorted(SALES_COLUMNS)), positions).alias("layout")
-    landed = ["file_name", "split", "seq", "width", "problem", "read_again", *_CELLS]
-    return materialize(records.withColumn("names", names).select(*landed, layout), scratch)
-
-
-def _deliver(inbox: Inbox, files: DataFrame, records: DataFrame, scratch: str | None) -> Delivery:
-    records = _land(records, scratch)
-    again, reordered = records.agg(
-        F.collect_set(F.when(F.col("read_again"), F.col("file_name"))),
-        F.bool_or(F.col("layout") != F.sort_array("layout")),
-    ).first()
-    if again:
-        reread = _land(_read_line_by_line(inbox, again, scratch), scratch)
-        records = records.where(~F.col("file_name").isin(again)).unionByName(reread)
-
-    splits = materialize(_survey_splits(records), scratch)
-    judged = files.join(splits.where("records_before = 0").select("file_name", "outcome", "data_rows"), "file_name", "left")
-    outcome = F.when(~is_sales_file(F.col("file_name")), SKIPPED).otherwise(F.coalesce("outcome", F.lit(EMPTY)))
-
-    # When all headers are in standard order, plain renaming lets later steps read single columns.
-    by_header = (F.elt(F.col("layout")[index], *_CELLS) for index in range(len(_CELLS)))
-    cells = by_header if again or reordered else map(F.col, _CELLS)
-    lines = (
-        records.drop("layout")
-        .join(splits.where(F.col("outcome") == OK), ["file_name", "split"])
-        .withColumn("line_id", F.col("seq") - F.col("first_seq") + F.col("records_before"))
-        .where("line_id > 0")
-        .select("file_name", "line_id", *(cell.alias(name) for cell, name in zip(cells, SALES_COLUMNS)))
-    )
-    return Delivery(judged.withColumn("outcome", outcome), lines)
-
-
-def _survey_splits(records: DataFrame) -> DataFrame:
-    """One row per split of a file: where its records stand in the file, and the verdict on the file."""
-    splits = records.groupBy("file_name", "split").agg(
-        F.min(F.struct("seq", "width", "layout")).alias("first"),
-        F.count("*").alias("records"),
-        F.max("width").alias("widest"),
-        F.bool_or(F.col("problem") == UNREADABLE).alias("unreadable"),
-        F.bool_or(F.col("problem") == CORRUPTED).alias("unclosed"),
-    )
-    in_order = Window.partitionBy("file_name").orderBy("split")
-    file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    header = F.first("first").over(file)
-    outcome = (
-        F.when(F.max("unreadable").over(file), UNREADABLE)
-        .when(F.max("unclosed").over(file) | (F.max("widest").over(file) > header["width"]), CORRUPTED)
-        .when(header["layout"].isNull(), WRONG_COLUMNS)
-        .otherwise(OK)
-    )
-    return splits.select(
-        "file_name",
-        "split",
-        F.col("first.seq").alias("first_seq"),
-        (F.sum("records").over(in_order) - F.col("records")).alias("records_before"),
-        header["layout"].alias("layout"),
-        outcome.alias("outcome"),
-        F.when(outcome == OK, F.sum("records").over(file) - 1).alias("data_rows"),
-    )
+
+def header_layout(header: Column) -> Column:
+    """From a header's fields, the position of each sales column, from 1; null unless it has just those."""
+    names = F.transform(header, column_name)
+    positions = F.transform(F.lit(SALES_COLUMNS), lambda name: F.array_position(names, name).cast("int"))
+    return F.when(F.sort_array(names) == F.lit(sorted(SALES_COLUMNS)), positions)
+
+
+def file_outcome(decodable: Column, corrupted: Column, layout: Column) -> Column:
+    """The verdict on a file that is not empty."""
+    return F.when(~decodable, UNREADABLE).when(corrupted, CORRUPTED).when(layout.isNull(), WRONG_COLUMNS).otherwise(OK)

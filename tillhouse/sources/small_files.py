@@ -1,0 +1,87 @@
+"""Reading very many small sales files: each is judged, numbered and bound where it is read, without a shuffle."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from tillhouse.functions.csv_text import quotes_close, split_fields, split_records
+from tillhouse.functions.text import SALES_FILE_GLOB, is_sales_file, without_byte_order_mark
+from tillhouse.sources.exports import read_line_by_line
+from tillhouse.sources.folders import materialize
+from tillhouse.sources.inbox import Inbox
+from tillhouse.sources.sales_csv import OK, Delivery, file_outcome, header_layout
+from tillhouse.tables import SALES_COLUMNS
+
+# No task holds a file larger than this in memory; larger ones are read line by line.
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
+
+
+def scan_small_files(reader: DataFrameReader | DataStreamReader, inbox: Inbox) -> DataFrame:
+    """An inbox's sales files, in batch or as a stream, like `Inbox.files` with the `content` of small ones."""
+    files = (
+        reader.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("pathGlobFilter", SALES_FILE_GLOB)
+        .load(inbox.path())
+        .select(
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("length").alias("size"),
+            _in_utc(F.col("modificationTime")).alias("modified_at"),
+            "content",
+        )
+    )
+    large = files.where(_is_large()).drop("content")
+    return files.where(~_is_large()).unionByName(large, allowMissingColumns=True)
+
+
+def read_small_files(inbox: Inbox, files: DataFrame, scanned: DataFrame, scratch: str | None = None) -> Delivery:
+    """Judge and bind the listed `files` from the rows that `scan_small_files` gives for them.
+
+    Pass `scratch` if more than one job will use the result, so that the files are only opened once.
+    """
+    records = _records(scanned.where(~_is_large() & F.isnotnull("content")))
+    if scratch:
+        records = materialize(records, scratch)
+    delivery = Delivery(
+        findings=records.where("line_id = 0").select("file_name", "outcome", "data_rows"),
+        lines=records.where("line_id > 0").drop("outcome", "data_rows"),
+    )
+    large = files.where(is_sales_file(F.col("file_name")) & _is_large()).select("file_name").collect()
+    if large:
+        return delivery.union(read_line_by_line(inbox, [file.file_name for file in large], scratch))
+    return delivery
+
+
+def read_inbox(inbox: Inbox, files: DataFrame, scratch: str | None = None) -> Delivery:
+    """`read_small_files` for those of an inbox's files that are listed in `files`."""
+    scanned = scan_small_files(inbox.spark.read, inbox).join(files, "file_name", "left_semi")
+    return read_small_files(inbox, files, scanned, scratch)
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """A row with `line_id` 0 for each file that is not empty, and one for each data record of the good ones."""
+    text, outcome = F.col("content").cast("string"), F.col("outcome")
+    decodable = F.is_valid_utf8(text)
+    texts = F.when(decodable, split_records(without_byte_order_mark(text))).otherwise(F.lit([""]))
+    fields = F.transform(texts, lambda record: F.when(quotes_close(record), split_fields(record)))
+    corrupted = F.expr("exists(records, fields -> fields IS NULL OR size(fields) > size(records[0]))")
+    kept = F.when(outcome == OK, F.col("records")).otherwise(F.slice("records", 1, 1))
+    data_rows = F.when(outcome == OK, F.size("records") - 1).cast("bigint").alias("data_rows")
+    cells = (f"try_element_at(fields, layout[{index}]) AS {name}" for index, name in enumerate(SALES_COLUMNS))
+    return (
+        files.select("file_name", decodable.alias("decodable"), fields.alias("records"))
+        .withColumn("layout", header_layout(F.get("records", 0)))
+        .withColumn("outcome", file_outcome(F.col("decodable"), corrupted, F.col("layout")))
+        .select("file_name", "outcome", data_rows, "layout", F.posexplode(kept).alias("position", "fields"))
+        .selectExpr("file_name", "outcome", "data_rows", "cast(position AS bigint) AS line_id", *cells)
+    )
+
+
+def _is_large() -> Column:
+    return F.col("size") > WHOLE_FILE_BYTES
+
+
+def _in_utc(instant: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -13,8 +13,10 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -25,10 +27,11 @@ from tillhouse.session import run_together
 from tillhouse.sources.folders import Folder, literal_path, scratch_location
 from tillhouse.tables import Table
 
-# A change log with more pieces than this is folded into its table.
-MAX_CHANGE_PIECES = 32
+# `Store.tidy` rewrites a table once it, or its change log, has more pieces than this.
+MAX_PIECES = 64
 
 _PARTITION = "part"
+_FIRST_REVISION = "first_revision"
 
 
 class Store:
@@ -37,15 +40,14 @@ class Store:
     def __init__(self, spark: SparkSession, location: str | None = None):
         """Open `location`; without one, start an empty store in the shared scratch folder."""
         self.spark = spark
-        root = Folder(spark, location or scratch_location(spark))
-        self.location = root.uri
-        self._commits = Folder(spark, f"{root.uri}/_commits")
-        commits = [name for name in self._commits.names() if name.endswith(".json")]
-        if commits:
-            self._state = json.loads(self._commits.read_text(commits[-1]))
+        self._root = Folder(spark, location or scratch_location(spark))
+        self.location = self._root.uri
+        version = self._last_commit()
+        if version:
+            self._state = json.loads(self._root.read_text(_commit_file(version)))
         else:
-            plain = [name for name in root.names() if name.endswith(".parquet")]
-            tables = {name.removesuffix(".parquet"): {name: f"{root.uri}/{name}"} for name in plain}
+            plain = [name for name in self._root.names() if name.endswith(".parquet")]
+            tables = {name.removesuffix(".parquet"): {name: name} for name in plain}
             self._state = {"version": 0, "tables": tables, "schemas": {}, "marks": {}}
 
     @property
@@ -53,12 +55,27 @@ class Store:
         """The number of commits so far."""
         return self._state["version"]
 
+    @property
+    def next_revision(self) -> int:
+        """A number above those of all batches and changed rows so far. Every commit raises it by one."""
+        return self.mark(_FIRST_REVISION, 1) + self.version
+
     def has(self, table: Table) -> bool:
         return table.name in self._state["tables"]
 
+    def require(self, table: Table) -> Table:
+        """The table, if it exists."""
+        if not self.has(table):
+            raise FileNotFoundError(f"table {table.name} not found in {self.location}")
+        return table
+
     def pieces(self, table: Table) -> dict[str, str]:
         """The table's folders by label. A partitioned table's labels are its partition values."""
-        return dict(self._state["tables"].get(table.name, {}))
+        return {label: self.resolve(path) for label, path in self._state["tables"].get(table.name, {}).items()}
+
+    def resolve(self, path: str) -> str:
+        """The full address of a folder that a commit lists."""
+        return path if ":/" in path else f"{self.location}/{path}"
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A small value that was committed together with the tables."""
@@ -86,17 +103,19 @@ class Store:
         return self.spark.read.parquet(*map(literal_path, self.pieces(table).values()))
 
     def read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        """Pieces of a table, published or not."""
         paths = [literal_path(folder) for folder in folders]
         return self.spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(self.spark)
 
     def last_key(self, table: Table) -> int:
         """A number that no surrogate key of the table exceeds. Loads record it to spare the scan."""
-        recorded = self.mark(f"last_key.{table.name}")
+        recorded = self.mark(_last_key_mark(table))
         if recorded is not None:
             return recorded
-        if not self.pieces(table) and not self.pieces(table.changes):
+        folders = [*self.pieces(table).values(), *self.pieces(table.changes).values()]
+        if not folders:
             return 0
-        return self.read(table).agg(F.max(table.key[0])).first()[0] or 0
+        return self.read_folders(table, folders).agg(F.max(table.key[0])).first()[0] or 0
 
     def write(self, table: Table, rows: DataFrame) -> str:
         """Write rows to a new, still invisible folder."""
@@ -104,10 +123,15 @@ class Store:
         table.conform(rows).write.parquet(folder)
         return folder
 
-    def write_split(self, table: Table, rows: DataFrame, label: Column) -> dict[str, str]:
-        """Write rows, in one job, to a new and still invisible folder for each value of `label`."""
+    def write_split(self, table: Table, rows: DataFrame, label: Column, gather: bool = False) -> dict[str, str]:
+        """Write rows, in one job, to a new and still invisible folder for each value of `label`.
+
+        If every task holds rows of many labels, `gather` them first, or each would write many small files.
+        """
         folder = self._new_folder(table)
         labelled = table.conform(rows).withColumn(_PARTITION, label.cast("string"))
+        if gather:
+            labelled = labelled.hint("rebalance", _PARTITION)
         labelled.write.partitionBy(_PARTITION).parquet(folder)
         written = [name for name in Folder(self.spark, folder).names() if name.startswith(f"{_PARTITION}=")]
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in written}
@@ -119,7 +143,7 @@ class Store:
         yield Transaction(self, state)
         if state != self._state:
             state["version"] += 1
-            self._commits.create_text(f"{state['version']:012d}.json", json.dumps(state))
+            self._root.create_text(_commit_file(state["version"]), json.dumps(state))
             self._state = state
 
     def create(self, *tables: Table) -> Store:
@@ -139,26 +163,46 @@ class Store:
                     change.adopt(table, self)
         return other
 
-    def require(self, table: Table) -> Table:
-        if not self.has(table):
-            raise FileNotFoundError(f"table {table.name} not found in {self.location}")
-        return table
-
     def consolidate(self, *tables: Table) -> None:
         """Rewrite unpartitioned tables as one piece each, with their change logs folded in."""
-
-        def rewrite(table: Table) -> Callable[[], str]:
-            return lambda: self.write(table, self.read(table).hint("rebalance"))
-
-        folders = run_together(self.spark, *map(rewrite, tables))
+        rewrites = (partial(self.write, table, self.read(table).hint("rebalance")) for table in tables)
+        folders = run_together(self.spark, *rewrites)
         with self.transaction() as change:
             for table, folder in zip(tables, folders):
                 change.clear(table)
-                change.publish(table, folder, last_key=self.mark(f"last_key.{table.name}"))
+                change.publish(table, folder, last_key=self.mark(_last_key_mark(table)))
+
+    def tidy(self, *small: Table) -> None:
+        """Consolidate the tables whose change logs have grown long, and the fragmented ones of `small`."""
+        declared = map(self._declared, self._state["schemas"])
+        much_changed = [table for table in declared if len(self.pieces(table.changes)) > MAX_PIECES]
+        fragmented = [table for table in small if len(self.pieces(table)) > MAX_PIECES]
+        self.consolidate(*much_changed, *fragmented)
 
-    def fold_long_change_logs(self) -> None:
-        tables = map(self._declared, self._state["schemas"])
-        self.consolidate(*(table for table in tables if len(self.pieces(table.changes)) > MAX_CHANGE_PIECES))
+    def unused_folders(self) -> list[str]:
+        """The written folders that no table uses any more, such as old staging data and rolled-back batches.
+
+        They may be removed once no job runs, no reader has an older commit open, and no branch refers to them.
+        """
+        used = {path for pieces in self._state["tables"].values() for path in pieces.values()}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        declared = map(self._declared, self._state["schemas"])
+        tables = {name for table in declared for name in (table.name, table.changes.name)}
+        written = {f"{table}/{folder}" for table in tables for folder in self._root.names(table)}
+        parts = {f"{folder}/{part}" for folder in written & partly_used for part in self._root.names(folder)}
+        candidates = (written - partly_used) | {path for path in parts if f"/{_PARTITION}=" in path}
+        return sorted(f"{self.location}/{path}" for path in candidates - used)
+
+    def _last_commit(self) -> int:
+        """Commits are numbered without gaps, so a binary search finds the last one without listing them."""
+
+        def absent(version: int) -> bool:
+            return not self._root.exists(_commit_file(version))
+
+        limit = 1
+        while not absent(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=absent)
 
     def _declared(self, name: str) -> Table:
         declared = self._state["schemas"][name]
@@ -176,17 +220,19 @@ class Transaction:
         self._state = state
 
     def mark(self, name: str, value: Any) -> None:
+        """Record a small JSON value, such as how far a job has got."""
         self._state["marks"][name] = value
 
     def clear(self, table: Table) -> None:
+        """Make the table exist and be empty."""
         self._pieces(table).clear()
         self._state["tables"].pop(table.changes.name, None)
 
     def publish(self, table: Table, *folders: str | None, last_key: int | None = None) -> None:
         """Add written folders to a table. None stands for a folder that would have been empty."""
-        self._pieces(table).update({uuid.uuid4().hex: folder for folder in folders if folder})
+        self._add(table, {uuid.uuid4().hex: folder for folder in folders if folder})
         if last_key is not None:
-            self.mark(f"last_key.{table.name}", last_key)
+            self.mark(_last_key_mark(table), last_key)
 
     def publish_changes(self, table: Table, *folders: str | None, last_key: int | None = None) -> None:
         """Add written folders to a table's change log."""
@@ -195,11 +241,11 @@ class Transaction:
         self.publish(table, last_key=last_key)
 
     def adopt(self, table: Table, source: Store) -> None:
-        """Make the table consist of the folders that it has in another store."""
-        source.require(table)
-        self.clear(table)
-        self._pieces(table).update(source.pieces(table))
+        """Make the table consist of the rows that it has in another store, sharing its folders."""
+        self.clear(source.require(table))
+        self._add(table, source.pieces(table))
         self.publish_changes(table, *source.pieces(table.changes).values())
+        self.mark(_FIRST_REVISION, max(source.next_revision, self.store.next_revision))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self.publish(table, self.store.write(table, rows))
@@ -214,19 +260,19 @@ class Transaction:
         if written.keys() - {partition}:
             raise ValueError(f"rows for partition {partition} of {table.name} lie in {sorted(written)}")
         self._pieces(table).pop(partition, None)
-        self._pieces(table).update(written)
+        self._add(table, written)
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `rows` fall in as `combine(stored, rows)`; leave the others alone."""
         label = F.expr(table.partition)
-        pieces = self._pieces(table)
         written = self.store.write_split(table, rows, label)
+        pieces = self._pieces(table)
         shared = written.keys() & pieces.keys()
         if shared:
-            stored = self.store.read_folders(table, [pieces.pop(name) for name in shared])
+            stored = self.store.read_folders(table, [self.store.resolve(pieces.pop(name)) for name in shared])
             arrived = self.store.read_folders(table, [written.pop(name) for name in shared])
             written |= self.store.write_split(table, combine(stored, arrived), label)
-        pieces.update(written)
+        self._add(table, written)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Replace the stored rows that have the same key as one of `rows`, and add the others.
@@ -235,24 +281,30 @@ class Transaction:
         added to its change log, so the cost never depends on the size of the table.
         """
         if table.partition:
-            self.merge(table, rows, lambda stored, arrived: replace_by_key(stored, arrived, table.key))
+            self.merge(table, rows, partial(replace_by_key, key=table.key))
         else:
-            revised = rows.withColumn("revision", F.lit(self.store.version + 1))
+            revised = rows.withColumn("revision", F.lit(self.store.next_revision))
             self.publish_changes(table, self.store.write(table.changes, revised))
 
+    def _add(self, table: Table, folders: dict[str, str]) -> None:
+        """The store's own folders are listed relative to it, so that it can be moved."""
+        root = f"{self.store.location}/"
+        self._pieces(table).update({label: folder.removeprefix(root) for label, folder in folders.items()})
+
     def _pieces(self, table: Table) -> dict[str, str]:
         """The table's folders, opened for change: its recorded last key no longer holds."""
-        self._state["marks"].pop(f"last_key.{table.name}", None)
+        self._state["marks"].pop(_last_key_mark(table), None)
         self._state["schemas"][table.name] = {"schema": table.schema, "key": list(table.key)}
         return self._state["tables"].setdefault(table.name, {})
 
 
 def replace_by_key(stored: DataFrame, arrived: DataFrame, key: Iterable[str]) -> DataFrame:
     """`arrived`, and the stored rows whose key is not among them."""
-    return stored.join(arrived, list(key), "left_anti").select(*stored.columns).unionByName(arrived)
+    return stored.join(arrived, list(key), "left_anti").selectExpr(*stored.columns).unionByName(arrived)
 
 
 def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
+    """Tables of the store at `location`, all as of its last commit."""
     return Store(spark, location).read_existing(*tables)
 
 
@@ -266,3 +318,11 @@ def save_table(table: Table, rows: DataFrame, location: str | None = None) -> Da
     with store.transaction() as change:
         change.replace(table, rows)
     return store.read(table)
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
+def _last_key_mark(table: Table) -> str:
+    return f"last_key.{table.name}"

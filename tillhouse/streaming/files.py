@@ -1,50 +1,52 @@
-"""The file loads as streams that watch an inbox."""
+"""The file loads as streams that watch an inbox.
+
+A stream may have to read a step's files again after a stop, so it does not move them itself. Given an
+`archive` folder outside the inbox, Spark moves them there once their step is safely over.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tillhouse.functions.text import is_sales_file
-from tillhouse.plans.file_load import FILES_PER_GROUP, LoadOptions, finished_files, load_group
+from tillhouse.plans.file_load import LoadOptions, finished_files, load_group
 from tillhouse.plans.inbox_load import stage_delivery
 from tillhouse.plans.star_load import create_warehouse
-from tillhouse.sources.folders import materialize
+from tillhouse.sources.exports import read_exports, scan_exports
+from tillhouse.sources.folders import Folder, materialize
 from tillhouse.sources.inbox import Inbox
-from tillhouse.sources.sales_csv import read_small_files, scan_exports, scan_small_files
-from tillhouse.sources.store import Transaction
+from tillhouse.sources.small_files import read_small_files, scan_small_files
+from tillhouse.sources.store import Store, Transaction
 from tillhouse.streaming.commits import start, start_committing
 
-# Spark would otherwise pass over a file that is dated more than a week before the newest one it has seen.
-_ANY_AGE = {"maxFileAge": "36500d"}
-
 
 def stream_sales_files(
     spark: SparkSession,
     inbox: str,
     warehouse: str,
     options: LoadOptions = LoadOptions(),
-    files_per_step: int = FILES_PER_GROUP,
     every: str | None = None,
+    archive: str | None = None,
 ) -> StreamingQuery:
     """Run the main load on sales files as they arrive.
 
     The files of one step are loaded in name order, each as its own batch with its own commit. The ledger
-    row in that commit is what keeps a replayed step, or a file that is delivered again, from counting twice.
+    row in that commit keeps a replayed step, or a file that is delivered again, from counting twice.
     """
     folder = Inbox(spark, inbox)
 
     def load_step(scanned: DataFrame, _number: int) -> None:
-        store = create_warehouse(spark, warehouse)
-        arrived = scanned.select("file_name").union(_empty_files(folder).select("file_name")).distinct()
-        names = sorted(name for name, in arrived.join(finished_files(store, options), "file_name", "left_anti").collect())
-        if names:
-            load_group(store, folder, names, scanned.where(scanned.file_name.isin(names)), options)
+        store = Store(spark, warehouse)
+        with Folder.temporary(spark) as scratch:
+            delivery = read_exports(folder, scanned, scratch)
+            arrived = delivery.findings.select("file_name").union(_empty_files(folder).select("file_name"))
+            new = arrived.join(finished_files(store), "file_name", "left_anti").collect()
+            if new:
+                load_group(store, delivery, sorted(file.file_name for file in new), options, scratch)
 
     create_warehouse(spark, warehouse)
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_step, **_ANY_AGE)
-    return start(scan_exports(reader, folder.path()), warehouse, "sales_files", load_step, every=every)
+    arriving = scan_exports(_reader(spark, options.files_per_group, archive), folder.path())
+    return start(arriving, warehouse, "sales_files", load_step, every=every)
 
 
 def stream_inbox_files(
@@ -52,23 +54,30 @@ def stream_inbox_files(
     inbox: str,
     warehouse: str,
     options: LoadOptions = LoadOptions(),
-    files_per_step: int = 10_000,
     every: str | None = None,
+    archive: str | None = None,
+    files_per_step: int = 10_000,
 ) -> StreamingQuery:
-    """Stage small sales files as they arrive: each step commits its staged rows, dead letters and ledger rows."""
+    """Stage small sales files as they arrive; each step commits its staged rows, dead letters and ledger."""
     folder = Inbox(spark, inbox)
 
     def stage_step(change: Transaction, scanned: DataFrame, scratch: str) -> None:
-        arrived = scanned.unionByName(_empty_files(folder), allowMissingColumns=True)
-        new = materialize(arrived.join(finished_files(change.store, options), "file_name", "left_anti"), scratch)
-        listing = new.select("file_name", "modified_at")
-        stage_delivery(change, read_small_files(folder, listing, new.where("size IS NULL"), scratch), options, scratch)
+        arrived = scanned.where("size > 0").unionByName(_empty_files(folder), allowMissingColumns=True)
+        new = materialize(arrived.join(finished_files(change.store), "file_name", "left_anti"), scratch)
+        listing = new.drop("content")
+        stage_delivery(change, read_small_files(folder, listing, new, scratch), listing, options, scratch)
 
     create_warehouse(spark, warehouse)
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_step, **_ANY_AGE)
-    return start_committing(scan_small_files(reader, folder), warehouse, "inbox_files", stage_step, every=every)
+    arriving = scan_small_files(_reader(spark, files_per_step, archive), folder)
+    return start_committing(arriving, warehouse, "inbox_files", stage_step, every=every)
+
+
+def _reader(spark: SparkSession, files_per_step: int, archive: str | None) -> DataStreamReader:
+    # By default Spark passes over a file that is dated more than a week before the newest one it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_step, maxFileAge="36500d")
+    return reader.options(cleanSource="archive", sourceArchiveDir=archive) if archive else reader
 
 
 def _empty_files(inbox: Inbox) -> DataFrame:
     """Files without a single byte give a stream no rows, yet they belong in the ledger."""
-    return inbox.files().where(is_sales_file(F.col("file_name")) & (F.col("size") == 0))
+    return inbox.sales_files().where("size = 0")

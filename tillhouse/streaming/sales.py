@@ -1,8 +1,8 @@
 """Streams of staged or loaded sales, and of the ledger, that keep tables in the store `target` current.
 
-No stream has a watermark: a sale counts however late it comes, so state is kept for good. On a cluster,
-keep it in RocksDB (`spark.sql.streaming.stateStore.providerClass`). All state is in plain aggregates,
-which combine a hot key's rows before the shuffle.
+No stream has a watermark: a sale counts however late it comes, so state is kept for good, by default in
+RocksDB (see `session`). Streaming state is only held by plain aggregates, which combine a hot key's rows
+before the shuffle. Joins run inside each step, where Spark can split hot keys. For `every`, see `commits.start`.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.analytics.ledger import hourly_alerts
-from tillhouse.analytics.marts import retention_figures
+from tillhouse.analytics.marts import retention_percentage
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import line_amount, or_zero
 from tillhouse.operators.asof import match_versions
@@ -26,7 +26,7 @@ from tillhouse.operators.ordered import Ordering, previous, running_count
 from tillhouse.operators.quality import MIN_PRICE, QUANTITY_RANGE
 from tillhouse.operators.upkeep import current_versions
 from tillhouse.sources.folders import materialize
-from tillhouse.sources.store import Transaction
+from tillhouse.sources.store import Store, Transaction
 from tillhouse.streaming.commits import start_committing
 from tillhouse.tables import Table
 
@@ -60,6 +60,7 @@ CURRENT_CUSTOMERS = Table(
     "first_date date, rows_seen bigint",
     key=("customer_id",),
 )
+BUYERS = Table("buyers", "customer_id string, first_date date, sale_count bigint", key=("customer_id",))
 RETENTION_BY_FIRST_MONTH = Table(
     "retention_by_first_month",
     "first_month date, total_customers bigint, returned bigint, percentage decimal(10,2)",
@@ -90,7 +91,9 @@ def first_deliveries(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def stream_new_transactions(staged: DataFrame, sales: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def stream_new_transactions(
+    staged: DataFrame, sales: DataFrame, target: str, every: str | None = None
+) -> StreamingQuery:
     """Append each complete transaction to `NEW_TRANSACTIONS` once, unless the fact `sales` has it."""
 
     def append_new(change: Transaction, batch: DataFrame, scratch: str) -> None:
@@ -134,22 +137,29 @@ def stream_enrich_sales(
     return start_committing(needed, target, ENRICHED_SALES.name, append_enriched, every=every)
 
 
-def stream_price_changes(staged: DataFrame, products: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def stream_price_changes(
+    staged: DataFrame, products: DataFrame, target: str, every: str | None = None
+) -> StreamingQuery:
     """Append an event to `PRICE_CHANGES` whenever a row's price is not the last one seen for its product.
 
     A product starts from its current list price. The last prices are a table that is committed with the
     events, not per-key state, which would send all of a best-seller's rows to one task to be sorted.
     """
-    listed = current_versions(PRODUCT, products).selectExpr("product_id", "price AS list_price")
+
+    def last_known_prices(store: Store, batch: DataFrame) -> DataFrame:
+        arrived = batch.select("product_id").distinct()
+        listed = current_versions(PRODUCT, products.join(arrived, "product_id", "left_semi"))
+        seen = store.read(LAST_PRICES).join(arrived, "product_id", "left_semi")
+        known = seen.join(listed, "product_id", "full")
+        return known.selectExpr("product_id", "coalesce(last_price, price) AS last_price", "changes")
 
     def append_changes(change: Transaction, batch: DataFrame, scratch: str) -> None:
         store = change.store
-        known = store.read(LAST_PRICES).join(listed, "product_id", "full")
         arrival = Ordering(batch, ["product_id"], ["raw_id"])
         unlike_previous = arrival.scan(old_price=previous("price")).where("NOT old_price <=> price")
         changed = (
-            attach(unlike_previous, known, ["product_id"])
-            .withColumn("old_price", F.coalesce("old_price", "last_price", "list_price"))
+            attach(unlike_previous, last_known_prices(store, batch), ["product_id"])
+            .withColumn("old_price", F.coalesce("old_price", "last_price"))
             .where("NOT old_price <=> price")
         )
         events = arrival.scan(materialize(changed, scratch), number=running_count()).withColumns(
@@ -160,8 +170,8 @@ def stream_price_changes(staged: DataFrame, products: DataFrame, target: str, ev
         change.publish(PRICE_CHANGES, folder)
         change.upsert(LAST_PRICES, store.read_folders(PRICE_CHANGES, [folder]).groupBy("product_id").agg(*latest))
 
-    priced = staged.where(F.col("product_id").isNotNull() & (F.col("price") >= MIN_PRICE))
-    return start_committing(priced.select("raw_id", "product_id", "price"), target, PRICE_CHANGES.name, append_changes, every=every)
+    priced = staged.select("raw_id", "product_id", "price").dropna().where(F.col("price") >= MIN_PRICE)
+    return start_committing(priced, target, PRICE_CHANGES.name, append_changes, every=every)
 
 
 def stream_current_customers(staged: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -179,23 +189,41 @@ def stream_current_customers(staged: DataFrame, target: str, every: str | None =
     return _upsert_updates(current, CURRENT_CUSTOMERS, target, every)
 
 
-def stream_customer_retention(sales: DataFrame, customers: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def stream_customer_retention(
+    sales: DataFrame, customers: DataFrame, target: str, every: str | None = None
+) -> StreamingQuery:
     """Keep `RETENTION_BY_FIRST_MONTH` current from a stream of fact rows.
 
-    A late sale can move a customer to an earlier month, so every step counts the months anew from the
-    state, where the customers lie; only one row per month and task is shuffled for it.
+    A late sale can move a customer to an earlier month. So each step takes its customers out of the
+    counts as `BUYERS` knew them, and puts them back as they are now; nobody else is counted again.
     """
 
-    def recount(change: Transaction, buyers: DataFrame, _scratch: str) -> None:
-        by_month = buyers.groupBy(month_of("first_date").alias("first_month"))
-        change.replace(RETENTION_BY_FIRST_MONTH, by_month.agg(*retention_figures()))
+    def summed(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.min("first_date").alias("first_date"), F.sum("sale_count").alias("sale_count"))
 
-    buyers = (
-        sales.join(customers.select("customer_sk", "customer_id"), "customer_sk")
-        .groupBy("customer_id")
-        .agg(F.min("sale_date").alias("first_date"), F.count("*").alias("sale_count"))
-    )
-    return start_committing(buyers, target, RETENTION_BY_FIRST_MONTH.name, recount, "complete", every)
+    def counted(buyers: DataFrame, sign: int) -> DataFrame:
+        return buyers.select(month_of("first_date"), F.lit(sign), F.expr(f"if(sale_count >= 2, {sign}, 0)"))
+
+    def update(change: Transaction, batch: DataFrame, scratch: str) -> None:
+        store = change.store
+        owned = summed(batch, "customer_sk").join(customers, "customer_sk")
+        arrived = materialize(summed(owned, "customer_id"), scratch)
+        before = materialize(store.read(BUYERS).join(arrived, "customer_id", "left_semi"), scratch)
+        after = summed(before.union(arrived), "customer_id")
+        months = (
+            store.read(RETENTION_BY_FIRST_MONTH)
+            .drop("percentage")
+            .union(counted(before, -1))
+            .union(counted(after, 1))
+            .groupBy("first_month")
+            .agg(F.sum("total_customers").alias("total_customers"), F.sum("returned").alias("returned"))
+            .where("total_customers > 0")
+        )
+        change.upsert(BUYERS, after)
+        change.replace(RETENTION_BY_FIRST_MONTH, months.withColumn("percentage", retention_percentage()))
+
+    single_sales = sales.selectExpr("customer_sk", "sale_date AS first_date", "1 AS sale_count")
+    return start_committing(single_sales, target, RETENTION_BY_FIRST_MONTH.name, update, every=every)
 
 
 def stream_load_alerts(ledger: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -204,4 +232,9 @@ def stream_load_alerts(ledger: DataFrame, target: str, every: str | None = None)
 
 
 def _upsert_updates(aggregate: DataFrame, table: Table, target: str, every: str | None) -> StreamingQuery:
-    return start_committing(aggregate, target, table.name, lambda change, rows, _: change.upsert(table, rows), "update", every)
+    """Upsert the rows of a streaming aggregate that each step changes."""
+
+    def upsert(change: Transaction, changed: DataFrame, _scratch: str) -> None:
+        change.upsert(table, changed)
+
+    return start_committing(aggregate, target, table.name, upsert, "update", every)
