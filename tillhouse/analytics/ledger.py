@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of
+from tillhouse.functions.dates import day_of, midnight
 from tillhouse.functions.money import or_zero, ratio
 from tillhouse.operators.joins import attach, overall
 from tillhouse.operators.ordered import Ordering, following
@@ -45,8 +45,9 @@ def _outcome_counts() -> list[Column]:
 def daily_report(ledger: DataFrame, report_day: date | None = None) -> DataFrame:
     """One row with the loads that succeeded and failed on a day, by default the ledger's last."""
     day = F.lit(report_day) if report_day else overall(ledger, F.max("processed_at").cast("date"))
+    processed_at = F.col("processed_at")
     return (
-        ledger.where(day_of("processed_at") == day)
+        ledger.where((processed_at >= midnight(day)) & (processed_at < midnight(F.date_add(day, 1))))
         .agg(*_outcome_counts())
         .select(day.alias("report_date"), "*")
         .withColumn("total", F.col("success_count") + F.col("failed_count"))

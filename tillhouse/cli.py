@@ -71,6 +71,8 @@ def triage(spark: SparkSession, arguments: Namespace) -> bool:
 def refresh(spark: SparkSession, arguments: Namespace) -> bool:
     """Build the five standard marts for a load date."""
     store = marts.refresh_marts(spark, arguments.warehouse, arguments.load_date, arguments.mode)
+    if arguments.views_in:
+        marts.share_views(store, arguments.views_in)
     marts.mart_status(store).show(truncate=False)
     return True
 
@@ -139,6 +141,7 @@ def build_parser() -> ArgumentParser:
     refreshing = add(refresh, "warehouse")
     refreshing.add_argument("--load-date", type=date.fromisoformat, default=date.today())
     refreshing.add_argument("--mode", choices=get_args(marts.WriteMode), default="upsert")
+    refreshing.add_argument("--views-in", metavar="DATABASE", help="keep the latest-load views there from now on")
     add(validate, "warehouse")
     add(health, "warehouse").add_argument("--day", type=date.fromisoformat, default=date.today())
 

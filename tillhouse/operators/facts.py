@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import LARGEST_AMOUNT, ONE_CENT
+from tillhouse.operators.joins import attach
 from tillhouse.operators.keys import LANE, with_surrogate_keys
 from tillhouse.tables import SALES, Table
 
@@ -48,7 +49,7 @@ def candidate_sales(bound: DataFrame, known: DataFrame, last_sale_id: int, all_o
     transaction is loaded once: not if its id is among the distinct `known` ones, nor if an earlier batch
     loads it. Batches that are `all_or_nothing` load every new transaction that they hold, if they count.
     """
-    rows = bound.join(known.withColumn("is_known", F.lit(True)), "transaction_id", "left").selectExpr(
+    rows = attach(bound, known.withColumn("is_known", F.lit(True)), ["transaction_id"]).selectExpr(
         "transaction_id",
         "customer_sk",
         "product_sk",

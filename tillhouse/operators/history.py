@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.joins import overall
+from tillhouse.operators.joins import attach, overall
 from tillhouse.operators.keys import LANE, with_surrogate_keys
 from tillhouse.operators.quality import MIN_PRICE
 from tillhouse.sources.folders import materialize
@@ -142,13 +142,14 @@ def state_runs(dimension: Dimension, staged: DataFrame, last_key: int | Column)
     opens the next, at whose start it is `closed_at`. The windows hold one row per batch for a key, however
     many sales it has, and share one shuffle with the assignment of surrogate keys above `last_key`.
     """
-    natural, state = dimension.natural, dimension.state()
+    natural = dimension.natural
     steps = latest_states(dimension, staged, "batch_no", "batch_start")
     in_order = Window.partitionBy(LANE, natural).orderBy("batch_no")
     return (
         with_surrogate_keys(steps, dimension.surrogate, last_key, [natural], [natural, "batch_no"])
-        .withColumn("changed", state != F.lag(state).over(in_order))
-        .where("wavers OR changed IS NOT FALSE")
+        .withColumn("state", dimension.state())
+        .withColumn("earlier_state", F.lag("state").over(in_order))
+        .where("earlier_state IS NULL OR wavers OR state != earlier_state")
         .withColumns(
             {"closed_in": F.lead("batch_no").over(in_order), "closed_at": F.lead("batch_start").over(in_order)}
         )
@@ -161,7 +162,7 @@ def state_runs(dimension: Dimension, staged: DataFrame, last_key: int | Column)
             "closed_in",
             "closed_at",
             "wavers",
-            "changed IS NULL AS is_first",
+            "earlier_state IS NULL AS is_first",
         )
     )
 
@@ -176,7 +177,7 @@ def with_closings(dimension: Dimension, stored: DataFrame, runs: DataFrame, how:
     first_runs = runs.where("is_first").select(dimension.natural, details)
     continued = F.expr("is_current AND NOT run.wavers") & (F.col("run.state") == dimension.state())
     return (
-        stored.join(first_runs, dimension.natural, how)
+        attach(stored, first_runs, [dimension.natural], how)
         .withColumn("continued", continued)
         .selectExpr(
             "*",
@@ -245,21 +246,22 @@ def history_by_sale_date(dimension: Dimension, staged: DataFrame) -> DataFrame:
     The result does not depend on how the rows were batched, and has no empty or overlapping versions.
     `row_count` is the number of staged rows in a version. The windows hold one row per key and day.
     """
-    natural, state = dimension.natural, dimension.state()
+    natural = dimension.natural
     days = latest_states(dimension, staged, "transaction_date")
     by_day = Window.partitionBy(LANE, natural).orderBy("transaction_date")
     all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         with_surrogate_keys(days, dimension.surrogate, 0, [natural], [natural, "transaction_date"])
+        .withColumn("state", dimension.state())
         .withColumns(
             {
-                "opens": ~state.eqNullSafe(F.lag(state).over(by_day)),
+                "earlier_state": F.lag("state").over(by_day),
                 "rows_before": F.sum("row_count").over(by_day) - F.col("row_count"),
                 "all_rows": F.sum("row_count").over(all_days),
                 "start_date": midnight(F.col("transaction_date")),
             }
         )
-        .where("opens")
+        .where("earlier_state IS NULL OR state != earlier_state")
         .withColumns(
             {
                 "end_date": F.lead("start_date").over(by_day),

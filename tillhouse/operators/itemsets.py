@@ -16,8 +16,10 @@ TILE_ITEMS = 64
 
 def frequent_pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
     """`item_a` < `item_b` and their `basket_count`, from distinct `basket` and `item` rows."""
-    counts = _shared_baskets(_frequent(entries, min_baskets), min_baskets).groupBy("item_a", "item_b").count()
-    return counts.where(F.col("count") >= min_baskets).withColumnRenamed("count", "basket_count")
+    entries = _frequent(entries, min_baskets).select("basket", "item")
+    pairs = _pairs_in_small(entries) if _large_baskets(entries).isEmpty() else _pairs_in_any(entries, min_baskets)
+    counts = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("basket_count"))
+    return counts.where(F.col("basket_count") >= min_baskets)
 
 
 def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
@@ -27,14 +29,17 @@ def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
     same basket make the next larger set, so each level is a search for frequent pairs among sets.
     """
     level = entries.select("basket", F.array("item").alias("item"))
-    found = []
+    found, all_small = [], False
     while True:
         level = _frequent(level, min_baskets)
         found.append(level.select(F.col("item").alias("items"), "basket_count"))
         if level.isEmpty():
             break
         prefix = F.slice("item", 1, len(found) - 1).alias("prefix")
-        pairs = _shared_baskets(level.select(F.struct("basket", prefix).alias("basket"), "item"), min_baskets)
+        by_prefix = level.select(F.struct("basket", prefix).alias("basket"), "item")
+        # A longer prefix has fewer continuations, so baskets that are small stay small.
+        all_small = all_small or _large_baskets(by_prefix).isEmpty()
+        pairs = _pairs_in_small(by_prefix) if all_small else _pairs_in_any(by_prefix, min_baskets)
         level = pairs.select("basket.basket", F.array_union("item_a", "item_b").alias("item"))
 
     sets = materialize(reduce(DataFrame.union, found[1:] or found).distinct())
@@ -45,11 +50,17 @@ def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
 
 
 def _frequent(entries: DataFrame, min_baskets: int) -> DataFrame:
+    """The entries whose item lies in enough baskets, with its `basket_count`."""
     counts = entries.groupBy("item").agg(F.count("*").alias("basket_count"))
     return materialize(attach(entries, counts.where(F.col("basket_count") >= min_baskets), ["item"], "inner"))
 
 
-def _shared_baskets(entries: DataFrame, min_baskets: int) -> DataFrame:
+def _pairs_in_small(entries: DataFrame) -> DataFrame:
+    """`basket`, `item_a`, `item_b` rows for baskets that are known to fit in one tile each."""
+    return _pairs_inside(entries.groupBy("basket").agg(F.collect_list("item").alias("items")))
+
+
+def _pairs_in_any(entries: DataFrame, min_baskets: int) -> DataFrame:
     """`basket`, `item_a`, `item_b` rows that are complete for every pair with `min_baskets` baskets.
 
     One wholesale order with a million items must not give a million squared pairs. So every item sets
@@ -57,11 +68,7 @@ def _shared_baskets(entries: DataFrame, min_baskets: int) -> DataFrame:
     it shares, which neither item can have set aside; only the pairs found in this way are then looked
     up in the baskets that were.
     """
-    entries = entries.select("basket", "item")
     large = _large_baskets(entries)
-    if large.isEmpty():
-        return _pairs_inside(entries.groupBy("basket").agg(F.collect_list("item").alias("items")))
-
     largest_first = Window.partitionBy("item").orderBy(F.desc("count"), "basket")
     ranked = attach(entries, large, ["basket"], "inner").withColumn("rank", F.row_number().over(largest_first))
     aside = materialize(ranked.where(F.col("rank") < min_baskets).select("basket", "item"))

@@ -15,7 +15,7 @@ from tillhouse.analytics.marts import category_sales, monthly_city_sales, revenu
 from tillhouse.analytics.products import abc_snapshots
 from tillhouse.analytics.revenue import wide_sales
 from tillhouse.functions.dates import month_of, month_starts
-from tillhouse.plans.marts import ABC_ANALYSIS, CATEGORY_SALES, REVENUE_BY_CITY, WriteMode, write_mart
+from tillhouse.plans.marts import ABC_ANALYSIS, CATEGORY_SALES, REVENUE_BY_CITY, WriteMode, register_views, write_mart
 from tillhouse.session import run_together
 from tillhouse.sources.folders import literal_path, scratch_location
 from tillhouse.sources.store import Store, read_tables
@@ -49,6 +49,7 @@ def backfill_abc_snapshots(
     store = Store(spark, target)
     with store.transaction() as change:
         change.upsert(ABC_SNAPSHOTS.table, snapshots.hint("rebalance", "load_date"))
+    register_views(store, ABC_SNAPSHOTS)
     return store.read(ABC_SNAPSHOTS.table).select(*snapshots.columns)
 
 

@@ -1,4 +1,8 @@
-"""The analytics job: marts stored as one snapshot per load date, each with a view of its latest load."""
+"""The analytics job: marts stored as one snapshot per load date, each with a view of its latest load.
+
+`refresh_marts` builds all standard marts inside a warehouse. The jobs for single marts read the star at
+`source` and store their mart in `target`, or without one in the scratch folder.
+"""
 
 from __future__ import annotations
 
@@ -13,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import marts
 from tillhouse.analytics.star import sales_totals
+from tillhouse.functions.columns import quoted
 from tillhouse.functions.money import total
 from tillhouse.session import run_together
-from tillhouse.sources.folders import Folder, materialize
+from tillhouse.sources.folders import Folder, literal_path, materialize
 from tillhouse.sources.store import Store, Transaction, read_tables
 from tillhouse.tables import CUSTOMERS, PRODUCTS, SALES, STAR, Table
 
@@ -24,6 +29,8 @@ DEFAULT_LOAD_DATE = date(2025, 1, 1)
 # "upsert" replaces rows by key and keeps the load date's others; "snapshot" replaces the whole date.
 WriteMode = Literal["upsert", "snapshot"]
 
+_VIEW_DATABASE = "views.database"
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -97,10 +104,31 @@ def latest_load(store: Store, mart: Mart) -> DataFrame:
 
 
 def register_views(store: Store, *of: Mart) -> None:
-    """Expose latest loads to SQL as the temporary views `<mart>_latest`. Writing a mart renews its view."""
+    """Expose latest loads to SQL as the views `<mart>_latest`. Every write of a mart renews its view.
+
+    The views are temporary ones of this session and, after `share_views`, also permanent ones.
+    """
+    database = store.mark(_VIEW_DATABASE)
     for mart in of:
         rows = latest_load(store, mart)
         (rows.orderBy(*mart.view_order) if mart.view_order else rows).createOrReplaceTempView(mart.view)
+        if database:
+            store.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{mart.view} AS {_latest_query(store, mart)}")
+
+
+def share_views(store: Store, database: str, of: Sequence[Mart] = STANDARD_MARTS) -> None:
+    """Keep the latest-load views in a database of Spark's catalog from now on, for dashboards to read."""
+    with store.transaction() as change:
+        change.mark(_VIEW_DATABASE, store.spark.catalog.getDatabase(database).name)
+    register_views(store, *of)
+
+
+def _latest_query(store: Store, mart: Mart) -> str:
+    folder = store.pieces(mart.table).get(latest_load_date(store, mart))
+    if not folder:
+        return mart.table.empty_query
+    order = f" ORDER BY {', '.join(mart.view_order)}" if mart.view_order else ""
+    return f"SELECT * FROM parquet.{quoted(literal_path(folder))}{order}"
 
 
 def write_mart(store: Store, mart: Mart, rows: DataFrame, load_date: date, mode: WriteMode = "upsert") -> DataFrame:

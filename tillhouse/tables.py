@@ -37,9 +37,14 @@ class Table:
         """Select this table's columns from `rows`, in order and with their declared types."""
         return rows.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in self.types.items()))
 
-    def empty(self, spark: SparkSession) -> DataFrame:
+    @property
+    def empty_query(self) -> str:
+        """SQL that yields this table's columns and no rows."""
         nulls = (f"cast(null as {kind}) as {name}" for name, kind in self.types.items())
-        return spark.range(1).selectExpr(*nulls).limit(0)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        return spark.sql(self.empty_query)
 
     def of(self, spark: SparkSession, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
         """A few rows, such as a job's own figures, as a frame of this table; absent columns are null."""
