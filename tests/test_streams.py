@@ -107,10 +107,16 @@ def test_an_attempt_that_is_logged_late_counts_in_its_own_hour(feed):
     assert tuples_of(alerts) == [(datetime(2024, 3, 1, 8), 2, 2, 0.5, "f2", "x" * 300)]
 
 
+def test_a_folder_that_spark_would_read_twice_is_not_watched(spark):
+    with pytest.raises(ValueError, match="glob pattern"):
+        watch_table(spark, "feed[1]", STAGING)
+
+
+# The brackets in one name make Spark's file stream deliver all of these files twice.
 FILES = {
     "raw_sales_1.csv": [line("a"), line("bad", price="?")],
     "raw_sales_2.csv": [line("b", "20250112", price="11"), line("a", "20250112")],
-    "raw_sales_3.csv": [line("c", "20250113", quantity="0")],
+    "raw_sales_3 [copy].csv": [line("c", "20250113", quantity="0")],
     "notes.csv": [line("d")],
 }
 

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A character that makes Spark take a path for a glob pattern.
+GLOB_CHARACTER = r"[*?\[\]{}\\]"
 
 
 class Folder:
@@ -68,7 +70,7 @@ class Folder:
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which take paths as glob patterns."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+    return re.sub(GLOB_CHARACTER, r"\\\g<0>", path)
 
 
 def scratch_location(spark: SparkSession) -> str:

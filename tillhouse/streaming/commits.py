@@ -13,11 +13,16 @@ from tillhouse.tables import FILE_LOADS, LEDGER, Table
 
 
 def watch_table(spark: SparkSession, folder: str, table: Table, files_per_step: int | None = None) -> DataFrame:
-    """A stream of the rows of the Parquet files that arrive in a folder, oldest file first."""
+    """A stream of the rows of the Parquet files that arrive in a folder, oldest file first.
+
+    No path may hold any of `*?[]{}`: Spark's file stream would read files more than once.
+    """
+    if literal_path(folder) != folder:
+        raise ValueError(f"cannot watch {folder}: its path looks like a glob pattern")
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     if files_per_step:
         reader = reader.option("maxFilesPerTrigger", files_per_step)
-    return reader.parquet(literal_path(folder))
+    return reader.parquet(folder)
 
 
 def start(

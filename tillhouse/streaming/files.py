@@ -7,13 +7,14 @@ A stream may have to read a step's files again after a stop, so it does not move
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.plans.file_load import LoadOptions, finished_files, load_group
 from tillhouse.plans.inbox_load import stage_delivery
 from tillhouse.plans.star_load import create_warehouse
 from tillhouse.sources.exports import read_exports, scan_exports
-from tillhouse.sources.folders import Folder, materialize
+from tillhouse.sources.folders import GLOB_CHARACTER, Folder, materialize
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.small_files import read_small_files, scan_small_files
 from tillhouse.sources.store import Store, Transaction
@@ -36,10 +37,13 @@ def stream_sales_files(
     folder = Inbox(spark, inbox)
 
     def load_step(scanned: DataFrame, _number: int) -> None:
-        store = Store(spark, warehouse)
+        store, present = Store(spark, warehouse), folder.sales_files()
+        if _may_repeat_files(folder, present):
+            paths = [folder.path(file.file_name) for file in scanned.select("file_name").distinct().collect()]
+            scanned = scan_exports(spark.read, paths) if paths else scanned
         with Folder.temporary(spark) as scratch:
             delivery = read_exports(folder, scanned, scratch)
-            arrived = delivery.findings.select("file_name").union(_empty_files(folder).select("file_name"))
+            arrived = delivery.findings.select("file_name").union(_without_bytes(present).select("file_name"))
             new = arrived.join(finished_files(store), "file_name", "left_anti").collect()
             if new:
                 load_group(store, delivery, sorted(file.file_name for file in new), options, scratch)
@@ -62,7 +66,10 @@ def stream_inbox_files(
     folder = Inbox(spark, inbox)
 
     def stage_step(change: Transaction, scanned: DataFrame, scratch: str) -> None:
-        arrived = scanned.where("size > 0").unionByName(_empty_files(folder), allowMissingColumns=True)
+        present = folder.sales_files()
+        if _may_repeat_files(folder, present):
+            scanned = scanned.dropDuplicates(["file_name"])
+        arrived = scanned.where("size > 0").unionByName(_without_bytes(present), allowMissingColumns=True)
         new = materialize(arrived.join(finished_files(change.store), "file_name", "left_anti"), scratch)
         listing = new.drop("content")
         stage_delivery(change, read_small_files(folder, listing, new, scratch), listing, options, scratch)
@@ -78,6 +85,11 @@ def _reader(spark: SparkSession, files_per_step: int, archive: str | None) -> Da
     return reader.options(cleanSource="archive", sourceArchiveDir=archive) if archive else reader
 
 
-def _empty_files(inbox: Inbox) -> DataFrame:
+def _without_bytes(files: DataFrame) -> DataFrame:
     """Files without a single byte give a stream no rows, yet they belong in the ledger."""
-    return inbox.sales_files().where("size = 0")
+    return files.where("size = 0")
+
+
+def _may_repeat_files(inbox: Inbox, files: DataFrame) -> bool:
+    """Spark's file stream reads all files of a step once more for each path that looks like a pattern."""
+    return not files.where(F.concat(F.lit(inbox.location), "file_name").rlike(GLOB_CHARACTER)).isEmpty()
