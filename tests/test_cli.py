@@ -7,6 +7,7 @@ import pytest
 from tests.building import fill_inbox, line, staged, write_tables
 from tests.comparing import tuples_of
 from tillhouse.cli import main, table_jobs
+from tillhouse.plans.marts import CATEGORY_SALES
 from tillhouse.sources.store import Store
 from tillhouse.tables import LEDGER, STAGING
 
@@ -44,5 +45,11 @@ def test_run_offers_the_jobs_that_need_nothing_but_tables(spark):
     assert {"abc_analysis", "rfm_scores", "merge_customer_history"} <= jobs.keys()
     assert not {"merge_staged", "read_table"} & jobs.keys()
     assert all(job.__doc__ for job in jobs.values())
-    with pytest.raises(SystemExit, match="stores no table"):
-        main(["run", "rfm_scores", "somewhere", "--target", "elsewhere"])
+    with pytest.raises(SystemExit, match="no parameter target"):
+        main(["run", "rfm_scores", "somewhere", "target=elsewhere"])
+
+
+def test_run_passes_typed_parameters(spark, awkward, tmp_path):
+    settings = [f"target={tmp_path}", "load_dates=2024-03-01,2023-03-01"]
+    assert main(["run", "backfill_category_snapshots", awkward, *settings]) == 0
+    assert sorted(Store(spark, str(tmp_path)).pieces(CATEGORY_SALES.table)) == ["2023-03-01", "2024-03-01"]

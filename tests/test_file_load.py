@@ -11,7 +11,7 @@ from tests.building import csv_bytes, fill_inbox, line
 from tests.comparing import assert_same_rows, rows_of, tuples_of
 from tests.serial_model import Star
 from tillhouse.operators.history import CUSTOMER, PRODUCT
-from tillhouse.operators.quality import GATE_RULES, Rule
+from tillhouse.operators.quality import GATE_RULES, WIDTH_RULES, Rule
 from tillhouse.plans import lineage
 from tillhouse.plans.file_load import LoadOptions, load_and_refresh, load_files
 from tillhouse.plans.star_load import create_warehouse
@@ -121,6 +121,7 @@ def test_broken_files_fail_alone_and_untidy_ones_load(spark, tmp_path):
         "raw_sales_other.csv": b"sku,stock\np1,4\n",
         "raw_sales_reordered.csv": csv_bytes([line("c")], SALES_COLUMNS[::-1]).replace(b"first_name", b"First-Name"),
         "raw_sales_short.csv": b"\xef\xbb\xbf" + csv_bytes([line("d")], lineterminator="\r\n") + b"\r\ne,20250110\r\n",
+        "raw_sales_wide.csv": header + b"1," * 30_000,
     }
     warehouse = str(tmp_path / "warehouse")
     loads = load_files(spark, fill_inbox(tmp_path / "inbox", files), warehouse)
@@ -133,6 +134,7 @@ def test_broken_files_fail_alone_and_untidy_ones_load(spark, tmp_path):
         ("raw_sales_other.csv", "wrong_columns", 0, 0),
         ("raw_sales_reordered.csv", None, 1, 1),
         ("raw_sales_short.csv", None, 2, 1),
+        ("raw_sales_wide.csv", "corrupted", 0, 0),
     ]
     for attempt in rows_of(Store(spark, warehouse).read(LEDGER)):
         assert bool(attempt["error_message"]) == (attempt["status"] == "failed")
@@ -140,15 +142,16 @@ def test_broken_files_fail_alone_and_untidy_ones_load(spark, tmp_path):
 
 
 def test_options_add_rules_and_allow_a_retry_under_the_same_name(spark, tmp_path):
-    files, warehouse = {"raw_sales.csv": [line("a", city="NA", first_name="Maximiliane")]}, str(tmp_path / "warehouse")
+    files = {"raw_sales.csv": [line("a" * 51, city="NA", first_name="Maximiliane", product_name="x" * 255)]}
+    warehouse = str(tmp_path / "warehouse")
     name_width = Rule("name_width", "length", "first_name", max_value=10)
-    short_names = LoadOptions(rules=[*GATE_RULES, name_width], missing_markers=[""])
+    short_names = LoadOptions(rules=[*GATE_RULES, name_width, *WIDTH_RULES], missing_markers=[""])
     load_files(spark, fill_inbox(tmp_path / "inbox", files), warehouse, short_names)
     retry = LoadOptions(retry_failed=True, missing_markers=[""])
     loads = load_and_refresh(spark, fill_inbox(tmp_path / "inbox", files), warehouse, date(2025, 2, 1), retry)
 
     assert tuples_of(loads, "id", "failed_at", "error_message") == [
-        (1, "gate", "refused by the quality gate, first at record 1 (name_width: 1)"),
+        (1, "gate", "refused by the quality gate, first at record 1 (name_width: 1, transaction_id_width: 1)"),
         (2, None, ""),
     ]
     assert tuples_of(spark.table("revenue_by_city_latest")) == [("NA", "Kitchen", Decimal("20.00"), date(2025, 2, 1))]

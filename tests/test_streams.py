@@ -122,14 +122,15 @@ FILES = {
 
 
 def test_the_streamed_main_load_resumes_in_the_middle_of_a_step(spark, tmp_path):
-    inbox, warehouse = fill_inbox(tmp_path / "inbox", FILES), str(tmp_path / "warehouse")
+    first_two = dict(list(FILES.items())[:2])
+    inbox, warehouse = fill_inbox(tmp_path / "inbox", first_two), str(tmp_path / "warehouse")
     stopping = LoadOptions(before_commit=lambda name: name == "raw_sales_2.csv" and crash())
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         files.stream_sales_files(spark, inbox, warehouse, stopping).awaitTermination()
     assert tuples_of(Store(spark, warehouse).read(SALES), "transaction_id") == [("a",)]
 
-    for _ in range(2):
-        files.stream_sales_files(spark, fill_inbox(tmp_path / "inbox", FILES), warehouse).awaitTermination()
+    for delivered in (first_two, FILES):
+        files.stream_sales_files(spark, fill_inbox(tmp_path / "inbox", delivered), warehouse).awaitTermination()
     star, loads = serial_model.load_files(serial_model.Star(), FILES)
     assert_same_rows(rows_of(Store(spark, warehouse).read(FILE_LOADS), *loads[0]), loads)
     assert_same_rows(lineage.sales_by_file(spark, warehouse), star.sales_by_file())

@@ -8,11 +8,12 @@ from __future__ import annotations
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
-from typing import get_args
+from types import UnionType
+from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,9 +95,13 @@ def health(spark: SparkSession, arguments: Namespace) -> bool:
 def run(spark: SparkSession, arguments: Namespace) -> bool:
     """Run a report, audit, merge or model by name."""
     job = table_jobs()[arguments.job]
-    if arguments.target and "target" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{arguments.job} stores no table; use --output to keep its result")
-    _present(job(spark, arguments.source, **({"target": arguments.target} if arguments.target else {})), arguments)
+    kinds = {name: kind for name, kind in get_type_hints(job).items() if name not in ("spark", "source", "return")}
+    parameters = {}
+    for name, _, text in (setting.partition("=") for setting in arguments.settings):
+        if name not in kinds:
+            raise SystemExit(f"{arguments.job} has no parameter {name}; it has: {', '.join(kinds) or 'none'}")
+        parameters[name] = _parse(text, kinds[name])
+    _present(job(spark, arguments.source, **parameters), arguments)
     return True
 
 
@@ -146,9 +151,11 @@ def build_parser() -> ArgumentParser:
     add(health, "warehouse").add_argument("--day", type=date.fromisoformat, default=date.today())
 
     running = add(run)
-    running.add_argument("job", choices=sorted(table_jobs()), metavar="job", help="one of %(choices)s")
+    running.formatter_class = RawDescriptionHelpFormatter
+    running.epilog = "jobs:\n" + "\n".join(f"  {name}: {_purpose(job)}" for name, job in table_jobs().items())
+    running.add_argument("job", choices=table_jobs(), metavar="job")
     running.add_argument("source", help="a warehouse, or a folder of <table>.parquet files")
-    running.add_argument("--target", help="the warehouse in which to store what the job builds")
+    running.add_argument("settings", nargs="*", metavar="name=value", help="such as target=... or load_date=...")
     for options in (running, add(triage, "inbox")):
         options.add_argument("--output", metavar="FOLDER", help="write the whole result as Parquet")
         options.add_argument("--rows", type=int, default=50, help="otherwise, how many rows to print")
@@ -176,6 +183,23 @@ def _load_options(arguments: Namespace) -> LoadOptions:
     )
 
 
+def _purpose(job: Callable) -> str:
+    return job.__doc__.splitlines()[0]
+
+
+def _parse(text: str, kind: Any) -> Any:
+    """A parameter's value from its text; lists are separated by commas."""
+    origin = get_origin(kind)
+    if origin is UnionType:
+        return _parse(text, get_args(kind)[0])
+    if origin is Sequence:
+        return [_parse(item, get_args(kind)[0]) for item in text.split(",")]
+    parsers = {date: date.fromisoformat, int: int, float: float, str: str, Literal: str}
+    if (origin or kind) not in parsers:
+        raise SystemExit(f"a {kind.__name__} can only be passed from Python")
+    return parsers[origin or kind](text)
+
+
 def _present(result: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)

@@ -27,10 +27,9 @@ def fit_elasticities(versions: DataFrame) -> DataFrame:
     """
     versions = materialize(versions.select("category", "product_id", "price", "days", "units"))
     evidence = materialize(_evidence(versions))
-    bracketed = evidence.withColumns({"low": F.lit(-LIMIT), "high": F.lit(LIMIT)})
+    brackets = evidence.select("category").distinct().withColumns({"low": F.lit(-LIMIT), "high": F.lit(LIMIT)})
     for _ in range(PASSES):
-        brackets = _narrow(bracketed)
-        bracketed = attach(evidence, brackets.select("category", "low", "high"), ["category"], "inner")
+        brackets = materialize(_narrow(attach(evidence, brackets, ["category"], "inner")))
     sizes = versions.groupBy("category").agg(
         F.count("*").alias("version_count"),
         F.count_distinct("product_id").alias("product_count"),
@@ -58,12 +57,16 @@ def _evidence(versions: DataFrame) -> DataFrame:
 def _narrow(evidence: DataFrame) -> DataFrame:
     """Per category, the cell of `low` to `high` that holds the optimum, and the `elasticity` within it."""
     low, high, slope = F.col("low"), F.col("high"), F.col("slope")
-    weight = F.col("days") * F.exp(F.col("trial") * F.col("log_price"))
+
+    def tried(cell: int) -> str:
+        trial = f"low + (high - low) * {cell} / {CELLS}"
+        weight = f"days * exp(({trial}) * log_price)"
+        return f"struct({trial} AS trial, sum({weight} * log_price) / sum({weight}) AS expected)"
+
     slopes = (
-        evidence.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(CELLS))))
-        .withColumn("trial", low + (high - low) * F.col("cell") / CELLS)
-        .groupBy("category", "trial", "product_id", "product_units")
-        .agg((F.sum(weight * F.col("log_price")) / F.sum(weight)).alias("expected"))
+        evidence.groupBy("product_id", "category", "product_units", "low", "high")
+        .agg(F.expr(f"array({', '.join(map(tried, range(CELLS + 1)))})").alias("trials"))
+        .select("category", "product_units", F.inline("trials"))
         .groupBy("category", "trial")
         .agg((-F.sum(F.col("product_units") * F.col("expected"))).alias("slope"))
     )

@@ -18,9 +18,8 @@ from tillhouse.sources.folders import materialize
 
 # Imagined steps that lead nowhere in particular. They damp the links of products with little history.
 PRIOR_STEPS = 10
-# Weaker links are taken for chance, which the popularity term accounts for. As chances add up to at most
-# one, this also means that a product has at most 50 links.
-MIN_CHANCE = 0.02
+# The model is sparse: weaker links are taken for coincidence, which the popularity term accounts for.
+MIN_CHANCE = 0.01
 
 
 def recommend(sales: DataFrame, slots: int) -> DataFrame:
@@ -74,10 +73,13 @@ def _popularity(purchases: DataFrame) -> DataFrame:
 
 
 def _links(owned: DataFrame) -> DataFrame:
-    """The `chance` of a step from `origin` to `product_id`. Steps count in both directions."""
-    steps = owned.dropna(subset="before").select(F.col("before").alias("origin"), "product_id")
+    """The `chance` of a step from `origin` to `product_id`.
+
+    Steps count in both directions, except for the first between two products, which proves nothing.
+    """
+    steps = owned.select(F.col("before").alias("origin"), "product_id").where("origin != product_id")
     counts = steps.union(steps.select("product_id", "origin")).groupBy("origin", "product_id").count()
     totals = counts.groupBy("origin").agg(F.sum("count").alias("steps"))
-    chance = (F.col("count") / (F.col("steps") + PRIOR_STEPS)).alias("chance")
+    chance = ((F.col("count") - 1) / (F.col("steps") + PRIOR_STEPS)).alias("chance")
     links = attach(counts, totals, ["origin"]).select("origin", "product_id", chance)
     return links.where(F.col("chance") >= MIN_CHANCE)

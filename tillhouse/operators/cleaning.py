@@ -17,6 +17,7 @@ from tillhouse.functions.parsing import (
     present,
 )
 from tillhouse.operators.joins import attach
+from tillhouse.sources.folders import materialize
 from tillhouse.tables import SALE, SALES_COLUMNS, Table
 
 # The two reasons that the dead-letter table gives for a line.
@@ -31,23 +32,24 @@ JUDGED_LINES = Table(
 )
 
 
-def mark_superseded(rows: DataFrame, same: Sequence[str], position: str) -> DataFrame:
+def mark_superseded(rows: DataFrame, same: Sequence[str], position: str, scratch: str | None = None) -> DataFrame:
     """Add `superseded`: whether a row with a higher `position` agrees in `same`, where nulls agree too.
 
     The last copy is found by an aggregate rather than a window, because a broken export may give most
-    of its lines one id. Only the keys that do repeat are joined back.
+    of its lines one id. The keys that do repeat are written down first: if they turn out to be few, Spark
+    broadcasts them and the rows are not shuffled at all.
     """
-    repeated = (
-        rows.groupBy(*same)
-        .agg(F.min(position).alias("_first_copy"), F.max(position).alias("_last_copy"))
-        .where("_first_copy < _last_copy")
-    )
-    superseded = F.expr(f"({position} < _last_copy) IS TRUE")
-    return attach(rows, repeated, same).withColumn("superseded", superseded).drop("_first_copy", "_last_copy")
+    copies = rows.groupBy(*same).agg(F.min(position).alias("first_copy"), F.max(position).alias("last_copy"))
+    repeated = materialize(copies.where("first_copy < last_copy").drop("first_copy"), scratch)
+    superseded = F.expr(f"({position} < last_copy) IS TRUE")
+    return attach(rows, repeated, same).withColumn("superseded", superseded).drop("last_copy")
 
 
 def judge_lines(
-    lines: DataFrame, missing_markers: Sequence[str] = MISSING_MARKERS, timestamp_formats: Sequence[str] = ()
+    lines: DataFrame,
+    missing_markers: Sequence[str] = MISSING_MARKERS,
+    timestamp_formats: Sequence[str] = (),
+    scratch: str | None = None,
 ) -> DataFrame:
     """Parse lines of `file_name`, `line_id` and the twelve text cells, and say which must be dropped.
 
@@ -67,7 +69,7 @@ def judge_lines(
         reason = reason.when(lost, BAD_CELL_REASON.format(column=name))
 
     lines = lines.withColumn("copy_of", present("transaction_id", missing_markers))
-    lines = mark_superseded(lines, ["copy_of", "file_name"], "line_id")
+    lines = mark_superseded(lines, ["copy_of", "file_name"], "line_id", scratch)
     lines = _computed_once(_computed_once(lines, parsed), {"rejection_reason": reason})
     values = (f"parsed_{name} AS {name}" if name in _TYPED_COLUMNS else name for name in SALES_COLUMNS)
     received = f"if(rejection_reason IS NULL, NULL, struct({', '.join(_TYPED_COLUMNS)})) AS received"

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, DateType, NumericType, StringType
 from tillhouse.functions.columns import quoted
 from tillhouse.functions.money import ONE_CENT, or_zero
 from tillhouse.operators.joins import attach
-from tillhouse.tables import STAGING
+from tillhouse.tables import COLUMN_WIDTHS, SALE, STAGING
 
 PASSED, FAILED, ERROR = "passed", "failed", "error"
 
@@ -108,6 +108,12 @@ STAGING_RULES = (
 )
 # The staging rules that a line can still break once cleaning has accepted it.
 GATE_RULES = (EMAIL_FORMAT, PRICE_MIN, QUANTITY_RANGE)
+# Add these to the gate if the tables are copied on to a database whose text columns have fixed widths.
+WIDTH_RULES = tuple(
+    Rule(f"{name}_width", "length", name, max_value=COLUMN_WIDTHS[name])
+    for name, kind in SALE.types.items()
+    if kind == "string"
+)
 
 
 def evaluate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

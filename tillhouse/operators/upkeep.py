@@ -64,10 +64,10 @@ def history_problems(dimension: Dimension, versions: DataFrame) -> DataFrame:
 
 def snapshots(dimension: Dimension, versions: DataFrame, days: Sequence[date]) -> DataFrame:
     """The dimension as it stood on each of `days`. Of several valid versions the newest is shown."""
-    valid_days = F.filter(F.lit(sorted(set(days))).cast("array<date>"), valid_on)
     newest = F.max(F.struct(dimension.surrogate, *dimension.attributes))
     return (
-        versions.withColumn("snapshot_date", F.explode(valid_days))
+        versions.withColumn("snapshot_date", F.explode(F.lit(sorted(set(days))).cast("array<date>")))
+        .where(valid_on(F.col("snapshot_date")))
         .groupBy("snapshot_date", dimension.natural)
         .agg(newest.alias("newest"), F.count("*").alias("valid_versions"))
         .select("snapshot_date", dimension.natural, "newest.*", "valid_versions")

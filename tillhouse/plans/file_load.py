@@ -9,7 +9,7 @@ which only has to be repeated for the files behind one that breaks a constraint.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from decimal import Decimal
@@ -26,7 +26,7 @@ from tillhouse.operators.quality import GATE_RULES, Rule
 from tillhouse.plans.marts import refresh_marts
 from tillhouse.plans.star_load import Batches, BatchFigures, OnViolation, PreparedLoad, create_warehouse
 from tillhouse.session import run_together
-from tillhouse.sources.exports import read_exports, scan_exports
+from tillhouse.sources.exports import read_exports
 from tillhouse.sources.folders import Folder, materialize
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.sales_csv import Delivery
@@ -47,7 +47,7 @@ log = logging.getLogger(__name__)
 
 CONSTRAINT = "constraint"
 
-_FILE_BATCHES = Table("file_batches", "file_name string, batch_no bigint")
+_LISTING = Table("listing", "id bigint, file_name string, batch_no bigint")
 # Judged lines are written once, the valid ones in a folder per file that then serves as the staging table.
 _STAGED_LINES = Table(STAGING.name, f"raw_id bigint, batch_no bigint, {JUDGED_LINES.schema}")
 
@@ -82,19 +82,14 @@ def load_files(spark: SparkSession, inbox: str, warehouse: str, options: LoadOpt
 
     A warehouse that does not exist is created. A file that fails changes neither dimensions nor fact and
     does not hold up the next. Its rejected lines, its ledger row and the staging table are committed in
-    either case, and the file is then moved to the processed or the failed folder. After a stop at any
-    point, calling this again finishes the job: a file with a ledger row is never loaded twice.
+    either case. In the end every file is moved to the processed or the failed folder. After a stop at
+    any point, calling this again finishes the job: a file with a ledger row is never loaded twice.
     """
     folder = Inbox(spark, inbox, options.processed, options.failed)
     store = create_warehouse(spark, warehouse)
     listed = folder.sales_files().join(finished_files(store, options), "file_name", "left").collect()
     folder.route((file.file_name, file.status) for file in listed if file.status)
-    waiting = sorted(file.file_name for file in listed if not file.status)
-    for start in range(0, len(waiting), options.files_per_group):
-        names = waiting[start : start + options.files_per_group]
-        with Folder.temporary(spark) as scratch:
-            delivery = read_exports(folder, scan_exports(spark.read, list(map(folder.path, names))), scratch)
-            folder.route(load_group(store, delivery, names, options, scratch).items())
+    folder.route(load_in_name_order(store, folder, [file.file_name for file in listed if not file.status], options))
     return store.read(FILE_LOADS)
 
 
@@ -114,10 +109,20 @@ def finished_files(store: Store, options: LoadOptions = LoadOptions()) -> DataFr
     return store.read(LEDGER).where(F.col("status").isin(final)).groupBy("file_name").agg(status.alias("status"))
 
 
+def load_in_name_order(store: Store, inbox: Inbox, names: Iterable[str], options: LoadOptions) -> list[tuple[str, str]]:
+    """Load the named files, a group at a time, and return each name with its status."""
+    waiting, outcomes = sorted(names), []
+    for start in range(0, len(waiting), options.files_per_group):
+        group = waiting[start : start + options.files_per_group]
+        with Folder.temporary(store.spark) as scratch:
+            outcomes += load_group(store, read_exports(inbox, group, scratch), group, options, scratch)
+    return outcomes
+
+
 def load_group(
     store: Store, delivery: Delivery, names: Sequence[str], options: LoadOptions, scratch: str
-) -> dict[str, str]:
-    """Load and commit the named files of a delivery in the given order, and return the status of each."""
+) -> list[tuple[str, str]]:
+    """Load and commit the named files of a delivery in the given order; return each name with its status."""
     group = _Group(store, delivery, names, options, scratch)
     pending, reach = group.files, len(names)
     while pending:
@@ -125,7 +130,7 @@ def load_group(
         # Looking at most twice as far as the last attempt got bounds the work that failures waste.
         pending, reach = pending[settled:], 2 * settled
     store.tidy(LEDGER, FILE_LOADS)
-    return {file.file_name: file.status for file in group.files}
+    return [(file.file_name, file.status) for file in group.files]
 
 
 @dataclass
@@ -163,31 +168,16 @@ class _Group:
 
     def __init__(self, store: Store, delivery: Delivery, names: Sequence[str], options: LoadOptions, scratch: str):
         self.store, self.options = store, options
-        spark, first_batch = store.spark, store.next_revision
-        batches = {name: first_batch + index for index, name in enumerate(names)}
-        batch_no = lookup(batches, "file_name")
-
-        named = delivery.lines.where(F.col("file_name").isin(list(names)))
-        judged = judge_lines(named, options.missing_markers, options.timestamp_formats)
-        judged = judged.withColumns({"raw_id": F.col("line_id"), "batch_no": batch_no})
-        label = F.expr("if(rejection_reason IS NULL, cast(batch_no AS string), 'rejected')")
-        self.staging = store.write_split(_STAGED_LINES, judged, label)
+        self.batches = {name: batch_no for batch_no, name in enumerate(names, start=store.next_revision)}
+        self.staging = self._clean(delivery, scratch)
         lines = store.read_folders(_STAGED_LINES, self.staging.values())
-
-        listing = _FILE_BATCHES.of(spark, [{"file_name": name, "batch_no": batches[name]} for name in names])
-        verdicts = file_verdicts(delivery.outcomes(listing), lines, options.rules).drop("outcome", "data_rows")
-        # Interleaving the files' line numbers gives every rejected line a key of its own.
         last_dead_letter = store.last_key(DEAD_LETTERS)
-        key = F.col("line_id") * len(names) + batch_no + (last_dead_letter - first_batch)
-        dead_letters = rejected_lines(lines).withColumn("raw_id", key)
-        verdict_rows, self.dead_letters, self.known = run_together(
-            spark,
-            verdicts.collect,
-            lambda: store.write_split(DEAD_LETTERS, dead_letters, batch_no),
+        self.files, self.dead_letters, self.known = run_together(
+            store.spark,
+            lambda: self._gate(delivery, lines),
+            lambda: self._write_dead_letters(lines, last_dead_letter),
             lambda: materialize(known_transactions(store.read(SALES), valid_lines(lines)), scratch),
         )
-        in_order = enumerate(sorted(verdict_rows, key=lambda row: row.batch_no), start=store.last_key(LEDGER) + 1)
-        self.files = [_File(id=number, **row.asDict()) for number, row in in_order]
         self.last_dead_letter = last_dead_letter + (max(file.rows_read for file in self.files) + 1) * len(names)
 
     def settle(self, files: list[_File]) -> int:
@@ -201,7 +191,7 @@ class _Group:
         first_days = {file.batch_no: file.first_sale_date for file in merging}
         batches = Batches(staged.withColumn("superseded", F.lit(False)), first_days, self.known)
         load = PreparedLoad(self.store, batches, self.options.on_violation)
-        refused = self._judge(merging, load)
+        refused = self._check_constraints(merging, load)
         files = files[: files.index(refused) + 1] if refused else files
         self._commit(files, load)
 
@@ -210,7 +200,29 @@ class _Group:
         self.known = self.known.union(added.select("transaction_id"))
         return len(files)
 
-    def _judge(self, files: list[_File], load: PreparedLoad) -> _File | None:
+    def _clean(self, delivery: Delivery, scratch: str) -> dict[str, str]:
+        """Write the judged lines: the valid ones to a folder for each batch, the others to one more."""
+        lines = delivery.lines.where(F.col("file_name").isin(list(self.batches)))
+        judged = judge_lines(lines, self.options.missing_markers, self.options.timestamp_formats, scratch)
+        judged = judged.withColumns({"raw_id": F.col("line_id"), "batch_no": lookup(self.batches, "file_name")})
+        label = F.expr("if(rejection_reason IS NULL, cast(batch_no AS string), 'rejected')")
+        return self.store.write_split(_STAGED_LINES, judged, label)
+
+    def _gate(self, delivery: Delivery, lines: DataFrame) -> list[_File]:
+        """The files in load order, with what reading, cleaning and the quality gate say of each."""
+        numbered = enumerate(self.batches.items(), start=self.store.last_key(LEDGER) + 1)
+        listing = [{"id": key, "file_name": name, "batch_no": batch_no} for key, (name, batch_no) in numbered]
+        files = delivery.outcomes(_LISTING.of(self.store.spark, listing))
+        verdicts = file_verdicts(files, lines, self.options.rules).drop("outcome", "data_rows").collect()
+        return sorted((_File(**verdict.asDict()) for verdict in verdicts), key=lambda file: file.id)
+
+    def _write_dead_letters(self, lines: DataFrame, last_key: int) -> dict[str, str]:
+        """Write each batch's rejected lines. Interleaving the files' line numbers gives each a key of its own."""
+        batch_no, file_count = lookup(self.batches, "file_name"), len(self.batches)
+        key = last_key + F.col("line_id") * file_count + batch_no % file_count
+        return self.store.write_split(DEAD_LETTERS, rejected_lines(lines).withColumn("raw_id", key), batch_no)
+
+    def _check_constraints(self, files: list[_File], load: PreparedLoad) -> _File | None:
         """Accept files up to the first that breaks a constraint, and return that one."""
         refused = None
         for file in files:

@@ -92,10 +92,10 @@ def stage_delivery(
     store = change.store
     tables = (LEDGER, INBOX_STAGING, DEAD_LETTERS)
     files = delivery.outcomes(listing)
-    lines = judge_lines(delivery.lines, options.missing_markers, options.timestamp_formats)
+    parsing = (options.missing_markers, options.timestamp_formats)
     judged, by_name, (file_count, line_count), last_keys = run_together(
         store.spark,
-        lambda: materialize(lines, scratch),
+        lambda: materialize(judge_lines(delivery.lines, *parsing, scratch), scratch),
         lambda: Ordering(listing, [], ["file_name"]),
         files.agg(F.count("*"), or_zero(F.sum("data_rows"))).first,
         lambda: {table: store.last_key(table) for table in tables},

@@ -119,6 +119,7 @@ class PreparedLoad:
         self._tally = self._count()
 
     def figures(self, batch_no: int) -> BatchFigures:
+        """What a batch adds, provided that all batches before it are published."""
         tally = {row.kind: row for row in self._tally if row.batch_no == batch_no}
         rows = Counter({kind: row.row_count for kind, row in tally.items()})
         return BatchFigures(
@@ -155,26 +156,31 @@ class PreparedLoad:
         rows = self._batches.rows.withColumn("batch_start", midnight(lookup(first_days, "batch_no")))
         last_key = self._store.last_key(table)
         runs = materialize(state_runs(dimension, rows, last_key), scratch)
-        # Versions that ended before the earliest sale can neither change nor match.
-        ended = f"NOT is_current AND end_date IS NOT NULL AND end_date <= DATE '{min(first_days.values())}'"
-        closings = materialize(with_closings(dimension, self._store.read(table).where(f"NOT ({ended})"), runs), scratch)
+        # Closed versions that ended before the earliest sale can neither change nor match.
+        live = f"is_current OR end_date IS NULL OR end_date > DATE '{min(first_days.values())}'"
+        closings = materialize(with_closings(dimension, self._store.read(table).where(live), runs), scratch)
         forms = version_forms(dimension, runs, closings)
-
-        def write_log() -> dict[str, str]:
-            changes = forms.where("seen_from IS NOT NULL").withColumnRenamed("seen_from", "revision")
-            return self._write_by_batch(table.changes, changes, F.col("revision"))
-
-        def match() -> tuple[Column, DataFrame]:
-            # All days from the last change that a batch sees have the same answer, so unless a batch is
-            # late, each of its keys is looked up once and not once per day.
-            _, *last_changes = accumulate(first_days.values(), max, initial=last_change_day(closings))
-            day = F.least("transaction_date", lookup(dict(zip(first_days, last_changes)), "batch_no"))
-            found = valid_versions(rows.withColumn("lookup_day", day), dimension, forms, "lookup_day", "batch_no")
-            return day, materialize(found, scratch)
-
-        log, (lookup_day, matches) = run_together(self._store.spark, write_log, match)
+        changes = forms.where("seen_from IS NOT NULL").withColumnRenamed("seen_from", "revision")
+        log, (lookup_day, matches) = run_together(
+            self._store.spark,
+            lambda: self._write_by_batch(table.changes, changes, F.col("revision")),
+            lambda: self._match(dimension, forms, last_change_day(closings), scratch),
+        )
         return _Merge(dimension, last_key, log, lookup_day, matches)
 
+    def _match(self, dimension: Dimension, forms: DataFrame, settled: date, scratch: str) -> tuple[Column, DataFrame]:
+        """The day under which each row is looked up, and the versions that are valid on those days.
+
+        The stored versions are `settled` from some day on, and each batch changes them on its first day.
+        All days from the last change that a batch sees have the same answer, so unless the batch is late,
+        each of its keys is looked up once and not once per day.
+        """
+        first_days = self._batches.first_days
+        _, *last_changes = accumulate(first_days.values(), max, initial=settled)
+        day = F.least("transaction_date", lookup(dict(zip(first_days, last_changes)), "batch_no"))
+        rows = self._batches.rows.withColumn("lookup_day", day)
+        return day, materialize(valid_versions(rows, dimension, forms, "lookup_day", "batch_no"), scratch)
+
     def _write_by_batch(self, table: Table, rows: DataFrame, label: Column) -> dict[str, str]:
         return self._store.write_split(table, rows, label, gather=len(self._batches.first_days) > 1)
 

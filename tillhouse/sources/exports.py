@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -28,6 +29,10 @@ _ANY_COLUMN_NAME = rf"(?i)\A(?:{'|'.join(SALES_COLUMNS).replace('_', '[ _-]')})\
 _RECORDS_PER_SPLIT = 1_000_000
 
 
+class ScanAbandoned(Exception):
+    """Spark's CSV reader gave up on a set of files, as it does over one line with tens of thousands of fields."""
+
+
 def scan_exports(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     """Spark's CSV scan with a declared all-text schema, in batch or as a stream.
 
@@ -41,7 +46,15 @@ def scan_exports(reader: DataFrameReader | DataStreamReader, paths: str | list[s
     return rows.select(*_file_and_split(), "*")
 
 
-def read_exports(inbox: Inbox, scanned: DataFrame, scratch: str | None = None) -> Delivery:
+def read_exports(inbox: Inbox, names: Sequence[str], scratch: str | None = None) -> Delivery:
+    """Judge and bind the named files of an inbox."""
+    try:
+        return read_scanned(inbox, scan_exports(inbox.spark.read, [inbox.path(name) for name in names]), scratch)
+    except ScanAbandoned:
+        return read_line_by_line(inbox, names, scratch)
+
+
+def read_scanned(inbox: Inbox, scanned: DataFrame, scratch: str | None = None) -> Delivery:
     """Judge and bind an inbox's files from the rows that `scan_exports` gives for them."""
     malformed = F.col("malformed")
     whole = F.coalesce(quotes_close(malformed), F.lit(True))
@@ -51,7 +64,12 @@ def read_exports(inbox: Inbox, scanned: DataFrame, scratch: str | None = None) -
         "width": F.when(malformed.isNull(), len(_CELLS)).when(whole, F.size(split_fields(malformed))),
         "decodable": ~F.concat_ws("", *_CELLS, malformed).contains("\ufffd"),
     }
-    records = _land(scanned.withColumns(marked), scratch)
+    try:
+        records = _land(scanned.withColumns(marked), scratch)
+    except Py4JJavaError as error:
+        if "MALFORMED_CSV_RECORD" in str(error):
+            raise ScanAbandoned from error
+        raise
     splits = materialize(_describe_splits(records), scratch)
     files = splits.where("records_before = 0").select("file_name", "doubtful", "layout").collect()
 

@@ -16,6 +16,9 @@ from tillhouse.tables import SALES_COLUMNS
 
 # No task holds a file larger than this in memory; larger ones are read line by line.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
+# Left to itself, Spark gives a task only a few dozen files, however small they are.
+BYTES_PER_TASK = 64 * 1024 * 1024
+FILES_PER_TASK = 2_000
 
 
 def scan_small_files(reader: DataFrameReader | DataStreamReader, inbox: Inbox) -> DataFrame:
@@ -41,17 +44,22 @@ def read_small_files(inbox: Inbox, files: DataFrame, scanned: DataFrame, scratch
 
     Pass `scratch` if more than one job will use the result, so that the files are only opened once.
     """
-    records = _records(scanned.where(~_is_large() & F.isnotnull("content")))
+    size = F.col("size")
+    large_names, small_bytes, file_count = (
+        files.where(is_sales_file(F.col("file_name")))
+        .agg(F.collect_list(F.when(_is_large(), F.col("file_name"))), F.sum(F.when(~_is_large(), size)), F.count("*"))
+        .first()
+    )
+    cores = inbox.spark.sparkContext.defaultParallelism
+    tasks = max(cores, (small_bytes or 0) // BYTES_PER_TASK, file_count // FILES_PER_TASK)
+    records = _records(scanned.where(~_is_large() & F.isnotnull("content")).coalesce(tasks))
     if scratch:
         records = materialize(records, scratch)
     delivery = Delivery(
         findings=records.where("line_id = 0").select("file_name", "outcome", "data_rows"),
         lines=records.where("line_id > 0").drop("outcome", "data_rows"),
     )
-    large = files.where(is_sales_file(F.col("file_name")) & _is_large()).select("file_name").collect()
-    if large:
-        return delivery.union(read_line_by_line(inbox, [file.file_name for file in large], scratch))
-    return delivery
+    return delivery.union(read_line_by_line(inbox, large_names, scratch)) if large_names else delivery
 
 
 def read_inbox(inbox: Inbox, files: DataFrame, scratch: str | None = None) -> Delivery:

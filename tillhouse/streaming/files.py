@@ -6,14 +6,16 @@ A stream may have to read a step's files again after a stop, so it does not move
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tillhouse.plans.file_load import LoadOptions, finished_files, load_group
+from tillhouse.plans.file_load import LoadOptions, finished_files, load_group, load_in_name_order
 from tillhouse.plans.inbox_load import stage_delivery
 from tillhouse.plans.star_load import create_warehouse
-from tillhouse.sources.exports import read_exports, scan_exports
+from tillhouse.sources.exports import ScanAbandoned, read_scanned, scan_exports
 from tillhouse.sources.folders import GLOB_CHARACTER, Folder, materialize
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.small_files import read_small_files, scan_small_files
@@ -36,17 +38,22 @@ def stream_sales_files(
     """
     folder = Inbox(spark, inbox)
 
+    def load_scanned(store: Store, scanned: DataFrame, waiting: DataFrame) -> None:
+        with Folder.temporary(spark) as scratch:
+            delivery = read_scanned(folder, scanned, scratch)
+            arrived = waiting.join(delivery.findings, "file_name", "left_semi").union(_without_bytes(waiting))
+            if names := sorted(file.file_name for file in arrived.collect()):
+                load_group(store, delivery, names, options, scratch)
+
     def load_step(scanned: DataFrame, _number: int) -> None:
         store, present = Store(spark, warehouse), folder.sales_files()
-        if _may_repeat_files(folder, present):
-            paths = [folder.path(file.file_name) for file in scanned.select("file_name").distinct().collect()]
-            scanned = scan_exports(spark.read, paths) if paths else scanned
-        with Folder.temporary(spark) as scratch:
-            delivery = read_exports(folder, scanned, scratch)
-            arrived = delivery.findings.select("file_name").union(_without_bytes(present).select("file_name"))
-            new = arrived.join(finished_files(store), "file_name", "left_anti").collect()
-            if new:
-                load_group(store, delivery, sorted(file.file_name for file in new), options, scratch)
+        waiting = present.join(finished_files(store), "file_name", "left_anti")
+        if not _may_repeat_files(folder, present):
+            with suppress(ScanAbandoned):
+                load_scanned(store, scanned, waiting)
+                return
+        # The step's own rows are of no use, so it only serves as the signal to load whatever is waiting.
+        load_in_name_order(store, folder, (file.file_name for file in waiting.collect()), options)
 
     create_warehouse(spark, warehouse)
     arriving = scan_exports(_reader(spark, options.files_per_group, archive), folder.path())
