@@ -121,7 +121,7 @@ def test_broken_files_fail_alone_and_untidy_ones_load(spark, tmp_path):
         "raw_sales_other.csv": b"sku,stock\np1,4\n",
         "raw_sales_reordered.csv": csv_bytes([line("c")], SALES_COLUMNS[::-1]).replace(b"first_name", b"First-Name"),
         "raw_sales_short.csv": b"\xef\xbb\xbf" + csv_bytes([line("d")], lineterminator="\r\n") + b"\r\ne,20250110\r\n",
-        "raw_sales_wide.csv": header + b"1," * 30_000,
+        "raw_sales_two_lines.csv": csv_bytes([line("f", load_timestamp="2025-02-01 08:00:00\nor so")]),
     }
     warehouse = str(tmp_path / "warehouse")
     loads = load_files(spark, fill_inbox(tmp_path / "inbox", files), warehouse)
@@ -134,13 +134,20 @@ def test_broken_files_fail_alone_and_untidy_ones_load(spark, tmp_path):
         ("raw_sales_other.csv", "wrong_columns", 0, 0),
         ("raw_sales_reordered.csv", None, 1, 1),
         ("raw_sales_short.csv", None, 2, 1),
-        ("raw_sales_wide.csv", "corrupted", 0, 0),
+        ("raw_sales_two_lines.csv", None, 1, 0),
     ]
     for attempt in rows_of(Store(spark, warehouse).read(LEDGER)):
         assert bool(attempt["error_message"]) == (attempt["status"] == "failed")
         assert isinstance(attempt["processed_at"], datetime)
 
 
+def test_a_file_that_makes_sparks_reader_give_up_fails_alone(spark, tmp_path):
+    # Deliberately broken, made up for this test: one line with 30,000 fields.
+    files = {"raw_sales_1.csv": csv_bytes([]) + b"1," * 30_000, "raw_sales_2.csv": [line("a")]}
+    loads = load_files(spark, fill_inbox(tmp_path / "inbox", files), str(tmp_path / "warehouse"))
+    assert tuples_of(loads, "id", "failed_at", "sales_added") == [(1, "corrupted", 0), (2, None, 1)]
+
+
 def test_options_add_rules_and_allow_a_retry_under_the_same_name(spark, tmp_path):
     files = {"raw_sales.csv": [line("a" * 51, city="NA", first_name="Maximiliane", product_name="x" * 255)]}
     warehouse = str(tmp_path / "warehouse")

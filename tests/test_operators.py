@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of, tuples_of
-from tillhouse.operators import itemsets, ordered
+from tillhouse.operators import itemsets, membership, ordered
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.keys import with_surrogate_keys
 from tillhouse.operators.ordered import Ordering
@@ -88,6 +88,15 @@ def test_surrogate_keys_are_unique_rise_within_a_key_and_ignore_the_partitioning
     assert keyed[0] == sorted(keyed[0], key=lambda row: (row[0], row[2]))
 
 
+def test_the_bloom_filter_keeps_all_wanted_rows_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(membership, "MIN_KEYS", 1)
+    rows = spark.range(300_000).selectExpr("id", "concat('t', id) AS name")
+    wanted = spark.range(0, 600_000, 30).selectExpr("if(id = 30, NULL, concat('t', id)) AS name")
+    expected = [(number,) for number in range(0, 300_000, 30) if number != 30]
+    assert tuples_of(membership.rows_with_keys(rows, wanted, "name", 20_000), "id") == expected
+    assert membership.probably_wanted(rows, wanted, "name", 20_000).count() < len(expected) + 3_000
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     dice = random.Random(6)
     nodes = [f"n{number}" for number in dice.sample(range(1000), 400)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import LARGEST_AMOUNT, ONE_CENT
 from tillhouse.operators.joins import attach
 from tillhouse.operators.keys import LANE, with_surrogate_keys
+from tillhouse.operators.membership import rows_with_keys
 from tillhouse.tables import SALES, Table
 
 # What can become of a staged row.
@@ -32,14 +33,12 @@ _OUTCOME_ON_ITS_OWN = f"""
     END"""
 
 
-def known_transactions(sales: DataFrame, staged: DataFrame) -> DataFrame:
+def known_transactions(sales: DataFrame, staged: DataFrame, staged_count: int | None = None) -> DataFrame:
     """The distinct staged transaction ids that the fact already has.
 
-    The fact is the streamed side of the join, so a delivery small enough to broadcast is checked
-    against it without shuffling it.
+    A small delivery is checked without shuffling the fact, and so is a large one if its size is given.
     """
-    delivered = staged.select("transaction_id").distinct()
-    return sales.select("transaction_id").join(delivered, "transaction_id", "left_semi").distinct()
+    return rows_with_keys(sales.select("transaction_id"), staged, "transaction_id", staged_count).distinct()
 
 
 def candidate_sales(bound: DataFrame, known: DataFrame, last_sale_id: int, all_or_nothing: bool) -> DataFrame:

@@ -1,0 +1,51 @@
+"""A semi join for a huge table and a set of keys that is much smaller, but too large to broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A Bloom filter pays off from MIN_KEYS on, if the table is MIN_RATIO times larger. At two bytes per key,
+# MAX_KEYS bounds the broadcast to 512 MB. Three probes let about one in 200 other rows through.
+MIN_KEYS, MAX_KEYS = 1_000_000, 256_000_000
+MIN_RATIO = 10
+BITS_PER_KEY = 16
+PROBES = 3
+
+_BITS_PER_BITMAP = 32_768
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int | None = None) -> DataFrame:
+    """Exactly those `rows` whose `key` occurs in `wanted`.
+
+    Few keys are broadcast by Spark itself. For more, a plain join would shuffle all rows to keep hardly
+    any. So if `wanted_count` says that it is worth it, a Bloom filter drops most of them where they are read.
+    """
+    keys = wanted.select(key)
+    if wanted_count and MIN_KEYS <= wanted_count <= MAX_KEYS and rows.count() >= MIN_RATIO * wanted_count:
+        rows = probably_wanted(rows, keys, key, wanted_count)
+    return rows.join(keys.distinct(), key, "left_semi")
+
+
+def probably_wanted(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -> DataFrame:
+    """The rows whose key is among `keys`, and a few others, without shuffling `rows`.
+
+    The filter is a table of small bitmaps, each key setting its bits in one of them, so many tasks build it.
+    """
+    block = f"pmod(xxhash64({key}), {key_count * BITS_PER_KEY // _BITS_PER_BITMAP + 1})"
+    bits = [f"pmod(xxhash64({key}, {probe}), {_BITS_PER_BITMAP})" for probe in range(PROBES)]
+    bitmaps = (
+        keys.distinct()
+        .selectExpr(f"{block} AS block", f"array({', '.join(bits)}) AS bits")
+        .repartition("block")  # Combining on the map side would make every task send every bitmap.
+        .selectExpr("block", "explode(bits) AS bit")
+        .groupBy("block")
+        .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    )
+    passes = " AND ".join([f"block = {block}", *map(_is_set, bits)])
+    return rows.join(F.broadcast(bitmaps), F.expr(passes), "left_semi")
+
+
+def _is_set(bit: str) -> str:
+    byte = f"int(conv(hex(substr(bitmap, int({bit} div 8) + 1, 1)), 16, 10))"
+    return f"getbit({byte}, int({bit} % 8)) = 1"

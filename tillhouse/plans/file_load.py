@@ -82,14 +82,15 @@ def load_files(spark: SparkSession, inbox: str, warehouse: str, options: LoadOpt
 
     A warehouse that does not exist is created. A file that fails changes neither dimensions nor fact and
     does not hold up the next. Its rejected lines, its ledger row and the staging table are committed in
-    either case. In the end every file is moved to the processed or the failed folder. After a stop at
-    any point, calling this again finishes the job: a file with a ledger row is never loaded twice.
+    either case, and the file is then moved to the processed or the failed folder. After a stop at any
+    point, calling this again finishes the job: a file with a ledger row is never loaded twice.
     """
     folder = Inbox(spark, inbox, options.processed, options.failed)
     store = create_warehouse(spark, warehouse)
     listed = folder.sales_files().join(finished_files(store, options), "file_name", "left").collect()
     folder.route((file.file_name, file.status) for file in listed if file.status)
-    folder.route(load_in_name_order(store, folder, [file.file_name for file in listed if not file.status], options))
+    for names in in_groups((file.file_name for file in listed if not file.status), options):
+        folder.route(load_named(store, folder, names, options))
     return store.read(FILE_LOADS)
 
 
@@ -109,14 +110,16 @@ def finished_files(store: Store, options: LoadOptions = LoadOptions()) -> DataFr
     return store.read(LEDGER).where(F.col("status").isin(final)).groupBy("file_name").agg(status.alias("status"))
 
 
-def load_in_name_order(store: Store, inbox: Inbox, names: Iterable[str], options: LoadOptions) -> list[tuple[str, str]]:
-    """Load the named files, a group at a time, and return each name with its status."""
-    waiting, outcomes = sorted(names), []
-    for start in range(0, len(waiting), options.files_per_group):
-        group = waiting[start : start + options.files_per_group]
-        with Folder.temporary(store.spark) as scratch:
-            outcomes += load_group(store, read_exports(inbox, group, scratch), group, options, scratch)
-    return outcomes
+def in_groups(names: Iterable[str], options: LoadOptions) -> list[list[str]]:
+    """File names in load order, cut into the groups that are read together."""
+    ordered, size = sorted(names), options.files_per_group
+    return [ordered[start : start + size] for start in range(0, len(ordered), size)]
+
+
+def load_named(store: Store, inbox: Inbox, names: Sequence[str], options: LoadOptions) -> list[tuple[str, str]]:
+    """Read a group of an inbox's files and hand it to `load_group`."""
+    with Folder.temporary(store.spark) as scratch:
+        return load_group(store, read_exports(inbox, names, scratch), names, options, scratch)
 
 
 def load_group(
@@ -176,7 +179,7 @@ class _Group:
             store.spark,
             lambda: self._gate(delivery, lines),
             lambda: self._write_dead_letters(lines, last_dead_letter),
-            lambda: materialize(known_transactions(store.read(SALES), valid_lines(lines)), scratch),
+            lambda: materialize(known_transactions(store.read(SALES), valid_lines(lines), lines.count()), scratch),
         )
         self.last_dead_letter = last_dead_letter + (max(file.rows_read for file in self.files) + 1) * len(names)
 

@@ -143,7 +143,7 @@ def load_staged_groups(spark: SparkSession, warehouse: str) -> DataFrame:
     batches = Batches(
         rows=mark_superseded(numbered, ["transaction_id", "batch_no"], "raw_id"),
         first_days={batch_no: month.first_day for batch_no, month in months.items()},
-        known=known_transactions(store.read(SALES), pending),
+        known=known_transactions(store.read(SALES), pending, sum(month.rows_staged for month in months.values())),
     )
     load = PreparedLoad(store, batches, "quarantine")
     rows = []

@@ -217,10 +217,11 @@ def load_batch(store: Store, staged: DataFrame, on_violation: OnViolation = "fai
     batch_no = store.next_revision
     staged = staged.withColumn("batch_no", F.lit(batch_no))
     usable = staged.where(is_usable())
+    first_day, row_count = usable.agg(F.min("transaction_date"), F.count("*")).first()
     batches = Batches(
         rows=mark_superseded(usable, ["transaction_id"], "raw_id"),
-        first_days={batch_no: usable.agg(F.min("transaction_date")).first()[0] or date.max},
-        known=known_transactions(store.read(SALES), usable),
+        first_days={batch_no: first_day or date.max},
+        known=known_transactions(store.read(SALES), usable, row_count),
     )
     load = PreparedLoad(store, batches, on_violation)
     figures = load.figures(batch_no)

@@ -57,11 +57,12 @@ def read_exports(inbox: Inbox, names: Sequence[str], scratch: str | None = None)
 def read_scanned(inbox: Inbox, scanned: DataFrame, scratch: str | None = None) -> Delivery:
     """Judge and bind an inbox's files from the rows that `scan_exports` gives for them."""
     malformed = F.col("malformed")
-    whole = F.coalesce(quotes_close(malformed), F.lit(True))
+    # A line with too few or too many fields and a quote may be a piece of a record, so its width is unknown.
+    other_width = F.when(~malformed.contains('"'), F.regexp_count(malformed, F.lit(",")) + 1)
     marked = {
         # Rises by one from row to row within a split. It is written once and never compared across tasks.
         "seq": F.monotonically_increasing_id(),
-        "width": F.when(malformed.isNull(), len(_CELLS)).when(whole, F.size(split_fields(malformed))),
+        "width": F.when(malformed.isNull(), len(_CELLS)).otherwise(other_width),
         "decodable": ~F.concat_ws("", *_CELLS, malformed).contains("\ufffd"),
     }
     try:
@@ -148,7 +149,7 @@ def _land(records: DataFrame, scratch: str | None) -> DataFrame:
 def _describe_splits(records: DataFrame) -> DataFrame:
     """One row per split of a file: where its records stand in the file, and the verdict on the file.
 
-    A record has no `width` if a quote in it does not close. That, or a bad byte, makes its file `doubtful`.
+    A record has no `width` if a quote in it may not close. That, or a bad byte, makes its file `doubtful`.
     """
     splits = records.groupBy("file_name", "split").agg(
         F.min(F.struct("seq", "width", "layout")).alias("first"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tillhouse.plans.file_load import LoadOptions, finished_files, load_group, load_in_name_order
+from tillhouse.plans.file_load import LoadOptions, finished_files, in_groups, load_group, load_named
 from tillhouse.plans.inbox_load import stage_delivery
 from tillhouse.plans.star_load import create_warehouse
 from tillhouse.sources.exports import ScanAbandoned, read_scanned, scan_exports
@@ -53,7 +53,8 @@ def stream_sales_files(
                 load_scanned(store, scanned, waiting)
                 return
         # The step's own rows are of no use, so it only serves as the signal to load whatever is waiting.
-        load_in_name_order(store, folder, (file.file_name for file in waiting.collect()), options)
+        for names in in_groups((file.file_name for file in waiting.collect()), options):
+            load_named(store, folder, names, options)
 
     create_warehouse(spark, warehouse)
     arriving = scan_exports(_reader(spark, options.files_per_group, archive), folder.path())

@@ -22,6 +22,7 @@ from tillhouse.operators.asof import match_versions
 from tillhouse.operators.facts import known_transactions
 from tillhouse.operators.history import CUSTOMER, PRODUCT, RECENCY, is_complete, is_usable
 from tillhouse.operators.joins import attach
+from tillhouse.operators.membership import rows_with_keys
 from tillhouse.operators.ordered import Ordering, previous, running_count
 from tillhouse.operators.quality import MIN_PRICE, QUANTITY_RANGE
 from tillhouse.operators.upkeep import current_versions
@@ -127,10 +128,14 @@ def stream_enrich_sales(
     """Append every staged row to `ENRICHED_SALES` with the versions that were valid on its date."""
 
     def append_enriched(change: Transaction, batch: DataFrame, _scratch: str) -> None:
-        rows = match_versions(batch, CUSTOMER, customers, "transaction_date")
-        rows = match_versions(rows, PRODUCT, products, "transaction_date")
-        rows = rows.join(customers.select("customer_sk", "city"), "customer_sk", "left")
-        rows = rows.join(products.selectExpr("product_sk", "category", "price AS list_price"), "product_sk", "left")
+        rows = batch
+        for dimension, stored, details in (
+            (CUSTOMER, customers, ["city"]),
+            (PRODUCT, products, ["category", "price AS list_price"]),
+        ):
+            versions = rows_with_keys(stored, batch, dimension.natural)
+            rows = match_versions(rows, dimension, versions, "transaction_date")
+            rows = rows.join(versions.selectExpr(dimension.surrogate, *details), dimension.surrogate, "left")
         change.append(ENRICHED_SALES, rows)
 
     needed = staged.select("raw_id", "transaction_id", "transaction_date", "customer_id", "product_id")
@@ -147,9 +152,8 @@ def stream_price_changes(
     """
 
     def last_known_prices(store: Store, batch: DataFrame) -> DataFrame:
-        arrived = batch.select("product_id").distinct()
-        listed = current_versions(PRODUCT, products.join(arrived, "product_id", "left_semi"))
-        seen = store.read(LAST_PRICES).join(arrived, "product_id", "left_semi")
+        listed = current_versions(PRODUCT, rows_with_keys(products, batch, "product_id"))
+        seen = rows_with_keys(store.read(LAST_PRICES), batch, "product_id")
         known = seen.join(listed, "product_id", "full")
         return known.selectExpr("product_id", "coalesce(last_price, price) AS last_price", "changes")
 
