@@ -70,6 +70,19 @@ def test_the_newest_change_wins_also_in_a_branch_and_after_tidying(store, monkey
     assert tuples_of(store.read(NOTES)) == [(1, "newer"), (2, "old")]
 
 
+def test_appended_pieces_are_packed_once_with_all_their_columns(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PIECES", 1)
+    signed, folders = Table(NOTES.name, f"{NOTES.schema}, author string"), []
+    for number in range(5):
+        with store.transaction() as change:
+            change.publish(NOTES, store.write(signed, rows(spark, signed, (number, "text", "Bo"))), last_key=99)
+        store.tidy()
+        folders.append(list(store.pieces(NOTES).values()))
+    assert list(map(len, folders)) == [1, 2, 2, 3, 3] and folders[4][:2] == folders[2]
+    assert tuples_of(store.read(signed)) == [(number, "text", "Bo") for number in range(5)]
+    assert store.last_key(NOTES) == 99
+
+
 def test_an_upsert_rewrites_only_its_partitions_and_the_store_can_move(spark, store, tmp_path):
     upsert(store, SHELVES, ("a/b", 1, "old"), ("a/b", 2, "old"), ("c", 1, "old"))
     before = store.pieces(SHELVES)

@@ -24,7 +24,7 @@ from tillhouse.operators.joins import attach, overall
 # that is collected or broadcast.
 DRAWS_PER_PARTITION = 32
 MAX_DRAWS = 100_000
-MIN_ROWS_TO_CUT = 5_000
+MIN_ROWS_TO_CUT = 500
 
 _BLOCK = "_block"
 

@@ -87,7 +87,7 @@ def load_files(spark: SparkSession, inbox: str, warehouse: str, options: LoadOpt
     """
     folder = Inbox(spark, inbox, options.processed, options.failed)
     store = create_warehouse(spark, warehouse)
-    listed = folder.sales_files().join(finished_files(store, options), "file_name", "left").collect()
+    listed = with_final_status(folder.sales_files(), store, options.retry_failed).collect()
     folder.route((file.file_name, file.status) for file in listed if file.status)
     for names in in_groups((file.file_name for file in listed if not file.status), options):
         folder.route(load_named(store, folder, names, options))
@@ -103,11 +103,17 @@ def load_and_refresh(
     return loads
 
 
-def finished_files(store: Store, options: LoadOptions = LoadOptions()) -> DataFrame:
-    """`file_name` and `status` of the files that the ledger says must not be loaded again."""
-    final = [SUCCESS] if options.retry_failed else [SUCCESS, FAILED]
+def with_final_status(files: DataFrame, store: Store, retry_failed: bool = False) -> DataFrame:
+    """Add to a listing the ledger's `status` of each finished file; it is null for those still to be loaded."""
+    final = F.col("status").isin([SUCCESS] if retry_failed else [SUCCESS, FAILED])
+    attempts = store.read(LEDGER).where(final).join(files, "file_name", "left_semi")
     status = F.when(F.bool_or(F.col("status") == SUCCESS), SUCCESS).otherwise(FAILED)
-    return store.read(LEDGER).where(F.col("status").isin(final)).groupBy("file_name").agg(status.alias("status"))
+    return files.join(attempts.groupBy("file_name").agg(status.alias("status")), "file_name", "left")
+
+
+def unfinished(files: DataFrame, store: Store, retry_failed: bool = False) -> DataFrame:
+    """The listed files that are still to be loaded."""
+    return with_final_status(files, store, retry_failed).where("status IS NULL").drop("status")
 
 
 def in_groups(names: Iterable[str], options: LoadOptions) -> list[list[str]]:
@@ -132,7 +138,7 @@ def load_group(
         settled = group.settle(pending[:reach])
         # Looking at most twice as far as the last attempt got bounds the work that failures waste.
         pending, reach = pending[settled:], 2 * settled
-    store.tidy(LEDGER, FILE_LOADS)
+    store.tidy()
     return [(file.file_name, file.status) for file in group.files]
 
 

@@ -19,7 +19,7 @@ from tillhouse.operators.facts import known_transactions
 from tillhouse.operators.gate import file_verdicts
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import Ordering, running_count, sum_before
-from tillhouse.plans.file_load import LoadOptions, finished_files
+from tillhouse.plans.file_load import LoadOptions, unfinished, with_final_status
 from tillhouse.plans.star_load import Batches, PreparedLoad, create_warehouse
 from tillhouse.session import run_together
 from tillhouse.sources.folders import Folder, materialize
@@ -73,12 +73,13 @@ def ingest_inbox(spark: SparkSession, inbox: str, warehouse: str, options: LoadO
     """
     folder = Inbox(spark, inbox, options.processed, options.failed)
     store = create_warehouse(spark, warehouse)
-    waiting = folder.sales_files().join(finished_files(store, options), "file_name", "left_anti")
+    present = folder.sales_files()
+    waiting = unfinished(present, store, options.retry_failed)
     if not waiting.isEmpty():
         with Folder.temporary(spark) as scratch, store.transaction() as change:
             stage_delivery(change, read_inbox(folder, waiting, scratch), waiting, options, scratch)
-        store.tidy(LEDGER, FILE_LOADS)
-    folder.route_in_tasks(finished_files(store))
+        store.tidy()
+    folder.route_in_tasks(with_final_status(present, store))
     return store.read(FILE_LOADS)
 
 
@@ -163,7 +164,7 @@ def load_staged_groups(spark: SparkSession, warehouse: str) -> DataFrame:
             change.publish(GROUP_LOADS, records[str(batch_no)])
             if batch_no == max(months):
                 change.mark(_LOADED_UP_TO, max(month.last_raw_id for month in months.values()))
-    store.tidy(GROUP_LOADS)
+    store.tidy()
     return store.read(GROUP_LOADS)
 
 

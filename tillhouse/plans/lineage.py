@@ -14,7 +14,10 @@ from tillhouse.tables import CUSTOMERS, FILE_LOADS, PRODUCTS, SALES
 
 
 def sales_by_file(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Every sale that the main load added, with the file it came from and the versions it was bound to."""
+    """Every sale that the main load added, with the file it came from and the versions it was bound to.
+
+    A sale's batch is kept in extra columns of the loaded files, which a repair or compaction does not carry over.
+    """
     tables = (CANDIDATE_SALES, FILE_LOADS, CUSTOMERS, PRODUCTS)
     sales, loads, customers, products = read_tables(spark, warehouse, *tables)
     customer = ["customer_sk", "customer_id", "city", "start_date AS customer_start"]

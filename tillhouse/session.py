@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression dominates the planning time of a load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes the whole plan again after every stage, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
     # A load runs the same few hundred generated classes for every group of files.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

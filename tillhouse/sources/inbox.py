@@ -64,9 +64,8 @@ class Inbox:
 
     def route_in_tasks(self, outcomes: DataFrame) -> None:
         """`route` for very many files, given by the columns `file_name` and `status`."""
-        present = outcomes.join(self.sales_files(), "file_name", "left_semi").select("file_name", "status")
         tasks = self.spark.sparkContext.defaultParallelism
-        present.repartition(tasks, "file_name").foreachPartition(self._mover())
+        outcomes.select("file_name", "status").repartition(tasks, "file_name").foreachPartition(self._mover())
 
     def _mover(self) -> Callable[[Iterable[tuple[str, str]]], None]:
         """The routing as a closure, which executors can run without having this library installed."""

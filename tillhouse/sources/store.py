@@ -27,10 +27,11 @@ from tillhouse.session import run_together
 from tillhouse.sources.folders import Folder, literal_path, scratch_location
 from tillhouse.tables import Table
 
-# `Store.tidy` rewrites a table once it, or its change log, has more pieces than this.
+# `Store.tidy` steps in once this many pieces have been added to a table or its change log.
 MAX_PIECES = 64
 
 _PARTITION = "part"
+_ADDED = "added-"
 _FIRST_REVISION = "first_revision"
 
 
@@ -172,12 +173,20 @@ class Store:
                 change.clear(table)
                 change.publish(table, folder, last_key=self.mark(_last_key_mark(table)))
 
-    def tidy(self, *small: Table) -> None:
-        """Consolidate the tables whose change logs have grown long, and the fragmented ones of `small`."""
-        declared = map(self._declared, self._state["schemas"])
-        much_changed = [table for table in declared if len(self.pieces(table.changes)) > MAX_PIECES]
-        fragmented = [table for table in small if len(self.pieces(table)) > MAX_PIECES]
-        self.consolidate(*much_changed, *fragmented)
+    def tidy(self) -> None:
+        """Keep readers from having to open ever more folders.
+
+        Long change logs are folded into their tables. Pieces that were appended to a table are packed into
+        one, which is then left alone, so no row is rewritten twice for that.
+        """
+        self.consolidate(*(table for table in self._tables() if len(self.pieces(table.changes)) > MAX_PIECES))
+        for table in self._tables():
+            added = {label: folder for label, folder in self.pieces(table).items() if label.startswith(_ADDED)}
+            if len(added) > MAX_PIECES and not table.partition:
+                packed = self._new_folder(table)
+                self.spark.read.parquet(*map(literal_path, added.values()), mergeSchema=True).write.parquet(packed)
+                with self.transaction() as change:
+                    change.exchange(table, added, packed)
 
     def unused_folders(self) -> list[str]:
         """The written folders that no table uses any more, such as old staging data and rolled-back batches.
@@ -186,8 +195,7 @@ class Store:
         """
         used = {path for pieces in self._state["tables"].values() for path in pieces.values()}
         partly_used = {path.rpartition("/")[0] for path in used}
-        declared = map(self._declared, self._state["schemas"])
-        tables = {name for table in declared for name in (table.name, table.changes.name)}
+        tables = {name for table in self._tables() for name in (table.name, table.changes.name)}
         written = {f"{table}/{folder}" for table in tables for folder in self._root.names(table)}
         parts = {f"{folder}/{part}" for folder in written & partly_used for part in self._root.names(folder)}
         candidates = (written - partly_used) | {path for path in parts if f"/{_PARTITION}=" in path}
@@ -204,9 +212,12 @@ class Store:
             limit *= 2
         return bisect_left(range(1, limit), True, key=absent)
 
+    def _tables(self) -> list[Table]:
+        return [self._declared(name) for name in self._state["schemas"]]
+
     def _declared(self, name: str) -> Table:
         declared = self._state["schemas"][name]
-        return Table(name, declared["schema"], tuple(declared["key"]))
+        return Table(name, declared["schema"], tuple(declared["key"]), declared["partition"])
 
     def _new_folder(self, table: Table) -> str:
         return f"{self.location}/{table.name}/{uuid.uuid4().hex}"
@@ -230,7 +241,8 @@ class Transaction:
 
     def publish(self, table: Table, *folders: str | None, last_key: int | None = None) -> None:
         """Add written folders to a table. None stands for a folder that would have been empty."""
-        self._add(table, {uuid.uuid4().hex: folder for folder in folders if folder})
+        prefix = _ADDED if self._pieces(table) else ""
+        self._add(table, {prefix + uuid.uuid4().hex: folder for folder in folders if folder})
         if last_key is not None:
             self.mark(_last_key_mark(table), last_key)
 
@@ -240,6 +252,13 @@ class Transaction:
             self.publish(table.changes, *folders)
         self.publish(table, last_key=last_key)
 
+    def exchange(self, table: Table, labels: Iterable[str], folder: str) -> None:
+        """Put one written folder in the place of some pieces that hold the same rows."""
+        for label in labels:
+            del self._state["tables"][table.name][label]
+        self._add(table, {uuid.uuid4().hex: folder})
+        self.publish(table, last_key=self.store.mark(_last_key_mark(table)))
+
     def adopt(self, table: Table, source: Store) -> None:
         """Make the table consist of the rows that it has in another store, sharing its folders."""
         self.clear(source.require(table))
@@ -294,7 +313,8 @@ class Transaction:
     def _pieces(self, table: Table) -> dict[str, str]:
         """The table's folders, opened for change: its recorded last key no longer holds."""
         self._state["marks"].pop(_last_key_mark(table), None)
-        self._state["schemas"][table.name] = {"schema": table.schema, "key": list(table.key)}
+        declared = {"schema": table.schema, "key": list(table.key), "partition": table.partition}
+        self._state["schemas"][table.name] = declared
         return self._state["tables"].setdefault(table.name, {})
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.folders import Folder, literal_path
 from tillhouse.sources.store import Store, Transaction
-from tillhouse.tables import FILE_LOADS, LEDGER, Table
+from tillhouse.tables import Table
 
 
 def watch_table(spark: SparkSession, folder: str, table: Table, files_per_step: int | None = None) -> DataFrame:
@@ -66,6 +66,6 @@ def start_committing(
         with Folder.temporary(store.spark) as scratch, store.transaction() as change:
             apply(change, batch, scratch)
             change.mark(last_batch, number)
-        store.tidy(LEDGER, FILE_LOADS)
+        store.tidy()
 
     return start(rows, target, name, commit, mode, every)

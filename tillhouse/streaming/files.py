@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tillhouse.plans.file_load import LoadOptions, finished_files, in_groups, load_group, load_named
+from tillhouse.plans.file_load import LoadOptions, in_groups, load_group, load_named, unfinished
 from tillhouse.plans.inbox_load import stage_delivery
 from tillhouse.plans.star_load import create_warehouse
 from tillhouse.sources.exports import ScanAbandoned, read_scanned, scan_exports
@@ -47,7 +47,7 @@ def stream_sales_files(
 
     def load_step(scanned: DataFrame, _number: int) -> None:
         store, present = Store(spark, warehouse), folder.sales_files()
-        waiting = present.join(finished_files(store), "file_name", "left_anti")
+        waiting = unfinished(present, store)
         if not _may_repeat_files(folder, present):
             with suppress(ScanAbandoned):
                 load_scanned(store, scanned, waiting)
@@ -78,7 +78,7 @@ def stream_inbox_files(
         if _may_repeat_files(folder, present):
             scanned = scanned.dropDuplicates(["file_name"])
         arrived = scanned.where("size > 0").unionByName(_without_bytes(present), allowMissingColumns=True)
-        new = materialize(arrived.join(finished_files(change.store), "file_name", "left_anti"), scratch)
+        new = materialize(arrived.join(unfinished(present, change.store), "file_name", "left_semi"), scratch)
         listing = new.drop("content")
         stage_delivery(change, read_small_files(folder, listing, new, scratch), listing, options, scratch)
 
