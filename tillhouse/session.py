@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # No result depends on these settings, so the jobs also run in a session that was made elsewhere.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -24,6 +26,8 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A file stream would otherwise start a task for every single file of a step, just to learn its size.
+    LISTING_TASKS: "64",
     # Recording the Python call site of every column expression dominates the planning time of a load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark describes the whole plan again after every stage, by default at great length.

@@ -78,7 +78,8 @@ def stream_inbox_files(
         if _may_repeat_files(folder, present):
             scanned = scanned.dropDuplicates(["file_name"])
         arrived = scanned.where("size > 0").unionByName(_without_bytes(present), allowMissingColumns=True)
-        new = materialize(arrived.join(unfinished(present, change.store), "file_name", "left_semi"), scratch)
+        new = arrived.join(unfinished(present, change.store), "file_name", "left_semi")
+        new = materialize(new.coalesce(spark.sparkContext.defaultParallelism), scratch)
         listing = new.drop("content")
         stage_delivery(change, read_small_files(folder, listing, new, scratch), listing, options, scratch)
 
