@@ -20,7 +20,9 @@ def test_a_day_of_operations_from_files_to_a_report(spark, tmp_path, capsys):
 
     assert main(["load", inbox, warehouse, "--refresh", "2025-02-01"]) == 1
     assert "2 files taken, 1 failed" in capsys.readouterr().out
-    assert main(["load", inbox, warehouse]) == 0
+    assert main(["load", inbox, warehouse]) == main(["watch", inbox, warehouse]) == 0
+    assert main(["unused-folders", warehouse]) == 0
+    assert STAGING.name in capsys.readouterr().out
     assert tuples_of(spark.table("revenue_by_city_latest"), "city", "load_date") == [
         ("Kiel", date(2025, 2, 1)),
         ("Lund", date(2025, 2, 1)),

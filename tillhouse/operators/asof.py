@@ -37,7 +37,7 @@ def valid_versions(
         .groupBy(natural, "first_day", "end_day", *visibility)
         .agg(F.max(surrogate).alias(surrogate), F.count("*").alias(matches))
     )
-    covering = rows.select(*asked).distinct().join(spans, natural).where(covers)
+    covering = attach(rows.select(*asked).distinct(), spans, [natural], "inner").where(covers)
     return covering.groupBy(*asked).agg(F.max(surrogate).alias(surrogate), F.sum(matches).alias(matches))
 
 

@@ -206,7 +206,7 @@ def version_forms(dimension: Dimension, runs: DataFrame, closings: DataFrame) ->
     """Every form that a version takes on the way through the batches: one, or two if it gets closed.
 
     A form is seen by the batches from `seen_from` to before `seen_until`; a null bound is open. The forms
-    that have a `seen_from` are therefore the rows that this batch writes.
+    that have a `seen_from` are therefore the rows that the batch of that number writes.
     """
     versions = closings.unionByName(opened_versions(dimension, runs, closings), allowMissingColumns=True)
     forms = versions.selectExpr("*", "explode(if(closed_in IS NULL, array(false), array(false, true))) AS closed")

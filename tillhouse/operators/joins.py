@@ -12,7 +12,7 @@ from tillhouse.functions.columns import literal, quoted
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` with a summary that has one row per key, in a way that lets Spark split hot keys.
+    """Join `rows` with an aggregated summary in a way that lets Spark split hot keys.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which an
     aggregate on the join keys does not: it is already partitioned by them. Null-safe equality joins on

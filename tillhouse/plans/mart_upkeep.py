@@ -15,7 +15,15 @@ from tillhouse.analytics.marts import category_sales, monthly_city_sales, revenu
 from tillhouse.analytics.products import abc_snapshots
 from tillhouse.analytics.revenue import wide_sales
 from tillhouse.functions.dates import month_of, month_starts
-from tillhouse.plans.marts import ABC_ANALYSIS, CATEGORY_SALES, REVENUE_BY_CITY, WriteMode, register_views, write_mart
+from tillhouse.plans.marts import (
+    ABC_ANALYSIS,
+    CATEGORY_SALES,
+    REVENUE_BY_CITY,
+    WriteMode,
+    latest_load,
+    register_views,
+    write_mart,
+)
 from tillhouse.session import run_together
 from tillhouse.sources.folders import literal_path, scratch_location
 from tillhouse.sources.store import Store, read_tables
@@ -68,7 +76,7 @@ def backfill_category_snapshots(
     for load_date in load_dates:
         known = sales.where(_between("loaded_at", None, load_date))
         write_mart(store, CATEGORY_SALES, category_sales(known, products), load_date)
-    return spark.table(CATEGORY_SALES.view)
+    return latest_load(Store(spark, store.location), CATEGORY_SALES)
 
 
 @dataclass(frozen=True)

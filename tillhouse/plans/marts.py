@@ -24,6 +24,7 @@ from tillhouse.sources.folders import Folder, literal_path, materialize
 from tillhouse.sources.store import Store, Transaction, read_tables
 from tillhouse.tables import CUSTOMERS, PRODUCTS, SALES, STAR, Table
 
+# Marts do not take their date from the clock, so that a rerun gives the same rows. Pass your own.
 DEFAULT_LOAD_DATE = date(2025, 1, 1)
 
 # "upsert" replaces rows by key and keeps the load date's others; "snapshot" replaces the whole date.
