@@ -137,7 +137,8 @@ def test_the_streamed_main_load_resumes_in_the_middle_of_a_step(spark, tmp_path)
     assert tuples_of(Store(spark, warehouse).read(DEAD_LETTERS), "transaction_id") == [("bad",)]
 
 
-def test_small_files_are_staged_once_across_a_stop(spark, tmp_path, monkeypatch):
+def test_small_files_are_staged_once_across_a_stop_and_archived(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.streaming.fileSource.cleaner.numThreads": "0"})
     inbox, warehouse = fill_inbox(tmp_path / "inbox", FILES), str(tmp_path / "warehouse")
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="stopped by the test"):
         broken.setattr(Store, "tidy", crash)
@@ -149,3 +150,4 @@ def test_small_files_are_staged_once_across_a_stop(spark, tmp_path, monkeypatch)
     assert [name for _, name in tuples_of(staged_rows, "raw_id", "transaction_id")] == ["a", "b", "a", "e"]
     assert tuples_of(dead_letters, "transaction_id") == [("bad",)]
     assert [step for _, step in tuples_of(loads, "id", "failed_at")] == [None, None, "gate", None, "empty", "empty"]
+    assert {path.name for path in (tmp_path / "archive").rglob("*.csv")} == FILES.keys() - {"notes.csv"}

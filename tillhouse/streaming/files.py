@@ -1,7 +1,7 @@
 """The file loads as streams that watch an inbox.
 
 A stream may have to read a step's files again after a stop, so it does not move them itself. Given an
-`archive` folder outside the inbox, Spark moves them there once their step is safely over.
+`archive` folder outside the inbox, Spark moves a step's files there when the next step begins.
 """
 
 from __future__ import annotations
