@@ -27,9 +27,10 @@ def fit_elasticities(versions: DataFrame) -> DataFrame:
     """
     versions = materialize(versions.select("category", "product_id", "price", "days", "units"))
     evidence = materialize(_evidence(versions))
-    brackets = evidence.select("category").distinct().withColumns({"low": F.lit(-LIMIT), "high": F.lit(LIMIT)})
+    bracketed = evidence.withColumns({"low": F.lit(-LIMIT), "high": F.lit(LIMIT)})
     for _ in range(PASSES):
-        brackets = materialize(_narrow(attach(evidence, brackets, ["category"], "inner")))
+        brackets = materialize(_narrow(bracketed))
+        bracketed = attach(evidence, brackets, ["category"], "inner")
     sizes = versions.groupBy("category").agg(
         F.count("*").alias("version_count"),
         F.count_distinct("product_id").alias("product_count"),

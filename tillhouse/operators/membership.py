@@ -1,4 +1,4 @@
-"""A semi join for a huge table and a set of keys that is much smaller, but too large to broadcast."""
+"""A semi join for a huge table of unique keys and a set of them that is much smaller, but too large to broadcast."""
 
 from __future__ import annotations
 

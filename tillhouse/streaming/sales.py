@@ -22,7 +22,6 @@ from tillhouse.operators.asof import match_versions
 from tillhouse.operators.facts import known_transactions
 from tillhouse.operators.history import CUSTOMER, PRODUCT, RECENCY, is_complete, is_usable
 from tillhouse.operators.joins import attach
-from tillhouse.operators.membership import rows_with_keys
 from tillhouse.operators.ordered import Ordering, previous, running_count
 from tillhouse.operators.quality import MIN_PRICE, QUANTITY_RANGE
 from tillhouse.operators.upkeep import current_versions
@@ -133,7 +132,7 @@ def stream_enrich_sales(
             (CUSTOMER, customers, ["city"]),
             (PRODUCT, products, ["category", "price AS list_price"]),
         ):
-            versions = rows_with_keys(stored, batch, dimension.natural)
+            versions = _touched_by(stored, batch, dimension.natural)
             rows = match_versions(rows, dimension, versions, "transaction_date")
             rows = rows.join(versions.selectExpr(dimension.surrogate, *details), dimension.surrogate, "left")
         change.append(ENRICHED_SALES, rows)
@@ -152,8 +151,8 @@ def stream_price_changes(
     """
 
     def last_known_prices(store: Store, batch: DataFrame) -> DataFrame:
-        listed = current_versions(PRODUCT, rows_with_keys(products, batch, "product_id"))
-        seen = rows_with_keys(store.read(LAST_PRICES), batch, "product_id")
+        listed = current_versions(PRODUCT, _touched_by(products, batch, "product_id"))
+        seen = _touched_by(store.read(LAST_PRICES), batch, "product_id")
         known = seen.join(listed, "product_id", "full")
         return known.selectExpr("product_id", "coalesce(last_price, price) AS last_price", "changes")
 
@@ -235,6 +234,11 @@ def stream_load_alerts(ledger: DataFrame, target: str, every: str | None = None)
     return _upsert_updates(hourly_alerts(ledger), LOAD_ALERTS, target, every)
 
 
+def _touched_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows of the keys in a step, so that a small step does not shuffle a whole table."""
+    return attach(stored, batch.select(key).distinct(), [key], "left_semi")
+
+
 def _upsert_updates(aggregate: DataFrame, table: Table, target: str, every: str | None) -> StreamingQuery:
     """Upsert the rows of a streaming aggregate that each step changes."""
 
