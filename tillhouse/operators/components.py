@@ -11,21 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import attach
-from tillhouse.sources.folders import materialize
+from tillhouse.sources.folders import Folder, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: str | None = None) -> DataFrame:
     """From two columns of linked nodes, each `node` with the least node of its `component`.
 
-    The least nodes themselves get no row.
+    The least nodes themselves get no row. The result is a table under `scratch`, if that is given.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
-    edges = materialize(edges.distinct())
-    while True:
-        edges = materialize(_small_star(_large_star(edges)))
-        if edges.where("moved").isEmpty():
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    with Folder.temporary(edges.sparkSession) as rounds:
+        edges = materialize(edges.distinct(), rounds)
+        while True:
+            edges = materialize(_small_star(_large_star(edges)), rounds)
+            if edges.where("moved").isEmpty():
+                return materialize(edges.selectExpr("high AS node", "low AS component"), scratch)
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -43,13 +43,13 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears with all of its content at once; refuse to replace one."""
         target = self._path(self._folder, name)
         draft = target.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):

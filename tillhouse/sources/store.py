@@ -144,7 +144,7 @@ class Store:
         yield Transaction(self, state)
         if state != self._state:
             state["version"] += 1
-            self._root.create_text(_commit_file(state["version"]), json.dumps(state))
+            self._root.create_file(_commit_file(state["version"]), json.dumps(state).encode())
             self._state = state
 
     def create(self, *tables: Table) -> Store:
