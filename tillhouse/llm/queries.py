@@ -11,16 +11,27 @@ from pyspark.sql import functions as F
 from tillhouse.llm import byte_bpe
 from tillhouse.llm.exact_dedup import find_exact_duplicates
 from tillhouse.llm.jaccard import link_near_duplicates
+from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.packing import TOKEN_TYPE, Packing, cut_into_pieces, pack_pieces
+from tillhouse.llm.pii import replace_personal_data
+from tillhouse.llm.quality import fit_log_ratios, judge_quality
+from tillhouse.llm.rows import broadcast_if_small
 from tillhouse.llm.runtime import batch_udf
+from tillhouse.llm.secret_scan import SHAPES, scan_secrets
 from tillhouse.llm.sharding import assign_shards, shard_of
 from tillhouse.llm.tokenizing import WordEndEncoder, vocabulary_file
+from tillhouse.llm.toxicity import ToxicityModel, fit_toxicity
+from tillhouse.sources.folders import materialize
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SHARDS = 40
 FOLDS = 5
+# Spark keeps settings with "secret" in their name out of its logs.
+SURROGATE_KEY_SETTING = "spark.tillhouse.surrogates.secret"
+# Anybody can read this key, so it suits trial runs only.
+TRIAL_KEY = "trial"
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -42,6 +53,26 @@ def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     return cut_into_pieces(documents, encoder, END_OF_DOCUMENT, Packing())
 
 
+def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
+    return fit_toxicity(read_documents(spark, source), training_labels(spark, source))
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY).encode()
+
+
+def license_report(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's licences with their spans, its most restrictive class, and the sentences behind them."""
+    return scan_licenses(read_documents(spark, source)).select(
+        "doc_id",
+        F.size("licenses").cast("long").alias("n_licenses"),
+        F.array_join(F.array_sort(F.array_distinct("licenses.license")), ",").alias("license_ids"),
+        "license_class",
+        _listed(F.col("licenses"), "license").alias("spans"),
+        F.array_join("license_sentences", ",").alias("sentence_ids"),
+    )
+
+
 def token_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every text: its number of tokens, and digests of the ids and of the decoded bytes."""
 
@@ -64,6 +95,37 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None =
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), Packing())
 
 
+def secret_report(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's number of secrets of each known shape, a digest of their spans, and all spans found."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    return scan_secrets(read_documents(spark, source)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES),
+        F.sha2(_listed(of_kinds(*SHAPES), "kind"), 256).alias("base_sha256"),
+        _listed(F.col("secrets"), "kind").alias("spans"),
+        F.size(of_kinds("random")).cast("long").alias("n_random"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's chance of being toxic, from a model that never saw the labels of the held-out fifth."""
+    scored = toxicity_model(spark, source).score(read_documents(spark, source))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def pseudonymized_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's text with surrogates in place of personal data, and where those stand."""
+    return replace_personal_data(read_documents(spark, source), surrogate_key(spark)).select(
+        "doc_id",
+        "text",
+        F.size("surrogates").cast("long").alias("n_replaced"),
+        _listed(F.col("surrogates"), "kind").alias("spans"),
+    )
+
+
 def shard_manifest(spark: SparkSession, source: str, shards: int = SHARDS) -> DataFrame:
     """Each document's size, checksum, shard and slot, and the shard that it would have with one shard more."""
     text = F.coalesce("text", F.lit(""))
@@ -81,6 +143,20 @@ def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
     return link_near_duplicates(read_documents(spark, source))
 
 
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's counts, score and verdict; those labelled good outside the held-out fifth are trusted."""
+    documents = read_documents(spark, source)
+    good = materialize(training_labels(spark, source).where("quality = 1").select("doc_id"))
+    log_ratios = fit_log_ratios(documents.join(broadcast_if_small(good), "doc_id", "left_semi"), documents)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge_quality(documents, log_ratios).select("doc_id", *counts, "base_failed", "kept", "quality_score")
+
+
 def exact_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document with the size of its group of equal texts and the one of them that stays."""
     return find_exact_duplicates(read_documents(spark, source))
+
+
+def _listed(spans: Column, label: str) -> Column:
+    """An array of spans as "label:start:end", joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])), ",")

@@ -34,12 +34,14 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Count a stored table of a few numbers a row, and mark it for broadcast if it is within the bound.
+def is_small(narrow: DataFrame) -> bool:
+    """Count a stored table with a few numbers in each row, and tell whether it may be broadcast."""
+    return narrow.count() <= MAX_BROADCAST_ROWS
 
-    A join with it then leaves the texts where they are. Beyond the bound, the join shuffles both sides.
-    """
-    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
+
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """Let a join with `narrow` leave the texts where they are; beyond the bound, it shuffles both sides."""
+    return F.broadcast(narrow) if is_small(narrow) else narrow
 
 
 def one_per_group(rows: DataFrame, group: str, choose: Callable[[Column], Column]) -> DataFrame:

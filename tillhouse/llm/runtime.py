@@ -5,13 +5,15 @@ from __future__ import annotations
 import io
 import weakref
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.sources.folders import Folder, scratch_location
 
@@ -35,14 +37,22 @@ def prepare(spark: SparkSession) -> None:
         _supplied_contexts.add(context)
 
 
-def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def batch_udf(
+    spark: SparkSession, function: Callable[..., pa.Array], result_type: str | pa.DataType
+) -> Callable[..., Column]:
     """Turn a function from Arrow arrays to one array of the same length into a column function."""
     prepare(spark)
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)
 
-    return F.arrow_udf(on_batch, result_type)
+    return F.arrow_udf(on_batch, result_type if isinstance(result_type, str) else from_arrow_type(result_type))
+
+
+def texts_with(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
+    """The number and content of each text in which Arrow finds `pattern`; the rest never become Python strings."""
+    numbers = np.flatnonzero(pc.match_substring_regex(texts, pattern))
+    return zip(numbers.tolist(), texts.take(numbers).to_pylist())
 
 
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
