@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,26 +11,18 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillhouse.sources.folders import Folder, scratch_location
+from tillhouse.sources.shipping import ship_library
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working on a batch takes some tens of times its size, so batches are kept far below Spark's default.
 BATCH_BYTES = "4m"
 
-_supplied_contexts = weakref.WeakSet()
-
 
 def prepare(spark: SparkSession) -> None:
     """Send the library to the executors, and bound Arrow batches unless the session has a bound of its own."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    context = spark.sparkContext
-    if context not in _supplied_contexts:
-        folder = Folder(spark, scratch_location(spark))
-        name = f"{folder.uri.rpartition('/')[2]}.zip"
-        folder.create_file(name, _library_archive())
-        context.addPyFile(f"{folder.uri}/{name}")
-        _supplied_contexts.add(context)
+    ship_library(spark)
 
 
 def batch_udf(
@@ -88,12 +76,3 @@ def binaries_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of `bytes_of`; the bytes are not copied."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
-
-
-def _library_archive() -> bytes:
-    package = Path(__file__).resolve().parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    return content.getvalue()
