@@ -27,7 +27,7 @@ def jump_hash(key: Column, shards: int) -> Column:
         raise ValueError("the number of shards must be between 1 and 2^31 - 1")
 
     def jump(state: Column, _: Column) -> Column:
-        target = F.floor((state["shard"] + 1) * (F.lit(float(1 << 31)) / (state["high"] + 1)))
+        target = F.floor((state["shard"] + 1) * (F.lit(float(1 << 31)) / (F.shiftright(state["high"], 1) + 1)))
         return F.when(target < shards, _advanced(target, state["high"], state["low"])).otherwise(state)
 
     start = _advanced(F.lit(0).cast("long"), F.shiftrightunsigned(key, 32), key.bitwiseAND(LOW_BITS))
@@ -51,7 +51,7 @@ def assign_shards(documents: DataFrame, shards: int, key: str = "doc_id") -> Dat
     """
     order, lane, before = (spare_name(documents, stem) for stem in ("_order", "_lane", "_before"))
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane_bits = max(partitions, LANES_PER_PARTITION * partitions // shards).bit_length()
+    lane_bits = max(partitions, LANES_PER_PARTITION * partitions // max(shards, 1)).bit_length()
     placed = documents.withColumns(
         {"shard": shard_of(key, shards), order: F.xxhash64(F.lit("slot"), F.col("doc_id").cast("string"))}
     ).withColumn(lane, F.shiftright(order, 64 - lane_bits))
