@@ -14,12 +14,13 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import quoted
-from tillhouse.llm.rows import spare_name, whole_text
+from tillhouse.llm.rows import whole_text
 from tillhouse.llm.runtime import batch_udf, binaries_of, lists_of, offsets_of, places_in_runs, prepare
 from tillhouse.llm.tokenizing import ChunkEncoder
 from tillhouse.sources.folders import materialize
@@ -28,6 +29,7 @@ TOKEN_TYPE = np.dtype("<u4")
 # Pieces are dealt by hash into pools of about this many, each packed by itself. A pool wastes about one
 # sequence in some thousands, however large the corpus is.
 POOL_PIECES = 10_000
+PLACING_ORDER = {"length": "descending", "doc_id": "ascending", "piece": "ascending"}
 
 
 @dataclass(frozen=True)
@@ -98,18 +100,17 @@ def pack_pieces(pieces: DataFrame, packing: Packing, pool_pieces: int = POOL_PIE
     prepare(pieces.sparkSession)
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     pools = max(1, math.ceil(pieces.count() / pool_pieces))
-    pool = spare_name(pieces, "_pool")
-
-    def pack_pool(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        sequence, offset = best_fit(rows["length"].fill_null(0).to_numpy(), packing)
-        sequence_id = pa.array(sequence * pools + rows[pool][0].as_py(), mask=sequence < 0)
-        placed = rows.drop_columns(pool).append_column("sequence_id", sequence_id)
-        return placed.append_column("offset", pa.array(offset, mask=sequence < 0))
-
-    contents = [quoted(name) for name, kind in pieces.dtypes if "map<" not in kind]
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    return pieces.withColumn(pool, F.pmod(F.xxhash64(*contents), pools)).groupBy(pool).applyInArrow(pack_pool, schema)
+    hashable = [quoted(name) for name, kind in pieces.dtypes if "map<" not in kind]
+    pooled = pieces.select(F.pmod(F.xxhash64(*hashable), pools).alias("pool"), F.struct("*").alias("row"))
+
+    def pack_pool(pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by([(pc.field("row", name), direction) for name, direction in PLACING_ORDER.items()])
+        sequence, offset = best_fit(pc.struct_field(pool["row"], "length").fill_null(0).to_numpy(), packing)
+        places = {"sequence_id": sequence * pools + pool["pool"][0].as_py(), "offset": offset}
+        return pa.table({"row": pool["row"]} | {name: pa.array(at, mask=sequence < 0) for name, at in places.items()})
+
+    schema = StructType([pooled.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    return pooled.groupBy("pool").applyInArrow(pack_pool, schema).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
