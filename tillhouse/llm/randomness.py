@@ -38,7 +38,7 @@ def randomness_p_value(token: str, alphabet: str) -> float:
     p_values = (
         uniformity_test(token, alphabet),
         uniformity_test(token, alphabet, _sound_class),
-        runs_test(token, alphabet),
+        runs_test(token),
         serial_correlation_test(token, alphabet),
     )
     return chi_squared_tail(-2 * sum(math.log(max(p, 1e-300)) for p in p_values), 2 * len(p_values))
@@ -51,14 +51,13 @@ def uniformity_test(token: str, alphabet: str, cell: Callable[[str], str] = str)
     return chi_squared_tail(max(statistic, 0), len(shares) - 1)
 
 
-def runs_test(token: str, alphabet: str) -> float:
-    """Whether digits, capitals and small letters alternate as often as chance would have it."""
-    shares = _shares(alphabet, _case_class).values()
-    two_alike, three_alike = (sum(share**power for share in shares) for power in (2, 3))
-    steps = len(token) - 1
-    changes = sum(before != after for before, after in pairwise(map(_case_class, token)))
-    variance = steps * two_alike * (1 - two_alike) + 2 * (steps - 1) * (three_alike - two_alike**2)
-    return _both_tails((changes - steps * (1 - two_alike)) / math.sqrt(variance))
+def runs_test(token: str) -> float:
+    """Whether digits, capitals and small letters alternate as often as in a random order of the same characters."""
+    classes, length = [_case_class(character) for character in token], len(token)
+    squares, cubes = (sum(count**power for count in Counter(classes).values()) for power in (2, 3))
+    runs = 1 + sum(before != after for before, after in pairwise(classes))
+    variance = (squares * (squares + length * (length + 1)) - 2 * length * cubes - length**3) / (length**3 - length**2)
+    return _both_tails((runs - length - 1 + squares / length) / math.sqrt(variance)) if variance else 1.0
 
 
 def serial_correlation_test(token: str, alphabet: str) -> float:
