@@ -97,8 +97,7 @@ def _canonical(kind: str, written: str) -> str | None:
     if kind == "phone":
         return f"+{value}" if written.startswith("+") and value[0] != "1" else value[-10:]
     if kind == "card":
-        # A mistyped number still gives the card away, so the usual length needs no valid check digit.
-        return value if value[0] in "3456" and len(value) == 16 or value[0] in "23456" and not luhn_remainder(value) else None
+        return value if value[0] in "23456" and not luhn_remainder(value) else None
     return None if kind == "iban" and iban_remainder(value) != 1 else value
 
 
