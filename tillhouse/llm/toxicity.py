@@ -28,7 +28,9 @@ MAX_TERMS = 20_000
 FOLDS = 4
 MIN_TOXIC_TEXTS_PER_TERM = 2
 # Each split sees half of the features, so that the trees do not all lean on the same one.
-BOOSTING = {"maxIter": 24, "maxDepth": 3, "maxBins": 128, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.5"}
+BOOSTING = {"maxIter": 24, "maxDepth": 3, "maxBins": 128, "featureSubsetStrategy": "0.5", "seed": 1}
+# A leaf has at least this share of the size of the rarer class, so that a few wrong labels get no leaf of their own.
+MIN_LEAF_SHARE = 0.15
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MA
         described = materialize(described.select("features", "label", "fold", F.xxhash64("text").alias("id")), scratch)
         # The features of a bounded sample are a few megabytes; in one sorted partition the fit is repeatable.
         described = described.coalesce(1).sortWithinPartitions("id")
-        trees = GBTClassifier(**BOOSTING, stepSize=0.2, seed=1).fit(described.where("fold > 0"))
+        least_leaf = MIN_LEAF_SHARE * min(base_rate, 1 - base_rate)
+        trees = GBTClassifier(**BOOSTING, minWeightFractionPerNode=least_leaf).fit(described.where("fold > 0"))
         return ToxicityModel(base_rate, lexicon, trees, _calibrate(trees, described.where("fold = 0")))
 
 

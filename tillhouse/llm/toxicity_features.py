@@ -31,11 +31,12 @@ STRETCHED = "|".join(letter * 3 for letter in string.ascii_lowercase)
 
 # A term is a whole word, marked by length 0, or the first so many letters of one, which covers its inflections.
 TERM_LENGTHS = (0, 3, 4, 5, 6, 7, 8)
-TIERS = {"weak": 0.1, "medium": 0.3, "strong": 0.6}
+TIERS = {"strong": 0.6, "medium": 0.3, "weak": 0.1}
 FULL_VOTE_WORDS = 150
 NEARBY_WORDS = 4
 PASSAGE_WORDS = 200
 
+# Of splits that are equally good, a tree takes the first; so the surest signs come first.
 FEATURES = [
     *(f"{tier}_{figure}" for tier in TIERS for figure in ("density", "variety", "peak")),
     *(f"{name}_density" for name in GIVEN_LEXICONS),
