@@ -54,6 +54,12 @@ def test_repeat_purchases_are_ranked_and_calibrated_and_the_stored_model_scores_
 
 def test_segments_are_tight_and_the_stored_model_assigns_alike(spark, sample, tmp_path):
     segmented = learning.segment_customers(spark, sample, target=str(tmp_path))
+    measures = """
+        SELECT customer_id, max(max(sale_date)) OVER () - max(sale_date) AS recency_days,
+               count(*) AS sale_count, sum(amount) AS revenue
+        FROM fact_sales JOIN dim_customer USING (customer_sk) GROUP BY customer_id
+    """
+    assert_same_rows(segmented.drop("segment"), sql_rows(measures, sample))
     customers = segmented.toPandas()
     points = np.log1p(customers[list(segments.MEASURES)].to_numpy(float))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -145,6 +151,20 @@ def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, large_sample)
     assert errors.forecast_units < errors.baseline_units
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_the_forecast_is_held_against_the_units_really_sold(spark, request, tables):
+    expected = """
+        WITH sold AS (SELECT category, sale_date, quantity, max(sale_date) OVER () - 28 AS cutoff
+                      FROM fact_sales JOIN dim_product USING (product_sk))
+        SELECT category, cutoff + ahead::INT AS sale_date,
+               coalesce(sum(quantity) FILTER (sale_date = cutoff + ahead::INT), 0) AS actual_units,
+               coalesce(sum(quantity) FILTER (sale_date BETWEEN cutoff - 27 AND cutoff), 0) / 28 AS baseline_units
+        FROM sold, range(1, 29) AS days(ahead) GROUP BY ALL HAVING bool_or(sale_date <= cutoff)
+    """
+    source = request.getfixturevalue(tables)
+    assert_same_rows(learning.forecast_category_demand(spark, source).drop("forecast_units"), sql_rows(expected, source))
+
+
 @pytest.mark.parametrize(
     ("job", "truth"),
     [

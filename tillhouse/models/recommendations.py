@@ -2,7 +2,7 @@
 
 Two products are linked whenever a customer tried one right after the other, so the model needs one link
 per purchase rather than a pair for every two products that a customer owns. A product's score for a
-customer is its share of all buyers, plus the chance of stepping to it from each product they have.
+customer is its share of all buyers, plus the best chance of stepping to it from a product they have.
 """
 
 from __future__ import annotations
@@ -10,52 +10,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import attach, overall
 from tillhouse.operators.ordered import Ordering, previous, running_count
 from tillhouse.session import run_together
-from tillhouse.sources.folders import materialize
+from tillhouse.sources.folders import Folder, materialize
 
 # Imagined steps that lead nowhere in particular. They damp the links of products with little history.
 PRIOR_STEPS = 10
-# The model is sparse: weaker links are taken for coincidence, which the popularity term accounts for.
-MIN_CHANCE = 0.01
 
 
 def recommend(sales: DataFrame, slots: int) -> DataFrame:
     """The `slots` best-scoring products that each customer has not bought, with `slot` and `score`.
 
-    `sales` has `customer_id`, `product_id`, `sale_date` and `sale_id`. The ranking is exact for the model:
-    a product that is not linked to a customer's own scores by popularity alone, so only the most popular
-    of those can reach a slot.
+    `sales` has `customer_id`, `product_id`, `sale_date` and `sale_id`. The ranking is exact for the model
+    with all of its links. A customer with n products finds `slots` others among the first n + `slots` of any
+    ranked list, so no list is read further for them, not even that of a best-seller's links.
     """
     first_sale = F.min(F.struct("sale_date", "sale_id")).alias("first")
     bought = ["customer_id", "product_id"]
-    purchases = materialize(sales.groupBy(*bought).agg(first_sale).select(*bought, "first.*"))
-    owned, popularity = run_together(
-        sales.sparkSession, lambda: materialize(_in_order(purchases)), lambda: materialize(_popularity(purchases))
-    )
-
-    # A customer with n products finds `slots` others among the n + `slots` most popular.
-    last_rank = F.col("number") + slots
-    ranks = F.sequence(F.when(F.col("number") == 1, 1).otherwise(last_rank), last_rank)
-    popular = owned.select("customer_id", F.explode(ranks).alias("rank")).join(popularity, "rank")
-    linked = owned.select("customer_id", F.col("product_id").alias("origin")).join(_links(owned), "origin")
-    candidates = (
-        linked.select("customer_id", "product_id", "chance")
-        .unionByName(popular.select("customer_id", "product_id"), allowMissingColumns=True)
-        .unionByName(owned.select("customer_id", "product_id", "number"), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(or_zero(F.sum("chance")).alias("chance"), F.count("number").alias("bought"))
-        .where("bought = 0")
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        candidates.join(popularity, "product_id")
-        .withColumn("score", F.round(F.col("chance") + F.col("share"), 12))
-        .select("customer_id", F.row_number().over(best_first).alias("slot"), "product_id", "score")
-        .where(F.col("slot") <= slots)
-    )
+    with Folder.temporary(sales.sparkSession) as scratch:
+        purchases = materialize(sales.groupBy(*bought).agg(first_sale).select(*bought, "first.*"), scratch)
+        owned, popularity = run_together(
+            sales.sparkSession,
+            lambda: materialize(_in_order(purchases), scratch),
+            lambda: materialize(_popularity(purchases), scratch),
+        )
+        links = materialize(_ranked_links(owned, popularity, scratch), scratch)
+        depths = owned.groupBy("customer_id").agg((F.count("*") + slots).alias("depth"))
+        lengths = links.groupBy("origin").agg(F.count("*").alias("length"))
+
+        origins = attach(owned.selectExpr("customer_id", "product_id AS origin"), depths, ["customer_id"])
+        read = attach(origins, lengths, ["origin"], "inner").withColumn("depth", F.least("depth", "length"))
+        ranks = F.explode(F.sequence(F.lit(1), "depth"))
+        candidates = (
+            read.withColumn("rank", ranks)
+            .join(links, ["origin", "rank"])
+            .unionByName(depths.withColumn("rank", ranks).join(popularity, "rank"), allowMissingColumns=True)
+            .groupBy(*bought)
+            .agg(F.round(F.max(F.coalesce("score", "share")), 12).alias("score"))
+            .join(owned, bought, "left_anti")
+        )
+        slot = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+        ranked = candidates.select("customer_id", slot.alias("slot"), "product_id", "score")
+        return materialize(ranked.where(F.col("slot") <= slots))
 
 
 def _in_order(purchases: DataFrame) -> DataFrame:
@@ -72,8 +69,8 @@ def _popularity(purchases: DataFrame) -> DataFrame:
     return ranked.select("product_id", "rank", share.alias("share"))
 
 
-def _links(owned: DataFrame) -> DataFrame:
-    """The `chance` of a step from `origin` to `product_id`.
+def _ranked_links(owned: DataFrame, popularity: DataFrame, scratch: str) -> DataFrame:
+    """The `score` of `product_id` for an owner of `origin`, and its `rank` among the links of that origin.
 
     Steps count in both directions, except for the first between two products, which proves nothing.
     """
@@ -82,4 +79,7 @@ def _links(owned: DataFrame) -> DataFrame:
     totals = counts.groupBy("origin").agg(F.sum("count").alias("steps"))
     chance = ((F.col("count") - 1) / (F.col("steps") + PRIOR_STEPS)).alias("chance")
     links = attach(counts, totals, ["origin"]).select("origin", "product_id", chance)
-    return links.where(F.col("chance") >= MIN_CHANCE)
+    scored = links.where("chance > 0").join(popularity, "product_id")
+    scored = materialize(scored.selectExpr("origin", "product_id", "-(chance + share) AS minus_score"), scratch)
+    ranked = Ordering(scored, ["origin"], ["minus_score", "product_id"]).scan(rank=running_count())
+    return ranked.selectExpr("origin", "product_id", "rank", "-minus_score AS score")
