@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter, defaultdict
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from datetime import datetime, time
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -106,6 +108,8 @@ class Star:
     customers: dict[str, list[dict]] = field(default_factory=dict)
     products: dict[str, list[dict]] = field(default_factory=dict)
     sales: dict[str, dict] = field(default_factory=dict)
+    quarantine: list[dict] = field(default_factory=list)
+    ignore_spelling: bool = False
 
     @classmethod
     def read(cls, folder: str) -> Star:
@@ -133,9 +137,11 @@ class Star:
 
     def load(self, batch: list[dict], **labels) -> tuple[Star, Counter]:
         """The star after a batch in `raw_id` order, and how many rows had each outcome."""
-        customers = _merge(self.customers, batch, "customer_id", ["city", "email"], "first_name")
-        products = _merge(self.products, batch, "product_id", ["price", "name"], "category")
-        after, outcomes = Star(customers, products, dict(self.sales)), Counter()
+        seen_as = fold if self.ignore_spelling else str
+        customers = _merge(self.customers, batch, "customer_id", ["city", "email"], "first_name", seen_as)
+        products = _merge(self.products, batch, "product_id", ["price", "name"], "category", seen_as)
+        after = replace(self, customers=customers, products=products)
+        after.sales, after.quarantine, outcomes = dict(self.sales), list(self.quarantine), Counter()
         last = {row["transaction_id"]: row for row in batch}
         for row in batch:
             amount = row["price"] * row["quantity"]
@@ -152,8 +158,27 @@ class Star:
             if outcome == "loaded":
                 sale = {"sale_date": row["transaction_date"], "quantity": row["quantity"], "amount": amount}
                 after.sales[row["transaction_id"]] = {**sale, "customer": customer[0], "product": product[0], **labels}
+            elif outcome in VIOLATIONS:
+                after.quarantine.append(row | labels | {"reason": outcome})
         return after, outcomes
 
+    def released(self) -> list[dict]:
+        """What working off the quarantine makes of each of its rows."""
+        known, rows = set(self.sales), []
+        for row in sorted(self.quarantine, key=lambda row: row["file_name"]):
+            report = {name: row[name] for name in ("file_name", "transaction_id", "reason")}
+            report |= dict.fromkeys(["amount", "city", "customer_start", "list_price", "product_start"])
+            if row["reason"] == "bad_amount" or row["transaction_id"] in known:
+                rows.append(report | {"outcome": "kept" if row["reason"] == "bad_amount" else "already_loaded"})
+                continue
+            known.add(row["transaction_id"])
+            customer = _nearest(self.customers, row["customer_id"], row)
+            product = _nearest(self.products, row["product_id"], row)
+            report |= {"outcome": "released", "amount": row["price"] * row["quantity"]}
+            report |= {"city": customer["city"], "customer_start": customer["start_date"]}
+            rows.append(report | {"list_price": product["price"], "product_start": product["start_date"]})
+        return rows
+
     def versions_with_sales(self, name: str, attributes: list[str]) -> list[dict]:
         amounts = defaultdict(list)
         for sale in self.sales.values():
@@ -181,7 +206,12 @@ class Star:
         return rows
 
 
-def _merge(histories: dict, batch: list[dict], key: str, watched: list[str], other: str) -> dict:
+def fold(value: object) -> str:
+    letters = unicodedata.normalize("NFD", str(value))
+    return "".join(letter.lower() for letter in letters if not unicodedata.category(letter).startswith("M"))
+
+
+def _merge(histories: dict, batch: list[dict], key: str, watched: list[str], other: str, seen_as: Callable) -> dict:
     merged, by_key = dict(histories), defaultdict(list)
     for row in batch:
         by_key[row[key]].append(row | {"name": row["product_name"], "category": row["product_category"]})
@@ -190,8 +220,8 @@ def _merge(histories: dict, batch: list[dict], key: str, watched: list[str], oth
         latest = max(rows, key=lambda row: (row["transaction_date"], row["load_timestamp"], row["raw_id"]))
         history = merged[natural] = [dict(version) for version in histories.get(natural, [])]
         for version in history:
-            differs = any(row[name] != version[name] for row in rows for name in watched)
-            if version["is_current"] and (differs or latest[other] != version[other]):
+            differs = any(seen_as(row[name]) != seen_as(version[name]) for row in rows for name in watched)
+            if version["is_current"] and (differs or seen_as(latest[other]) != seen_as(version[other])):
                 version |= {"end_date": start, "is_current": False}
         if not any(version["is_current"] for version in history):
             state = {name: latest[name] for name in (*watched, other)}
@@ -208,6 +238,12 @@ def _valid(histories: dict, natural: str, row: dict) -> list[tuple[str, int]]:
     ]
 
 
+def _nearest(histories: dict, natural: str, row: dict) -> dict:
+    if valid := _valid(histories, natural, row):
+        return histories[natural][valid[-1][1]]
+    return min(reversed(histories[natural]), key=lambda version: version["start_date"])
+
+
 def exports_in(folder: str) -> dict[str, list[dict]]:
     """The lines of each file of a folder's raw_sales table."""
     files = defaultdict(list)
@@ -226,6 +262,10 @@ def load_files(star: Star, files: dict[str, list[dict]], strict: bool = True) ->
         failed_at = "gate" if not passes_gate(rows) else "constraint" if breaks else None
         after = star if failed_at else after
         loads.append(_record(name, failed_at, files[name], rows) | star.growth_to(after))
+        counted = Counter() if failed_at else outcomes
+        loads[-1] |= {f"rows_{outcome}": counted[outcome] for outcome in VIOLATIONS}
+        revenue = sum(sale["amount"] for key, sale in after.sales.items() if key not in star.sales)
+        loads[-1] |= {"rows_skipped": counted["already_loaded"], "revenue_added": revenue}
         star = after
     return star, loads
 

@@ -1,5 +1,6 @@
 """The main load, against the serial model and through stops, reruns and broken files."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -7,14 +8,16 @@ from pathlib import Path
 import pytest
 
 from tests import serial_model
-from tests.building import csv_bytes, fill_inbox, line
+from tests.building import csv_bytes, fill_inbox, line, staged, write_tables
 from tests.comparing import assert_same_rows, rows_of, tuples_of
 from tests.serial_model import Star
 from tillhouse.operators.history import CUSTOMER, PRODUCT
 from tillhouse.operators.quality import GATE_RULES, WIDTH_RULES, Rule
-from tillhouse.plans import lineage
+from tillhouse.plans import history, lineage, quality
 from tillhouse.plans.file_load import LoadOptions, load_and_refresh, load_files
+from tillhouse.plans.quarantine import release_quarantine
 from tillhouse.plans.star_load import create_warehouse
+from tillhouse.sources import sales_files
 from tillhouse.sources import store as store_module
 from tillhouse.sources.store import Store
 from tillhouse.tables import (
@@ -22,6 +25,7 @@ from tillhouse.tables import (
     DEAD_LETTERS,
     LEDGER,
     QUARANTINE,
+    RAW_SALES,
     SALES,
     SALES_COLUMNS,
     STAGING,
@@ -85,6 +89,15 @@ def test_small_groups_and_quarantine_give_the_serial_result(spark, tmp_path, awk
     assert_loaded_like(spark, warehouse, loads, *serial_model.load_files(Star(), files, strict=False))
     assert set(tuples_of(Store(spark, warehouse).read(QUARANTINE), "outcome")) >= {("bad_amount",), ("no_version",)}
 
+    versions = lineage.all_versions(spark, warehouse).drop("sale_count")
+    expected = serial_model.load_files(Star(), files, strict=False)[0]
+    assert_same_rows(release_quarantine(spark, warehouse), expected.released())
+    assert set(tuples_of(release_quarantine(spark, warehouse), "reason", "outcome")) == {("bad_amount", "kept")}
+    sales = rows_of(Store(spark, warehouse).read(SALES))
+    sale_count = len(expected.sales) + sum(row["outcome"] == "released" for row in expected.released())
+    assert len(sales) == len({sale["sale_id"] for sale in sales}) == sale_count > len(expected.sales)
+    assert_same_rows(lineage.all_versions(spark, warehouse).drop("sale_count"), rows_of(versions))
+
 
 def test_a_stopped_load_shows_nothing_of_the_unfinished_file_and_resumes(spark, tmp_path):
     files = {
@@ -141,7 +154,7 @@ def test_broken_files_fail_alone_and_untidy_ones_load(spark, tmp_path):
         assert isinstance(attempt["processed_at"], datetime)
 
 
-def test_a_file_that_makes_sparks_reader_give_up_fails_alone(spark, tmp_path):
+def test_a_file_with_an_over_wide_line_fails_alone(spark, tmp_path):
     # Deliberately broken, made up for this test: one line with 30,000 fields.
     files = {"raw_sales_1.csv": csv_bytes([]) + b"1," * 30_000, "raw_sales_2.csv": [line("a")]}
     loads = load_files(spark, fill_inbox(tmp_path / "inbox", files), str(tmp_path / "warehouse"))
@@ -154,6 +167,8 @@ def test_options_add_rules_and_allow_a_retry_under_the_same_name(spark, tmp_path
     name_width = Rule("name_width", "length", "first_name", max_value=10)
     short_names = LoadOptions(rules=[*GATE_RULES, name_width, *WIDTH_RULES], missing_markers=[""])
     load_files(spark, fill_inbox(tmp_path / "inbox", files), warehouse, short_names)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier_scratch = set(scratch.iterdir())
     retry = LoadOptions(retry_failed=True, missing_markers=[""])
     loads = load_and_refresh(spark, fill_inbox(tmp_path / "inbox", files), warehouse, date(2025, 2, 1), retry)
 
@@ -162,6 +177,77 @@ def test_options_add_rules_and_allow_a_retry_under_the_same_name(spark, tmp_path
         (2, None, ""),
     ]
     assert tuples_of(spark.table("revenue_by_city_latest")) == [("NA", "Kitchen", Decimal("20.00"), date(2025, 2, 1))]
+    assert set(scratch.iterdir()) == earlier_scratch
+
+
+def test_a_delivery_that_could_not_be_moved_is_not_loaded_again(spark, tmp_path):
+    inbox, warehouse = fill_inbox(tmp_path / "inbox", {"raw_sales.csv": b"", "_failed": b""}), str(tmp_path / "store")
+    for _ in range(2):
+        loads = load_files(spark, inbox, warehouse, LoadOptions(retry_failed=True, reload_succeeded=True))
+    assert tuples_of(loads, "failed_at") == [("empty",)]
+    assert "raw_sales.csv" in names_in(tmp_path / "inbox")
+
+
+def test_each_dimension_compares_and_keeps_history_as_the_caller_chose(spark, tmp_path):
+    files = {
+        "raw_sales_1.csv": [line("a", city="Malmö")],
+        "raw_sales_2.csv": [line("b", "20250112", city="MALMO", product_name="KETTLE", first_name="Eda")],
+        "raw_sales_3.csv": [line("c", "20250114", city="Kiel", product_name="KETTLE", first_name="Ida")],
+    }
+    customers = replace(CUSTOMER.with_history_for("city", "email"), ignore_spelling=True)
+    warehouse, options = str(tmp_path / "warehouse"), LoadOptions(dimensions=[customers, PRODUCT])
+    loads = load_files(spark, fill_inbox(tmp_path / "inbox", files), warehouse, options)
+
+    assert tuples_of(loads, "id", "customer_versions_added", "product_versions_added") == [(1, 1, 1), (2, 0, 1), (3, 1, 0)]
+    assert tuples_of(lineage.all_versions(spark, warehouse), "dimension", "version_no", "name", "city", "sale_count") == [
+        ("customer", 1, "Ida", "Malmö", 2),
+        ("customer", 2, "Ida", "Kiel", 1),
+        ("product", 1, "Kettle", None, 1),
+        ("product", 2, "KETTLE", None, 2),
+    ]
+
+
+def test_validations_and_lineage_outlast_later_runs_and_maintenance(spark, tmp_path):
+    there_and_back = [line("b", "20250112", city="Kiel"), line("c", "20250113"), line("a", "20250113")]
+    files = {
+        "raw_sales_1.csv": [line("a"), line("bad", price="?")],
+        "raw_sales_2.csv": [line("b", quantity="0")],
+        "raw_sales_3.csv": there_and_back,
+        "notes.csv": [line("c")],
+    }
+    warehouse = str(tmp_path / "warehouse")
+    source = write_tables(tmp_path / "source", {STAGING: [staged(1, 9, quantity=0), staged(2, 10)]})
+    quality.validate_staging(spark, source, target=warehouse)
+    quality.validate_newest_day(spark, source, target=warehouse)
+    load_files(spark, fill_inbox(tmp_path / "inbox", files), warehouse)
+
+    runs = quality.validation_history(spark, warehouse)
+    assert tuples_of(runs.groupBy("run_no").count()) == [(run_no, 7) for run_no in range(1, 6)]
+    quantities = runs.where("rule_name = 'quantity_range'")
+    assert tuples_of(quantities, "run_no", "source", "checked", "unexpected_percent", "suite_success", "trend") == [
+        (1, STAGING.name, 2, 50, False, None),
+        (2, STAGING.name, 1, 0, True, "recovered"),
+        (3, "raw_sales_1.csv", 1, 0, True, "same"),
+        (4, "raw_sales_2.csv", 1, 100, False, "broke"),
+        (5, "raw_sales_3.csv", 3, 0, True, "recovered"),
+    ]
+
+    origins = tuples_of(lineage.sales_by_file(spark, warehouse).drop("customer_start"))
+    assert tuples_of(history.compact_customer_history(spark, warehouse, warehouse), "versions_merged") == [(2,)]
+    history.repair_product_history(spark, warehouse, warehouse)
+    assert tuples_of(lineage.sales_by_file(spark, warehouse).drop("customer_start")) == origins
+
+    sent = [cells | {"file_name": name} for name, lines in files.items() for cells in lines]
+    lines = RAW_SALES.of(spark, [cells | {"line_id": 10 * number} for number, cells in enumerate(sent)])
+    assert tuples_of(lineage.trace_lines(spark, warehouse, lines), "line_id", "fate", "reason", "loaded_from") == [
+        (0, "loaded", None, "raw_sales_1.csv"),
+        (10, "rejected", 'empty or wrong data in "price" column', None),
+        (20, "file_failed", "gate", "raw_sales_3.csv"),
+        (30, "loaded", None, "raw_sales_3.csv"),
+        (40, "loaded", None, "raw_sales_3.csv"),
+        (50, "already_loaded", None, "raw_sales_1.csv"),
+        (60, "not_taken", None, "raw_sales_3.csv"),
+    ]
 
 
 def test_files_behind_a_refused_one_are_judged_as_if_it_had_never_come(spark, tmp_path):
@@ -182,8 +268,8 @@ def test_files_behind_a_refused_one_are_judged_as_if_it_had_never_come(spark, tm
     assert_loaded_like(spark, warehouse, loads, star, expected)
 
 
-def test_an_export_that_spans_many_splits_keeps_its_line_numbers(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+def test_an_export_that_spans_many_splits_keeps_its_line_numbers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sales_files, "PIECE_BYTES", 4000)
     lines = [line(f"t{number % 150}", quantity=str(number)) for number in range(1, 401)]
     inbox, warehouse = fill_inbox(tmp_path / "inbox", {"raw_sales.csv": lines}), str(tmp_path / "warehouse")
     load_files(spark, inbox, warehouse, LoadOptions(processed=str(tmp_path / "done")))

@@ -10,9 +10,11 @@ import pytest
 from tests import serial_model
 from tests.building import csv_bytes, fill_inbox, line, read_rows
 from tests.comparing import assert_same_rows, rows_of, tuples_of
+from tillhouse.operators.history import CUSTOMER, PRODUCT
 from tillhouse.plans import inbox_load
+from tillhouse.plans.file_load import LoadOptions
 from tillhouse.plans.star_load import PreparedLoad
-from tillhouse.sources import small_files
+from tillhouse.sources import sales_files
 from tillhouse.sources.store import Store
 from tillhouse.tables import DEAD_LETTERS, INBOX_FILES, INBOX_STAGING, LEDGER, QUARANTINE, SALES, SALES_COLUMNS, STAR
 
@@ -38,20 +40,16 @@ def assert_read_like_the_serial_reader(spark, inbox: str) -> None:
     assert_same_rows(inbox_load.read_sales_records(spark, inbox), records)
 
 
-@pytest.fixture(params=["whole", "line_by_line"])
-def reading(request, monkeypatch, configure):
-    """Have every file read in one of the two ways; line by line, files also span several splits."""
-    if request.param == "line_by_line":
-        monkeypatch.setattr(small_files, "WHOLE_FILE_BYTES", 0)
-        configure({"spark.sql.files.maxPartitionBytes": "6000", "spark.sql.files.openCostInBytes": "1"})
-
-
-def test_awkward_and_random_files_are_read_by_the_rules(spark, tmp_path, awkward, reading):
+@pytest.mark.parametrize("piece_bytes", [sales_files.PIECE_BYTES, 150, 7], ids=["whole", "few_cuts", "many_cuts"])
+def test_awkward_and_random_files_are_read_by_the_rules(spark, tmp_path, awkward, monkeypatch, piece_bytes):
+    monkeypatch.setattr(sales_files, "PIECE_BYTES", piece_bytes)
     dice = random.Random(5)
     # Random strings of the characters that matter to a CSV reader, made up for this test.
-    pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\ra", "a", "é", "\\", " "]
+    pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\ra", "\r", "a", "é", "\\", " ", "\n  \n", '"a" b']
     noise = ("".join(dice.choices(pieces, k=dice.randrange(25))).encode() for _ in range(150))
     fill_inbox(tmp_path, {f"raw_sales_noise_{number}.csv": csv_bytes([]) + text for number, text in enumerate(noise)})
+    late_header = b"\xef\xbb\xbf" + b"\r\n\n" * 100 + csv_bytes([line("a", city="two\nlines")]).rstrip() + b"\r"
+    fill_inbox(tmp_path, {"raw_sales_late_header.csv": late_header, "raw_sales_wide.csv": csv_bytes([]) + b"," * 30_000})
     assert_read_like_the_serial_reader(spark, inbox_from(awkward, tmp_path))
 
 
@@ -83,6 +81,16 @@ def test_inbox_reaches_the_star_as_in_the_serial_model(spark, tmp_path, request,
     assert Store(spark, warehouse).version == store.version
 
 
+def test_months_are_merged_in_turn_when_names_are_overwritten(spark, tmp_path):
+    files = {"raw_sales_0.csv": [line("a")], "raw_sales_1.csv": [line("b", "20250112", city="Kiel", first_name="Eda")]}
+    inbox, warehouse = fill_inbox(tmp_path / "inbox", files), str(tmp_path / "warehouse")
+    os.utime(tmp_path / "inbox" / "raw_sales_0.csv", (0, 0))
+    options = LoadOptions(dimensions=[CUSTOMER.with_history_for("city", "email"), PRODUCT])
+    assert inbox_load.load_inbox_in_groups(spark, inbox, warehouse, options).count() == 2
+    customers = Store(spark, warehouse).read(CUSTOMER.table)
+    assert tuples_of(customers, "city", "first_name") == [("Kiel", "Eda"), ("Lund", "Eda")]
+
+
 def test_a_stop_between_two_months_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
     inbox, warehouse = tmp_path / "inbox", str(tmp_path / "warehouse")
 

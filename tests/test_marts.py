@@ -80,3 +80,27 @@ def test_exporting_a_month_again_replaces_only_that_month(spark, tmp_path):
     exported = export_sales_wide(spark, star("after", "Kiel"), month=date(2024, 6, 15), target=str(target))
     assert tuples_of(exported, "sale_id", "city") == [(1, "Lund"), (2, "Kiel"), (3, "Kiel")]
     assert {path.name for path in target.glob("sale_month=*")} == {"sale_month=2024-05-01", "sale_month=2024-06-01"}
+
+
+@pytest.mark.parametrize("month", [JUNE, None])
+def test_a_month_that_has_lost_its_sales_leaves_the_export(spark, tmp_path, month):
+    dimensions, target = {CUSTOMERS: [customer(1)], PRODUCTS: [product(1)]}, tmp_path / "export"
+    before = write_tables(tmp_path / "before", {SALES: [sale(1, MAY), sale(2, JUNE)], **dimensions})
+    after = write_tables(tmp_path / "after", {SALES: [sale(1, MAY)], **dimensions})
+    export_sales_wide(spark, before, target=str(target))
+    assert tuples_of(export_sales_wide(spark, after, month, str(target)), "sale_id") == [(1,)]
+    assert [path.name for path in target.glob("sale_month=*")] == ["sale_month=2024-05-01"]
+
+
+def test_a_month_of_the_stored_fact_is_exported_without_opening_the_others(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "warehouse"))
+    with store.transaction() as change:
+        change.append(SALES, SALES.of(spark, [sale(1, MAY), sale(2, JUNE)]))
+        change.append(SALES, SALES.of(spark, [sale(3, MAY)]))
+        change.append(CUSTOMERS, CUSTOMERS.of(spark, [customer(1)]))
+        change.append(PRODUCTS, PRODUCTS.of(spark, [product(1)]))
+    of_may = list(tmp_path.rglob("month=2024-05-01/*.parquet"))
+    assert len(of_may) == 2
+    for path in of_may:
+        path.write_bytes(b"deliberately corrupted for this test")
+    assert tuples_of(export_sales_wide(spark, store.location, JUNE), "sale_id") == [(2,)]

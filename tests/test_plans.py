@@ -66,6 +66,7 @@ def test_copies_of_one_transaction_stay_spread_out_on_their_way_to_the_fact(spar
     bound = skewed.selectExpr(
         "id AS raw_id",
         "key AS transaction_id",
+        "NULL AS file_name",
         "DATE '2025-01-10' AS transaction_date",
         *(f"1 AS {name}" for name in ("batch_no", "price", "quantity", "customer_sk", "product_sk")),
         *(f"1 AS {name}_matches" for name in ("customer", "product")),

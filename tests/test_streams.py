@@ -52,6 +52,17 @@ def test_the_first_complete_delivery_of_a_new_transaction_passes(spark, feed):
     assert passed == [(2, "t2"), (5, "t1"), (7, "t7")]
 
 
+def test_the_fact_is_read_only_when_the_stream_first_starts(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    unreadable = spark.range(1).selectExpr("string(raise_error('the fact was read again')) AS transaction_id")
+    for step, fact in enumerate([SALES.of(spark, [sale(0), sale(1)]), unreadable]):
+        rows = [staged(step), staged(10 + step, transaction_id=f"s{step}")]
+        write_table(tmp_path / "feed" / f"{step}.parquet", STAGING, rows)
+        arriving = watch_table(spark, str(tmp_path / "feed"), STAGING)
+        sales.stream_new_transactions(arriving, fact, str(tmp_path / "store")).awaitTermination()
+    assert tuples_of(Store(spark, str(tmp_path / "store")).read(sales.NEW_TRANSACTIONS), "raw_id") == [(0,), (1,)]
+
+
 def test_category_revenue_counts_each_transaction_once_on_its_own_day(feed):
     first = [staged(1, 20), staged(2, 3), staged(3, 3, quantity=1001)]
     second = [staged(4, 3, transaction_id="t3", quantity=1), staged(5, 21, transaction_id="t1")]
@@ -112,7 +123,6 @@ def test_a_folder_that_spark_would_read_twice_is_not_watched(spark):
         watch_table(spark, "feed[1]", STAGING)
 
 
-# The brackets in one name make Spark's file stream deliver all of these files twice.
 FILES = {
     "raw_sales_1.csv": [line("a"), line("bad", price="?")],
     "raw_sales_2.csv": [line("b", "20250112", price="11"), line("a", "20250112")],
@@ -137,17 +147,30 @@ def test_the_streamed_main_load_resumes_in_the_middle_of_a_step(spark, tmp_path)
     assert tuples_of(Store(spark, warehouse).read(DEAD_LETTERS), "transaction_id") == [("bad",)]
 
 
-def test_small_files_are_staged_once_across_a_stop_and_archived(spark, tmp_path, monkeypatch, configure):
-    configure({"spark.sql.streaming.fileSource.cleaner.numThreads": "0"})
+@pytest.mark.parametrize(("files_per_group", "times"), [(1, (3, 2, 1)), (2, (5, 5, 1)), (64, (7, 7, 7))])
+def test_files_load_in_name_order_whatever_their_times_and_groups(spark, tmp_path, files_per_group, times):
+    inbox, warehouse = fill_inbox(tmp_path / "inbox", FILES), str(tmp_path / "warehouse")
+    for name, time in zip(FILES, times):
+        os.utime(tmp_path / "inbox" / name, (time, time))
+    files.stream_sales_files(spark, inbox, warehouse, LoadOptions(files_per_group=files_per_group)).awaitTermination()
+
+    star, loads = serial_model.load_files(serial_model.Star(), FILES)
+    assert_same_rows(rows_of(Store(spark, warehouse).read(FILE_LOADS), *loads[0]), loads)
+    assert_same_rows(lineage.sales_by_file(spark, warehouse), star.sales_by_file())
+    assert [path.name for path in (tmp_path / "inbox").glob("*.csv")] == ["notes.csv"]
+
+
+def test_small_files_are_staged_once_across_a_stop_and_archived(spark, tmp_path, monkeypatch):
     inbox, warehouse = fill_inbox(tmp_path / "inbox", FILES), str(tmp_path / "warehouse")
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="stopped by the test"):
         broken.setattr(Store, "tidy", crash)
         files.stream_inbox_files(spark, inbox, warehouse).awaitTermination()
     fill_inbox(tmp_path / "inbox", {"raw_sales_0.csv": [line("e")], "raw_sales_4.csv": b"", "raw_sales_5.csv": b"\n"})
-    files.stream_inbox_files(spark, inbox, warehouse, archive=str(tmp_path / "archive")).awaitTermination()
+    archiving = LoadOptions(processed=str(tmp_path / "archive"), failed=str(tmp_path / "archive"))
+    files.stream_inbox_files(spark, inbox, warehouse, archiving).awaitTermination()
 
     staged_rows, dead_letters, loads = Store(spark, warehouse).read_existing(INBOX_STAGING, DEAD_LETTERS, FILE_LOADS)
     assert [name for _, name in tuples_of(staged_rows, "raw_id", "transaction_id")] == ["a", "b", "a", "e"]
     assert tuples_of(dead_letters, "transaction_id") == [("bad",)]
     assert [step for _, step in tuples_of(loads, "id", "failed_at")] == [None, None, "gate", None, "empty", "empty"]
-    assert {path.name for path in (tmp_path / "archive").rglob("*.csv")} == FILES.keys() - {"notes.csv"}
+    assert {path.name for path in (tmp_path / "archive").iterdir()} == {load["file_name"] for load in rows_of(loads)}

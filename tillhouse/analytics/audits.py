@@ -36,6 +36,22 @@ def quality_by_day(staged: DataFrame) -> DataFrame:
     )
 
 
+def results_by_rule(runs: DataFrame, *about: str) -> DataFrame:
+    """One row for each rule of each validation run, with the run's columns `about` and its overall verdict."""
+    return runs.selectExpr(*about, "inline(results)", "forall(results, result -> result.success) AS suite_success")
+
+
+def rule_trends(runs: DataFrame) -> DataFrame:
+    """`results_by_rule` with the `trend` against the run before, which is null if that lacks the rule.
+
+    Runs are numbered without gaps, so a join finds it and no task has to sort a rule's whole history.
+    """
+    results = results_by_rule(runs, "run_no", "source")
+    earlier = results.selectExpr("run_no + 1 AS run_no", "rule_name", "success AS before")
+    trend = "CASE WHEN success = before THEN 'same' WHEN before THEN 'broke' WHEN NOT before THEN 'recovered' END"
+    return results.join(earlier, ["run_no", "rule_name"], "left").withColumn("trend", F.expr(trend)).drop("before")
+
+
 def constraint_report(sales: DataFrame, customers: DataFrame, products: DataFrame, ledger: DataFrame) -> DataFrame:
     """The keys, references and value limits that a database would enforce: rows checked and violations."""
     status_known = Rule("status_known", "in_set", "status", values=(SUCCESS, FAILED))

@@ -10,6 +10,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import UnionType
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from tillhouse.plans import deliveries, history, learning, mart_upkeep, marts, quality, reports, staged_load
 from tillhouse.plans.file_load import LoadOptions, load_files
 from tillhouse.plans.inbox_load import load_inbox_in_groups, triage_inbox
+from tillhouse.plans.quarantine import release_quarantine
+from tillhouse.plans.star_load import STANDARD_DIMENSIONS
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database, import_warehouse
 from tillhouse.sources.store import Store
@@ -58,8 +61,13 @@ def load(spark: SparkSession, arguments: Namespace) -> bool:
 def watch(spark: SparkSession, arguments: Namespace) -> bool:
     """Load sales files as they arrive; with --small-files, stage them for the next `load --small-files`."""
     stream = stream_inbox_files if arguments.small_files else stream_sales_files
-    options = LoadOptions(on_violation=arguments.on_violation)
-    stream(spark, arguments.inbox, arguments.warehouse, options, arguments.every, arguments.archive).awaitTermination()
+    stream(spark, arguments.inbox, arguments.warehouse, _load_options(arguments), arguments.every).awaitTermination()
+    return True
+
+
+def release(spark: SparkSession, arguments: Namespace) -> bool:
+    """Load the late sales that wait in quarantine, each with the nearest versions."""
+    _present(release_quarantine(spark, arguments.warehouse), arguments)
     return True
 
 
@@ -136,12 +144,13 @@ def build_parser() -> ArgumentParser:
     for options in (loading, watching):
         options.add_argument("--small-files", action="store_true", help="take very many small files in groups")
         options.add_argument("--on-violation", choices=["fail", "quarantine"], default="fail", help="for late sales")
-    loading.add_argument("--retry-failed", action="store_true", help="take files again that failed before")
-    loading.add_argument("--processed", metavar="FOLDER", help="where loaded files go")
-    loading.add_argument("--failed", metavar="FOLDER", help="where failed files go")
+        options.add_argument("--retry-failed", action="store_true", help="take new deliveries of failed files")
+        options.add_argument("--reload-succeeded", action="store_true", help="take new deliveries of loaded files")
+        options.add_argument("--ignore-spelling", action="store_true", help="let case and accents open no version")
+        options.add_argument("--processed", metavar="FOLDER", help="where loaded files go")
+        options.add_argument("--failed", metavar="FOLDER", help="where failed files go")
     loading.add_argument("--refresh", type=date.fromisoformat, metavar="DATE", help="then refresh the marts")
     watching.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'")
-    watching.add_argument("--archive", metavar="FOLDER", help="where Spark moves the files that it is done with")
 
     refreshing = add(refresh, "warehouse")
     refreshing.add_argument("--load-date", type=date.fromisoformat, default=date.today())
@@ -156,7 +165,7 @@ def build_parser() -> ArgumentParser:
     running.add_argument("job", choices=table_jobs(), metavar="job")
     running.add_argument("source", help="a warehouse, or a folder of <table>.parquet files")
     running.add_argument("settings", nargs="*", metavar="name=value", help="such as target=... or load_date=...")
-    for options in (running, add(triage, "inbox")):
+    for options in (running, add(triage, "inbox"), add(release, "warehouse")):
         options.add_argument("--output", metavar="FOLDER", help="write the whole result as Parquet")
         options.add_argument("--rows", type=int, default=50, help="otherwise, how many rows to print")
 
@@ -178,6 +187,8 @@ def _load_options(arguments: Namespace) -> LoadOptions:
     return LoadOptions(
         on_violation=arguments.on_violation,
         retry_failed=arguments.retry_failed,
+        reload_succeeded=arguments.reload_succeeded,
+        dimensions=[replace(dimension, ignore_spelling=arguments.ignore_spelling) for dimension in STANDARD_DIMENSIONS],
         processed=arguments.processed,
         failed=arguments.failed,
     )

@@ -17,12 +17,17 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 # Within a whole file a field stops at a line end, and an unclosed quote runs to the end of the file.
 _FIELD_IN_FILE = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r?\n|\z)"
 
 
 def split_records(text: Column) -> Column:
-    """The records of a whole file, without the empty lines."""
-    record = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r?\n|\z)"
-    return F.array_remove(F.regexp_extract_all(text, F.lit(record)), "")
+    """The records of a text that begins with one, without the empty lines."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
+
+
+def first_record(text: Column) -> Column:
+    """The first record of a text, with its line end."""
+    return F.regexp_extract(text, _RECORD, 0)
 
 
 def quotes_close(record: Column) -> Column:

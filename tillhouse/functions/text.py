@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 # Sales exports are named raw_sales<anything>.csv; case matters.
 SALES_FILE_PREFIX = "raw_sales"
 SALES_FILE_SUFFIX = ".csv"
-SALES_FILE_GLOB = f"{SALES_FILE_PREFIX}*{SALES_FILE_SUFFIX}"
 
 
 def is_sales_file(file_name: Column) -> Column:
@@ -22,10 +21,6 @@ def column_name(header: Column) -> Column:
     return F.translate(F.lower(header), " -", "__")
 
 
-def without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
-
-
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

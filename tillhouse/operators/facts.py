@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import LARGEST_AMOUNT, ONE_CENT
 from tillhouse.operators.joins import attach
 from tillhouse.operators.keys import LANE, with_surrogate_keys
-from tillhouse.operators.membership import rows_with_keys
-from tillhouse.tables import SALES, Table
+from tillhouse.tables import TRACED_SALES
 
 # What can become of a staged row.
 LOADED = "loaded"
@@ -20,32 +21,30 @@ SKIPPED = (DUPLICATE, ALREADY_LOADED)
 VIOLATIONS = (BAD_AMOUNT, NO_VERSION, MANY_VERSIONS)
 
 # Fact rows with the staged row that each comes from, and what became of it.
-CANDIDATE_SALES = Table(SALES.name, f"{SALES.schema}, batch_no bigint, raw_id bigint, outcome string")
+CANDIDATE_SALES = replace(TRACED_SALES, schema=f"{TRACED_SALES.schema}, batch_no bigint, raw_id bigint, outcome string")
 
+HAS_BAD_AMOUNT = f"price * quantity NOT BETWEEN {ONE_CENT} AND {LARGEST_AMOUNT}"
 _OUTCOME_ON_ITS_OWN = f"""
     CASE
         WHEN superseded THEN '{DUPLICATE}'
         WHEN is_known THEN '{ALREADY_LOADED}'
-        WHEN price * quantity NOT BETWEEN {ONE_CENT} AND {LARGEST_AMOUNT} THEN '{BAD_AMOUNT}'
+        WHEN {HAS_BAD_AMOUNT} THEN '{BAD_AMOUNT}'
         WHEN customer_sk IS NULL OR product_sk IS NULL THEN '{NO_VERSION}'
         WHEN customer_matches > 1 OR product_matches > 1 THEN '{MANY_VERSIONS}'
         ELSE '{LOADED}'
     END"""
 
 
-def known_transactions(sales: DataFrame, staged: DataFrame, staged_count: int | None = None) -> DataFrame:
-    """The distinct staged transaction ids that the fact already has.
-
-    A small delivery is checked without shuffling the fact, and so is a large one if its size is given.
-    """
-    return rows_with_keys(sales.select("transaction_id"), staged, "transaction_id", staged_count).distinct()
+def known_transactions(sales: DataFrame, staged: DataFrame) -> DataFrame:
+    """The distinct staged transaction ids that the fact already has. Only the fact's id column is read."""
+    return sales.select("transaction_id").join(staged, "transaction_id", "left_semi").distinct()
 
 
 def candidate_sales(bound: DataFrame, known: DataFrame, last_sale_id: int, all_or_nothing: bool) -> DataFrame:
     """Give usable staged rows an `outcome` and the columns of the fact; the loaded ones are fact rows.
 
-    `bound` has `batch_no`, `superseded`, and for both dimensions what `asof.valid_versions` found. A
-    transaction is loaded once: not if its id is among the distinct `known` ones, nor if an earlier batch
+    `bound` has `batch_no`, `file_name`, `superseded`, and for both dimensions what `asof.valid_versions` found.
+    A transaction is loaded once: not if its id is among the distinct `known` ones, nor if an earlier batch
     loads it. Batches that are `all_or_nothing` load every new transaction that they hold, if they count.
     """
     rows = attach(bound, known.withColumn("is_known", F.lit(True)), ["transaction_id"]).selectExpr(
@@ -55,6 +54,7 @@ def candidate_sales(bound: DataFrame, known: DataFrame, last_sale_id: int, all_o
         "transaction_date AS sale_date",
         "try_cast(price * quantity AS decimal(10,2)) AS amount",
         "quantity",
+        "file_name",
         "batch_no",
         "raw_id",
         f"{_OUTCOME_ON_ITS_OWN} AS outcome",

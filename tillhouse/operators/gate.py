@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import line_amount, money, or_zero
-from tillhouse.operators.quality import GATE_RULES, Rule
+from tillhouse.functions.money import line_amount, money, or_zero, ratio
+from tillhouse.operators.facts import HAS_BAD_AMOUNT
+from tillhouse.operators.quality import GATE_RULES, STAGING_RULES, Rule
 from tillhouse.sources.sales_csv import OK, PROBLEMS
-from tillhouse.tables import FAILED, SUCCESS
+from tillhouse.tables import FAILED, STAGING, SUCCESS
 
 GATE = "gate"
 
@@ -30,6 +31,7 @@ def gate_files(judged: DataFrame, rules: Sequence[Rule] = GATE_RULES) -> DataFra
             F.count_if(valid).alias("valid_rows"),
             F.sum(F.when(valid, line_amount())).alias("valid_value"),
             F.min(F.when(valid, F.col("transaction_date"))).alias("first_sale_date"),
+            F.count_if(valid & F.expr(HAS_BAD_AMOUNT)).alias("bad_amounts"),
             F.min(F.when(offends, F.col("line_id"))).alias("first_bad_line"),
             *(F.count_if(rule.name).alias(rule.name) for rule in rules),
         )
@@ -38,14 +40,14 @@ def gate_files(judged: DataFrame, rules: Sequence[Rule] = GATE_RULES) -> DataFra
 
 
 def file_verdicts(files: DataFrame, judged: DataFrame, rules: Sequence[Rule] = GATE_RULES) -> DataFrame:
-    """Add to a delivery's files what the ledger says of each after reading, cleaning and the gate."""
+    """Add to a delivery's files what the ledger says of each, and the `results` of its validation."""
     failed_at = F.when(F.col("outcome") != OK, F.col("outcome")).when(~F.col("passed"), GATE)
     accepted = F.col("failed_at").isNull()
     counts = (F.when(F.col(rule.name) > 0, F.concat(F.lit(f"{rule.name}: "), F.col(rule.name))) for rule in rules)
     refusal = "refused by the quality gate, first at record %d (%s)"
     message = F.when(F.col("failed_at") == GATE, F.format_string(refusal, "first_bad_line", F.concat_ws(", ", *counts)))
     for outcome, problem in PROBLEMS.items():
-        message = message.when(F.col("failed_at") == outcome, problem)
+        message = message.when(F.col("failed_at") == outcome, F.concat_ws(": ", F.lit(problem), "read_error"))
     verdict = {
         "status": F.when(accepted, SUCCESS).otherwise(FAILED),
         "error_message": message.otherwise(""),
@@ -53,10 +55,29 @@ def file_verdicts(files: DataFrame, judged: DataFrame, rules: Sequence[Rule] = G
         "rows_rejected": or_zero(F.col("rows_read") - F.col("valid_rows")),
         "rows_staged": or_zero(F.when(accepted, F.col("valid_rows"))),
         "staged_value": money(F.when(accepted, F.col("valid_value"))),
+        "results": _rule_results(rules),
     }
     return (
         files.join(gate_files(judged, rules), "file_name", "left")
         .withColumn("failed_at", failed_at)
         .withColumns(verdict)
-        .select(*files.columns, "failed_at", "first_sale_date", *verdict)
+        .select(*files.columns, "failed_at", "first_sale_date", "bad_amounts", *verdict)
     )
+
+
+def _rule_results(rules: Sequence[Rule]) -> Column:
+    """The counts of the gate's rules, and the other staging rules, which every line keeps that cleaning accepts."""
+    rows = or_zero("valid_rows")
+
+    def result(rule: Rule) -> Column:
+        unexpected = or_zero(rule.name) if rule in rules else F.lit(0)
+        return F.struct(
+            F.lit(rule.name).alias("rule_name"),
+            (F.lit(len(STAGING.columns)) if rule.kind == "columns_match" else rows).alias("checked"),
+            unexpected.alias("unexpected"),
+            (ratio(unexpected * 100, rows) if rule.judges_rows else F.lit(None)).alias("unexpected_percent"),
+            (unexpected == 0).alias("success"),
+        )
+
+    ensured = [rule for rule in STAGING_RULES if rule not in (*GATE_RULES, *rules)]
+    return F.array(*map(result, [*ensured, *rules]))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight
 from tillhouse.functions.money import or_zero
+from tillhouse.functions.text import fold
 from tillhouse.operators.joins import attach, overall
 from tillhouse.operators.keys import LANE, with_surrogate_keys
 from tillhouse.operators.quality import MIN_PRICE
@@ -37,7 +38,7 @@ class Dimension:
     `sources` maps each attribute to its staged column. A difference in a `watched` attribute opens a
     version if it shows in any row of a batch, even if the batch undoes it. `overwritten` attributes are
     corrected in all versions and open none (type 1). The rest open one if the latest row differs. Text is
-    compared exactly, or under `collation` if that names one of Spark's.
+    compared exactly or, with `ignore_spelling`, as `text.fold` leaves it: without case and accents.
     """
 
     name: str
@@ -45,7 +46,7 @@ class Dimension:
     sources: Mapping[str, str]
     watched: tuple[str, ...]
     overwritten: tuple[str, ...] = ()
-    collation: str | None = None
+    ignore_spelling: bool = False
 
     @property
     def surrogate(self) -> str:
@@ -61,9 +62,8 @@ class Dimension:
 
     def comparable(self, attributes: Iterable[str]) -> Column:
         """Some attributes as one value, which is equal for two rows that show no change in them."""
-        texts = [name for name, kind in self.table.types.items() if kind == "string" and self.collation]
-        values = (f"{name} COLLATE {self.collation} AS {name}" if name in texts else name for name in attributes)
-        return F.expr(f"struct({', '.join(values)})")
+        texts = [name for name, kind in self.table.types.items() if kind == "string" and self.ignore_spelling]
+        return F.struct(*(fold(name).alias(name) if name in texts else name for name in attributes))
 
     def state(self) -> Column:
         """The attributes that keep history, as one comparable value."""
@@ -187,6 +187,13 @@ def with_closings(dimension: Dimension, stored: DataFrame, runs: DataFrame, how:
     )
 
 
+def with_corrections(dimension: Dimension, closings: DataFrame) -> DataFrame:
+    """Give the versions of `with_closings` the overwritten attributes of one batch, and flag the `corrected`."""
+    differs = " OR ".join(["false", *(f"run.{name} != {name}" for name in dimension.overwritten)])
+    flagged = closings.selectExpr("*", f"({differs}) IS TRUE AS corrected")
+    return flagged.withColumns({name: F.coalesce(f"run.{name}", name) for name in dimension.overwritten})
+
+
 def opened_versions(dimension: Dimension, runs: DataFrame, closings: DataFrame | None = None) -> DataFrame:
     """The runs that continue no version of `with_closings`, as current versions that are yet to be closed."""
     if closings is not None:
@@ -231,10 +238,7 @@ def merge_batch(dimension: Dimension, stored: DataFrame, batch: DataFrame) -> Da
     last_key = overall(stored, or_zero(F.max(dimension.surrogate)))
     runs = materialize(state_runs(dimension, as_one_batch(batch), last_key))
     closings = with_closings(dimension, stored, runs, "left")
-    differs = " OR ".join(["false", *(f"run.{name} != {name}" for name in dimension.overwritten)])
-    old = closings.selectExpr(
-        "*", "if(closed_in IS NULL, 'kept', 'closed') AS action", f"({differs}) IS TRUE AS corrected"
-    ).withColumns({name: F.coalesce(f"run.{name}", name) for name in dimension.overwritten})
+    old = with_corrections(dimension, closings).selectExpr("*", "if(closed_in IS NULL, 'kept', 'closed') AS action")
     new = opened_versions(dimension, runs, closings).selectExpr("*", "'inserted' AS action", "false AS corrected")
     merged = as_merged(old.unionByName(new, allowMissingColumns=True))
     return merged.selectExpr(*dimension.table.columns, "action", "corrected")

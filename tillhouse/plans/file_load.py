@@ -9,37 +9,48 @@ which only has to be repeated for the files behind one that breaks a constraint.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import MISSING_MARKERS
+from tillhouse.functions.text import is_sales_file
 from tillhouse.operators.cleaning import JUDGED_LINES, judge_lines, rejected_lines, valid_lines
-from tillhouse.operators.facts import BAD_AMOUNT, LOADED, known_transactions
+from tillhouse.operators.facts import BAD_AMOUNT, HAS_BAD_AMOUNT, LOADED, MANY_VERSIONS, NO_VERSION, known_transactions
 from tillhouse.operators.gate import file_verdicts
+from tillhouse.operators.history import Dimension
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quality import GATE_RULES, Rule
 from tillhouse.plans.marts import refresh_marts
-from tillhouse.plans.star_load import Batches, BatchFigures, OnViolation, PreparedLoad, create_warehouse
+from tillhouse.plans.star_load import (
+    STANDARD_DIMENSIONS,
+    Batches,
+    BatchFigures,
+    OnViolation,
+    PreparedLoad,
+    create_warehouse,
+)
 from tillhouse.session import run_together
-from tillhouse.sources.exports import read_exports
 from tillhouse.sources.folders import Folder, materialize
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.sales_csv import Delivery
-from tillhouse.sources.store import Store
+from tillhouse.sources.sales_files import read_files
+from tillhouse.sources.store import Store, Transaction
 from tillhouse.tables import (
     DEAD_LETTERS,
     FAILED,
     FILE_LOADS,
+    FILE_RECORDS,
     LEDGER,
     QUARANTINE,
     SALES,
     STAGING,
     SUCCESS,
+    VALIDATIONS,
     Table,
 )
 
@@ -47,7 +58,9 @@ log = logging.getLogger(__name__)
 
 CONSTRAINT = "constraint"
 
-_LISTING = Table("listing", "id bigint, file_name string, batch_no bigint")
+_LISTING = Table("listing", "id bigint, file_name string, batch_no bigint, size bigint, modified_at timestamp_ntz")
+# Ledger rows that this library wrote also say which delivery of the file they are about.
+_ATTEMPTS = Table(LEDGER.name, f"{LEDGER.schema}, size bigint, modified_at timestamp_ntz")
 # Judged lines are written once, the valid ones in a folder per file that then serves as the staging table.
 _STAGED_LINES = Table(STAGING.name, f"raw_id bigint, batch_no bigint, {JUDGED_LINES.schema}")
 
@@ -58,6 +71,8 @@ class LoadOptions:
 
     on_violation       whether a sale that breaks a constraint of the fact fails its file or is quarantined
     retry_failed       whether a file that failed is taken again when it arrives under the same name
+    reload_succeeded   the same for a file that was loaded; sales that the fact has stay as they are
+    dimensions         for customers and for products, how text compares and which attributes keep history
     rules              the quality gate's rules, which must judge single rows
     missing_markers    the cells that mean "no value"
     timestamp_formats  Spark patterns that `load_timestamp` may have besides the standard one
@@ -68,6 +83,8 @@ class LoadOptions:
 
     on_violation: OnViolation = "fail"
     retry_failed: bool = False
+    reload_succeeded: bool = False
+    dimensions: Sequence[Dimension] = STANDARD_DIMENSIONS
     rules: Sequence[Rule] = GATE_RULES
     missing_markers: Sequence[str] = MISSING_MARKERS
     timestamp_formats: Sequence[str] = ()
@@ -83,14 +100,12 @@ def load_files(spark: SparkSession, inbox: str, warehouse: str, options: LoadOpt
     A warehouse that does not exist is created. A file that fails changes neither dimensions nor fact and
     does not hold up the next. Its rejected lines, its ledger row and the staging table are committed in
     either case, and the file is then moved to the processed or the failed folder. After a stop at any
-    point, calling this again finishes the job: a file with a ledger row is never loaded twice.
+    point, calling this again finishes the job: a delivery with a ledger row is never loaded twice.
     """
     folder = Inbox(spark, inbox, options.processed, options.failed)
     store = create_warehouse(spark, warehouse)
-    listed = with_final_status(folder.sales_files(), store, options.retry_failed).collect()
-    folder.route((file.file_name, file.status) for file in listed if file.status)
-    for names in in_groups((file.file_name for file in listed if not file.status), options):
-        folder.route(load_named(store, folder, names, options))
+    with Folder.temporary(spark) as scratch:
+        load_listed(store, folder, folder.files(scratch), options)
     return store.read(FILE_LOADS)
 
 
@@ -103,43 +118,70 @@ def load_and_refresh(
     return loads
 
 
-def with_final_status(files: DataFrame, store: Store, retry_failed: bool = False) -> DataFrame:
-    """Add to a listing the ledger's `status` of each finished file; it is null for those still to be loaded."""
-    final = F.col("status").isin([SUCCESS] if retry_failed else [SUCCESS, FAILED])
-    attempts = store.read(LEDGER).where(final).join(files, "file_name", "left_semi")
-    status = F.when(F.bool_or(F.col("status") == SUCCESS), SUCCESS).otherwise(FAILED)
-    return files.join(attempts.groupBy("file_name").agg(status.alias("status")), "file_name", "left")
-
-
-def unfinished(files: DataFrame, store: Store, retry_failed: bool = False) -> DataFrame:
-    """The listed files that are still to be loaded."""
-    return with_final_status(files, store, retry_failed).where("status IS NULL").drop("status")
-
+def load_listed(store: Store, inbox: Inbox, listing: DataFrame, options: LoadOptions) -> None:
+    """Load and route the sales files of a stored listing. Only one group's names are in memory at a time."""
+    waiting, size, last_name = unfinished(listing, store, options), options.files_per_group, ""
+    while files := waiting.where(F.col("file_name") > last_name).orderBy("file_name").take(size):
+        _load_group(store, inbox, files, options)
+        last_name = files[-1].file_name
+        if len(files) < size:
+            break
+    inbox.route(final_statuses(listing, store, options))
 
-def in_groups(names: Iterable[str], options: LoadOptions) -> list[list[str]]:
-    """File names in load order, cut into the groups that are read together."""
-    ordered, size = sorted(names), options.files_per_group
-    return [ordered[start : start + size] for start in range(0, len(ordered), size)]
 
+def final_statuses(listing: DataFrame, store: Store, options: LoadOptions) -> DataFrame:
+    """The `file_name` and ledger `status` of those listed sales files that are not to be loaded (again).
 
-def load_named(store: Store, inbox: Inbox, names: Sequence[str], options: LoadOptions) -> list[tuple[str, str]]:
-    """Read a group of an inbox's files and hand it to `load_group`."""
+    A delivery is known by its name, size and time. One with a ledger row is finished whatever the options say
+    about its name, since the last run may have stopped before moving it.
+    """
+    taken_again = {FAILED: options.retry_failed, SUCCESS: options.reload_succeeded}
+    status, same = F.col("status"), F.expr("file.size <=> attempt.size AND file.modified_at <=> attempt.modified_at")
+    return (
+        store.read(_ATTEMPTS)
+        .alias("attempt")
+        .join(listing.where(is_sales_file(F.col("file_name"))).alias("file"), "file_name")
+        .where(same | status.isin([name for name, again in taken_again.items() if not again]))
+        .groupBy("file_name")
+        .agg(F.max_by(status, F.struct(same, status == SUCCESS)).alias("status"))
+    )
+
+
+def unfinished(listing: DataFrame, store: Store, options: LoadOptions) -> DataFrame:
+    """The listed sales files that are still to be loaded."""
+    finished = final_statuses(listing, store, options)
+    return listing.where(is_sales_file(F.col("file_name"))).join(finished, "file_name", "left_anti")
+
+
+def as_file_records(verdicts: DataFrame, store: Store) -> DataFrame:
+    """Stamp the gate's verdicts, whose `id`s follow the ledger's last, and number them as validation runs too."""
+    stamps = {
+        "processed_at": F.localtimestamp(),
+        "run_no": F.col("id") - store.last_key(LEDGER) + store.last_key(VALIDATIONS),
+        "run_name": F.concat(F.lit("load "), "id"),
+        "run_at": F.localtimestamp(),
+        "source": F.col("file_name"),
+        "scope": F.lit("all"),
+    }
+    return verdicts.withColumns(stamps)
+
+
+def publish_file_records(change: Transaction, folder: str, count: int) -> None:
+    """Add a written folder of `count` file records to the ledger, the file loads and the validation history."""
+    change.publish(FILE_LOADS, folder)
+    for table in (LEDGER, VALIDATIONS):
+        change.publish(table, folder, last_key=change.store.last_key(table) + count)
+
+
+def _load_group(store: Store, inbox: Inbox, files: Sequence[Row], options: LoadOptions) -> None:
     with Folder.temporary(store.spark) as scratch:
-        return load_group(store, read_exports(inbox, names, scratch), names, options, scratch)
-
-
-def load_group(
-    store: Store, delivery: Delivery, names: Sequence[str], options: LoadOptions, scratch: str
-) -> list[tuple[str, str]]:
-    """Load and commit the named files of a delivery in the given order; return each name with its status."""
-    group = _Group(store, delivery, names, options, scratch)
-    pending, reach = group.files, len(names)
-    while pending:
-        settled = group.settle(pending[:reach])
-        # Looking at most twice as far as the last attempt got bounds the work that failures waste.
-        pending, reach = pending[settled:], 2 * settled
+        group = _Group(store, inbox, files, options, scratch)
+        pending, reach = group.files, len(files)
+        while pending:
+            settled = group.settle(pending[: PreparedLoad.batches_at_once(options.dimensions, reach)])
+            # Looking at most twice as far as the last attempt got bounds the work that failures waste.
+            pending, reach = pending[settled:], 2 * settled
     store.tidy()
-    return [(file.file_name, file.status) for file in group.files]
 
 
 @dataclass
@@ -149,20 +191,34 @@ class _File:
     id: int
     file_name: str
     batch_no: int
+    size: int
+    modified_at: datetime
     status: str
     failed_at: str | None
     error_message: str
     first_sale_date: date | None
+    bad_amounts: int | None
     rows_read: int
     rows_rejected: int
     rows_staged: int
     staged_value: Decimal
+    results: list[dict]
     sales_added: int = 0
+    revenue_added: Decimal = Decimal(0)
+    rows_skipped: int = 0
+    rows_bad_amount: int = 0
+    rows_no_version: int = 0
+    rows_many_versions: int = 0
     customer_versions_added: int = 0
     product_versions_added: int = 0
 
     def accept(self, figures: BatchFigures) -> None:
         self.sales_added = figures.sales_added
+        self.revenue_added = figures.revenue_added
+        self.rows_skipped = figures.rows_skipped
+        self.rows_bad_amount = figures.violations.get(BAD_AMOUNT, 0)
+        self.rows_no_version = figures.violations.get(NO_VERSION, 0)
+        self.rows_many_versions = figures.violations.get(MANY_VERSIONS, 0)
         self.customer_versions_added = figures.customer_versions_added
         self.product_versions_added = figures.product_versions_added
 
@@ -175,19 +231,25 @@ class _File:
 class _Group:
     """A group of files, cleaned and gated together when it is made, and then committed one by one."""
 
-    def __init__(self, store: Store, delivery: Delivery, names: Sequence[str], options: LoadOptions, scratch: str):
+    def __init__(self, store: Store, inbox: Inbox, files: Sequence[Row], options: LoadOptions, scratch: str):
         self.store, self.options = store, options
-        self.batches = {name: batch_no for batch_no, name in enumerate(names, start=store.next_revision)}
+        self.batches = {file.file_name: batch_no for batch_no, file in enumerate(files, start=store.next_revision)}
+        self.ids = {name: key for key, name in enumerate(self.batches, start=store.last_key(LEDGER) + 1)}
+        numbers = zip(files, self.ids.values(), self.batches.values())
+        listing = _LISTING.of(store.spark, [file.asDict() | {"id": key, "batch_no": no} for file, key, no in numbers])
+        delivery = read_files(inbox, listing, scratch)
         self.staging = self._clean(delivery, scratch)
         lines = store.read_folders(_STAGED_LINES, self.staging.values())
         last_dead_letter = store.last_key(DEAD_LETTERS)
         self.files, self.dead_letters, self.known = run_together(
             store.spark,
-            lambda: self._gate(delivery, lines),
+            lambda: self._gate(delivery.outcomes(listing), lines),
             lambda: self._write_dead_letters(lines, last_dead_letter),
-            lambda: materialize(known_transactions(store.read(SALES), valid_lines(lines), lines.count()), scratch),
+            lambda: materialize(known_transactions(store.read(SALES), valid_lines(lines)), scratch),
         )
-        self.last_dead_letter = last_dead_letter + (max(file.rows_read for file in self.files) + 1) * len(names)
+        self.last_dead_letter = last_dead_letter + (max(file.rows_read for file in self.files) + 1) * len(files)
+        if options.on_violation == "fail":
+            self._refuse_bad_amounts()
 
     def settle(self, files: list[_File]) -> int:
         """Commit files up to and including the first that breaks a constraint; return how many."""
@@ -196,10 +258,9 @@ class _Group:
             self._commit(files, None)
             return len(files)
 
-        staged = self.store.read_folders(_STAGED_LINES, (self.staging[str(file.batch_no)] for file in merging))
         first_days = {file.batch_no: file.first_sale_date for file in merging}
-        batches = Batches(staged.withColumn("superseded", F.lit(False)), first_days, self.known)
-        load = PreparedLoad(self.store, batches, self.options.on_violation)
+        batches = Batches(self._staged(merging).withColumn("superseded", F.lit(False)), first_days, self.known)
+        load = PreparedLoad(self.store, batches, self.options.on_violation, self.options.dimensions)
         refused = self._check_constraints(merging, load)
         files = files[: files.index(refused) + 1] if refused else files
         self._commit(files, load)
@@ -209,27 +270,38 @@ class _Group:
         self.known = self.known.union(added.select("transaction_id"))
         return len(files)
 
+    def _staged(self, files: list[_File]) -> DataFrame:
+        return self.store.read_folders(_STAGED_LINES, (self.staging[str(file.batch_no)] for file in files))
+
+    def _refuse_bad_amounts(self) -> None:
+        """Refuse, before any merge, each file that is the first to bring a transaction and has a bad amount for it."""
+        passed = [file for file in self.files if file.rows_staged]
+        if not (suspects := {file.batch_no: file for file in passed if file.bad_amounts}):
+            return
+        doubtful = self._staged(list(suspects.values())).where(HAS_BAD_AMOUNT).join(self.known, "transaction_id", "anti")
+        copies = self._staged(passed).join(doubtful, "transaction_id", "semi")
+        firsts = copies.groupBy("transaction_id").agg(F.expr(f"min(struct(batch_no, {HAS_BAD_AMOUNT} AS bad)) AS first"))
+        for batch_no, rows in firsts.where("first.bad").groupBy("first.batch_no").count().collect():
+            suspects[batch_no].refuse({BAD_AMOUNT: rows})
+
     def _clean(self, delivery: Delivery, scratch: str) -> dict[str, str]:
         """Write the judged lines: the valid ones to a folder for each batch, the others to one more."""
-        lines = delivery.lines.where(F.col("file_name").isin(list(self.batches)))
-        judged = judge_lines(lines, self.options.missing_markers, self.options.timestamp_formats, scratch)
+        judged = judge_lines(delivery.lines, self.options.missing_markers, self.options.timestamp_formats, scratch)
         judged = judged.withColumns({"raw_id": F.col("line_id"), "batch_no": lookup(self.batches, "file_name")})
         label = F.expr("if(rejection_reason IS NULL, cast(batch_no AS string), 'rejected')")
         return self.store.write_split(_STAGED_LINES, judged, label)
 
-    def _gate(self, delivery: Delivery, lines: DataFrame) -> list[_File]:
+    def _gate(self, files: DataFrame, lines: DataFrame) -> list[_File]:
         """The files in load order, with what reading, cleaning and the quality gate say of each."""
-        numbered = enumerate(self.batches.items(), start=self.store.last_key(LEDGER) + 1)
-        listing = [{"id": key, "file_name": name, "batch_no": batch_no} for key, (name, batch_no) in numbered]
-        files = delivery.outcomes(_LISTING.of(self.store.spark, listing))
-        verdicts = file_verdicts(files, lines, self.options.rules).drop("outcome", "data_rows").collect()
-        return sorted((_File(**verdict.asDict()) for verdict in verdicts), key=lambda file: file.id)
+        verdicts = file_verdicts(files, lines, self.options.rules).drop("outcome", "data_rows", "read_error")
+        return sorted((_File(**verdict) for verdict in verdicts.toArrow().to_pylist()), key=lambda file: file.id)
 
     def _write_dead_letters(self, lines: DataFrame, last_key: int) -> dict[str, str]:
         """Write each batch's rejected lines. Interleaving the files' line numbers gives each a key of its own."""
         batch_no, file_count = lookup(self.batches, "file_name"), len(self.batches)
         key = last_key + F.col("line_id") * file_count + batch_no % file_count
-        return self.store.write_split(DEAD_LETTERS, rejected_lines(lines).withColumn("raw_id", key), batch_no)
+        rejected = rejected_lines(lines).withColumns({"raw_id": key, "load_id": lookup(self.ids, "file_name")})
+        return self.store.write_split(DEAD_LETTERS, rejected, batch_no)
 
     def _check_constraints(self, files: list[_File], load: PreparedLoad) -> _File | None:
         """Accept files up to the first that breaks a constraint, and return that one."""
@@ -249,9 +321,8 @@ class _Group:
 
     def _commit(self, files: list[_File], load: PreparedLoad | None) -> None:
         """Give each file one commit with its staging table, dead letters, ledger row, versions and sales."""
-        records = FILE_LOADS.of(self.store.spark, [asdict(file) for file in files])
-        records = records.withColumn("processed_at", F.localtimestamp())
-        ledger = self.store.write_split(FILE_LOADS, records, F.col("batch_no"))
+        verdicts = FILE_RECORDS.of(self.store.spark, [asdict(file) for file in files])
+        records = self.store.write_split(FILE_RECORDS, as_file_records(verdicts, self.store), F.col("batch_no"))
         quarantine = load.write_quarantine() if load and self.options.on_violation == "quarantine" else {}
         for file in files:
             batch = str(file.batch_no)
@@ -259,8 +330,7 @@ class _Group:
                 change.clear(STAGING)
                 change.publish(STAGING, self.staging.get(batch))
                 change.publish(DEAD_LETTERS, self.dead_letters.get(batch), last_key=self.last_dead_letter)
-                change.publish(LEDGER, ledger[batch], last_key=file.id)
-                change.publish(FILE_LOADS, ledger[batch])
+                publish_file_records(change, records[batch], 1)
                 if load and file.status == SUCCESS:
                     load.publish(change, file.batch_no)
                     change.publish(QUARANTINE, quarantine.get(batch))

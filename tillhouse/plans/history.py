@@ -32,12 +32,11 @@ from tillhouse.operators.history import (
     state_runs,
 )
 from tillhouse.session import run_together
-from tillhouse.sources.folders import materialize
+from tillhouse.sources.folders import materialize, scratch_scope
 from tillhouse.sources.store import Store, read_table, read_tables, save_table
-from tillhouse.tables import CUSTOMERS, PRODUCTS, SALES, STAGING, Table
+from tillhouse.tables import CUSTOMERS, PRODUCTS, SALES, STAGING, TRACED_SALES, Table
 
 MONTH_ENDS = tuple(day - timedelta(days=1) for day in month_starts(date(2023, 2, 1), 24))
-IGNORING_CASE_AND_ACCENTS = "UNICODE_CI_AI"
 
 
 def merge_staged(spark: SparkSession, source: str, dimension: Dimension, target: str | None = None) -> DataFrame:
@@ -47,7 +46,8 @@ def merge_staged(spark: SparkSession, source: str, dimension: Dimension, target:
     """
     staged, stored = read_tables(spark, source, STAGING, dimension.table)
     table = _extended(dimension.table, "action string, corrected boolean")
-    merged = save_table(table, merge_batch(dimension, stored, staged.where(is_usable())), target)
+    with scratch_scope(spark):
+        merged = save_table(table, merge_batch(dimension, stored, staged.where(is_usable())), target)
     details = [name for name in table.columns if name != dimension.natural]
     return upkeep.with_version_numbers(dimension, merged).selectExpr(dimension.natural, "version_no", *details)
 
@@ -70,14 +70,13 @@ def merge_customers_overwrite_name(
     return merged.withColumnRenamed("corrected", "renamed").drop("customer_sk", "action")
 
 
-def merge_customers_ignoring_spelling(
-    spark: SparkSession, source: str, collation: str = IGNORING_CASE_AND_ACCENTS, target: str | None = None
-) -> DataFrame:
+def merge_customers_ignoring_spelling(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge customers like a database that ignores case and accents: "MALMO" for "Malmö" is no move.
 
-    Ids are still compared exactly, and a version that is opened takes the latest row's spelling.
+    Text is folded as in `preview_customer_changes`. Ids are still compared exactly, and a version that is
+    opened takes the latest row's spelling.
     """
-    return merge_staged(spark, source, replace(CUSTOMER, collation=collation), target).drop("corrected")
+    return merge_staged(spark, source, replace(CUSTOMER, ignore_spelling=True), target).drop("corrected")
 
 
 def preview_customer_changes(spark: SparkSession, source: str) -> DataFrame:
@@ -113,11 +112,12 @@ def compact_customer_history(spark: SparkSession, source: str, target: str | Non
 
     Returns the stored versions, each with the number that it stands for and with its sales.
     """
-    sales, customers = read_tables(spark, source, SALES, CUSTOMERS)
-    runs = materialize(upkeep.with_survivors(CUSTOMER, customers))
-    repointed = upkeep.repoint(sales, CUSTOMER, runs.withColumnRenamed("survivor", "new_key"))
+    sales, customers = read_tables(spark, source, TRACED_SALES, CUSTOMERS)
     table = _extended(CUSTOMERS, "versions_merged bigint")
-    store = _replace_together(spark, {table: upkeep.fold_runs(CUSTOMER, runs), SALES: repointed}, target)
+    with scratch_scope(spark):
+        runs = materialize(upkeep.with_survivors(CUSTOMER, customers))
+        repointed = upkeep.repoint(sales, CUSTOMER, runs.withColumnRenamed("survivor", "new_key"))
+        store = _replace_with_fact(table, upkeep.fold_runs(CUSTOMER, runs), repointed, target)
     return with_sales_figures(store.read(table), store.read(SALES), "customer_sk")
 
 
@@ -126,11 +126,11 @@ def repair_product_history(spark: SparkSession, source: str, target: str | None
 
     Returns the stored versions, each with its number of sales and how many of those came from another.
     """
-    sales, products = read_tables(spark, source, SALES, PRODUCTS)
+    sales, products = read_tables(spark, source, TRACED_SALES, PRODUCTS)
     repaired = materialize(upkeep.repair(PRODUCT, products))
     moves = materialize(upkeep.rebindings(PRODUCT, sales, products, repaired))
     rebound = upkeep.repoint(sales, PRODUCT, moves, also_by=["sale_date"])
-    store = _replace_together(spark, {PRODUCTS: repaired, SALES: rebound}, target)
+    store = _replace_with_fact(PRODUCTS, repaired, rebound, target)
     moved = F.when(F.col("product_sk") != F.col("new_key"), F.col("sale_count"))
     figures = moves.groupBy("new_key").agg(F.sum("sale_count").alias("sale_count"), F.sum(moved).alias("sales_moved"))
     versions = store.read(PRODUCTS).drop("name", "category")
@@ -144,8 +144,12 @@ def _extended(table: Table, columns: str) -> Table:
     return replace(table, schema=f"{table.schema}, {columns}")
 
 
-def _replace_together(spark: SparkSession, tables: dict[Table, DataFrame], target: str | None) -> Store:
-    store = Store(spark, target)
+def _replace_with_fact(table: Table, versions: DataFrame, sales: DataFrame, target: str | None) -> Store:
+    """Publish a dimension together with the fact that points at it. Every sale keeps the file it came from."""
+    store = Store(sales.sparkSession, target)
     with store.transaction() as change:
-        run_together(spark, *(partial(change.replace, table, rows) for table, rows in tables.items()))
+        writes = partial(store.write, TRACED_SALES, sales), partial(change.replace, table, versions)
+        fact, _ = run_together(store.spark, *writes)
+        change.clear(SALES)
+        change.publish(SALES, fact)
     return store

@@ -6,9 +6,10 @@ the staged rows into the star, one batch for each month in which files arrived.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, month_of
@@ -17,19 +18,21 @@ from tillhouse.functions.parsing import present
 from tillhouse.operators.cleaning import judge_lines, mark_superseded, rejected_lines, valid_lines
 from tillhouse.operators.facts import known_transactions
 from tillhouse.operators.gate import file_verdicts
+from tillhouse.operators.history import Dimension
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import Ordering, running_count, sum_before
-from tillhouse.plans.file_load import LoadOptions, unfinished, with_final_status
-from tillhouse.plans.star_load import Batches, PreparedLoad, create_warehouse
+from tillhouse.plans.file_load import LoadOptions, as_file_records, final_statuses, publish_file_records, unfinished
+from tillhouse.plans.star_load import STANDARD_DIMENSIONS, Batches, PreparedLoad, create_warehouse
 from tillhouse.session import run_together
-from tillhouse.sources.folders import Folder, materialize
+from tillhouse.sources.folders import Folder, materialize, scratch_scope
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.sales_csv import Delivery
-from tillhouse.sources.small_files import read_inbox
+from tillhouse.sources.sales_files import read_files
 from tillhouse.sources.store import Store, Transaction
 from tillhouse.tables import (
     DEAD_LETTERS,
     FILE_LOADS,
+    FILE_RECORDS,
     INBOX_STAGING,
     LEDGER,
     QUARANTINE,
@@ -53,13 +56,13 @@ def triage_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """Say for every file in an inbox whether a load could read it, or what is wrong with it."""
     folder = Inbox(spark, inbox)
     files = folder.files()
-    return read_inbox(folder, files).outcomes(files).select("file_name", "outcome", "data_rows")
+    return read_files(folder, files).outcomes(files).select("file_name", "outcome", "data_rows")
 
 
 def read_sales_records(spark: SparkSession, inbox: str) -> DataFrame:
     """The records of an inbox's readable sales files as one table of text, with missing cells as nulls."""
     folder = Inbox(spark, inbox)
-    lines = read_inbox(folder, folder.files()).lines
+    lines = read_files(folder, folder.files()).lines
     cells = (present(name).alias(name) for name in SALES_COLUMNS)
     return lines.select("file_name", F.col("line_id").alias("record_no"), *cells)
 
@@ -73,17 +76,22 @@ def ingest_inbox(spark: SparkSession, inbox: str, warehouse: str, options: LoadO
     """
     folder = Inbox(spark, inbox, options.processed, options.failed)
     store = create_warehouse(spark, warehouse)
-    present = folder.sales_files()
-    waiting = unfinished(present, store, options.retry_failed)
-    if not waiting.isEmpty():
-        with Folder.temporary(spark) as scratch, store.transaction() as change:
-            stage_delivery(change, read_inbox(folder, waiting, scratch), waiting, options, scratch)
-        store.tidy()
-    folder.route_in_tasks(with_final_status(present, store))
+    with Folder.temporary(spark) as scratch:
+        ingest_listed(store, folder, folder.files(scratch), options)
     return store.read(FILE_LOADS)
 
 
-def stage_delivery(
+def ingest_listed(store: Store, inbox: Inbox, listing: DataFrame, options: LoadOptions) -> None:
+    """Stage and route the sales files of a stored listing. One that has since vanished or will not open fails."""
+    with Folder.temporary(store.spark) as scratch, store.transaction() as change:
+        waiting = materialize(unfinished(listing, store, options), scratch)
+        if not waiting.isEmpty():
+            _stage_delivery(change, read_files(inbox, waiting, scratch), waiting, options, scratch)
+    store.tidy()
+    inbox.route(final_statuses(listing, store, options))
+
+
+def _stage_delivery(
     change: Transaction, delivery: Delivery, listing: DataFrame, options: LoadOptions, scratch: str
 ) -> None:
     """Add the staged rows, dead letters and ledger rows of the listed files to a transaction.
@@ -102,31 +110,33 @@ def stage_delivery(
         lambda: {table: store.last_key(table) for table in tables},
     )
     files = by_name.scan(files, file_no=running_count(), lines_before=sum_before("data_rows"))
+    files = files.withColumn("id", last_keys[LEDGER] + F.col("file_no"))
     verdicts = materialize(file_verdicts(files, judged, options.rules), scratch)
 
-    placed = verdicts.select("file_name", "modified_at", "status", "lines_before")
+    placed = verdicts.selectExpr("file_name", "modified_at", "status", "lines_before", "id AS load_id")
     position = or_zero("lines_before") + F.col("line_id")
     staged = valid_lines(judged).join(placed.where(F.col("status") == SUCCESS), "file_name")
     rejected = rejected_lines(judged).join(placed, "file_name")
-    stamp = {"id": last_keys[LEDGER] + F.col("file_no"), "processed_at": F.localtimestamp()}
     # These files reach the star in groups, so the figures of a load of their own stay null.
-    ledger = verdicts.withColumns(stamp).unionByName(FILE_LOADS.empty(store.spark), allowMissingColumns=True)
-    folders = run_together(
+    records = as_file_records(verdicts, store).unionByName(FILE_LOADS.empty(store.spark), allowMissingColumns=True)
+    ledger, *folders = run_together(
         store.spark,
-        lambda: store.write(FILE_LOADS, ledger),
+        lambda: store.write(FILE_RECORDS, records),
         lambda: store.write(INBOX_STAGING, staged.withColumn("raw_id", last_keys[INBOX_STAGING] + position)),
         lambda: store.write(DEAD_LETTERS, rejected.withColumn("raw_id", last_keys[DEAD_LETTERS] + position)),
     )
-    for table, folder, used in zip(tables, folders, (file_count, line_count, line_count)):
-        change.publish(table, folder, last_key=last_keys[table] + used)
-    change.publish(FILE_LOADS, folders[0])
+    publish_file_records(change, ledger, file_count)
+    for table, folder in zip((INBOX_STAGING, DEAD_LETTERS), folders):
+        change.publish(table, folder, last_key=last_keys[table] + line_count)
 
 
-def load_staged_groups(spark: SparkSession, warehouse: str) -> DataFrame:
+def load_staged_groups(
+    spark: SparkSession, warehouse: str, dimensions: Sequence[Dimension] = STANDARD_DIMENSIONS
+) -> DataFrame:
     """Load the staged inbox rows that are not in the star yet, and return the record of all group loads.
 
     Files that arrived in the same month form a batch, and batches commit in month order. One late sale
-    must not hold up thousands of files, so rows that break a constraint are quarantined, for good.
+    must not hold up thousands of files, so rows that break a constraint are quarantined until released.
     """
     store = create_warehouse(spark, warehouse)
     pending = _pending_rows(store)
@@ -135,45 +145,52 @@ def load_staged_groups(spark: SparkSession, warehouse: str) -> DataFrame:
         F.max("raw_id").alias("last_raw_id"),
         F.min("transaction_date").alias("first_day"),
     )
-    months = dict(enumerate(sorted(sizes.collect()), start=store.next_revision))
-    if not months:
-        return store.read(GROUP_LOADS)
+    months = sorted(sizes.collect())
+    step = PreparedLoad.batches_at_once(dimensions, len(months))
+    for first in range(0, len(months), step):
+        with scratch_scope(spark):
+            _load_months(store, pending, months[first : first + step], dimensions)
+    if months:
+        with store.transaction() as change:
+            change.mark(_LOADED_UP_TO, max(month.last_raw_id for month in months))
+        store.tidy()
+    return store.read(GROUP_LOADS)
+
+
+def load_inbox_in_groups(
+    spark: SparkSession, inbox: str, warehouse: str, options: LoadOptions = LoadOptions()
+) -> DataFrame:
+    """Take an inbox of small files all the way into the star; return the record of all group loads."""
+    ingest_inbox(spark, inbox, warehouse, options)
+    return load_staged_groups(spark, warehouse, options.dimensions)
 
+
+def _load_months(store: Store, pending: DataFrame, sizes: list[Row], dimensions: Sequence[Dimension]) -> None:
+    """Prepare the batches of some months together, and commit each with its row of `GROUP_LOADS`."""
+    months = dict(enumerate(sizes, start=store.next_revision))
     batch_of = {month.batch_month: batch_no for batch_no, month in months.items()}
-    numbered = pending.withColumn("batch_no", lookup(batch_of, "batch_month"))
+    numbered = pending.withColumn("batch_no", lookup(batch_of, "batch_month")).where("batch_no IS NOT NULL")
     batches = Batches(
         rows=mark_superseded(numbered, ["transaction_id", "batch_no"], "raw_id"),
         first_days={batch_no: month.first_day for batch_no, month in months.items()},
-        known=known_transactions(store.read(SALES), pending, sum(month.rows_staged for month in months.values())),
+        known=known_transactions(store.read(SALES), numbered),
     )
-    load = PreparedLoad(store, batches, "quarantine")
+    load = PreparedLoad(store, batches, "quarantine", dimensions)
     rows = []
     for batch_no, month in months.items():
         figures = load.figures(batch_no)
         own = {"batch_no": batch_no, "rows_quarantined": sum(figures.violations.values())}
         rows.append(month.asDict() | asdict(figures) | own)
     quarantine, records = run_together(
-        spark,
+        store.spark,
         load.write_quarantine,
-        lambda: store.write_split(GROUP_LOADS, GROUP_LOADS.of(spark, rows), F.col("batch_no")),
+        lambda: store.write_split(GROUP_LOADS, GROUP_LOADS.of(store.spark, rows), F.col("batch_no")),
     )
     for batch_no in months:
         with store.transaction() as change:
             load.publish(change, batch_no)
             change.publish(QUARANTINE, quarantine.get(str(batch_no)))
             change.publish(GROUP_LOADS, records[str(batch_no)])
-            if batch_no == max(months):
-                change.mark(_LOADED_UP_TO, max(month.last_raw_id for month in months.values()))
-    store.tidy()
-    return store.read(GROUP_LOADS)
-
-
-def load_inbox_in_groups(
-    spark: SparkSession, inbox: str, warehouse: str, options: LoadOptions = LoadOptions()
-) -> DataFrame:
-    """Take an inbox of small files all the way into the star; return the record of all group loads."""
-    ingest_inbox(spark, inbox, warehouse, options)
-    return load_staged_groups(spark, warehouse)
 
 
 def _pending_rows(store: Store) -> DataFrame:

@@ -3,27 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.analytics.star import with_sales_figures
-from tillhouse.operators.facts import CANDIDATE_SALES
-from tillhouse.operators.history import Dimension
+from tillhouse.functions.dates import day_of
+from tillhouse.operators.facts import ALREADY_LOADED, LOADED
+from tillhouse.operators.history import CUSTOMER, PRODUCT, Dimension
+from tillhouse.operators.joins import attach
+from tillhouse.operators.ordered import Ordering, running_count
 from tillhouse.operators.upkeep import with_version_numbers
 from tillhouse.sources.folders import materialize
-from tillhouse.sources.store import read_tables
-from tillhouse.tables import CUSTOMERS, FILE_LOADS, PRODUCTS, SALES
+from tillhouse.sources.store import read_table, read_tables
+from tillhouse.tables import CUSTOMERS, DEAD_LETTERS, FILE_LOADS, PRODUCTS, QUARANTINE, SALES, TRACED_SALES
 
 
 def sales_by_file(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Every sale that the main load added, with the file it came from and the versions it was bound to.
-
-    A sale's batch is kept in extra columns of the loaded files, which a repair or compaction does not carry over.
-    """
-    tables = (CANDIDATE_SALES, FILE_LOADS, CUSTOMERS, PRODUCTS)
-    sales, loads, customers, products = read_tables(spark, warehouse, *tables)
+    """Every sale that came from a file, with that file and the versions that the sale is bound to."""
+    sales, customers, products = read_tables(spark, warehouse, TRACED_SALES, CUSTOMERS, PRODUCTS)
     customer = ["customer_sk", "customer_id", "city", "start_date AS customer_start"]
     product = ["product_sk", "product_id", "price AS list_price", "start_date AS product_start"]
     return (
-        sales.join(loads.select("batch_no", "file_name"), "batch_no")
+        sales.where("file_name IS NOT NULL")
         .select("transaction_id", "file_name", "sale_date", "quantity", "amount", "customer_sk", "product_sk")
         .join(customers.selectExpr(*customer), "customer_sk")
         .join(products.selectExpr(*product), "product_sk")
@@ -37,3 +37,52 @@ def versions_with_sales(spark: SparkSession, warehouse: str, dimension: Dimensio
     numbered = with_version_numbers(dimension, materialize(versions))
     details = [*dimension.attributes, "start_date", "end_date", "is_current", "sale_count", "revenue"]
     return with_sales_figures(numbered, sales, dimension.surrogate).select(dimension.natural, "version_no", *details)
+
+
+def all_versions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The versions of both dimensions in one list, with nulls for the attributes that a dimension lacks."""
+    customers, products = (
+        versions_with_sales(spark, warehouse, dimension)
+        .withColumnsRenamed({dimension.natural: "natural_id", "first_name": "name"})
+        .withColumn("dimension", F.lit(dimension.name))
+        for dimension in (CUSTOMER, PRODUCT)
+    )
+    details = ["name", "city", "email", "category", "price", "start_date", "end_date", "is_current", "sale_count"]
+    both = customers.unionByName(products, allowMissingColumns=True)
+    return both.select("dimension", "natural_id", "version_no", *details)
+
+
+def load_attempts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The record of file loads, with each one's `attempt` under its name and the day it was `delivered_on`."""
+    loads = read_table(spark, warehouse, FILE_LOADS).withColumn("delivered_on", day_of("modified_at"))
+    return Ordering(loads, ["file_name"], ["id"]).scan(attempt=running_count())
+
+
+def trace_lines(spark: SparkSession, warehouse: str, lines: DataFrame) -> DataFrame:
+    """Reconcile the sender's list of lines with the warehouse, by each file's last attempt in the main load.
+
+    `lines` has `file_name`, `transaction_id` and a `line_id` that rises through each file. Each line gets its
+    `fate` and the `reason` for a refusal. Whatever its fate, it also gets the amount of the stored sale with its
+    transaction id, and the file that this sale was `loaded_from`.
+    """
+    sales, dead_letters, loads, held = read_tables(spark, warehouse, TRACED_SALES, DEAD_LETTERS, FILE_LOADS, QUARANTINE)
+    last_attempts = loads.groupBy("file_name").agg(F.max(F.struct("id", "batch_no", "failed_at")).alias("last"))
+    records = Ordering(lines.select("line_id", "file_name", "transaction_id"), ["file_name"], ["line_id"])
+    rejections = dead_letters.selectExpr("load_id AS id", "line_id AS record_no", "rejection_reason")
+    stored = sales.selectExpr("transaction_id", "amount AS stored_amount", "file_name AS loaded_from")
+    fate = f"""CASE
+        WHEN id IS NULL THEN 'not_taken'
+        WHEN rejection_reason IS NOT NULL THEN 'rejected'
+        WHEN failed_at IS NOT NULL THEN 'file_failed'
+        WHEN outcome IS NOT NULL THEN 'quarantined'
+        WHEN loaded_from = file_name THEN '{LOADED}'
+        ELSE '{ALREADY_LOADED}'
+    END AS fate"""
+    reason = "coalesce(rejection_reason, failed_at, outcome) AS reason"
+    return (
+        attach(records.scan(record_no=running_count()), last_attempts.select("file_name", "last.*"), ["file_name"])
+        .join(rejections, ["id", "record_no"], "left")
+        .join(held.selectExpr("batch_no", "raw_id AS record_no", "outcome"), ["batch_no", "record_no"], "left")
+        .join(stored, "transaction_id", "left")
+        .selectExpr("line_id", "file_name", "transaction_id", fate, reason, "stored_amount", "loaded_from")
+    )

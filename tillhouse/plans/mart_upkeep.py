@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -25,9 +26,9 @@ from tillhouse.plans.marts import (
     write_mart,
 )
 from tillhouse.session import run_together
-from tillhouse.sources.folders import literal_path, scratch_location
+from tillhouse.sources.folders import Folder, literal_path, scratch_location
 from tillhouse.sources.store import Store, read_tables
-from tillhouse.tables import PRODUCTS, SALES, STAR, Table
+from tillhouse.tables import CUSTOMERS, PRODUCTS, SALES, STAR, Table
 
 ABC_SNAPSHOTS = replace(ABC_ANALYSIS, name="abc_snapshots", figures=f"{ABC_ANALYSIS.figures}, previous_category string")
 MONTHLY_CITY_SALES = Table(
@@ -164,12 +165,17 @@ def export_sales_wide(
 ) -> DataFrame:
     """Export the star as one flat Parquet folder, partitioned by `sale_month`, and read it back.
 
-    With `month`, only that month is exported, and the folder's other months stay as they are.
+    With `month`, only that month is read and replaced, and the folder's other months stay as they are. A month
+    that has no sales any more leaves the export. Replaced months are kept in the hidden folder `_runs`.
     """
-    sales, customers, products = read_tables(spark, source, *STAR)
-    if month:
-        sales = sales.where(F.col("sale_date").between(month_of(F.lit(month)), F.last_day(F.lit(month))))
-    wide, target = wide_sales(sales, customers, products), target or scratch_location(spark)
-    writer = wide.hint("rebalance", "sale_month").write.partitionBy("sale_month")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
-    return spark.read.schema(wide.schema).parquet(literal_path(target)).select(*wide.columns)
+    store, export = Store(spark, source), Folder(spark, target or scratch_location(spark))
+    sales = store.read_month(SALES, month) if month else store.read(store.require(SALES))
+    wide, run = wide_sales(sales, *store.read_existing(CUSTOMERS, PRODUCTS)), f"_runs/{uuid.uuid4().hex}"
+    wide.hint("rebalance", "sale_month").write.partitionBy("sale_month").parquet(f"{export.uri}/{run}/new")
+
+    exported = f"sale_month={month.replace(day=1) if month else ''}"
+    for origin, destination in ((".", f"{run}/replaced"), (f"{run}/new", ".")):
+        for name in export.names(origin):
+            if name.startswith(exported):
+                export.move(f"{origin}/{name}", f"{destination}/{name}")
+    return spark.read.schema(wide.schema).parquet(literal_path(export.uri)).select(*wide.columns)

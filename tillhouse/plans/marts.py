@@ -20,7 +20,7 @@ from tillhouse.analytics.star import sales_totals
 from tillhouse.functions.columns import quoted
 from tillhouse.functions.money import total
 from tillhouse.session import run_together
-from tillhouse.sources.folders import Folder, literal_path, materialize
+from tillhouse.sources.folders import literal_path, materialize, scratch_scope
 from tillhouse.sources.store import Store, Transaction, read_tables
 from tillhouse.tables import CUSTOMERS, PRODUCTS, SALES, STAR, Table
 
@@ -157,9 +157,9 @@ def refresh_marts(spark: SparkSession, warehouse: str, load_date: date, mode: Wr
     """
     store = Store(spark, warehouse)
     sales, customers, products = store.read_existing(*STAR)
-    with Folder.temporary(spark) as scratch, store.transaction() as change:
+    with scratch_scope(spark), store.transaction() as change:
         # Three of the marts only need sums per product version, so they share one scan of the fact.
-        by_version = materialize(sales_totals(sales, "product_sk"), scratch)
+        by_version = materialize(sales_totals(sales, "product_sk"))
         figures = {
             ABC_ANALYSIS: partial(marts.abc_analysis, by_version, products),
             CATEGORY_SALES: partial(marts.category_sales, by_version, products),
@@ -212,8 +212,9 @@ def abc_analysis(
     spark: SparkSession, source: str, load_date: date = DEFAULT_LOAD_DATE, target: str | None = None
 ) -> DataFrame:
     """Store the ABC mart, which shows the few products that bring most of the revenue."""
-    rows = marts.abc_analysis(*read_tables(spark, source, SALES, PRODUCTS))
-    return write_mart(Store(spark, target), ABC_ANALYSIS, rows, load_date)
+    with scratch_scope(spark):
+        rows = marts.abc_analysis(*read_tables(spark, source, SALES, PRODUCTS))
+        return write_mart(Store(spark, target), ABC_ANALYSIS, rows, load_date)
 
 
 def category_sales(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -34,16 +34,19 @@ from tillhouse.operators.history import (
     state_runs,
     version_forms,
     with_closings,
+    with_corrections,
 )
 from tillhouse.operators.joins import attach, lookup
 from tillhouse.session import run_together
-from tillhouse.sources.folders import Folder, materialize
+from tillhouse.sources.folders import Folder, materialize, scratch_scope
 from tillhouse.sources.store import Store, Transaction
 from tillhouse.tables import CUSTOMERS, PRODUCTS, QUARANTINE, SALES, STAGING, WAREHOUSE, Table
 
 # What to do with a batch in which a sale is too late for its versions or has an amount out of range:
 # refuse the whole batch, or set those rows aside and load the rest.
 OnViolation = Literal["fail", "quarantine"]
+# Both dimensions with history for every attribute and with text compared exactly.
+STANDARD_DIMENSIONS = (CUSTOMER, PRODUCT)
 
 
 def create_warehouse(spark: SparkSession, location: str | None = None) -> Store:
@@ -55,7 +58,7 @@ def create_warehouse(spark: SparkSession, location: str | None = None) -> Store:
 class Batches:
     """Usable staged rows that are to be loaded batch by batch.
 
-    `rows` has `batch_no` and `superseded` next to the staging columns. `first_days` has each batch's
+    `rows` has `batch_no`, `file_name` and `superseded` next to the staging columns. `first_days` has each batch's
     earliest sale date, in load order. `known` has those of the transaction ids that the fact already has.
     Batch numbers order the dimensions' change logs, so they count up from the store's `next_revision`, and
     every number must get a commit of its own.
@@ -100,7 +103,14 @@ class PreparedLoad:
     and, if it refuses one, prepares the later ones again. `candidates` has the outcome of every row.
     """
 
-    def __init__(self, store: Store, batches: Batches, on_violation: OnViolation):
+    @staticmethod
+    def batches_at_once(dimensions: Sequence[Dimension], waiting: int) -> int:
+        """How many batches can be prepared together. One that overwrites attributes needs those before it stored."""
+        return 1 if any(dimension.overwritten for dimension in dimensions) else max(waiting, 1)
+
+    def __init__(self, store: Store, batches: Batches, on_violation: OnViolation, dimensions: Sequence[Dimension]):
+        if sorted(dimension.name for dimension in dimensions) != [CUSTOMER.name, PRODUCT.name]:
+            raise ValueError("a load needs one customer dimension and one product dimension")
         if on_violation not in get_args(OnViolation):
             raise ValueError(f"on_violation must be 'fail' or 'quarantine', not {on_violation!r}")
         self._store, self._batches = store, batches
@@ -108,8 +118,7 @@ class PreparedLoad:
             self._last_sale_id, *self._merges = run_together(
                 store.spark,
                 partial(store.last_key, SALES),
-                partial(self._merge, CUSTOMER, scratch),
-                partial(self._merge, PRODUCT, scratch),
+                *(partial(self._merge, dimension, scratch) for dimension in dimensions),
             )
             bound = reduce(lambda rows, merge: merge.bind(rows), self._merges, batches.rows)
             candidates = candidate_sales(bound, batches.known, self._last_sale_id, on_violation == "fail")
@@ -156,11 +165,16 @@ class PreparedLoad:
         rows = self._batches.rows.withColumn("batch_start", midnight(lookup(first_days, "batch_no")))
         last_key = self._store.last_key(table)
         runs = materialize(state_runs(dimension, rows, last_key), scratch)
-        # Closed versions that ended before the earliest sale can neither change nor match.
-        live = f"is_current OR end_date IS NULL OR end_date > DATE '{min(first_days.values())}'"
-        closings = materialize(with_closings(dimension, self._store.read(table).where(live), runs), scratch)
+        stored = self._store.read(table)
+        if not dimension.overwritten:
+            # Closed versions that ended before the earliest sale can neither change nor match.
+            stored = stored.where(f"is_current OR end_date IS NULL OR end_date > DATE '{min(first_days.values())}'")
+        closings = materialize(with_corrections(dimension, with_closings(dimension, stored, runs)), scratch)
         forms = version_forms(dimension, runs, closings)
-        changes = forms.where("seen_from IS NOT NULL").withColumnRenamed("seen_from", "revision")
+        changes = table.changes.conform(forms.where("seen_from IS NOT NULL").withColumnRenamed("seen_from", "revision"))
+        if dimension.overwritten:
+            corrected = closings.where("corrected AND closed_in IS NULL").selectExpr("*", "run.opened_in AS revision")
+            changes = changes.union(table.changes.conform(corrected))
         log, (lookup_day, matches) = run_together(
             self._store.spark,
             lambda: self._write_by_batch(table.changes, changes, F.col("revision")),
@@ -189,7 +203,8 @@ class PreparedLoad:
         entries = self.candidates.selectExpr("batch_no", "outcome AS kind", "sale_id AS key", "amount")
         for merge in self._merges:
             table = merge.dimension.table
-            opened = self._store.read_folders(table.changes, merge.log.values()).where("is_current")
+            changes = self._store.read_folders(table.changes, merge.log.values())
+            opened = changes.where(f"is_current AND {merge.dimension.surrogate} > {merge.last_key_before}")
             entries = entries.union(opened.selectExpr("revision", f"'{table.name}'", *table.key, "NULL"))
         totals = [F.count("*").alias("row_count"), F.sum("amount").alias("amount"), F.max("key").alias("last_key")]
         return entries.groupBy("batch_no", "kind").agg(*totals).collect()
@@ -207,7 +222,12 @@ class BatchResult:
     candidates: DataFrame
 
 
-def load_batch(store: Store, staged: DataFrame, on_violation: OnViolation = "fail") -> BatchResult:
+def load_batch(
+    store: Store,
+    staged: DataFrame,
+    on_violation: OnViolation = "fail",
+    dimensions: Sequence[Dimension] = STANDARD_DIMENSIONS,
+) -> BatchResult:
     """Merge one batch of staged rows into both dimensions and add its new sales to the fact.
 
     Rows with a null or without a positive price are left out. With "fail", one sale that breaks a
@@ -215,15 +235,16 @@ def load_batch(store: Store, staged: DataFrame, on_violation: OnViolation = "fai
     ones go to the quarantine table and the rest is committed. Loading a batch again doubles neither.
     """
     batch_no = store.next_revision
-    staged = staged.withColumn("batch_no", F.lit(batch_no))
+    staged = staged.withColumns({"batch_no": F.lit(batch_no), "file_name": F.lit(None).cast("string")})
     usable = staged.where(is_usable())
-    first_day, row_count = usable.agg(F.min("transaction_date"), F.count("*")).first()
-    batches = Batches(
-        rows=mark_superseded(usable, ["transaction_id"], "raw_id"),
-        first_days={batch_no: first_day or date.max},
-        known=known_transactions(store.read(SALES), usable, row_count),
-    )
-    load = PreparedLoad(store, batches, on_violation)
+    with scratch_scope(store.spark):
+        rows, (first_day,) = run_together(
+            store.spark,
+            partial(mark_superseded, usable, ["transaction_id"], "raw_id"),
+            usable.agg(F.min("transaction_date")).first,
+        )
+        batches = Batches(rows, {batch_no: first_day or date.max}, known_transactions(store.read(SALES), usable))
+        load = PreparedLoad(store, batches, on_violation, dimensions)
     figures = load.figures(batch_no)
     if figures.violations and on_violation == "fail":
         return BatchResult(False, figures, load.candidates)

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 # No result depends on these settings, so the jobs also run in a session that was made elsewhere.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -26,8 +25,6 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A file stream would otherwise start a task for every single file of a step, just to learn its size.
-    LISTING_TASKS: "64",
     # Recording the Python call site of every column expression dominates the planning time of a load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark describes the whole plan again after every stage, by default at great length.
@@ -48,5 +45,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run jobs that do not depend on each other at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

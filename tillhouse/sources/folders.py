@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A character that makes Spark take a path for a glob pattern.
 GLOB_CHARACTER = r"[*?\[\]{}\\]"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A folder seen through Hadoop's file system API, so with the same credentials as Spark."""
@@ -56,6 +59,13 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name} already exists")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder another path inside this folder, which must be free."""
+        target = self._path(self._folder, new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path(self._folder, name), target):
+            raise OSError(f"could not move {name} to {new_name} in {self.uri}")
+
     @classmethod
     @contextmanager
     def temporary(cls, spark: SparkSession) -> Iterator[str]:
@@ -85,13 +95,24 @@ def scratch_location(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, every scratch table that is made within it, however deep in the calls."""
+    with Folder.temporary(spark) as scratch:
+        outer = _scope.set(scratch)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table, under `scratch` if given, and read them back.
 
     Unlike a cache, the table survives the loss of executors, prunes columns and has a known size, from
     which Spark decides whether it is small enough to broadcast.
     """
-    spark = rows.sparkSession
+    spark, scratch = rows.sparkSession, scratch or _scope.get()
     path = f"{scratch}/{uuid.uuid4().hex}" if scratch else scratch_location(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))

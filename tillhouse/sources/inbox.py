@@ -1,91 +1,106 @@
-"""The folder in which sales files arrive: listing it, and filing away what has been dealt with."""
+"""The folder in which sales files arrive. Listing, reading and filing away all happen in tasks."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterable
-from urllib.parse import quote
+import logging
+import time
+from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.text import is_sales_file
-from tillhouse.sources.folders import Folder, literal_path
+from tillhouse.sources import file_access
+from tillhouse.sources.folders import Folder, materialize
+from tillhouse.sources.shipping import ship_library
 from tillhouse.tables import FAILED, SUCCESS
 
+log = logging.getLogger(__name__)
 
-class Inbox:
-    """An inbox folder. Finished files go to `processed` and `failed`, by default hidden folders in it.
+_LISTING = from_arrow_schema(file_access.LISTING, prefer_timestamp_ntz=True)
 
-    Listing and moving use Arrow's file systems: Spark's own listing passes over empty and hidden files,
-    which an inbox has to account for, and Hadoop's API cannot be reached from Python tasks.
-    """
+
+class Inbox:
+    """An inbox folder. Finished files go to `processed` and `failed`, by default hidden folders in it."""
 
     def __init__(self, spark: SparkSession, location: str, processed: str | None = None, failed: str | None = None):
         folder = Folder(spark, location)
         if not folder.exists():
             raise FileNotFoundError(f"inbox {location} not found")
+        ship_library(spark)
         self.spark = spark
         self.location = folder.uri
-        self._destinations = {
+        self.destinations = {
             SUCCESS: Folder(spark, processed).uri if processed else f"{folder.uri}/_processed",
             FAILED: Folder(spark, failed).uri if failed else f"{folder.uri}/_failed",
         }
 
-    def path(self, file_name: str = "") -> str:
-        """The folder or one file in it, as Spark's readers expect it."""
-        return literal_path(f"{self.location}/{file_name}")
-
-    def files(self) -> DataFrame:
-        """`file_name`, `size` and `modified_at` (in UTC) of the files that are in the inbox now."""
-        file_system, path = fs.FileSystem.from_uri(_arrow_uri(self.location))
-        found = [entry for entry in file_system.get_file_info(fs.FileSelector(path)) if entry.is_file]
-        listing = {
-            "file_name": pa.array([entry.base_name for entry in found], pa.string()),
-            "size": pa.array([entry.size for entry in found], pa.int64()),
-            "modified_at": pa.array([entry.mtime_ns // 1000 for entry in found], pa.timestamp("us")),
-        }
-        schema = "file_name string, size bigint, modified_at timestamp_ntz"
-        return self.spark.createDataFrame(pa.table(listing), schema)
+    def files(self, scratch: str | None = None) -> DataFrame:
+        """A table of the files that are in the inbox now: `file_name`, `size` and `modified_at` in UTC."""
+        location = self.location
+        listing = self.spark.range(0, 1, 1, 1).mapInArrow(lambda _: file_access.list_files(location), _LISTING)
+        return materialize(listing, scratch)
+
+    def watch(self) -> DataFrame:
+        """A stream in which each step has the rows of `files`. Its consumer moves away what it has dealt with."""
+        source = _waiting_files_source()
+        self.spark.dataSource.register(source)
+        return self.spark.readStream.format(source.name()).option("inbox", self.location).load()
+
+    def read(self, ranges: DataFrame, tasks: int) -> DataFrame:
+        """`file_access.PIECES` for byte ranges given by `file_name`, `start` and `stop`, which is null at the end."""
+        spread = ranges.select("file_name", "start", "stop").repartition(tasks)
+        read = partial(file_access.read_pieces, folder=self.location)
+        return spread.mapInArrow(read, from_arrow_schema(file_access.PIECES))
+
+    def route(self, outcomes: DataFrame) -> None:
+        """Move the files given by `file_name` and `status` to the folder for that status.
+
+        A file that is gone is passed over, and one that cannot be moved stays for the next time. No file is
+        ever replaced: one that arrives under the name of an earlier one gets a suffix.
+        """
+        move = partial(file_access.move_files, folder=self.location, destinations=self.destinations)
+        finished = outcomes.select("file_name", "status").dropna()
+        spread = finished.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
+        if stuck := spread.mapInArrow(move, finished.schema).count():
+            log.warning("%d finished files could not be moved out of %s", stuck, self.location)
 
-    def sales_files(self) -> DataFrame:
-        """Those of `files` that are named like sales exports."""
-        return self.files().where(is_sales_file(F.col("file_name")))
 
-    def route(self, outcomes: Iterable[tuple[str, str]]) -> None:
-        """Move files, given by name and status, to the folder for that status.
+def _waiting_files_source() -> type[DataSource]:
+    """The source behind `Inbox.watch`.
 
-        A file that is no longer in the inbox is passed over, so routing can be repeated. No file is ever
-        replaced: one that arrives under the name of an earlier one gets a suffix.
-        """
-        self._mover()(outcomes)
-
-    def route_in_tasks(self, outcomes: DataFrame) -> None:
-        """`route` for very many files, given by the columns `file_name` and `status`."""
-        tasks = self.spark.sparkContext.defaultParallelism
-        outcomes.select("file_name", "status").repartition(tasks, "file_name").foreachPartition(self._mover())
-
-    def _mover(self) -> Callable[[Iterable[tuple[str, str]]], None]:
-        """The routing as a closure, which executors can run without having this library installed."""
-        inbox = _arrow_uri(self.location)
-        destinations = {status: _arrow_uri(uri) for status, uri in self._destinations.items()}
-
-        def move(outcomes: Iterable[tuple[str, str]]) -> None:
-            file_system, source = fs.FileSystem.from_uri(inbox)
-            folders = {status: fs.FileSystem.from_uri(uri)[1] for status, uri in destinations.items()}
-            for folder in folders.values():
-                file_system.create_dir(folder)
-            for name, status in outcomes:
-                origin, target = file_system.get_file_info([f"{source}/{name}", f"{folders[status]}/{name}"])
-                if origin.is_file:
-                    suffix = "" if target.type == fs.FileType.NotFound else f".{uuid.uuid4().hex}"
-                    file_system.move(origin.path, target.path + suffix)
-
-        return move
-
-
-def _arrow_uri(hadoop_uri: str) -> str:
-    scheme, _, rest = hadoop_uri.partition(":")
-    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+    Spark's file source takes files by their times, never takes a name twice, and stops at one bad name. The
+    classes are local so that they are pickled whole: the process that plans a stream lacks the shipped library.
+    """
+
+    class Poller(DataSourceStreamReader):
+        """An offset is only the time of a look at the inbox; how far the loads have got is in the ledger."""
+
+        def __init__(self, location: str):
+            self.location = location
+
+        def initialOffset(self) -> dict:
+            return {"polled_at": 0}
+
+        def latestOffset(self) -> dict:
+            return {"polled_at": time.time_ns()}
+
+        def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+            return [InputPartition(self.location)]
+
+        def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+            from tillhouse.sources.file_access import list_files
+
+            return list_files(partition.value)
+
+    class WaitingFiles(DataSource):
+        def schema(self) -> StructType:
+            return _LISTING
+
+        def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+            return Poller(self.options["inbox"])
+
+    return WaitingFiles

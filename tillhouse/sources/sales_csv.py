@@ -1,8 +1,4 @@
-"""What makes a sales CSV file readable, and how its header binds fields to the sales columns.
-
-`exports` reads large files and `small_files` very many small ones. Both judge each file by these rules,
-so that a broken one stops no other.
-"""
+"""What makes a sales CSV file readable, and how its header binds fields to the sales columns."""
 
 from __future__ import annotations
 
@@ -11,12 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import column_name, is_sales_file
+from tillhouse.functions.text import column_name
+from tillhouse.sources.file_access import NOT_FOUND, NOT_PROCESSED
 from tillhouse.tables import SALES_COLUMNS
 
 OK, SKIPPED = "ok", "skipped"
 UNREADABLE, EMPTY, CORRUPTED, WRONG_COLUMNS = "unreadable", "empty", "corrupted", "wrong_columns"
 PROBLEMS = {
+    NOT_FOUND: "the file was not found",
+    NOT_PROCESSED: "the file could not be read",
     UNREADABLE: "the file is not valid UTF-8",
     EMPTY: "the file is empty",
     CORRUPTED: "the file is corrupted: a quote never closes or a record is longer than the header",
@@ -26,10 +25,10 @@ PROBLEMS = {
 
 @dataclass(frozen=True)
 class Delivery:
-    """What was found in a set of files.
+    """What was found in a set of sales files.
 
-    `findings` has `file_name`, `outcome` and, if that is `OK`, the number of `data_rows`; empty files may
-    lack a row. `lines` has the data records of the files that are OK: `file_name`, `line_id` (the record's
+    `findings` has each file's `file_name` and `outcome`, the number of `data_rows` if that is `OK`, and any
+    `read_error`. `lines` has the data records of the files that are OK: `file_name`, `line_id` (the record's
     number in its file, from 1) and the twelve sales columns as received.
     """
 
@@ -37,9 +36,8 @@ class Delivery:
     lines: DataFrame
 
     def outcomes(self, listing: DataFrame) -> DataFrame:
-        """Add `outcome` and `data_rows` to a listing of the files that were read, empty and misnamed ones too."""
-        outcome = F.when(is_sales_file(F.col("file_name")), F.coalesce("outcome", F.lit(EMPTY))).otherwise(SKIPPED)
-        return listing.join(self.findings, "file_name", "left").withColumn("outcome", outcome)
+        """Add the findings to a listing of the files; the misnamed ones were `SKIPPED`."""
+        return listing.join(self.findings, "file_name", "left").fillna({"outcome": SKIPPED})
 
     def union(self, other: Delivery) -> Delivery:
         return Delivery(self.findings.unionByName(other.findings), self.lines.unionByName(other.lines))
@@ -52,6 +50,15 @@ def header_layout(header: Column) -> Column:
     return F.when(F.sort_array(names) == F.lit(sorted(SALES_COLUMNS)), positions)
 
 
-def file_outcome(decodable: Column, corrupted: Column, layout: Column) -> Column:
-    """The verdict on a file that is not empty."""
-    return F.when(~decodable, UNREADABLE).when(corrupted, CORRUPTED).when(layout.isNull(), WRONG_COLUMNS).otherwise(OK)
+def file_outcome() -> Column:
+    """The verdict on a file, from a row with the figures that `sales_files` gathers about it."""
+    return F.expr(
+        f"""CASE
+            WHEN failure IS NOT NULL THEN failure
+            WHEN NOT decodable THEN '{UNREADABLE}'
+            WHEN record_count = 0 THEN '{EMPTY}'
+            WHEN unclosed OR widest > first_width THEN '{CORRUPTED}'
+            WHEN NOT has_layout THEN '{WRONG_COLUMNS}'
+            ELSE '{OK}'
+        END"""
+    )

@@ -16,6 +16,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import date
 from functools import partial
 from typing import Any
 from urllib.parse import unquote
@@ -31,6 +32,7 @@ from tillhouse.tables import Table
 MAX_PIECES = 64
 
 _PARTITION = "part"
+_MONTH = "month"
 _ADDED = "added-"
 _FIRST_REVISION = "first_revision"
 
@@ -93,6 +95,17 @@ class Store:
         changed = self.read(table.changes).groupBy(*table.key).agg(newest).select("row.*")
         return replace_by_key(rows, changed, table.key)
 
+    def read_month(self, table: Table, day: date) -> DataFrame:
+        """The rows of one month of a table that is laid out by months. Other months' files are not opened."""
+        first_day, folders = day.replace(day=1), []
+        for piece in self.pieces(self.require(table)).values():
+            months = [name for name in Folder(self.spark, piece).names() if name.startswith(f"{_MONTH}=")]
+            # A plain file that the store has adopted has no such subfolders.
+            folders += [f"{piece}/{name}" for name in months if name == f"{_MONTH}={first_day}"] if months else [piece]
+        return self.read_folders(table, folders).where(
+            f"{table.months_of} BETWEEN DATE '{first_day}' AND last_day(DATE '{first_day}')"
+        )
+
     def read_existing(self, *tables: Table) -> list[DataFrame]:
         """Several tables as of the same commit; an absent one is an error."""
         return [self.read(self.require(table)) for table in tables]
@@ -106,7 +119,8 @@ class Store:
     def read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
         """Pieces of a table, published or not."""
         paths = [literal_path(folder) for folder in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(self.spark)
+        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", bool(table.months_of))
+        return reader.parquet(*paths) if paths else table.empty(self.spark)
 
     def last_key(self, table: Table) -> int:
         """A number that no surrogate key of the table exceeds. Loads record it to spare the scan."""
@@ -120,20 +134,14 @@ class Store:
 
     def write(self, table: Table, rows: DataFrame) -> str:
         """Write rows to a new, still invisible folder."""
-        folder = self._new_folder(table)
-        table.conform(rows).write.parquet(folder)
-        return folder
+        return self._write(table, table.conform(rows), {}, gather=bool(table.months_of))
 
     def write_split(self, table: Table, rows: DataFrame, label: Column, gather: bool = False) -> dict[str, str]:
         """Write rows, in one job, to a new and still invisible folder for each value of `label`.
 
         If every task holds rows of many labels, `gather` them first, or each would write many small files.
         """
-        folder = self._new_folder(table)
-        labelled = table.conform(rows).withColumn(_PARTITION, label.cast("string"))
-        if gather:
-            labelled = labelled.hint("rebalance", _PARTITION)
-        labelled.write.partitionBy(_PARTITION).parquet(folder)
+        folder = self._write(table, table.conform(rows), {_PARTITION: label.cast("string")}, gather)
         written = [name for name in Folder(self.spark, folder).names() if name.startswith(f"{_PARTITION}=")]
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in written}
 
@@ -183,8 +191,8 @@ class Store:
         for table in self._tables():
             added = {label: folder for label, folder in self.pieces(table).items() if label.startswith(_ADDED)}
             if len(added) > MAX_PIECES and not table.partition:
-                packed = self._new_folder(table)
-                self.spark.read.parquet(*map(literal_path, added.values()), mergeSchema=True).write.parquet(packed)
+                reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+                packed = self._write(table, reader.parquet(*map(literal_path, added.values())), {}, gather=False)
                 with self.transaction() as change:
                     change.exchange(table, added, packed)
 
@@ -219,8 +227,13 @@ class Store:
         declared = self._state["schemas"][name]
         return Table(name, declared["schema"], tuple(declared["key"]), declared["partition"])
 
-    def _new_folder(self, table: Table) -> str:
-        return f"{self.location}/{table.name}/{uuid.uuid4().hex}"
+    def _write(self, table: Table, rows: DataFrame, subfolders: dict[str, Column], gather: bool) -> str:
+        folder = f"{self.location}/{table.name}/{uuid.uuid4().hex}"
+        if table.months_of:
+            subfolders = {**subfolders, _MONTH: F.trunc(table.months_of, "month")}
+        rows = rows.withColumns(subfolders)
+        (rows.hint("rebalance", *subfolders) if gather else rows).write.partitionBy(*subfolders).parquet(folder)
+        return folder
 
 
 class Transaction:

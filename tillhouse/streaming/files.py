@@ -1,104 +1,53 @@
 """The file loads as streams that watch an inbox.
 
-A stream may have to read a step's files again after a stop, so it does not move them itself. Given an
-`archive` folder outside the inbox, Spark moves a step's files there when the next step begins.
+Each step takes whatever is waiting, by the rules of the batch load, and moves it out of the inbox. So no step
+lists or reads a finished file. The ledger row in a file's commit keeps a replayed step from counting twice.
+For `every`, see `commits.start`.
 """
 
 from __future__ import annotations
 
-from contextlib import suppress
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.file_load import LoadOptions, in_groups, load_group, load_named, unfinished
-from tillhouse.plans.inbox_load import stage_delivery
+from tillhouse.plans.file_load import LoadOptions, load_listed
+from tillhouse.plans.inbox_load import ingest_listed
 from tillhouse.plans.star_load import create_warehouse
-from tillhouse.sources.exports import ScanAbandoned, read_scanned, scan_exports
-from tillhouse.sources.folders import GLOB_CHARACTER, Folder, materialize
+from tillhouse.sources.folders import Folder, materialize
 from tillhouse.sources.inbox import Inbox
-from tillhouse.sources.small_files import read_small_files, scan_small_files
-from tillhouse.sources.store import Store, Transaction
-from tillhouse.streaming.commits import start, start_committing
+from tillhouse.sources.store import Store
+from tillhouse.streaming.commits import start
 
 
 def stream_sales_files(
-    spark: SparkSession,
-    inbox: str,
-    warehouse: str,
-    options: LoadOptions = LoadOptions(),
-    every: str | None = None,
-    archive: str | None = None,
+    spark: SparkSession, inbox: str, warehouse: str, options: LoadOptions = LoadOptions(), every: str | None = None
 ) -> StreamingQuery:
-    """Run the main load on sales files as they arrive.
-
-    The files of one step are loaded in name order, each as its own batch with its own commit. The ledger
-    row in that commit keeps a replayed step, or a file that is delivered again, from counting twice.
-    """
-    folder = Inbox(spark, inbox)
-
-    def load_scanned(store: Store, scanned: DataFrame, waiting: DataFrame) -> None:
-        with Folder.temporary(spark) as scratch:
-            delivery = read_scanned(folder, scanned, scratch)
-            arrived = waiting.join(delivery.findings, "file_name", "left_semi").union(_without_bytes(waiting))
-            if names := sorted(file.file_name for file in arrived.collect()):
-                load_group(store, delivery, names, options, scratch)
+    """Run the main load on sales files as they arrive: the waiting ones in name order, each with its own commit."""
+    return _watch(spark, inbox, warehouse, load_listed, options, every)
 
-    def load_step(scanned: DataFrame, _number: int) -> None:
-        store, present = Store(spark, warehouse), folder.sales_files()
-        waiting = unfinished(present, store)
-        if not _may_repeat_files(folder, present):
-            with suppress(ScanAbandoned):
-                load_scanned(store, scanned, waiting)
-                return
-        # The step's own rows are of no use, so it only serves as the signal to load whatever is waiting.
-        for names in in_groups((file.file_name for file in waiting.collect()), options):
-            load_named(store, folder, names, options)
 
-    create_warehouse(spark, warehouse)
-    arriving = scan_exports(_reader(spark, options.files_per_group, archive), folder.path())
-    return start(arriving, warehouse, "sales_files", load_step, every=every)
+def stream_inbox_files(
+    spark: SparkSession, inbox: str, warehouse: str, options: LoadOptions = LoadOptions(), every: str | None = None
+) -> StreamingQuery:
+    """Stage small sales files as they arrive; each step commits its staged rows, dead letters and ledger."""
+    return _watch(spark, inbox, warehouse, ingest_listed, options, every)
 
 
-def stream_inbox_files(
+def _watch(
     spark: SparkSession,
     inbox: str,
     warehouse: str,
-    options: LoadOptions = LoadOptions(),
-    every: str | None = None,
-    archive: str | None = None,
-    files_per_step: int = 10_000,
+    take: Callable[[Store, Inbox, DataFrame, LoadOptions], None],
+    options: LoadOptions,
+    every: str | None,
 ) -> StreamingQuery:
-    """Stage small sales files as they arrive; each step commits its staged rows, dead letters and ledger."""
-    folder = Inbox(spark, inbox)
+    folder = Inbox(spark, inbox, options.processed, options.failed)
 
-    def stage_step(change: Transaction, scanned: DataFrame, scratch: str) -> None:
-        present = folder.sales_files()
-        if _may_repeat_files(folder, present):
-            scanned = scanned.dropDuplicates(["file_name"])
-        arrived = scanned.where("size > 0").unionByName(_without_bytes(present), allowMissingColumns=True)
-        new = arrived.join(unfinished(present, change.store), "file_name", "left_semi")
-        new = materialize(new.coalesce(spark.sparkContext.defaultParallelism), scratch)
-        listing = new.drop("content")
-        stage_delivery(change, read_small_files(folder, listing, new, scratch), listing, options, scratch)
+    def step(waiting: DataFrame, _number: int) -> None:
+        with Folder.temporary(spark) as scratch:
+            take(Store(spark, warehouse), folder, materialize(waiting, scratch), options)
 
     create_warehouse(spark, warehouse)
-    arriving = scan_small_files(_reader(spark, files_per_step, archive), folder)
-    return start_committing(arriving, warehouse, "inbox_files", stage_step, every=every)
-
-
-def _reader(spark: SparkSession, files_per_step: int, archive: str | None) -> DataStreamReader:
-    # By default Spark passes over a file that is dated more than a week before the newest one it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_step, maxFileAge="36500d")
-    return reader.options(cleanSource="archive", sourceArchiveDir=archive) if archive else reader
-
-
-def _without_bytes(files: DataFrame) -> DataFrame:
-    """Files without a single byte give a stream no rows, yet they belong in the ledger."""
-    return files.where("size = 0")
-
-
-def _may_repeat_files(inbox: Inbox, files: DataFrame) -> bool:
-    """Spark's file stream reads all files of a step once more for each path that looks like a pattern."""
-    return not files.where(F.concat(F.lit(inbox.location), "file_name").rlike(GLOB_CHARACTER)).isEmpty()
+    return start(folder.watch(), warehouse, take.__name__, step, every=every)

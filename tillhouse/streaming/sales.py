@@ -7,6 +7,7 @@ before the shuffle. Joins run inside each step, where Spark can split hot keys.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -19,15 +20,14 @@ from tillhouse.analytics.marts import retention_percentage
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import line_amount, or_zero
 from tillhouse.operators.asof import match_versions
-from tillhouse.operators.facts import known_transactions
 from tillhouse.operators.history import CUSTOMER, PRODUCT, RECENCY, is_complete, is_usable
 from tillhouse.operators.joins import attach
 from tillhouse.operators.ordered import Ordering, previous, running_count
 from tillhouse.operators.quality import MIN_PRICE, QUANTITY_RANGE
 from tillhouse.operators.upkeep import current_versions
-from tillhouse.sources.folders import materialize
+from tillhouse.sources.folders import Folder, materialize
 from tillhouse.sources.store import Store, Transaction
-from tillhouse.streaming.commits import start_committing
+from tillhouse.streaming.commits import start_committing, watch_table
 from tillhouse.tables import Table
 
 NEW_TRANSACTIONS = Table(
@@ -36,6 +36,7 @@ NEW_TRANSACTIONS = Table(
     "price decimal(10,2), quantity int",
     key=("transaction_id",),
 )
+_LOADED_IDS = Table("loaded_transactions", "transaction_id string")
 ENRICHED_SALES = Table(
     "enriched_sales",
     "raw_id bigint, transaction_id string, customer_matches bigint, customer_sk bigint, city string, "
@@ -94,13 +95,23 @@ def first_deliveries(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
 def stream_new_transactions(
     staged: DataFrame, sales: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each complete transaction to `NEW_TRANSACTIONS` once, unless the fact `sales` has it."""
+    """Append each complete transaction to `NEW_TRANSACTIONS` once, unless the fact `sales` had it at the first start.
 
-    def append_new(change: Transaction, batch: DataFrame, scratch: str) -> None:
-        batch = materialize(batch, scratch)
-        change.append(NEW_TRANSACTIONS, batch.join(known_transactions(sales, batch), "transaction_id", "left_anti"))
+    The fact is read only then. Its ids enter the stream's state with the first step, as deliveries without a
+    `raw_id`, which sort before all others. Later steps and restarts never touch the fact.
+    """
 
-    firsts = first_deliveries(staged.where(is_complete()), NEW_TRANSACTIONS.columns[2:])
+    def append_new(change: Transaction, batch: DataFrame, _scratch: str) -> None:
+        change.append(NEW_TRANSACTIONS, batch)
+
+    seed = Folder(staged.sparkSession, f"{target}/_streams/{_LOADED_IDS.name}")
+    if not seed.exists("ids"):
+        draft = uuid.uuid4().hex
+        _LOADED_IDS.conform(sales).write.parquet(f"{seed.uri}/{draft}")
+        seed.move(draft, "ids")
+    loaded = watch_table(staged.sparkSession, f"{seed.uri}/ids", _LOADED_IDS)
+    deliveries = staged.where(is_complete()).unionByName(loaded, allowMissingColumns=True)
+    firsts = first_deliveries(deliveries, NEW_TRANSACTIONS.columns[2:]).where("raw_id IS NOT NULL")
     return start_committing(firsts, target, NEW_TRANSACTIONS.name, append_new, "update", every)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import pyarrow as pa
@@ -13,12 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL, its key and the SQL expression it is partitioned by."""
+    """A table's name, its columns as DDL, its key and the SQL expression it is partitioned by.
+
+    Partitions are replaced whole. A table that grows by appending names a date column in `months_of` instead,
+    and every piece of it then has a subfolder for each month.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition: str | None = None
+    months_of: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -74,6 +79,7 @@ SUCCESS = "success"
 FAILED = "failed"
 
 RAW_SALES = Table("raw_sales", f"line_id bigint, file_name string, {SALES_AS_TEXT}", key=("line_id",))
+SALES_DELIVERIES = Table("sales_deliveries", f"delivered_on date, {RAW_SALES.schema}", key=("line_id",))
 INBOX_FILES = Table(
     "inbox_files", "file_name string, modified_at timestamp_ntz, file_bytes binary", key=("file_name",)
 )
@@ -92,10 +98,10 @@ INBOX_STAGING = Table(
 )
 DEAD_LETTERS = Table(
     "failed_sales",
-    f"raw_id bigint, {SALES_AS_TEXT}, rejection_reason string, file_name string, line_id bigint",
+    f"raw_id bigint, {SALES_AS_TEXT}, rejection_reason string, file_name string, line_id bigint, load_id bigint",
     key=("raw_id",),
 )
-QUARANTINE = Table("quarantined_sales", f"batch_no bigint, {STAGING.schema}, outcome string")
+QUARANTINE = Table("quarantined_sales", f"batch_no bigint, {STAGING.schema}, outcome string, file_name string")
 
 _VALIDITY = "start_date timestamp_ntz, end_date timestamp_ntz, is_current boolean"
 CUSTOMERS = Table(
@@ -113,7 +119,10 @@ SALES = Table(
     "sale_id bigint, transaction_id string, customer_sk bigint, product_sk bigint, sale_date date, "
     "amount decimal(10,2), quantity int, loaded_at timestamp_ntz",
     key=("sale_id",),
+    months_of="sale_date",
 )
+# The fact with the file that each sale came from, if it came from one. Plain readers pass over that column.
+TRACED_SALES = replace(SALES, schema=f"{SALES.schema}, file_name string")
 
 LEDGER = Table(
     "etl_stats",
@@ -125,9 +134,19 @@ FILE_LOADS = Table(
     "file_loads",
     f"{LEDGER.schema}, failed_at string, rows_read bigint, rows_rejected bigint, rows_staged bigint, "
     "staged_value decimal(38,2), sales_added bigint, customer_versions_added bigint, "
-    "product_versions_added bigint, batch_no bigint",
+    "product_versions_added bigint, batch_no bigint, revenue_added decimal(38,2), rows_skipped bigint, "
+    "rows_bad_amount bigint, rows_no_version bigint, rows_many_versions bigint, size bigint, modified_at timestamp_ntz",
     key=("id",),
 )
+# One row for every validation of the staging table or of a file, with a result for each rule.
+VALIDATIONS = Table(
+    "validation_runs",
+    "run_no bigint, run_name string, run_at timestamp_ntz, source string, scope string, results "
+    "array<struct<rule_name:string,checked:bigint,unexpected:bigint,unexpected_percent:double,success:boolean>>",
+    key=("run_no",),
+)
+# What a load writes about a file. The one folder is published as a piece of the ledger and of both tables above.
+FILE_RECORDS = replace(FILE_LOADS, schema=f"{FILE_LOADS.schema}, {VALIDATIONS.schema}")
 
 STAR = (SALES, CUSTOMERS, PRODUCTS)
-WAREHOUSE = (STAGING, DEAD_LETTERS, QUARANTINE, CUSTOMERS, PRODUCTS, SALES, LEDGER, FILE_LOADS)
+WAREHOUSE = (STAGING, DEAD_LETTERS, QUARANTINE, CUSTOMERS, PRODUCTS, SALES, LEDGER, FILE_LOADS, VALIDATIONS)
