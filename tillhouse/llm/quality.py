@@ -1,6 +1,6 @@
 """Text quality by a hashed n-gram likelihood ratio and by plain counts, in Spark SQL functions alone.
 
-Tokens, which are words and runs of punctuation, are hashed singly and in pairs into a fixed number of buckets.
+Words, pairs of words and runs of punctuation are the n-grams; they are hashed into a fixed number of buckets.
 Trusted texts and the raw corpus each give a multinomial over those buckets, and a text scores the mean log
 ratio of its n-grams under the two. See Xie et al., "Data Selection for Language Models via Importance
 Resampling" (2023); here a threshold replaces the sampling.
@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import spare_name, whole_text, with_fields
 
-WORD = r"[^\x20\x09-\x0D]+"
-TOKEN = r"[^\x00-\x2F:-@\[-`{-~]+|\p{Punct}+"
+PUNCTUATION = r"\p{Punct}+"
 SYMBOLS = r"[#*$%&|<>]+"
 BUCKETS = 1 << 16
 # Both multinomials are mixed with a uniform one, so that a rarely seen bucket counts neither for nor against.
@@ -48,7 +47,7 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -
     counts = (
         sides[0]
         .union(sides[1])
-        .select("trusted", F.explode(_ngrams()).alias("ngram"))
+        .select("trusted", F.explode(_let(_hashed(_words()), _ngrams)).alias("ngram"))
         .groupBy(F.pmod("ngram", buckets))
         .agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
         .collect()
@@ -77,8 +76,10 @@ def judge_quality(documents: DataFrame, log_ratios: list[float], rules: QualityR
         total = F.aggregate(ngrams, F.lit(0.0), lambda so_far, ngram: so_far + table[F.pmod(ngram, len(log_ratios))])
         return total / F.greatest(F.size(ngrams), F.lit(1))
 
-    quality_score = _let(_ngrams(), score).alias("quality_score")
-    measured = _let(_matches(WORD), lambda words: F.struct(*_counts(words), quality_score))
+    def figures(words: Column, hashes: Column) -> Column:
+        return F.struct(*_counts(words, hashes), _let(_ngrams(hashes), score).alias("quality_score"))
+
+    measured = _let(_words(), lambda words: _let(_hashed(words), lambda hashes: figures(words, hashes)))
     # Spark would copy the whole expression into a later filter on `kept`, but never does so across a generator.
     holder = spare_name(documents, "_figures")
     judged = with_fields(documents.withColumn(holder, F.explode(F.array(measured))), F.col(holder)).drop(holder)
@@ -92,23 +93,25 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _matches(pattern: str) -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(pattern), 0)
+def _words() -> Column:
+    """The runs between ASCII white space. Splitting at one plain character is much faster than matching them."""
+    return F.array_remove(F.split(F.regexp_replace(whole_text(), r"[\t-\r]", " "), " "), "")
 
 
-def _ngrams() -> Column:
-    return _let(_hashed(_matches(TOKEN)), lambda unigrams: F.concat(unigrams, _doubled(unigrams, 1)))
+def _ngrams(word_hashes: Column) -> Column:
+    marks = _hashed(F.regexp_extract_all(whole_text(), F.lit(PUNCTUATION), 0))
+    return F.concat(word_hashes, _doubled(word_hashes, 1), marks)
 
 
-def _counts(words: Column) -> list[Column]:
-    text, windows = whole_text(), _hashed(words)
+def _counts(words: Column, word_hashes: Column) -> list[Column]:
+    text, windows = whole_text(), word_hashes
     for gap in (1, 2, 4):
         windows = _doubled(windows, gap)
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS, "")),
-        "n_dup_lines": _let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _surplus),
+        "n_dup_lines": _let(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")), _surplus),
         "n_repeat_words": _let(windows, _words_in_repeats),
     }
     return [count.cast("long").alias(name) for name, count in counts.items()]
