@@ -198,8 +198,10 @@ def test_each_dimension_compares_and_keeps_history_as_the_caller_chose(spark, tm
     warehouse, options = str(tmp_path / "warehouse"), LoadOptions(dimensions=[customers, PRODUCT])
     loads = load_files(spark, fill_inbox(tmp_path / "inbox", files), warehouse, options)
 
-    assert tuples_of(loads, "id", "customer_versions_added", "product_versions_added") == [(1, 1, 1), (2, 0, 1), (3, 1, 0)]
-    assert tuples_of(lineage.all_versions(spark, warehouse), "dimension", "version_no", "name", "city", "sale_count") == [
+    added = tuples_of(loads, "id", "customer_versions_added", "product_versions_added")
+    assert added == [(1, 1, 1), (2, 0, 1), (3, 1, 0)]
+    versions = lineage.all_versions(spark, warehouse)
+    assert tuples_of(versions, "dimension", "version_no", "name", "city", "sale_count") == [
         ("customer", 1, "Ida", "Malmö", 2),
         ("customer", 2, "Ida", "Kiel", 1),
         ("product", 1, "Kettle", None, 1),

@@ -49,7 +49,8 @@ def test_awkward_and_random_files_are_read_by_the_rules(spark, tmp_path, awkward
     noise = ("".join(dice.choices(pieces, k=dice.randrange(25))).encode() for _ in range(150))
     fill_inbox(tmp_path, {f"raw_sales_noise_{number}.csv": csv_bytes([]) + text for number, text in enumerate(noise)})
     late_header = b"\xef\xbb\xbf" + b"\r\n\n" * 100 + csv_bytes([line("a", city="two\nlines")]).rstrip() + b"\r"
-    fill_inbox(tmp_path, {"raw_sales_late_header.csv": late_header, "raw_sales_wide.csv": csv_bytes([]) + b"," * 30_000})
+    wide = csv_bytes([]) + b"," * 30_000
+    fill_inbox(tmp_path, {"raw_sales_late_header.csv": late_header, "raw_sales_wide.csv": wide})
     assert_read_like_the_serial_reader(spark, inbox_from(awkward, tmp_path))
 
 

@@ -162,7 +162,8 @@ def test_the_forecast_is_held_against_the_units_really_sold(spark, request, tabl
         FROM sold, range(1, 29) AS days(ahead) GROUP BY ALL HAVING bool_or(sale_date <= cutoff)
     """
     source = request.getfixturevalue(tables)
-    assert_same_rows(learning.forecast_category_demand(spark, source).drop("forecast_units"), sql_rows(expected, source))
+    days = learning.forecast_category_demand(spark, source)
+    assert_same_rows(days.drop("forecast_units"), sql_rows(expected, source))
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import attach
-from tillhouse.sources.folders import materialize
+from tillhouse.sources.folders import Folder, materialize
 
 LIMIT = 10.0
 # Three passes leave a cell 0.001 wide, inside which a straight line finds the zero to about 1e-7.
@@ -25,18 +25,19 @@ def fit_elasticities(versions: DataFrame) -> DataFrame:
 
     `elasticity` is null if no product of the category both sold and had two prices.
     """
-    versions = materialize(versions.select("category", "product_id", "price", "days", "units"))
-    evidence = materialize(_evidence(versions))
-    bracketed = evidence.withColumns({"low": F.lit(-LIMIT), "high": F.lit(LIMIT)})
-    for _ in range(PASSES):
-        brackets = materialize(_narrow(bracketed))
-        bracketed = attach(evidence, brackets, ["category"], "inner")
-    sizes = versions.groupBy("category").agg(
-        F.count("*").alias("version_count"),
-        F.count_distinct("product_id").alias("product_count"),
-        F.sum("units").alias("total_units"),
-    )
-    return sizes.join(brackets.select("category", "elasticity"), "category", "left")
+    with Folder.temporary(versions.sparkSession) as scratch:
+        versions = materialize(versions.select("category", "product_id", "price", "days", "units"), scratch)
+        evidence = materialize(_evidence(versions), scratch)
+        bracketed = evidence.withColumns({"low": F.lit(-LIMIT), "high": F.lit(LIMIT)})
+        for _ in range(PASSES):
+            brackets = materialize(_narrow(bracketed), scratch)
+            bracketed = attach(evidence, brackets, ["category"], "inner")
+        sizes = versions.groupBy("category").agg(
+            F.count("*").alias("version_count"),
+            F.count_distinct("product_id").alias("product_count"),
+            F.sum("units").alias("total_units"),
+        )
+        return materialize(sizes.join(brackets.select("category", "elasticity"), "category", "left"))
 
 
 def _evidence(versions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.folders import materialize
+from tillhouse.sources.folders import Folder, materialize
 from tillhouse.tables import Table
 
 COEFFICIENTS = Table("repeat_purchase_model", "term string, coefficient double", key=("term",))
@@ -67,10 +67,12 @@ def train(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
         {"features": [0.0] * len(features), "label": 1.0},
         {"features": [a_year_ago.get(name, 0.0) for name in features], "label": 0.0},
     ]
-    examples = materialize(examples.union(Table("prior", "features array<double>, label double").of(spark, prior)))
+    examples = examples.union(Table("prior", "features array<double>, label double").of(spark, prior))
     # With so few features, reweighted least squares needs far fewer passes over the data than a gradient method.
     regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-3)
-    fitted = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+    with Folder.temporary(spark) as scratch:
+        stored = materialize(examples, scratch)
+        fitted = regression.fit(stored.withColumn("features", array_to_vector(F.col("features"))))
     terms = {INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.toArray().tolist()))}
     return COEFFICIENTS.of(spark, [{"term": term, "coefficient": value} for term, value in terms.items()])
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import first_day_from
@@ -48,12 +48,10 @@ def match_versions(rows: DataFrame, dimension: Dimension, versions: DataFrame, d
     return attach(rows, answers, [dimension.natural, day]).withColumn(matches, or_zero(matches))
 
 
-def last_change_day(versions: DataFrame) -> date:
-    """The day from which none of `versions` starts or ends any more, so that all later days match alike."""
-    changes = versions.selectExpr("greatest(start_date, end_date) AS changed_at")
+def last_change_day() -> Column:
+    """An aggregate: the day from which no version starts or ends any more, so that all later days match alike."""
     # The first 00:00 after an end in the very last day is beyond Python's calendar.
-    last = F.max(F.least(first_day_from("changed_at"), F.lit(date.max)))
-    return changes.agg(last).first()[0] or date.min
+    return F.max(F.least(F.greatest(first_day_from("start_date"), first_day_from("end_date")), F.lit(date.max)))
 
 
 def _within(value: str, start: str, end: str) -> str:

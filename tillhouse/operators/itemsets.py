@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import attach
-from tillhouse.sources.folders import materialize
+from tillhouse.sources.folders import materialize, scratch_location, scratch_scope
 
 # Items are paired within tiles of about this many, never within a whole large basket.
 TILE_ITEMS = 64
@@ -28,6 +28,16 @@ def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
     Sets grow one item at a time. Two frequent sets that differ only in their last item and lie in the
     same basket make the next larger set, so each level is a search for frequent pairs among sets.
     """
+    lasting = scratch_location(entries.sparkSession)
+    with scratch_scope(entries.sparkSession):
+        sets = materialize(_grow_sets(entries, min_baskets), lasting)
+    contained = sets.select("items", F.explode("items").alias("item")).select(
+        F.array_remove("items", F.col("item")).alias("items"), F.lit(False).alias("is_maximal")
+    )
+    return sets.join(contained.distinct(), "items", "left").fillna({"is_maximal": True})
+
+
+def _grow_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
     level = entries.select("basket", F.array("item").alias("item"))
     found, all_small = [], False
     while True:
@@ -41,12 +51,7 @@ def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
         all_small = all_small or _large_baskets(by_prefix).isEmpty()
         pairs = _pairs_in_small(by_prefix) if all_small else _pairs_in_any(by_prefix, min_baskets)
         level = pairs.select("basket.basket", F.array_union("item_a", "item_b").alias("item"))
-
-    sets = materialize(reduce(DataFrame.union, found[1:] or found).distinct())
-    contained = sets.select("items", F.explode("items").alias("item")).select(
-        F.array_remove("items", F.col("item")).alias("items"), F.lit(False).alias("is_maximal")
-    )
-    return sets.join(contained.distinct(), "items", "left").fillna({"is_maximal": True})
+    return reduce(DataFrame.union, found[1:] or found).distinct()
 
 
 def _frequent(entries: DataFrame, min_baskets: int) -> DataFrame:

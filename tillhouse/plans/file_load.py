@@ -3,7 +3,8 @@
 Every file is its own batch and its own commit, and sees what the files before it committed. The work is
 not done file by file, though. A group of files is read, cleaned and gated at once, and the stored fact
 is scanned once for the whole group. The merges are then worked out for all accepted files in one plan,
-which only has to be repeated for the files behind one that breaks a constraint.
+which has to be repeated for the files behind one that breaks a constraint. To make that rare, bad amounts are
+found beforehand, and a plan ends with a late file.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -228,6 +230,13 @@ class _File:
         self.error_message = f"new sales break the constraints of the fact ({counts})"
 
 
+def _through_first_late(files: list[_File]) -> list[_File]:
+    """Stop after a file whose sales begin before those of the file ahead of it; it is likely to be refused."""
+    dated = [file for file in files if file.status == SUCCESS and file.rows_staged]
+    late = next((file for ahead, file in pairwise(dated) if file.first_sale_date < ahead.first_sale_date), files[-1])
+    return files[: files.index(late) + 1]
+
+
 class _Group:
     """A group of files, cleaned and gated together when it is made, and then committed one by one."""
 
@@ -252,7 +261,8 @@ class _Group:
             self._refuse_bad_amounts()
 
     def settle(self, files: list[_File]) -> int:
-        """Commit files up to and including the first that breaks a constraint; return how many."""
+        """Commit files up to and including the first that is late or breaks a constraint; return how many."""
+        files = _through_first_late(files)
         merging = [file for file in files if file.status == SUCCESS and file.rows_staged]
         if not merging:
             self._commit(files, None)
@@ -278,9 +288,10 @@ class _Group:
         passed = [file for file in self.files if file.rows_staged]
         if not (suspects := {file.batch_no: file for file in passed if file.bad_amounts}):
             return
-        doubtful = self._staged(list(suspects.values())).where(HAS_BAD_AMOUNT).join(self.known, "transaction_id", "anti")
-        copies = self._staged(passed).join(doubtful, "transaction_id", "semi")
-        firsts = copies.groupBy("transaction_id").agg(F.expr(f"min(struct(batch_no, {HAS_BAD_AMOUNT} AS bad)) AS first"))
+        bad = self._staged(list(suspects.values())).where(HAS_BAD_AMOUNT)
+        copies = self._staged(passed).join(bad.join(self.known, "transaction_id", "anti"), "transaction_id", "semi")
+        first_copy = F.expr(f"min(struct(batch_no, {HAS_BAD_AMOUNT} AS bad)) AS first")
+        firsts = copies.groupBy("transaction_id").agg(first_copy)
         for batch_no, rows in firsts.where("first.bad").groupBy("first.batch_no").count().collect():
             suspects[batch_no].refuse({BAD_AMOUNT: rows})
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.marts import category_sales, monthly_city_sales, revenue_by_city
 from tillhouse.analytics.products import abc_snapshots
 from tillhouse.analytics.revenue import wide_sales
-from tillhouse.functions.dates import month_of, month_starts
+from tillhouse.functions.dates import month_starts
 from tillhouse.plans.marts import (
     ABC_ANALYSIS,
     CATEGORY_SALES,

@@ -52,13 +52,5 @@ def release_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
     )
     fate = F.when(~is_late, KEPT).when(F.isnull("amount"), ALREADY_LOADED).otherwise(RELEASED)
     report = held.drop("city").join(released, ["batch_no", "raw_id"], "left")
-    return report.select("file_name", "transaction_id", F.col("outcome").alias("reason"), fate.alias("outcome"), *details)
-
-
-def _with_nearest_version(rows: DataFrame, dimension: Dimension, versions: DataFrame) -> DataFrame:
-    """Add the surrogate key. Every row finds one, since a load merges even the rows that it quarantines."""
-    natural, surrogate = dimension.natural, dimension.surrogate
-    earliest = F.min_by(surrogate, F.struct("start_date", F.bitwise_not(surrogate))).alias("earliest")
-    matched = match_versions(rows, dimension, versions, "transaction_date")
-    completed = attach(matched, versions.groupBy(natural).agg(earliest), [natural])
-    return completed.withColumn(surrogate, F.coalesce(surrogate, "earliest")).drop("earliest")
+    reason = F.col("outcome").alias("reason")
+    return report.select("file_name", "transaction_id", reason, fate.alias("outcome"), *details)

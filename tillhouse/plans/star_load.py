@@ -11,7 +11,7 @@ from functools import partial, reduce
 from itertools import accumulate
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight
@@ -169,7 +169,8 @@ class PreparedLoad:
         if not dimension.overwritten:
             # Closed versions that ended before the earliest sale can neither change nor match.
             stored = stored.where(f"is_current OR end_date IS NULL OR end_date > DATE '{min(first_days.values())}'")
-        closings = materialize(with_corrections(dimension, with_closings(dimension, stored, runs)), scratch)
+        closings, written = with_corrections(dimension, with_closings(dimension, stored, runs)), Observation()
+        closings = materialize(closings.observe(written, last_change_day().alias("settled")), scratch)
         forms = version_forms(dimension, runs, closings)
         changes = table.changes.conform(forms.where("seen_from IS NOT NULL").withColumnRenamed("seen_from", "revision"))
         if dimension.overwritten:
@@ -178,7 +179,7 @@ class PreparedLoad:
         log, (lookup_day, matches) = run_together(
             self._store.spark,
             lambda: self._write_by_batch(table.changes, changes, F.col("revision")),
-            lambda: self._match(dimension, forms, last_change_day(closings), scratch),
+            lambda: self._match(dimension, forms, written.get["settled"] or date.min, scratch),
         )
         return _Merge(dimension, last_key, log, lookup_day, matches)
 
@@ -237,7 +238,7 @@ def load_batch(
     batch_no = store.next_revision
     staged = staged.withColumns({"batch_no": F.lit(batch_no), "file_name": F.lit(None).cast("string")})
     usable = staged.where(is_usable())
-    with scratch_scope(store.spark):
+    with scratch_scope(store.spark), store.transaction() as change:
         rows, (first_day,) = run_together(
             store.spark,
             partial(mark_superseded, usable, ["transaction_id"], "raw_id"),
@@ -245,11 +246,10 @@ def load_batch(
         )
         batches = Batches(rows, {batch_no: first_day or date.max}, known_transactions(store.read(SALES), usable))
         load = PreparedLoad(store, batches, on_violation, dimensions)
-    figures = load.figures(batch_no)
-    if figures.violations and on_violation == "fail":
-        return BatchResult(False, figures, load.candidates)
+        figures = load.figures(batch_no)
+        if figures.violations and on_violation == "fail":
+            return BatchResult(False, figures, load.candidates)
 
-    with store.transaction() as change:
         load.publish(change, batch_no)
         if on_violation == "quarantine":
             unusable = QUARANTINE.conform(staged.where(~is_usable()).withColumn("outcome", F.lit(UNUSABLE)))
