@@ -6,14 +6,17 @@ Every stage takes the session, the rows that the stage before it kept, and the f
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.exact_dedup import drop_exact_duplicates
 from tillhouse.llm.jaccard import drop_near_duplicates
-from tillhouse.llm.packing import Packing, pack_pieces
+from tillhouse.llm.packing import Packing, assemble_sequences, pack_pieces
 from tillhouse.llm.pii import replace_personal_data
 from tillhouse.llm.queries import read_documents, surrogate_key, toxicity_model, training_pieces
+from tillhouse.session import build_session
 from tillhouse.sources.folders import Folder, materialize
 
 
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir), scratch)
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("source", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.source)).write.parquet(arguments.target)
