@@ -38,7 +38,8 @@ def quarantine_sales(spark: SparkSession, source: str, target: str | None = None
     rejected = rejected_lines(judge_lines(read_table(spark, source, RAW_SALES)))
     new = rejected.join(store.read(DEAD_LETTERS), line, "left_anti")
     with store.transaction() as change:
-        change.append(DEAD_LETTERS, with_surrogate_keys(new, "raw_id", store.last_key(DEAD_LETTERS), line, line))
+        keyed = with_surrogate_keys(new, "raw_id", store.last_key(DEAD_LETTERS), line, line)
+        change.append(DEAD_LETTERS, keyed.withColumn("load_id", F.lit(None)))
     return store.read(DEAD_LETTERS).select(*rejected.columns)
 
 
