@@ -23,9 +23,9 @@ from tillhouse.llm.blocks import gather, scatter
 from tillhouse.llm.rows import one_per_group, spare_name, whole_text
 from tillhouse.llm.runtime import batch_udf, bytes_of
 from tillhouse.operators.joins import attach
-from tillhouse.sources.folders import materialize
+from tillhouse.sources.folders import Folder, materialize
 
-# The most that reaches the driver and the executors; enough for about 300 million documents. A larger
+# The most that is collected and broadcast; enough for about 300 million documents. A larger
 # filter is folded onto this size, which only sends more unique rows through the shuffle.
 MAX_FILTER_BYTES = 64 << 20
 
@@ -60,10 +60,11 @@ def drop_exact_duplicates(documents: DataFrame, max_filter_bytes: int = MAX_FILT
 
     A null id counts as the smallest, and of rows that tie on id and text any one stays.
     """
-    digest = _digest(documents)
-    suspect = _possibly_repeated(documents.select(digest.alias("digest")), max_filter_bytes)
-    group = spare_name(documents, "_digest")
-    marked = documents.withColumn(group, suspect(digest))
+    digest, group = _digest(documents), spare_name(documents, "_digest")
+    with Folder.temporary(documents.sparkSession) as scratch:
+        suspect = _possibly_repeated(materialize(documents.select(digest.alias("digest")), scratch), max_filter_bytes)
+    # The generator keeps Spark from copying the digest into a filter, which would take a second Python worker.
+    marked = documents.withColumn(group, F.explode(F.array(suspect(digest))))
     return one_per_group(marked, group, lambda row: F.max_by(row, F.struct("doc_id")))
 
 

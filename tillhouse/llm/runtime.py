@@ -15,7 +15,7 @@ from tillhouse.sources.shipping import ship_library
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working on a batch takes some tens of times its size, so batches are kept far below Spark's default.
-BATCH_BYTES = "4m"
+BATCH_BYTES = "2m"
 
 
 def prepare(spark: SparkSession) -> None:
@@ -32,7 +32,11 @@ def batch_udf(
     prepare(spark)
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        # Arrow's own allocator would hold on to freed memory that NumPy then cannot use.
+        pa.set_memory_pool(pa.system_memory_pool())
+        result = function(*arrays)
+        pa.system_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(on_batch, result_type if isinstance(result_type, str) else from_arrow_type(result_type))
 
