@@ -17,8 +17,9 @@ CLASHING = [
 ]
 # Characters at which tokenizers and splitters are easily wrong.
 AWKWARD_PIECES = [
-    *("a", "B", "the", "word", "é", "é", "İ", "ß", "Σ", "語", "🙂", "7", "42", "'s", "'", ".", ",", "...", "!"),
-    *(" ", " ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1f", "\x00", "\x85", "\xa0", " ", "᠎", "　"),
+    *("a", "B", "the", "word", "é", "e\u0301", "İ", "ß", "Σ", "語", "🙂", "7", "42", "'s", "'", ".", ",", "...", "!"),
+    *(" ", " ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1f", "\x00", "\x85", "\xa0"),
+    *("\u2003", "\u180e", "\u3000"),
 ]
 
 

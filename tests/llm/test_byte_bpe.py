@@ -63,8 +63,8 @@ def test_split_characters_and_unknown_ids_decode_to_a_replacement(spark, vocabul
     rows = spark.createDataFrame(list(enumerate(ids)), "doc_id int, token_ids array<int>")
     assert tuples_of(decode(rows, vocabulary), "doc_id", "decoded_text", "decoded_bytes") == [
         (0, "é", "é".encode()),
-        (1, "�", b"\xc3"),
-        (2, "�" * 3, "�".encode() * 3),
+        (1, "\ufffd", b"\xc3"),
+        (2, "\ufffd" * 3, "\ufffd".encode() * 3),
         (3, "", b""),
     ]
 

@@ -16,7 +16,8 @@ IDS = [1, 2, 3, 4, 5, 6, 7, 8, 9, 9, None, 10, None]
 
 
 def test_groups_equal_those_of_plain_sql(spark, sample):
-    assert_same_rows(queries.exact_duplicate_groups(spark, sample), sql_rows(queries_sql.EXACT_DUPLICATE_GROUPS, sample))
+    expected = sql_rows(queries_sql.EXACT_DUPLICATE_GROUPS, sample)
+    assert_same_rows(queries.exact_duplicate_groups(spark, sample), expected)
 
 
 @pytest.mark.parametrize("max_filter_bytes", [1 << 20, 8], ids=["roomy", "saturated"])

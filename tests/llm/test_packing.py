@@ -84,6 +84,7 @@ def test_the_rule_chooses_among_the_sequences_with_room(packing, sequences):
 
 
 def test_pieces_that_fit_nowhere_are_returned_unplaced(spark, encoder):
-    pieces = spark.createDataFrame([(1, 0, None), (2, 0, 0), (3, 0, 11), (4, 0, 10)], "doc_id int, piece int, length int")
+    rows = [(1, 0, None), (2, 0, 0), (3, 0, 11), (4, 0, 10)]
+    pieces = spark.createDataFrame(rows, "doc_id int, piece int, length int")
     assert tuples_of(pack_pieces(pieces, Packing(10)), "doc_id", "offset") == [(1, None), (2, None), (3, None), (4, 0)]
     assert pack_pieces(cut_into_pieces(documents_of(spark, []), encoder, 1, Packing()), Packing()).isEmpty()

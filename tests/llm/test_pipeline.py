@@ -42,7 +42,8 @@ def write_corpus(spark, folder, texts: list, ids: list, toxic: list[tuple[int, i
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, results):
     dice = random.Random(11)
     texts = [prose(dice, 60) + " you stupid idiot" * (number % 4 == 0) for number in range(200)]
-    texts += [texts[1].upper(), f"{texts[2]} more", None, "", "write to ada@shop.test", prose(dice, 9000), texts[3], "no id"]
+    texts += [texts[1].upper(), f"{texts[2]} more", None, "", "write to ada@shop.test"]
+    texts += [prose(dice, 9000), texts[3], "no id"]
     labels = [(number, int(number % 4 == 0)) for number in range(200)]
     columns = write_corpus(spark, tmp_path, texts, [*range(206), 3, None], labels)
     pieces = rows_of(corpus_pipeline.run(spark, str(tmp_path)))

@@ -23,9 +23,10 @@ def shaped_by_hand(text: str) -> list[tuple]:
 
 def test_known_shapes_in_odd_rows_equal_plain_matching(spark):
     dice = random.Random(8)
-    pieces = ["ToKen", "api_key", "ſecret", "passwd", "=", ": ", '"', " ", "🙂", "\n", "AKIA", "AB12CD34", "0a1b2c3d4e5f", "x"]
-    texts = [None, "", "token=abcdef", "token=abcdef", "word " * 300_000 + "secret: 'hunter22'", "token=token: abcdefgh"]
-    texts += ["".join(dice.choices(pieces, k=40)) for _ in range(400)]
+    pieces = ["ToKen", "api_key", "ſecret", "passwd", "=", ": ", '"', " ", "🙂", "\n"]
+    pieces += ["AKIA", "AB12CD34", "0a1b2c3d4e5f", "x"]
+    texts = [None, "", "token=abcdef", "token=abcdef", "word " * 300_000 + "secret: 'hunter22'"]
+    texts += ["token=token: abcdefgh", *("".join(dice.choices(pieces, k=40)) for _ in range(400))]
     ids = [None, *range(1, len(texts))]
     rows = rows_of(scan_secrets(with_clashing_columns(documents_of(spark, texts, ids), "secrets", "token")))
     assert len(rows) == len(texts)
@@ -52,7 +53,8 @@ def test_random_keys_are_found_among_many_identifiers(spark):
 def test_p_values_of_random_strings_are_spread_about_evenly(alphabet):
     dice = random.Random(10)
     p_values = [randomness_p_value("".join(dice.choices(alphabet, k=32)), alphabet) for _ in range(1000)]
-    assert [sum(p < bar for p in p_values) / 1000 for bar in (0.01, 0.2, 0.5)] == pytest.approx([0.01, 0.2, 0.5], abs=0.06)
+    shares = [sum(p < bar for p in p_values) / 1000 for bar in (0.01, 0.2, 0.5)]
+    assert shares == pytest.approx([0.01, 0.2, 0.5], abs=0.06)
 
 
 def test_each_test_rejects_its_kind_of_order():

@@ -31,7 +31,8 @@ def model(spark) -> ToxicityModel:
 def test_features_are_rates_within_each_text():
     lexicon = Lexicon(pa.table({"length": [4], "term": ["grun"], "weight": [0.5]}))
     texts = ["YOU are an 1d10t!", "grunk, Grunker grunk", "you", "", "stuuuupid 1337"]
-    shouted, learned, addressed, empty, stretched = (dict(zip(FEATURES, row)) for row in dense_features(pa.array(texts), lexicon))
+    matrix = dense_features(pa.array(texts), lexicon)
+    shouted, learned, addressed, empty, stretched = (dict(zip(FEATURES, row)) for row in matrix)
     quarters = ["insult_density", "second_person_rate", "capitals_rate", "exclamation_rate", "obfuscated_hit_rate"]
     assert [shouted[name] for name in quarters] == [0.25] * 5 and shouted["second_person_proximity"] == 1
     assert [learned[f"medium_{figure}"] for figure in ("density", "variety", "peak")] == [1, 2, 3]
@@ -42,7 +43,8 @@ def test_features_are_rates_within_each_text():
 
 def test_new_inflections_and_disguises_are_caught_and_odd_rows_scored(spark, model):
     dice = random.Random(7)
-    toxic = [abusive(dice), abusive(dice, ["grunking", "ZORBOLA", "grunks"]), abusive(dice, ["z0rb0", "g.r.u.n.k", "grunk3r"])]
+    inflected, disguised = ["grunking", "ZORBOLA", "grunks"], ["z0rb0", "g.r.u.n.k", "grunk3r"]
+    toxic = [abusive(dice, slurs) for slurs in (SLURS, inflected, disguised)]
     clean = [None, "", "same", "same", prose(dice, 200_000), *(prose(dice, 50) for _ in range(20))]
     documents = with_clashing_columns(documents_of(spark, toxic + clean, [None] * 28), "score", "probability")
     rows = rows_of(model.score(documents))

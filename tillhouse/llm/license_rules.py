@@ -88,7 +88,7 @@ SENTENCES = {
     "DENIAL": rf"(?:not|never|no longer) {GRANT}.*",
     **{name: pattern for name, (pattern, _) in NOTICES.items()},
     "OR_LATER": r"or (?:at your option )?(?:any )?later",
-    "RIGHTS_RESERVED": r"all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
+    "RIGHTS_RESERVED": "all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
     "MIT_GRANT": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "MIT_CONDITION": r"the above copyright notice and this permission notice (?:\w+ ){0,6}shall be included",
     "ISC_GRANT": r"permission to use copy modify and (?:or )?distribute this software for any purpose",

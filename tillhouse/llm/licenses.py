@@ -26,7 +26,9 @@ LEGAL_WORDS = (
     r"|creative\W+commons|\bcc\W?(?:by|0)\b|\b[al]?gpl|\bgfdl"
 )
 # A blank line, or closing punctuation that does not end an abbreviation or an initial.
-SENTENCE_END = re.compile(r"""(?i)(?:(?<!\b[a-z])(?<!\binc)(?<!\bver)\.|[!?]|:(?=\r?\n))["')]?(?=\s)|\n[ \t\r*#/;-]*\n""")
+SENTENCE_END = re.compile(
+    r"""(?i)(?:(?<!\b[a-z])(?<!\binc)(?<!\bver)\.|[!?]|:(?=\r?\n))["')]?(?=\s)|\n[ \t\r*#/;-]*\n"""
+)
 UNKNOWN = "UNKNOWN"
 UNKNOWN_GRANT = "UNKNOWN_GRANT"
 KNOWN_SENTENCES = {name: re.compile(rf"\b(?:{pattern})\b") for name, pattern in SENTENCES.items()}

@@ -60,7 +60,8 @@ def count_refusals(entities: DataFrame, key: bytes, scratch: str) -> DataFrame:
     """
 
     def drawn(kinds: pa.Array, values: pa.Array, attempt: int) -> pa.Array:
-        return pa.array([draw(key, *entity, attempt) for entity in zip(kinds.to_pylist(), values.to_pylist())], "string")
+        pairs = zip(kinds.to_pylist(), values.to_pylist())
+        return pa.array([draw(key, kind, value, attempt) for kind, value in pairs], pa.string())
 
     taken, waiting, refused = entities.withColumnRenamed("value", "surrogate"), entities, []
     for attempt in range(MAX_DRAWS):

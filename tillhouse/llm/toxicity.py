@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import broadcast_if_small, spare_name, whole_text
 from tillhouse.llm.runtime import batch_udf, lists_of, prepare
-from tillhouse.llm.toxicity_features import FEATURES, TERM_LENGTHS, TIERS, Lexicon, dense_features, term_votes
+from tillhouse.llm.toxicity_features import FEATURES, TIERS, Lexicon, dense_features, term_votes
 from tillhouse.sources.folders import Folder, materialize
 
 MAX_EXAMPLES = 20_000
