@@ -27,8 +27,7 @@ MAX_EXAMPLES = 20_000
 MAX_TERMS = 20_000
 FOLDS = 4
 MIN_TOXIC_TEXTS_PER_TERM = 2
-# Each split sees half of the features, so that the trees do not all lean on the same one.
-BOOSTING = {"maxIter": 24, "maxDepth": 3, "maxBins": 128, "featureSubsetStrategy": "0.5", "seed": 1}
+BOOSTING = {"maxIter": 24, "maxDepth": 3, "maxBins": 128, "seed": 1}
 # A leaf has at least this share of the size of the rarer class, so that a few wrong labels get no leaf of their own.
 MIN_LEAF_SHARE = 0.15
 
