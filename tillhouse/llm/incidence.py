@@ -20,8 +20,8 @@ FREQUENT_IN_BATCH = 8
 PANEL_COLUMNS = 1024
 
 SUMMARY = "key long, size long, frequent array<struct<shingle: long, holders: long>>"
-ENTRIES_BY_COLUMN = "block long, key array<long>, size array<int>, cell array<int>"
-ENTRIES_BY_ROW = "block long, key array<long>, size array<int>, shingle array<long>, holders array<int>"
+ENTRIES_BY_COLUMN = "block long, key array<long>, cell array<int>"
+ENTRIES_BY_ROW = "block long, key array<long>, shingle array<long>, holders array<int>"
 PREFIXES = "key long, size long, anchor long, unshared long, prefix array<long>"
 TILE_LINKS = "key long, root long, links long"
 
@@ -55,19 +55,19 @@ class Layout:
         """Send every entry of every set to the block of its column."""
         for batch in batches:
             sets = ShingleSets.of(batch["text"], self.width).without_copies()
-            key, size = np.repeat(sets.keys(), sets.sizes), np.repeat(sets.sizes.astype(np.int32), sets.sizes)
+            key = np.repeat(sets.keys(), sets.sizes)
             block, cell = (sets.hashes >> 32) % self.blocks, sets.hashes.astype(np.int32)
             number = pc.index_in(sets.hashes, pa.array(self.common))
             common = np.flatnonzero(number.is_valid())
             block[common], cell[common] = self.blocks + key[common] % self.blocks, number.drop_null().to_numpy()
-            yield scatter(block, key=key, size=size, cell=cell)
+            yield scatter(block, key=key, cell=cell)
 
     def count_columns(self, pieces: pa.Table) -> pa.Table:
         """Count the sets in each column of a block, and send the entries of shared columns to their rows."""
         block = pieces["block"][0].as_py()
-        key, size, cell = gather(pieces, "key", "size", "cell")
+        key, cell = gather(pieces, "key", "cell")
         once = _first_copies(key, pc.list_value_length(pieces["key"]).to_numpy())
-        key, size, cell = key[once], size[once], cell[once]
+        key, cell = key[once], cell[once]
         if block < self.blocks:
             _, column, counts = np.unique(cell, return_inverse=True, return_counts=True)
             shingle, holders = (block << 32) + cell.view(np.uint32).astype(np.int64), counts[column]
@@ -75,20 +75,19 @@ class Layout:
             shingle, holders = -1 - cell.astype(np.int64), self.common_holders[cell]
         shared = holders > 1
         holders = np.minimum(holders[shared], np.iinfo(np.int32).max).astype(np.int32)
-        entries = {"key": key[shared], "size": size[shared], "shingle": shingle[shared], "holders": holders}
-        return pa.table(scatter(entries["key"] % self.blocks, **entries))
+        return pa.table(scatter(key[shared] % self.blocks, key=key[shared], shingle=shingle[shared], holders=holders))
 
-    def take_prefixes(self, pieces: pa.Table) -> pa.Table:
-        """For each set that shares enough to have a link: its rarest shared shingles, and its anchor.
+    def take_prefixes(self, pieces: pa.Table, sets: pa.Table) -> pa.Table:
+        """For each of `sets` that shares enough to have a link: its rarest shared shingles, and its anchor.
 
         With all shingles in one order, rarest first, two linked sets must meet before either has passed more
         shingles than the threshold lets it miss. Those shingles are the prefix. The anchor is the least of the
         shingles about as frequent as the prefix's last; near copies mostly agree on it.
         """
-        key, size, shingle, holders = gather(pieces, "key", "size", "shingle", "holders")
-        size, holders = size.astype(np.int64), holders.astype(np.int64)
-        _, row, shared = np.unique(key, return_inverse=True, return_counts=True)
-        hopeful = np.flatnonzero(shared[row] >= self._least_overlap(size))
+        key, shingle, holders = gather(pieces, "key", "shingle", "holders")
+        row = pc.index_in(key, sets["key"].combine_chunks()).to_numpy()
+        size, holders = sets["size"].to_numpy()[row], holders.astype(np.int64)
+        hopeful = np.flatnonzero(np.bincount(row)[row] >= self._least_overlap(size))
         order = hopeful[np.lexsort((shingle[hopeful], holders[hopeful], row[hopeful]))]
         shingle, holders = shingle[order], holders[order]
         starts, shared = runs(row[order])

@@ -89,8 +89,8 @@ def _linked_rows(documents: DataFrame, width: int, threshold: float) -> DataFram
 
     with Folder.temporary(spark) as scratch:
         of_copies = F.count("*").alias("copies"), F.min("doc_id").alias("least_id"), F.min("locator").alias("locator")
-        sets = materialize(members.where("size > 0").groupBy("key").agg(*of_copies), scratch)
-        prefixes = materialize(_prefixes(documents, _layout(members, width, bar)), scratch)
+        sets = materialize(members.where("size > 0").groupBy("key", "size").agg(*of_copies), scratch)
+        prefixes = materialize(_prefixes(documents, sets, _layout(members, width, bar)), scratch)
         rows = materialize(_in_blocks(prefixes), scratch)
         sides = materialize(_tile_sides(rows, bar), scratch)
         needed = rows.join(sides, "block", "left_semi").join(sets, "key").select("key", "block", "copies", "locator")
@@ -119,16 +119,18 @@ def _layout(members: DataFrame, width: int, bar: Fraction) -> incidence.Layout:
     return incidence.Layout(width, bar, blocks, common["shingle"].to_numpy(), common["holders"].to_numpy())
 
 
-def _prefixes(documents: DataFrame, layout: incidence.Layout) -> DataFrame:
+def _prefixes(documents: DataFrame, sets: DataFrame, layout: incidence.Layout) -> DataFrame:
     """Transpose the matrix to count its columns, and transpose what is shared back into rows."""
     shared = documents.sparkSession.sparkContext.broadcast(layout)
+    sizes = sets.select(F.pmod("key", layout.blocks).alias("block"), "key", "size")
     return (
         documents.select(whole_text().alias("text"))
         .mapInArrow(lambda batches: shared.value.split_by_column(batches), incidence.ENTRIES_BY_COLUMN)
         .groupBy("block")
         .applyInArrow(lambda pieces: shared.value.count_columns(pieces), incidence.ENTRIES_BY_ROW)
         .groupBy("block")
-        .applyInArrow(lambda pieces: shared.value.take_prefixes(pieces), incidence.PREFIXES)
+        .cogroup(sizes.groupBy("block"))
+        .applyInArrow(lambda pieces, own_sets: shared.value.take_prefixes(pieces, own_sets), incidence.PREFIXES)
     )
 
 
