@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of, sql_rows, tuples_of
 from tests.llm.corpus import documents_of, keeps_clashing_columns, prose, with_clashing_columns
-from tillhouse.llm import jaccard, queries, queries_sql, rows
+from tillhouse.llm import jaccard, queries, queries_sql, rows, tiling
 from tillhouse.llm.jaccard import drop_near_duplicates, link_near_duplicates
 
 
@@ -56,7 +56,7 @@ def test_components_equal_those_of_plain_sql(spark, sample):
 def test_links_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, threshold, small_blocks):
     if small_blocks:
         monkeypatch.setattr(jaccard, "ENTRIES_PER_COLUMN_BLOCK", 3000)
-        monkeypatch.setattr(jaccard, "SETS_PER_ROW_BLOCK", 8)
+        monkeypatch.setattr(tiling, "MAX_SETS_PER_BLOCK", 8)
         monkeypatch.setattr(jaccard, "MIN_COMMON_HOLDERS", 20)
         monkeypatch.setattr(jaccard, "MAX_COMMON_SHINGLES", 90)
         monkeypatch.setattr(rows, "MAX_BROADCAST_ROWS", 0)
@@ -65,6 +65,19 @@ def test_links_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, thr
     assert tuples_of(linked) == all_pairs(texts, width, threshold)
 
 
+def test_components_alone_need_few_of_the_tiles_of_a_large_family(spark, monkeypatch):
+    tiles, sides_of, dice = [], tiling.sides_of, random.Random(12)
+    monkeypatch.setattr(tiling, "sides_of", lambda chosen: tiles.append(chosen.count()) or sides_of(chosen))
+    monkeypatch.setattr(tiling, "MAX_SETS_PER_BLOCK", 10)
+    monkeypatch.setattr(jaccard, "MIN_PARTS_TO_SETTLE", 2)
+    base = prose(dice, 50)
+    texts = tangled_texts() + [f"{base} copy {number}" for number in range(1500)]
+
+    linked = link_near_duplicates(documents_of(spark, texts), count_links=False)
+    assert tuples_of(linked) == [row[:3] for row in all_pairs(texts, 5, "0.75")]
+    assert sum(tiles) < 0.1 * 150**2 / 2
+
+
 def test_exactly_one_whole_row_of_each_component_stays(spark):
     long, chain = " ".join(map(str, range(200_000))), [" ".join(map(str, range(n, n + 24))) for n in (0, 2, 4)]
     texts = [None, "", "twice", "twice", "other", *chain, long, f"{long} more", long[: len(long) // 2], "no id"]

@@ -131,7 +131,8 @@ def _overlaps(shingles: np.ndarray, sizes: np.ndarray, on_left: np.ndarray, on_r
     order = np.argsort(shingles)
     row = np.repeat(np.arange(len(sizes)), sizes)[order]
     starts, holders = runs(shingles[order])
-    useful = (holders > 1) & np.logical_or.reduceat(on_left[row], starts) & np.logical_or.reduceat(on_right[row], starts)
+    in_left, in_right = (np.logical_or.reduceat(side[row], starts) for side in (on_left, on_right))
+    useful = (holders > 1) & in_left & in_right
     row, holders = row[np.repeat(useful, holders)], holders[useful]
     offsets = offsets_of(holders)
 

@@ -11,6 +11,9 @@ of that product is too small to matter, and the job finds the rest without compu
    Duplicate Detection" (2008), applied to whole blocks.
 4. Each tile accumulates its overlaps and returns link counts and a spanning forest, never its pairs.
 
+Counting every link takes all tiles of a family of near copies. Where only components are wanted, a first round
+ties each large family together along a tree of tiles, and the search for tiles then treats it as one.
+
 No step loses a link. Shingles and sets are told apart by 64-bit hashes.
 """
 
@@ -18,13 +21,13 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm import incidence
+from tillhouse.llm import incidence, tiling
 from tillhouse.llm.rows import broadcast_if_small, one_per_group, spare_name, whole_text, with_fields
 from tillhouse.llm.runtime import batch_udf, lists_of
 from tillhouse.llm.shingles import ShingleSets
@@ -34,14 +37,15 @@ from tillhouse.sources.folders import Folder, materialize
 
 # These sizes shape the work and never the result.
 ENTRIES_PER_COLUMN_BLOCK = 2_000_000
-ENTRIES_PER_ROW_BLOCK = 500_000
-SETS_PER_ROW_BLOCK = 1000
 MIN_COMMON_HOLDERS = 1000
 MAX_COMMON_SHINGLES = 100_000
+MIN_PARTS_TO_SETTLE = 16
 
 
-def link_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
-    """One row for each input row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+def link_near_duplicates(
+    documents: DataFrame, width: int = 5, threshold: float = 0.75, count_links: bool = True
+) -> DataFrame:
+    """One row for each input row: `doc_id`, `n_shingles`, `component_id` and, with `count_links`, `n_links`.
 
     Two rows are linked if their sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
     `n_links` counts a row's partners, copies included, and `component_id` is the least id that it reaches.
@@ -49,13 +53,9 @@ def link_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     the result: rows with a null or repeated id are linked like any other, and a component without any id has
     a null one. Texts of any length are compared whole; other columns are not read. No rows give no rows.
     """
-    linked = _linked_rows(documents, width, threshold)
-    return linked.select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    columns = ["doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"]
+    linked = _linked_rows(documents, width, threshold, count_links)
+    return linked.selectExpr(*columns, *(["coalesce(n_links, 0) AS n_links"] if count_links else []))
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -65,7 +65,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     all stay.
     """
     locator, group = spare_name(documents, "_locator"), spare_name(documents, "_component")
-    linked = _linked_rows(documents, width, threshold).where(F.col("component").isNotNull())
+    linked = _linked_rows(documents, width, threshold, count_links=False).where("component IS NOT NULL")
     groups = materialize(linked.select(F.col("locator").alias(locator), F.col("component").alias(group)).distinct())
     marked = documents.join(broadcast_if_small(groups), _locator() == F.col(locator), "left").drop(locator)
     precedence = F.struct(F.col("doc_id").isNull(), "doc_id", _locator())
@@ -77,8 +77,8 @@ def _locator() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _linked_rows(documents: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Every row's set and, if it has a link, its `component`, `component_id` and `n_links`."""
+def _linked_rows(documents: DataFrame, width: int, threshold: float, count_links: bool) -> DataFrame:
+    """Every row's set and, if it has a link, its `component`, `component_id` and the `n_links` that were met."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("the width must be at least 1, and the threshold above 0 and at most 1")
     spark = documents.sparkSession
@@ -91,16 +91,22 @@ def _linked_rows(documents: DataFrame, width: int, threshold: float) -> DataFram
         of_copies = F.count("*").alias("copies"), F.min("doc_id").alias("least_id"), F.min("locator").alias("locator")
         sets = materialize(members.where("size > 0").groupBy("key", "size").agg(*of_copies), scratch)
         prefixes = materialize(_prefixes(documents, sets, _layout(members, width, bar)), scratch)
-        rows = materialize(_in_blocks(prefixes), scratch)
-        sides = materialize(_tile_sides(rows, bar), scratch)
-        needed = rows.join(sides, "block", "left_semi").join(sets, "key").select("key", "block", "copies", "locator")
-        links = (
-            _with_shingles(materialize(needed, scratch), located, width)
-            .join(sides, "block")
-            .groupBy("left", "right")
-            .applyInArrow(lambda tile: incidence.multiply_tile(tile, bar), incidence.TILE_LINKS)
-        )
-        linked_sets = materialize(_components(sets, materialize(links, scratch), scratch))
+        rows = materialize(tiling.in_blocks(prefixes), scratch)
+
+        def links_in(tiles: DataFrame, rows: DataFrame) -> DataFrame:
+            sides = materialize(tiling.sides_of(tiles), scratch)
+            needed = rows.join(sides, "block", "semi").join(sets, "key").select("key", "block", "copies", "locator")
+            shingled = _with_shingles(materialize(needed, scratch), located, width)
+            by_tile = shingled.join(sides, "block").groupBy("left", "right")
+            links = by_tile.applyInArrow(lambda tile: incidence.multiply_tile(tile, bar), incidence.TILE_LINKS)
+            return materialize(links, scratch)
+
+        rounds = []
+        if not count_links and not (families := rows.where(F.col("parts") >= MIN_PARTS_TO_SETTLE)).isEmpty():
+            rounds.append(links_in(tiling.tree_tiles(families), families))
+            rows = materialize(tiling.with_settled_units(rows, _connected(rounds[0], scratch)), scratch)
+        rounds.append(links_in(tiling.candidate_tiles(rows, bar), rows))
+        linked_sets = materialize(_components(sets, reduce(DataFrame.union, rounds), scratch))
     return members.drop("frequent").join(broadcast_if_small(linked_sets), "key", "left")
 
 
@@ -134,37 +140,6 @@ def _prefixes(documents: DataFrame, sets: DataFrame, layout: incidence.Layout) -
     )
 
 
-def _in_blocks(prefixes: DataFrame) -> DataFrame:
-    """Give the sets of one anchor the same `block`, or deal them over as many as their number and sizes need."""
-    share = F.greatest("size", F.lit(ENTRIES_PER_ROW_BLOCK // SETS_PER_ROW_BLOCK))
-    parts = prefixes.groupBy("anchor").agg(F.ceil(F.sum(share) / ENTRIES_PER_ROW_BLOCK).alias("parts"))
-    block = F.xxhash64("anchor", F.pmod("key", F.coalesce("parts", F.lit(1))))
-    return attach(prefixes, parts.where("parts > 1"), ["anchor"]).withColumn("block", block).drop("anchor", "parts")
-
-
-def _tile_sides(rows: DataFrame, bar: Fraction) -> DataFrame:
-    """The tiles that may hold a link, with one row for each `block` of a tile."""
-    # If this shingle is the first that two sets share, they overlap in it and those after it at most. That
-    # bounds the size of the other set.
-    most_overlap = "(size - unshared - place)"
-    reach = F.expr(f"{most_overlap} * {bar.numerator + bar.denominator} div {bar.numerator} - size")
-    postings = (
-        rows.select("block", "size", "unshared", F.posexplode("prefix").alias("place", "shingle"))
-        .groupBy("shingle", "block")
-        .agg(F.min("size").alias("smallest"), F.max(reach).alias("reach"), F.count("*").alias("sets"))
-    )
-    # The smaller set of a linked pair also reaches its own size, which rules out most postings on one side.
-    smaller, other = postings.where("reach >= smallest").alias("a"), postings.alias("b")
-    tiles = (
-        smaller.join(other, "shingle")
-        .where("a.reach >= b.smallest AND b.reach >= a.smallest AND (a.block != b.block OR a.sets > 1)")
-        .select(F.least("a.block", "b.block").alias("left"), F.greatest("a.block", "b.block").alias("right"))
-        .distinct()
-    )
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    return sides.withColumns({f"on_{side}": F.col("block") == F.col(side) for side in ("left", "right")})
-
-
 def _with_shingles(needed: DataFrame, located: DataFrame, width: int) -> DataFrame:
     """Shingle one text of each needed set again, which is cheaper than having stored the sets of all."""
 
@@ -177,15 +152,18 @@ def _with_shingles(needed: DataFrame, located: DataFrame, width: int) -> DataFra
     return texts.select("key", "block", "copies", hashes.alias("shingles"))
 
 
+def _connected(links: DataFrame, scratch: str) -> DataFrame:
+    return connected_components(links.select("key", "root"), scratch).withColumnRenamed("node", "key")
+
+
 def _components(sets: DataFrame, links: DataFrame, scratch: str) -> DataFrame:
     """The sets that have copies or links, each with its component and the number of links of one copy."""
-    joined = connected_components(links.select("key", "root"), scratch).withColumnRenamed("node", "key")
     totals = links.groupBy("key").agg(F.sum("links").alias("links"))
     linked = (
         sets.join(totals, "key", "left")
         .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
         .where("n_links > 0")
-        .join(joined, "key", "left")
+        .join(_connected(links, scratch), "key", "left")
         .select("key", "least_id", "n_links", F.coalesce("component", "key").alias("component"))
     )
     names = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
