@@ -30,6 +30,8 @@ MIN_TOXIC_TEXTS_PER_TERM = 2
 BOOSTING = {"maxIter": 24, "maxDepth": 3, "maxBins": 128, "seed": 1}
 # A leaf has at least this share of the size of the rarer class, so that a few wrong labels get no leaf of their own.
 MIN_LEAF_SHARE = 0.15
+# Calibration is a step function. This trace of the raw score keeps the order of the texts on one step.
+RAW_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,8 @@ class ToxicityModel:
             rows = documents.withColumn(features, _features(documents, [self.lexicon], F.lit(0)))
             calibration = self.calibration.copy().setFeaturesCol(raw).setPredictionCol(score)
             scored = calibration.transform(_with_raw_score(rows, self.trees, features, raw))
-            scored = scored.withColumn("score", F.col(score)).drop(features, raw, score)
+            blended = F.col(score) + RAW_SHARE * (F.col(raw) - F.col(score))
+            scored = scored.withColumn("score", blended).drop(features, raw, score)
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def drop_toxic(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
