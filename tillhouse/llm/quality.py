@@ -44,10 +44,19 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -
     caller. If either side has no words, all ratios are 0.
     """
     sides = [texts.select("text", F.lit(flag).alias("trusted")) for texts, flag in ((trusted, True), (raw, False))]
+    # These are the n-grams that `judge_quality` scores, made as rows so that Spark can compile the whole pass.
+    word, following = F.col("word"), F.col("following")
+    singles = F.concat("words", _marks(F.col("text"))).alias("word")
+    pairs = F.arrays_zip(singles, F.slice("words", 2, F.size("words")).alias("following"))
+    bigram = F.when(following.isNotNull(), F.xxhash64(F.xxhash64(word), F.xxhash64(following)))
     counts = (
         sides[0]
         .union(sides[1])
-        .select("trusted", F.explode(_let(_hashed(_words()), _ngrams)).alias("ngram"))
+        .withColumn("text", whole_text())
+        .withColumn("words", _words(F.col("text")))
+        .select("trusted", F.inline(pairs).alias("word", "following"))
+        .select("trusted", F.explode(F.array(F.xxhash64(word), bigram)).alias("ngram"))
+        .where("ngram IS NOT NULL")
         .groupBy(F.pmod("ngram", buckets))
         .agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
         .collect()
@@ -76,10 +85,14 @@ def judge_quality(documents: DataFrame, log_ratios: list[float], rules: QualityR
         total = F.aggregate(ngrams, F.lit(0.0), lambda so_far, ngram: so_far + table[F.pmod(ngram, len(log_ratios))])
         return total / F.greatest(F.size(ngrams), F.lit(1))
 
-    def figures(words: Column, hashes: Column) -> Column:
-        return F.struct(*_counts(words, hashes), _let(_ngrams(hashes), score).alias("quality_score"))
+    def figures(text: Column, words: Column, unigrams: Column, bigrams: Column) -> Column:
+        ngrams = F.concat(unigrams, bigrams, _hashed(_marks(text)))
+        return F.struct(*_counts(text, words, bigrams), _let(ngrams, score).alias("quality_score"))
 
-    measured = _let(_words(), lambda words: _let(_hashed(words), lambda hashes: figures(words, hashes)))
+    def of_words(text: Column, words: Column) -> Column:
+        return _let(_hashed(words), lambda ones: _let(_doubled(ones, 1), lambda twos: figures(text, words, ones, twos)))
+
+    measured = _let(whole_text(), lambda text: _let(_words(text), lambda words: of_words(text, words)))
     # Spark would copy the whole expression into a later filter on `kept`, but never does so across a generator.
     holder = spare_name(documents, "_figures")
     judged = with_fields(documents.withColumn(holder, F.explode(F.array(measured))), F.col(holder)).drop(holder)
@@ -93,26 +106,22 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _words() -> Column:
+def _words(text: Column) -> Column:
     """The runs between ASCII white space. Splitting at one plain character is much faster than matching them."""
-    return F.array_remove(F.split(F.regexp_replace(whole_text(), r"[\t-\r]", " "), " "), "")
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
 
 
-def _ngrams(word_hashes: Column) -> Column:
-    marks = _hashed(F.regexp_extract_all(whole_text(), F.lit(PUNCTUATION), 0))
-    return F.concat(word_hashes, _doubled(word_hashes, 1), marks)
+def _marks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(PUNCTUATION), 0)
 
 
-def _counts(words: Column, word_hashes: Column) -> list[Column]:
-    text, windows = whole_text(), word_hashes
-    for gap in (1, 2, 4):
-        windows = _doubled(windows, gap)
+def _counts(text: Column, words: Column, bigrams: Column) -> list[Column]:
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS, "")),
         "n_dup_lines": _let(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")), _surplus),
-        "n_repeat_words": _let(windows, _words_in_repeats),
+        "n_repeat_words": _let(_doubled(_doubled(bigrams, 2), 4), _words_in_repeats),
     }
     return [count.cast("long").alias(name) for name, count in counts.items()]
 
