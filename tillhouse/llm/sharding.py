@@ -27,12 +27,12 @@ def jump_hash(key: Column, shards: int) -> Column:
         raise ValueError("the number of shards must be between 1 and 2^31 - 1")
 
     def jump(state: Column, _: Column) -> Column:
-        target = F.floor((state["shard"] + 1) * (F.lit(float(1 << 31)) / (F.shiftright(state["high"], 1) + 1)))
-        return F.when(target < shards, _advanced(target, state["high"], state["low"])).otherwise(state)
+        return F.when(state["target"] < shards, _landed(state["target"], state["high"], state["low"])).otherwise(state)
 
-    start = _advanced(F.lit(0).cast("long"), F.shiftrightunsigned(key, 32), key.bitwiseAND(LOW_BITS))
+    start = _landed(F.lit(0).cast("long"), F.shiftrightunsigned(key, 32), key.bitwiseAND(LOW_BITS))
     turns = F.array_repeat(F.lit(0), min(shards, MAX_JUMPS))
-    return F.aggregate(turns, start, jump, lambda state: state["shard"].cast("int"))
+    # The result is never null. Saying so keeps joins from computing it once more for a null check.
+    return F.coalesce(F.aggregate(turns, start, jump, lambda state: state["shard"].cast("int")), F.lit(0))
 
 
 def shard_of(key: Column | str, shards: int) -> Column:
@@ -72,16 +72,17 @@ def write_shards(documents: DataFrame, path: str, shards: int, key: str = "doc_i
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _advanced(shard: Column, high: Column, low: Column) -> Column:
-    """`shard` with the generator's next state: the state times the multiplier plus one, modulo 2^64.
+def _landed(shard: Column, high: Column, low: Column) -> Column:
+    """A key in `shard`: its generator's next state, and the `target` of the jump that this state decides.
 
+    The next state is the last times the multiplier plus one, modulo 2^64.
     Spark refuses overflow, so the state is kept in 32-bit halves. With the multiplier's low half taken as a
     signed number, every product fits into a long.
     """
     times_low = (MULTIPLIER & LOW_BITS) - (1 << 32)
     times_high = (MULTIPLIER >> 32) + 1
     lower = low * times_low + 1
-    upper = high * times_low + low * times_high + F.shiftright(lower, 32)
-    return F.struct(
-        shard.alias("shard"), upper.bitwiseAND(LOW_BITS).alias("high"), lower.bitwiseAND(LOW_BITS).alias("low")
-    )
+    upper = (high * times_low + low * times_high + F.shiftright(lower, 32)).bitwiseAND(LOW_BITS)
+    target = F.floor((shard + 1) * (F.lit(float(1 << 31)) / (F.shiftright(upper, 1) + 1)))
+    state = {"shard": shard, "target": target, "high": upper, "low": lower.bitwiseAND(LOW_BITS)}
+    return F.struct(*(value.alias(name) for name, value in state.items()))
