@@ -11,6 +11,7 @@ from tillhouse.analytics import marts as figures
 from tillhouse.plans import marts
 from tillhouse.plans.mart_upkeep import export_sales_wide
 from tillhouse.plans.marts import CATEGORY_SALES, STANDARD_MARTS, refresh_marts, write_mart
+from tillhouse.sources import store as store_module
 from tillhouse.sources.store import Store
 from tillhouse.tables import CUSTOMERS, PRODUCTS, SALES, STAR
 
@@ -92,15 +93,17 @@ def test_a_month_that_has_lost_its_sales_leaves_the_export(spark, tmp_path, mont
     assert [path.name for path in target.glob("sale_month=*")] == ["sale_month=2024-05-01"]
 
 
-def test_a_month_of_the_stored_fact_is_exported_without_opening_the_others(spark, tmp_path):
+def test_a_month_of_the_stored_fact_is_exported_without_opening_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PIECES", 0)
     store = Store(spark, str(tmp_path / "warehouse"))
     with store.transaction() as change:
         change.append(SALES, SALES.of(spark, [sale(1, MAY), sale(2, JUNE)]))
         change.append(SALES, SALES.of(spark, [sale(3, MAY)]))
         change.append(CUSTOMERS, CUSTOMERS.of(spark, [customer(1)]))
         change.append(PRODUCTS, PRODUCTS.of(spark, [product(1)]))
+    store.tidy()
     of_may = list(tmp_path.rglob("month=2024-05-01/*.parquet"))
-    assert len(of_may) == 2
+    assert len(of_may) == 3
     for path in of_may:
         path.write_bytes(b"deliberately corrupted for this test")
     assert tuples_of(export_sales_wide(spark, store.location, JUNE), "sale_id") == [(2,)]

@@ -225,7 +225,7 @@ class Store:
 
     def _declared(self, name: str) -> Table:
         declared = self._state["schemas"][name]
-        return Table(name, declared["schema"], tuple(declared["key"]), declared["partition"])
+        return Table(name, declared["schema"], tuple(declared["key"]), declared["partition"], declared.get("months_of"))
 
     def _write(self, table: Table, rows: DataFrame, subfolders: dict[str, Column], gather: bool) -> str:
         folder = f"{self.location}/{table.name}/{uuid.uuid4().hex}"
@@ -327,7 +327,7 @@ class Transaction:
         """The table's folders, opened for change: its recorded last key no longer holds."""
         self._state["marks"].pop(_last_key_mark(table), None)
         declared = {"schema": table.schema, "key": list(table.key), "partition": table.partition}
-        self._state["schemas"][table.name] = declared
+        self._state["schemas"][table.name] = declared | {"months_of": table.months_of}
         return self._state["tables"].setdefault(table.name, {})
 
 
