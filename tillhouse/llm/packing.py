@@ -14,13 +14,11 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import quoted
-from tillhouse.llm.rows import whole_text
+from tillhouse.llm.rows import broadcast_if_small, spare_name, whole_text
 from tillhouse.llm.runtime import batch_udf, binaries_of, lists_of, offsets_of, places_in_runs, prepare
 from tillhouse.llm.tokenizing import ChunkEncoder
 from tillhouse.sources.folders import materialize
@@ -29,7 +27,7 @@ TOKEN_TYPE = np.dtype("<u4")
 # Pieces are dealt by hash into pools of about this many, each packed by itself. A pool wastes about one
 # sequence in some thousands, however large the corpus is.
 POOL_PIECES = 10_000
-PLACING_ORDER = {"length": "descending", "doc_id": "ascending", "piece": "ascending"}
+PLACING_ORDER = [("length", "descending"), *((name, "ascending") for name in ("doc_id", "piece", "hash"))]
 
 
 @dataclass(frozen=True)
@@ -96,21 +94,25 @@ def pack_pieces(pieces: DataFrame, packing: Packing, pool_pieces: int = POOL_PIE
     Offsets are gapless from 0. Equal lengths are placed by id and equal fits go to the oldest sequence, so the
     result does not depend on how the input is partitioned. A piece whose length is null, not positive or too
     long for an empty sequence is returned with nulls. No pieces give no rows.
+
+    Only the lengths go to the pools, and the places are joined back, so the tokens never enter a packing task.
     """
     prepare(pieces.sparkSession)
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    pools = max(1, math.ceil(pieces.count() / pool_pieces))
-    hashable = [quoted(name) for name, kind in pieces.dtypes if "map<" not in kind]
-    pooled = pieces.select(F.pmod(F.xxhash64(*hashable), pools).alias("pool"), F.struct("*").alias("row"))
+    pieces, tag = pieces.drop("sequence_id", "offset"), spare_name(pieces, "_tag")
+    content = F.xxhash64(*(quoted(name) for name, kind in pieces.dtypes if "map<" not in kind)).alias("hash")
+    stored = materialize(pieces.withColumn(tag, F.struct(F.monotonically_increasing_id().alias("number"), content)))
+    pools, number = max(1, math.ceil(stored.count() / pool_pieces)), spare_name(stored, "_number")
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([(pc.field("row", name), direction) for name, direction in PLACING_ORDER.items()])
-        sequence, offset = best_fit(pc.struct_field(pool["row"], "length").fill_null(0).to_numpy(), packing)
-        places = {"sequence_id": sequence * pools + pool["pool"][0].as_py(), "offset": offset}
-        return pa.table({"row": pool["row"]} | {name: pa.array(at, mask=sequence < 0) for name, at in places.items()})
-
-    schema = StructType([pooled.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return pooled.groupBy("pool").applyInArrow(pack_pool, schema).select("row.*", "sequence_id", "offset")
+        pool = pool.sort_by(PLACING_ORDER)
+        sequence, offset = best_fit(pool["length"].fill_null(0).to_numpy(), packing)
+        places = {number: pool["number"], "sequence_id": sequence * pools + pool["pool"][0].as_py(), "offset": offset}
+        return pa.table(places).filter(sequence >= 0)
+
+    pooled = stored.select("doc_id", "piece", "length", f"{tag}.*").withColumn("pool", F.pmod("hash", pools))
+    schema = f"{number} long, sequence_id long, offset long"
+    placed = materialize(pooled.groupBy("pool").applyInArrow(pack_pool, schema))
+    return stored.join(broadcast_if_small(placed), F.col(tag)["number"] == F.col(number), "left").drop(tag, number)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
