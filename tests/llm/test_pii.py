@@ -1,6 +1,7 @@
 """Surrogates keep format, coreference and distinctness. All people, addresses and numbers are made up."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 
@@ -39,6 +40,12 @@ def shape(text: str) -> str:
         ("ssn", "078-05-1120"),
         ("ipv4", "192.0.2.44"),
         ("ipv6", "2001:db8::8a2e:370"),
+        ("mac", "00:00:5e:00:53:af"),
+        ("mac", "AA-BB-CC-DD-EE-FF"),
+        ("street", "7 North Quill Street"),
+        ("street", "Bäckerstraße 12"),
+        ("street", "48, rue de la Plume"),
+        ("street", "Calle del Álamo, 301"),
     ],
 )
 def test_a_surrogate_has_the_kind_and_format_of_its_original(kind, written):
@@ -56,12 +63,46 @@ def test_a_surrogate_has_the_kind_and_format_of_its_original(kind, written):
     [
         *("version 1.2.3.4.5", "300.1.2.3", "2024-01-31 12:30:45", "Maria went home"),
         *("3.4111111111111111", "a4111111111111111b", "order 4111111111111112"),
+        *("paid on 1984-03-02", "born 1984-02-30", "stubborn 1984-03-02", "12 long Street", "00:11:22:33:44:55:66"),
+        *("Dr. No1 of", "Juan de la casa", "Paul I'm here"),
     ],
 )
 def test_look_alikes_are_left_alone(text):
     assert find_mentions(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "parts"),
+    [
+        ("Mr. Xavier Dupont came. Then Dupont left.", "Xavier Dupont Dupont"),
+        ("Mary Ann O'Neill-Smith came", "Mary Ann O'Neill-Smith"),
+        ("Prof. Dr. J. R. Hartley wrote", "Hartley"),
+        ("Ask John F. van der Berg today", "John Berg"),
+        ("Mrs Mary Alice Emma Quill Tarn came", "Mary Alice Emma Quill Tarn"),
+        ("Пришла Анна Сергеевна Иванова", "Анна Сергеевна Иванова"),
+    ],
+)
+def test_every_word_of_a_name_is_found(text, parts):
+    assert [text[mention.start : mention.end] for mention in find_mentions(text)] == parts.split()
+
+
+@pytest.mark.parametrize(("name", "ending"), [("сергеевна", "евна"), ("петрович", "ович"), ("roberta", "a")])
+def test_unlisted_names_keep_the_ending_that_tells_their_gender(name, ending):
+    surrogate = draw(KEY, "name", name)
+    assert surrogate != name and surrogate.endswith(ending) and surrogate.isascii() == name.isascii()
+
+
+def test_dates_of_birth_are_permuted_within_their_year_and_keep_their_layout(spark):
+    days = [(date(1984, 1, 1) + timedelta(number)).isoformat() for number in range(366)]
+    surrogates = {day: draw(KEY, "birth_date", day) for day in days}
+    assert sorted(surrogates.values()) == days and all(new != old for old, new in surrogates.items())
+
+    layouts = ["Born %Y-%m-%d.", "geboren am %d.%m.%Y", "DOB: %m/%d/%Y", "née le %d/%m/%Y"]
+    old, new = date(1984, 3, 22), date.fromisoformat(surrogates["1984-03-22"])
+    replaced = replace_personal_data(documents_of(spark, [old.strftime(layout) for layout in layouts]), KEY)
+    assert tuples_of(replaced, "doc_id", "text") == list(enumerate(map(new.strftime, layouts)))
+
+
 def test_given_names_are_permuted_within_gender_and_script():
     surrogates = {name: draw(KEY, "given_name", name) for name in NAME_GROUPS}
     assert sorted(surrogates.values()) == sorted(NAME_GROUPS)

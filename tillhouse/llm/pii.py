@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.pii_entities import IDENTIFIER_HINT, PERSON_HINT, Mention, find_mentions
 from tillhouse.llm.rows import is_small, spare_name, whole_text
 from tillhouse.llm.runtime import batch_udf, texts_with
-from tillhouse.llm.surrogates import MAX_DRAWS, draw, written_like
+from tillhouse.llm.surrogates import MAX_DRAWS, PERMUTED, draw, written_like
 from tillhouse.operators.joins import attach
 from tillhouse.sources.folders import Folder, materialize
 
@@ -29,10 +29,11 @@ REWRITTEN = pa.struct({"text": pa.string(), "surrogates": SPANS})
 def replace_personal_data(documents: DataFrame, key: bytes, spans: str | None = "surrogates") -> DataFrame:
     """Rewrite `text`, and add the kind and place of each surrogate in the new text as the column `spans`.
 
-    Names, email and IP addresses, and phone, card, IBAN and social security numbers are replaced. An entity gets
-    the same surrogate in every row and spelling, and different entities get different ones. Texts of any length
-    are scanned whole. One without personal data stays exactly as it is, also if it is null or empty. Only the
-    text is read, so repeated rows stay repeated and other columns, ids included, may hold anything.
+    Names, dates of birth, street, email, IP and MAC addresses, and phone, card, IBAN and social security numbers
+    are replaced. An entity gets the same surrogate in every row and spelling, and different entities get
+    different ones. Texts of any length are scanned whole. One without personal data stays exactly as it is, also
+    if it is null or empty. Only the text is read, so repeated rows stay repeated and other columns, ids
+    included, may hold anything. No rows give no rows.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
@@ -88,8 +89,8 @@ def _redraws_by_text(documents: DataFrame, key: bytes) -> DataFrame:
 
 
 def _numbered(mentions: list[Mention]) -> dict[tuple[str, str], int]:
-    """The entities of a text that can collide, numbered by first mention. Given names are permuted and cannot."""
-    entities = dict.fromkeys((mention.kind, mention.value) for mention in mentions if mention.kind != "given_name")
+    """The entities of a text that can collide, numbered by first mention."""
+    entities = dict.fromkeys((mention.kind, mention.value) for mention in mentions if mention.kind not in PERMUTED)
     return {entity: number for number, entity in enumerate(entities)}
 
 

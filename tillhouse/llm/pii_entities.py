@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from datetime import datetime
 from typing import NamedTuple
 
 # Common given names by script and gender. Names that are also everyday words are left out.
@@ -25,7 +26,26 @@ GIVEN_NAMES = {
 }
 NAME_GROUPS = {name: group for group, names in GIVEN_NAMES.items() for name in names}
 TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra"
-
+# The small words inside names of people and streets.
+PARTICLES = "van|von|der|den|de|del|des|du|da|di|la|le|bin|al"
+# Words for streets, by where they stand: "12 Baker Street", "Bäckerstraße 12", "12 rue Baker", "Calle Baker 12".
+STREET_WORDS = {
+    "english": "Street|St|Avenue|Ave|Road|Rd|Lane|Boulevard|Blvd",
+    "german": "straße|strasse|gasse|allee|platz",
+    "french": "rue|avenue|boulevard|impasse|quai",
+    "spanish": "Calle|Avenida|Paseo|Plaza",
+}
+# A date is personal only after one of these. Its separator tells the order of its parts.
+BIRTH_CUES = ("born", "born on", "dob", "dob:", "birth:", "birthday:", "geboren am", "né le", "née le", "nació el")
+DATE_LAYOUTS = {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}
+
+# The capitals of the Latin, Greek and Cyrillic scripts.
+CAPITAL = f"[{''.join(filter(str.isupper, map(chr, range(0x530))))}]"
+LETTER = r"[^\W\d_]"
+NAME_WORD = rf"\b(?!(?:{TITLES})\b)(?={CAPITAL}(?:'{LETTER})?{LETTER}){LETTER}+(?:-{LETTER}+|'{LETTER}{{2,}})*\b"
+# Up to three words of a name, each after a space and any initials or particles.
+NAME_WORDS = rf"(?: (?:{CAPITAL}\. ?|(?:{PARTICLES}) ){{0,3}}{NAME_WORD}){{1,3}}"
+AFTER_BIRTH_CUE = "|".join(rf"(?<=\b{cue} )" for cue in BIRTH_CUES)
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEX_GROUP = "[0-9A-Fa-f]{1,4}"
 # Where several kinds match at one place, the first wins.
@@ -33,6 +53,7 @@ IDENTIFIERS = {
     "email": r"(?<![\w.%+-])[\w.%+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}",
     "iban": r"\b[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4})(?: \d[A-Z0-9]{3}){1,6}(?: \d{1,3})?)\b",
     "ipv4": rf"(?<!\d\.)\b{OCTET}(?:\.{OCTET}){{3}}\b(?!\.\d)",
+    "mac": r"(?<![0-9A-Fa-f]{2}[:-])\b[0-9A-Fa-f]{2}(?:(?::[0-9A-Fa-f]{2}){5}|(?:-[0-9A-Fa-f]{2}){5})\b(?![:-]\w)",
     "ipv6": rf"(?<!:)\b[23fF][0-9A-Fa-f]{{3}}(?:(?::{HEX_GROUP}){{7}}|(?::{HEX_GROUP})*:(?::{HEX_GROUP})+)\b",
     "card": r"(?<!\d\.)(?<!\+)\b(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5})\b(?!\.\d)",
     "ssn": r"(?<!-)\b\d{3}-\d\d-\d{4}\b(?!-\d)",
@@ -40,18 +61,21 @@ IDENTIFIERS = {
         r"(?<![\w+])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d){10}"
         r"|\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){7,12})\b"
     ),
+    "birth_date": rf"(?=\d)(?i:{AFTER_BIRTH_CUE})(?a:[12]\d{{3}}-\d\d-\d\d|\d\d?[./]\d\d?[./][12]\d{{3}})\b",
+    "street": (
+        rf"\b(?:[0-9]{{1,5}}(?:{NAME_WORDS} (?:{STREET_WORDS['english']})|,? (?:{STREET_WORDS['french']}){NAME_WORDS})"
+        rf"|(?:{CAPITAL}{LETTER}+(?:{STREET_WORDS['german']})|(?:{STREET_WORDS['spanish']}){NAME_WORDS},?)"
+        r" [0-9]{1,4})\b"
+    ),
 }
+IN_ANY_SCRIPT = ("email", "birth_date", "street")
 IDENTIFIER = re.compile(
-    "|".join(f"(?P<{kind}>(?{'u' if kind == 'email' else 'a'}:{shape}))" for kind, shape in IDENTIFIERS.items())
+    "|".join(f"(?P<{kind}>(?{'u' if kind in IN_ANY_SCRIPT else 'a'}:{shape}))" for kind, shape in IDENTIFIERS.items())
 )
-NAME_WORD = r"[^\W\d_]+(?:-[^\W\d_]+|'[^\W\d_]{2,})?"
 CAPITALIZED_GIVEN_NAMES = "|".join(map(str.title, NAME_GROUPS))
-PERSON = re.compile(
-    rf"\b(?:(?P<given>(?:(?:{CAPITALIZED_GIVEN_NAMES}) ){{1,3}})(?:[A-Z]\. )?"
-    rf"|(?:{TITLES})\.? (?!(?:{TITLES})\b|(?:{CAPITALIZED_GIVEN_NAMES}) [A-Z]))(?P<surname>{NAME_WORD})"
-)
+PERSON = re.compile(rf"\b(?={CAPITAL})(?:(?:{TITLES})\.?|{CAPITALIZED_GIVEN_NAMES})(?=({NAME_WORDS}))")
 # Every text with an identifier, or with a person, matches these much cheaper patterns.
-IDENTIFIER_HINT = r"@|\d[ .:)-]?\d|::|:[0-9A-Fa-f]{1,4}:"
+IDENTIFIER_HINT = r"[@0-9]|::|[:-][A-Fa-f]{1,4}[:-]"
 PERSON_HINT = rf"(?:{TITLES})\.? |(?:{CAPITALIZED_GIVEN_NAMES}) "
 HINTED_LINE = re.compile(rf"^.*?(?:{IDENTIFIER_HINT}).*", re.MULTILINE)
 
@@ -82,6 +106,12 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
+def date_layout(written: str) -> str:
+    """The `strftime` layout of a written date. Slashes put the month first, unless that number is no month."""
+    first, separator = re.match(r"(\d+)(.)", written).groups()
+    return "%d/%m/%Y" if separator == "/" and int(first) > 12 else DATE_LAYOUTS[separator]
+
+
 def _identifiers(text: str) -> Iterator[Mention]:
     for line in HINTED_LINE.finditer(text):
         for match in IDENTIFIER.finditer(text, *line.span()):
@@ -91,9 +121,14 @@ def _identifiers(text: str) -> Iterator[Mention]:
 
 def _canonical(kind: str, written: str) -> str | None:
     """An identifier without its layout, or None if it only looks like one."""
-    if kind in ("email", "ipv4", "ipv6"):
+    if kind in ("email", "ipv4", "ipv6", "street"):
         return written.lower()
-    value = "".join(filter(str.isalnum, written))
+    if kind == "birth_date":
+        try:
+            return datetime.strptime(written, date_layout(written)).date().isoformat()
+        except ValueError:
+            return None
+    value = "".join(filter(str.isalnum, written)).upper()
     if kind == "phone":
         return f"+{value}" if written.startswith("+") and value[0] != "1" else value[-10:]
     if kind == "card":
@@ -102,12 +137,11 @@ def _canonical(kind: str, written: str) -> str | None:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """People are recognised by a title or a full name; after that, each part of the name counts wherever it is."""
-    kinds = {}
-    for person in PERSON.finditer(text):
-        given, surname = (person["given"] or "").lower().split(), person["surname"]
-        if surname[0].isupper() and len(surname) > 1 and surname.lower() not in given:
-            kinds |= dict.fromkeys(given, "given_name") | {surname.lower(): "surname"}
-    for word in re.finditer(rf"\b{NAME_WORD}\b", text) if kinds else ():
-        if word[0][0].isupper() and (kind := kinds.get(word[0].lower())):
-            yield Mention(*word.span(), kind, word[0].lower())
+    """People are recognised by a title or a full name; after that, each part of the name counts wherever it is.
+
+    The kind follows from the word alone, so that a word is the same entity in every text and every position.
+    """
+    parts = {word.lower() for person in PERSON.finditer(text) for word in re.findall(NAME_WORD, person[0] + person[1])}
+    for word in re.finditer(NAME_WORD, text) if parts else ():
+        if (value := word[0].lower()) in parts:
+            yield Mention(*word.span(), "given_name" if value in NAME_GROUPS else "name", value)

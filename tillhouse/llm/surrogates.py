@@ -7,18 +7,36 @@ import random
 import re
 import unicodedata
 from collections.abc import Sequence
-from functools import cache
+from datetime import date
+from functools import cache, lru_cache
 from string import ascii_uppercase, digits
 
-from tillhouse.llm.pii_entities import GIVEN_NAMES, NAME_GROUPS, iban_remainder, luhn_remainder
+from tillhouse.llm.pii_entities import (
+    GIVEN_NAMES,
+    NAME_GROUPS,
+    PARTICLES,
+    STREET_WORDS,
+    date_layout,
+    iban_remainder,
+    luhn_remainder,
+)
 
 # After this many refused draws, an entity gets a tag instead. That takes a format with hardly a free value left.
 MAX_DRAWS = 12
+# A large corpus holds every value of these kinds, so they are permuted among themselves and cannot collide.
+PERMUTED = ("given_name", "birth_date")
 
 # Vowels and consonants of the Latin, Cyrillic and Greek scripts; a letter is replaced within its set.
 LETTER_SETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "αεηιουω", "βγδζθκλμνξπρστφχψ")
-# Endings of surnames that tell the gender.
-GENDER_ENDING = re.compile(r"(?<=..)(?:[ое]ва?|ина?|ская|ский|[oe]va?|sk[ai]|ου|[οηα]ς)$")
+# Endings of given names, patronymics and surnames that tell the gender.
+GENDER_ENDING = re.compile(
+    r"(?<=..)(?:[ое]в(?:а|на|ич)?|ина?|ская|ский|[ая]|[oe]va?|sk[ai]|son|dóttir|ette|ine|[ao]|ου|[οηα]ς|[ηα])$"
+)
+# What an address is made of: words that every address has, the house number's first digit, and single characters.
+STREET_PARTS = re.compile(
+    rf"(?P<common>(?:{STREET_WORDS['german']})\b|\b(?:{'|'.join(STREET_WORDS.values()).lower()}|{PARTICLES})\b)"
+    r"|(?P<leading>\b\d)|."
+)
 # International calling codes have one, two or otherwise three digits.
 CALLING_CODE = re.compile(r"\+(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})0?")
 OCTETS_BY_LENGTH = {1: range(1, 10), 2: range(10, 100), 3: range(100, 224)}
@@ -46,12 +64,17 @@ def draw(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return f"[{kind}-{dice.seed[:10].hex()}]"
     match kind:
         case "given_name":
-            # The next name on a keyed ring: never the same name, and never one that another name gets.
-            ring = sorted(GIVEN_NAMES[NAME_GROUPS[value]], key=lambda name: hmac.digest(key, name.encode(), "sha256"))
-            return ring[ring.index(value) - 1]
-        case "surname":
+            return _ring(key, tuple(GIVEN_NAMES[NAME_GROUPS[value]]))[value]
+        case "birth_date":
+            # The year stays, so that ages in the text remain true.
+            return _ring(key, _days_of(int(value[:4])))[value]
+        case "name":
             stem = GENDER_ENDING.sub("", value)
             return dice.like(stem) + value[len(stem) :]
+        case "street":
+            return STREET_PARTS.sub(
+                lambda part: part["common"] or (dice.pick(digits[1:]) if part["leading"] else dice.like(part[0])), value
+            )
         case "email":
             # Colleagues keep a common domain, under one that is reserved so that no mail can reach anybody.
             local, domain = value.rsplit("@", 1)
@@ -72,6 +95,9 @@ def draw(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             return ".".join(dice.pick(OCTETS_BY_LENGTH[len(octet)]) for octet in value.split("."))
         case "ipv6":
             return value[0] + re.sub("[^:]", lambda _: dice.pick(digits + "abcdef"), value[1:])
+        case "mac":
+            # No manufacturer is given addresses that begin like this.
+            return "02" + "".join(dice.pick(digits + "ABCDEF") for _ in value[2:])
     raise ValueError(f"no surrogate for {kind}")
 
 
@@ -79,13 +105,31 @@ def written_like(original: str, kind: str, surrogate: str) -> str:
     """A stand-in with the case, spaces and punctuation of the mention that it replaces."""
     if surrogate.startswith("["):
         return surrogate
-    if kind in ("phone", "card", "iban", "ssn"):
+    if kind == "birth_date":
+        return date.fromisoformat(surrogate).strftime(date_layout(original))
+    if kind == "street":
+        words = zip(original.split(" "), surrogate.split(" "))
+        return " ".join(new.title() if old[0].isupper() else new for old, new in words)
+    if kind in ("phone", "card", "iban", "ssn", "mac"):
         # Filled from the right, so that a leading "+1", which is no part of the value, stays.
-        left = list(filter(str.isalnum, surrogate))
+        left = list(filter(str.isalnum, surrogate.lower() if original.islower() else surrogate))
         return "".join(left.pop() if left and character.isalnum() else character for character in original[::-1])[::-1]
     if original.isupper():
         return surrogate.upper()
-    return surrogate.title() if kind in ("given_name", "surname") else surrogate
+    return surrogate.title() if kind in ("given_name", "name") else surrogate
+
+
+@lru_cache(maxsize=256)
+def _ring(key: bytes, members: tuple[str, ...]) -> dict[str, str]:
+    """Each member's neighbour in a keyed order: never itself, and never one that another member gets."""
+    order = sorted(members, key=lambda member: hmac.digest(key, member.encode(), "sha256"))
+    return {member: order[place - 1] for place, member in enumerate(order)}
+
+
+@lru_cache(maxsize=256)
+def _days_of(year: int) -> tuple[str, ...]:
+    days = range(date(year, 1, 1).toordinal(), date(year + 1, 1, 1).toordinal())
+    return tuple(date.fromordinal(day).isoformat() for day in days)
 
 
 @cache
