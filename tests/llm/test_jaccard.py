@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of, sql_rows, tuples_of
 from tests.llm.corpus import documents_of, keeps_clashing_columns, prose, with_clashing_columns
-from tillhouse.llm import jaccard, queries, queries_sql, rows, tiling
+from tillhouse.llm import cliques, jaccard, queries, queries_sql, rows, tiling
 from tillhouse.llm.jaccard import drop_near_duplicates, link_near_duplicates
 
 
@@ -65,7 +65,8 @@ def test_links_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, thr
     assert tuples_of(linked) == all_pairs(texts, width, threshold)
 
 
-def test_components_alone_need_few_of_the_tiles_of_a_large_family(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_large_family_needs_few_of_its_tiles(spark, monkeypatch, count_links):
     tiles, sides_of, dice = [], tiling.sides_of, random.Random(12)
     monkeypatch.setattr(tiling, "sides_of", lambda chosen: tiles.append(chosen.count()) or sides_of(chosen))
     monkeypatch.setattr(tiling, "MAX_SETS_PER_BLOCK", 10)
@@ -73,11 +74,32 @@ def test_components_alone_need_few_of_the_tiles_of_a_large_family(spark, monkeyp
     base = prose(dice, 50)
     texts = tangled_texts() + [f"{base} copy {number}" for number in range(1500)]
 
-    linked = link_near_duplicates(documents_of(spark, texts), count_links=False)
-    assert tuples_of(linked) == [row[:3] for row in all_pairs(texts, 5, "0.75")]
+    linked = link_near_duplicates(documents_of(spark, texts), count_links=count_links)
+    assert tuples_of(linked) == [row[: 3 + count_links] for row in all_pairs(texts, 5, "0.75")]
     assert sum(tiles) < 0.1 * 150**2 / 2
 
 
+def test_links_are_counted_once_across_the_edge_of_a_clique(spark, monkeypatch):
+    """Near copies with up to four changed words lie on both sides of the bound, and under several anchors."""
+    members, clique_links, dice = [], cliques.clique_links, random.Random(13)
+
+    def recorded(*arguments):
+        links = clique_links(*arguments)
+        members.extend(rows_of(links))
+        return links
+
+    monkeypatch.setattr(cliques, "clique_links", recorded)
+    monkeypatch.setattr(tiling, "MAX_SETS_PER_BLOCK", 20)
+    monkeypatch.setattr(jaccard, "MIN_PARTS_TO_SETTLE", 1)
+    base, texts = prose(dice, 150).split(), []
+    for _ in range(400):
+        changed = {dice.randrange(len(base)): prose(dice, 1) for _ in range(dice.randrange(5))}
+        texts += [" ".join(changed.get(at, word) for at, word in enumerate(base))] * dice.choice([1, 1, 3])
+
+    assert tuples_of(link_near_duplicates(documents_of(spark, texts))) == all_pairs(texts, 5, "0.75")
+    assert 0.3 < len(members) / len(set(texts)) < 0.8
+
+
 def test_exactly_one_whole_row_of_each_component_stays(spark):
     long, chain = " ".join(map(str, range(200_000))), [" ".join(map(str, range(n, n + 24))) for n in (0, 2, 4)]
     texts = [None, "", "twice", "twice", "other", *chain, long, f"{long} more", long[: len(long) // 2], "no id"]

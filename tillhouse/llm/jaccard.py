@@ -11,8 +11,9 @@ of that product is too small to matter, and the job finds the rest without compu
    Duplicate Detection" (2008), applied to whole blocks.
 4. Each tile accumulates its overlaps and returns link counts and a spanning forest, never its pairs.
 
-Counting every link takes all tiles of a family of near copies. Where only components are wanted, a first round
-ties each large family together along a tree of tiles, and the search for tiles then treats it as one.
+A large family of near copies would need all its tiles. So a first round, whose work is linear in the family, settles
+most of it, and the search for tiles then treats that part as one. Where links are counted, it is the clique around
+the family's core; where only components are wanted, it is all that a tree of tiles ties together.
 
 No step loses a link. Shingles and sets are told apart by 64-bit hashes.
 """
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm import incidence, tiling
+from tillhouse.llm import cliques, incidence, tiling
 from tillhouse.llm.rows import broadcast_if_small, one_per_group, spare_name, whole_text, with_fields
 from tillhouse.llm.runtime import batch_udf, lists_of
 from tillhouse.llm.shingles import ShingleSets
@@ -102,9 +103,14 @@ def _linked_rows(documents: DataFrame, width: int, threshold: float, count_links
             return materialize(links, scratch)
 
         rounds = []
-        if not count_links and not (families := rows.where(F.col("parts") >= MIN_PARTS_TO_SETTLE)).isEmpty():
-            rounds.append(links_in(tiling.tree_tiles(families), families))
-            rows = materialize(tiling.with_settled_units(rows, _connected(rounds[0], scratch)), scratch)
+        if not (families := rows.where(F.col("parts") >= MIN_PARTS_TO_SETTLE)).isEmpty():
+            if count_links:
+                rounds.append(_clique_links(families.join(sets, "key"), located, width, bar, scratch))
+                settled = rounds[0].selectExpr("key", "root AS component")
+            else:
+                rounds.append(links_in(tiling.tree_tiles(families), families))
+                settled = _connected(rounds[0], scratch)
+            rows = materialize(tiling.with_settled_units(rows, settled), scratch)
         rounds.append(links_in(tiling.candidate_tiles(rows, bar), rows))
         linked_sets = materialize(_components(sets, reduce(DataFrame.union, rounds), scratch))
     return members.drop("frequent").join(broadcast_if_small(linked_sets), "key", "left")
@@ -149,7 +155,17 @@ def _with_shingles(needed: DataFrame, located: DataFrame, width: int) -> DataFra
 
     texts = located.select("locator", "text").join(broadcast_if_small(needed), "locator").dropDuplicates(["key"])
     hashes = batch_udf(needed.sparkSession, shingles, "array<long>")(whole_text())
-    return texts.select("key", "block", "copies", hashes.alias("shingles"))
+    return texts.select(*needed.drop("locator").columns, hashes.alias("shingles"))
+
+
+def _clique_links(families: DataFrame, located: DataFrame, width: int, bar: Fraction, scratch: str) -> DataFrame:
+    """The links within the cliques of large families, in the form that tiles give them."""
+    needed = materialize(families.select("key", "anchor", "part", "parts", "block", "copies", "locator"), scratch)
+    first_blocks = needed.where("part = 0").select("key", "anchor", "parts", "locator")
+    cores = cliques.cores_of(_with_shingles(first_blocks, located, width), scratch)
+    by_block = attach(needed.select("anchor", "block").distinct(), cores, ["anchor"], "inner")
+    shingled = _with_shingles(needed.select("key", "block", "copies", "locator"), located, width)
+    return materialize(cliques.clique_links(shingled, materialize(by_block, scratch), bar, scratch), scratch)
 
 
 def _connected(links: DataFrame, scratch: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Choosing the tiles of the overlap matrix that are worth multiplying.
 
 Sets lie in blocks, and a tile is a pair of blocks, `left` and `right`. Tiles are searched between units: a unit
-is a block, or else any number of blocks whose sets are all known to be in one component.
+is a block, or else any number of blocks whose links with each other are settled: one component or one clique.
 """
 
 from __future__ import annotations
