@@ -10,7 +10,7 @@ from tests.comparing import assert_same_rows, tuples_of
 from tillhouse.operators.history import CUSTOMER, merge_batch
 from tillhouse.plans import history, staged_load
 from tillhouse.plans.star_load import load_batch
-from tillhouse.sources.store import Store
+from tillhouse.sources.store import Store, save_table
 from tillhouse.tables import CUSTOMERS, PRODUCTS, QUARANTINE, SALES, STAGING, STAR
 
 LONG_AGO, BATCH_START = datetime(2020, 1, 1), datetime(2025, 1, 5)
@@ -75,6 +75,25 @@ def test_other_case_and_accents_need_not_count_as_a_change(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("in_place", [True, False])
+def test_a_merge_writes_only_the_versions_that_it_changes(spark, tmp_path_factory, in_place):
+    stored = [customer(key, f"c{key}") for key in range(20)]
+    batch = [staged(1, customer_id="c1", city="Kiel"), staged(2, customer_id="c2")]
+    source = write_tables(tmp_path_factory.mktemp("source"), {CUSTOMERS: stored, STAGING: batch})
+    target = source if in_place else str(tmp_path_factory.mktemp("target"))
+    history.merge_customer_history(spark, source, target)
+    assert Store(spark, target).read(CUSTOMERS.changes).count() == 2
+
+    save_table(STAGING, STAGING.of(spark, [staged(3, 20, customer_id="c1", city="Ulm")]), target)
+    merged = history.merge_customer_history(spark, target, target).where("customer_id = 'c1'")
+    assert tuples_of(merged, "version_no", "city", "is_current", "action") == [
+        (1, "Lund", False, "kept"),
+        (2, "Kiel", False, "closed"),
+        (3, "Ulm", True, "inserted"),
+    ]
+    assert Store(spark, target).read(CUSTOMERS).count() == 22
+
+
 def test_history_can_only_be_kept_for_attributes():
     with pytest.raises(ValueError, match="shoe_size"):
         CUSTOMER.with_history_for("city", "shoe_size")

@@ -229,15 +229,15 @@ def version_forms(dimension: Dimension, runs: DataFrame, closings: DataFrame) ->
     )
 
 
-def merge_batch(dimension: Dimension, stored: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_batch(dimension: Dimension, stored: DataFrame, batch: DataFrame, how: str = "left") -> DataFrame:
     """The whole dimension after merging one batch of usable staged rows. An empty batch changes nothing.
 
     `action` says whether a version was kept, closed or inserted, and `corrected` whether the batch
-    changed one of its overwritten attributes.
+    changed one of its overwritten attributes. If `how` is "inner", only the batch's keys are returned.
     """
     last_key = overall(stored, or_zero(F.max(dimension.surrogate)))
     runs = materialize(state_runs(dimension, as_one_batch(batch), last_key))
-    closings = with_closings(dimension, stored, runs, "left")
+    closings = with_closings(dimension, stored, runs, how)
     old = with_corrections(dimension, closings).selectExpr("*", "if(closed_in IS NULL, 'kept', 'closed') AS action")
     new = opened_versions(dimension, runs, closings).selectExpr("*", "'inserted' AS action", "false AS corrected")
     merged = as_merged(old.unionByName(new, allowMissingColumns=True))

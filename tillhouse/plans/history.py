@@ -40,16 +40,30 @@ MONTH_ENDS = tuple(day - timedelta(days=1) for day in month_starts(date(2023, 2,
 
 
 def merge_staged(spark: SparkSession, source: str, dimension: Dimension, target: str | None = None) -> DataFrame:
-    """Merge the usable staged rows into a dimension and store it.
+    """Merge the usable staged rows into a dimension, writing only the versions that open, close or are corrected.
 
-    Returns the stored versions with their `version_no`, and `action` and `corrected` as in `merge_batch`.
+    A target other than the source shares the source's folders for the rest. Returns the stored versions with
+    their `version_no`, and `action` and `corrected` as in `merge_batch`.
     """
-    staged, stored = read_tables(spark, source, STAGING, dimension.table)
-    table = _extended(dimension.table, "action string, corrected boolean")
-    with scratch_scope(spark):
-        merged = save_table(table, merge_batch(dimension, stored, staged.where(is_usable())), target)
+    table, given, store = dimension.table, Store(spark, source), Store(spark, target)
+    staged, stored = given.read_existing(STAGING, table)
+    log = _extended(table.changes, "action string, corrected boolean")
+    with scratch_scope(spark), store.transaction() as change:
+        if store.location != given.location:
+            change.adopt(table, given)
+        touched = merge_batch(dimension, stored, staged.where(is_usable()), "inner")
+        revision = F.lit(max(given.next_revision, store.next_revision))
+        written = store.write(log, touched.where("action != 'kept' OR corrected").withColumn("revision", revision))
+        change.publish_changes(table, written)
+    store.tidy()
+    actions = store.read_folders(log, [written]).select(dimension.surrogate, "action", "corrected")
     details = [name for name in table.columns if name != dimension.natural]
-    return upkeep.with_version_numbers(dimension, merged).selectExpr(dimension.natural, "version_no", *details)
+    return (
+        upkeep.with_version_numbers(dimension, store.read(table))
+        .join(actions, dimension.surrogate, "left")
+        .fillna({"action": "kept", "corrected": False})
+        .select(dimension.natural, "version_no", *details, "action", "corrected")
+    )
 
 
 def merge_customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
