@@ -31,6 +31,8 @@ SESSION_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
     # A load runs the same few hundred generated classes for every group of files.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to a session, and a class loader for each session slows down compiling generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
