@@ -13,15 +13,20 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.sources.shipping import ship_library
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-# Working on a batch takes some tens of times its size, so batches are kept far below Spark's default.
-BATCH_BYTES = "2m"
+WORKER_SETTINGS = {
+    # Working on a batch takes some tens of times its size, so batches are kept far below Spark's default.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # A batch or block takes seconds. A worker that is silent this long is ended, so that its task is tried again.
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "120",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
 
 
 def prepare(spark: SparkSession) -> None:
-    """Send the library to the executors, and bound Arrow batches unless the session has a bound of its own."""
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    """Send the library to the executors, and apply those `WORKER_SETTINGS` that the session leaves unset."""
+    for name, value in WORKER_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     ship_library(spark)
 
 
