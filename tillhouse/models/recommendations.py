@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import attach, overall
 from tillhouse.operators.ordered import Ordering, previous, running_count
+from tillhouse.operators.partitions import in_bounded_tasks
 from tillhouse.session import run_together
 from tillhouse.sources.folders import Folder, materialize
 
 # Imagined steps that lead nowhere in particular. They damp the links of products with little history.
 PRIOR_STEPS = 10
+# Links are joined to their readers in pages of this many, so that the join has far fewer rows than its result.
+LINKS_PER_PAGE = 16
 
 
 def recommend(sales: DataFrame, slots: int) -> DataFrame:
@@ -41,20 +44,40 @@ def recommend(sales: DataFrame, slots: int) -> DataFrame:
 
         origins = attach(owned.selectExpr("customer_id", "product_id AS origin"), depths, ["customer_id"])
         read = attach(origins, lengths, ["origin"], "inner").withColumn("depth", F.least("depth", "length"))
-        ranks = F.explode(F.sequence(F.lit(1), "depth"))
+        read = materialize(read.drop("length"), scratch)
+        offer_count = read.select("depth").union(depths.selectExpr("2 * depth")).agg(F.sum("depth")).first()[0]
+
+        best_sellers = depths.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth"))).join(popularity, "rank")
+        offers = (
+            _linked_products(read, links)
+            .union(best_sellers.select(*bought, "share"))
+            .withColumn("is_owned", F.lit(False))
+            .unionByName(owned.selectExpr(*bought, "true AS is_owned"), allowMissingColumns=True)
+        )
         candidates = (
-            read.withColumn("rank", ranks)
-            .join(links, ["origin", "rank"])
-            .unionByName(depths.withColumn("rank", ranks).join(popularity, "rank"), allowMissingColumns=True)
+            in_bounded_tasks(offers, offer_count or 0, *bought)
             .groupBy(*bought)
-            .agg(F.round(F.max(F.coalesce("score", "share")), 12).alias("score"))
-            .join(owned, bought, "left_anti")
+            .agg(F.round(F.max("score"), 12).alias("score"), F.bool_or("is_owned").alias("is_owned"))
+            .where("NOT is_owned")
         )
         slot = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
         ranked = candidates.select("customer_id", slot.alias("slot"), "product_id", "score")
         return materialize(ranked.where(F.col("slot") <= slots))
 
 
+def _linked_products(read: DataFrame, links: DataFrame) -> DataFrame:
+    """For each `customer_id` and `origin`, the `product_id` and `score` of the origin's first `depth` links."""
+    page = F.expr(f"(rank - 1) div {LINKS_PER_PAGE} AS page")
+    pages = links.groupBy("origin", page).agg(F.collect_list(F.struct("rank", "product_id", "score")).alias("links"))
+    return (
+        read.selectExpr("*", f"explode(sequence(0, (depth - 1) div {LINKS_PER_PAGE})) AS page")
+        .join(pages.hint("merge"), ["origin", "page"])
+        .select("customer_id", "depth", F.inline("links"))
+        .where("rank <= depth")
+        .select("customer_id", "product_id", "score")
+    )
+
+
 def _in_order(purchases: DataFrame) -> DataFrame:
     """Each customer's products with the `number` in which they were first bought, and the one `before`."""
     ordering = Ordering(purchases, ["customer_id"], ["sale_date", "sale_id"])
