@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.comparing import tuples_of
+from tillhouse.analytics.revenue import revenue_cube
+from tillhouse.analytics.star import star_sales
 from tillhouse.models import recommendations
 from tillhouse.operators import partitions
 
@@ -43,3 +45,24 @@ def test_more_offers_are_scored_by_more_tasks_with_the_same_suggestions(spark, m
     monkeypatch.setattr(recommendations, "LINKS_PER_PAGE", 2)
     assert tuples_of(recommendations.recommend(sales, 3)) == expected and len(expected) == 300
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan_of(written[-1]))[1]) > 40
+
+
+def test_the_cube_counts_customers_in_bounded_tasks_without_shuffling_their_subtotals(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    day = "date_add(DATE '2025-01-01', int(id % 70)) AS sale_date"
+    values = ["id % 30 AS customer_sk", "id % 7 AS product_sk", "cast(id AS decimal(10,2)) AS amount", "2 AS quantity"]
+    places = ["string(nullif(id % 11, 0)) AS customer_id", "string(nullif(id % 4, 0)) AS city"]
+    star = (
+        spark.range(500).selectExpr(day, *values),
+        spark.range(30).selectExpr("id AS customer_sk", *places),
+        spark.range(6).selectExpr("id AS product_sk", "string(id) AS product_id", "string(id % 2) AS category"),
+    )
+    cube = revenue_cube(*star)
+    after_multiplying, before = plan_of(cube).split("Generate explode")
+    assert "hashpartitioning(customer_id" not in after_multiplying
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", before)[1]) > 40
+    plain = """
+        SELECT grouping_id(), month, city, category, sum(amount), sum(quantity), count(*), count(DISTINCT customer_id)
+        FROM (SELECT *, trunc(sale_date, 'month') AS month FROM {sales}) GROUP BY CUBE (month, city, category)
+    """
+    assert tuples_of(cube) == tuples_of(spark.sql(plain, sales=star_sales(*star)))

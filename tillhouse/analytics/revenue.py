@@ -12,6 +12,7 @@ from tillhouse.functions.money import money, or_zero, ratio, total
 from tillhouse.functions.text import fold
 from tillhouse.operators.history import CUSTOMER, PRODUCT
 from tillhouse.operators.joins import attach, overall
+from tillhouse.operators.partitions import in_bounded_tasks
 from tillhouse.operators.upkeep import current_versions
 from tillhouse.sources.folders import materialize
 
@@ -39,18 +40,24 @@ def revenue_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     """Revenue, units, sales and exact distinct customers for all subsets of month, city and category.
 
     `rolled_up` adds 4, 2 and 1 for leaving out the month, the city and the category. Sales are summed per
-    customer and cell before the cube multiplies them by eight.
+    customer and cell before they are multiplied by eight. Each task then holds all cells of a bounded share of
+    the customers, so it counts them by itself and the multiplied rows are never shuffled.
     """
+    bits, subsets = {"sale_month": 4, "city": 2, "category": 1}, list(range(8))
     month = month_of("sale_date").alias("sale_month")
+    cells = sales_totals(star_sales(sales, customers, products), "customer_id", month, "city", "category")
     return (
-        sales_totals(star_sales(sales, customers, products), "customer_id", month, "city", "category")
-        .cube("sale_month", "city", "category")
+        in_bounded_tasks(cells, sales.count() * len(subsets), "customer_id")
+        .withColumn("rolled_up", F.explode(F.lit(subsets)))
+        .withColumns({name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in bits.items()})
+        .groupBy("customer_id", "rolled_up", *bits)
+        .agg(*(F.sum(name).alias(name) for name in ("amount", "quantity", "sale_count")))
+        .groupBy("rolled_up", *bits)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
             total("amount").alias("revenue"),
             F.sum("quantity").alias("units"),
             F.sum("sale_count").alias("sale_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
+            F.count("customer_id").alias("customer_count"),
         )
         .select("rolled_up", "sale_month", "city", "category", "revenue", "units", "sale_count", "customer_count")
     )
