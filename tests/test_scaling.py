@@ -3,15 +3,19 @@
 import io
 import re
 from contextlib import redirect_stdout
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tests.building import fill_inbox, line
 from tests.comparing import tuples_of
 from tillhouse.analytics.revenue import revenue_cube
 from tillhouse.analytics.star import star_sales
 from tillhouse.models import recommendations
 from tillhouse.operators import partitions
+from tillhouse.sources import sales_files
+from tillhouse.sources.inbox import Inbox
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -66,3 +70,13 @@ def test_the_cube_counts_customers_in_bounded_tasks_without_shuffling_their_subt
         FROM (SELECT *, trunc(sale_date, 'month') AS month FROM {sales}) GROUP BY CUBE (month, city, category)
     """
     assert tuples_of(cube) == tuples_of(spark.sql(plain, sales=star_sales(*star)))
+
+
+def test_the_lines_of_a_long_file_are_numbered_without_a_shuffle(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    monkeypatch.setattr(sales_files, "PIECE_BYTES", 2 << 20)
+    ids = [sha256(str(number).encode()).hexdigest() for number in range(60_000)]
+    inbox = Inbox(spark, fill_inbox(tmp_path, {"raw_sales.csv": [line(key) for key in ids]}))
+    lines = sales_files.read_files(inbox, inbox.files()).lines
+    assert "SortMergeJoin" not in plan_of(lines)
+    assert tuples_of(lines, "line_id", "transaction_id") == list(enumerate(ids, start=1))

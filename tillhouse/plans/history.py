@@ -129,8 +129,10 @@ def compact_customer_history(spark: SparkSession, source: str, target: str | Non
     sales, customers = read_tables(spark, source, TRACED_SALES, CUSTOMERS)
     table = _extended(CUSTOMERS, "versions_merged bigint")
     with scratch_scope(spark):
-        runs = materialize(upkeep.with_survivors(CUSTOMER, customers))
-        repointed = upkeep.repoint(sales, CUSTOMER, runs.withColumnRenamed("survivor", "new_key"))
+        runs = materialize(upkeep.with_survivors(CUSTOMER, materialize(customers)))
+        # Written down first: if few versions go, Spark broadcasts them and does not shuffle the fact to find them.
+        moves = materialize(runs.where("customer_sk != survivor").selectExpr("customer_sk", "survivor AS new_key"))
+        repointed = upkeep.repoint(sales, CUSTOMER, moves)
         store = _replace_with_fact(table, upkeep.fold_runs(CUSTOMER, runs), repointed, target)
     return with_sales_figures(store.read(table), store.read(SALES), "customer_sk")
 

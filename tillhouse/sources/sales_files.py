@@ -58,7 +58,7 @@ def read_files(inbox: Inbox, listing: DataFrame, scratch: str | None = None) ->
         moved = materialize(_realigned(inbox.read(ranges.join(cut_in_quotes, "file_name", "semi"), tasks)), scratch)
         again = materialize(_records(inbox.read(moved, tasks)), scratch)
         records = records.join(moved, "file_name", "anti").unionByName(again)
-    return _whole_files(records).union(_cut_files(records))
+    return _whole_files(records).union(_cut_files(records, scratch))
 
 
 def _records(pieces: DataFrame) -> DataFrame:
@@ -95,9 +95,10 @@ def _whole_files(records: DataFrame) -> Delivery:
     return Delivery(_findings(_summaries(records)), lines)
 
 
-def _cut_files(records: DataFrame) -> Delivery:
+def _cut_files(records: DataFrame, scratch: str | None) -> Delivery:
+    """The summaries are written down, so that Spark sees how few they are and numbers the lines where they lie."""
     records = records.where(f"NOT {_WHOLE_FILE}")
-    pieces = _summaries(records)
+    pieces = materialize(_summaries(records), scratch)
     totals = (F.expr(of_file).alias(name) for name, (_, of_file) in _FIGURES.items())
     findings = _findings(pieces.groupBy("file_name").agg(*totals))
     readable = pieces.join(findings.where(F.col("outcome") == OK), "file_name", "semi")
