@@ -3,19 +3,22 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.building import fill_inbox, line
+from tests.building import fill_inbox, line, staged
 from tests.comparing import tuples_of
 from tillhouse.analytics.revenue import revenue_cube
 from tillhouse.analytics.star import star_sales
 from tillhouse.models import recommendations
 from tillhouse.operators import partitions
+from tillhouse.plans import star_load
 from tillhouse.sources import sales_files
 from tillhouse.sources.inbox import Inbox
+from tillhouse.tables import SALES, STAGING
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -80,3 +83,16 @@ def test_the_lines_of_a_long_file_are_numbered_without_a_shuffle(spark, tmp_path
     lines = sales_files.read_files(inbox, inbox.files()).lines
     assert "SortMergeJoin" not in plan_of(lines)
     assert tuples_of(lines, "line_id", "transaction_id") == list(enumerate(ids, start=1))
+
+
+def test_a_few_violations_are_picked_out_without_shuffling_their_batch(spark, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = STAGING.of(spark, [staged(key, quantity=10**8 if key in (1, 4, 5) else 1) for key in range(9)])
+    rows = rows.selectExpr("*", "raw_id div 3 + 1 AS batch_no", "'a.csv' AS file_name", "false AS superseded")
+    store, known = star_load.create_warehouse(spark), SALES.empty(spark).select("transaction_id")
+    batches = star_load.Batches(rows, dict.fromkeys([1, 2, 3], date(2025, 1, 10)), known)
+    load = star_load.PreparedLoad(store, batches, "quarantine", star_load.STANDARD_DIMENSIONS)
+    assert "SortMergeJoin" not in plan_of(load.violating_rows())
+    for bound in (0, 1, 3):
+        monkeypatch.setattr(star_load, "MAX_BROADCAST_VIOLATIONS", bound)
+        assert tuples_of(load.violating_rows(), "batch_no", "raw_id") == [(1, 1), (2, 4), (2, 5)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -47,6 +48,8 @@ from tillhouse.tables import CUSTOMERS, PRODUCTS, QUARANTINE, SALES, STAGING, WA
 OnViolation = Literal["fail", "quarantine"]
 # Both dimensions with history for every attribute and with text compared exactly.
 STANDARD_DIMENSIONS = (CUSTOMER, PRODUCT)
+# The numbers of at most this many violating rows are broadcast, which spares their batches a shuffle.
+MAX_BROADCAST_VIOLATIONS = 500_000
 
 
 def create_warehouse(spark: SparkSession, location: str | None = None) -> Store:
@@ -141,10 +144,18 @@ class PreparedLoad:
         )
 
     def violating_rows(self) -> DataFrame:
-        """The staged rows that break a constraint of the fact, as rows of the quarantine table."""
-        row = ["raw_id", "batch_no"]
+        """The staged rows that break a constraint of the fact, as rows of the quarantine table.
+
+        Only batches that have such rows are read, and only those with very many are shuffled.
+        """
+        counts = {batch_no: sum(self.figures(batch_no).violations.values()) for batch_no in self._batches.first_days}
+        affected = sorted(filter(counts.get, counts), key=counts.get)
+        few = bisect_right(list(accumulate(map(counts.get, affected))), MAX_BROADCAST_VIOLATIONS)
+        in_few, in_many = F.col("batch_no").isin(affected[:few]), F.col("batch_no").isin(affected[few:])
+        row, rows = ["raw_id", "batch_no"], self._batches.rows
         violating = self.candidates.where(F.col("outcome").isin(*VIOLATIONS)).select(*row, "outcome")
-        return QUARANTINE.conform(self._batches.rows.join(violating, row))
+        picked = rows.where(in_few).join(F.broadcast(violating.where(in_few)), row)
+        return QUARANTINE.conform(picked.union(rows.where(in_many).join(violating.where(in_many), row)))
 
     def write_quarantine(self) -> dict[str, str]:
         """Write `violating_rows` to a folder for each batch."""
