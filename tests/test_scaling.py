@@ -1,6 +1,7 @@
 """What keeps large jobs within memory and disk, checked on small made-up rows with lowered bounds."""
 
 import io
+import random
 import re
 from contextlib import redirect_stdout
 from datetime import date
@@ -9,16 +10,17 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.building import fill_inbox, line, staged
+from tests import serial_model
+from tests.building import csv_bytes, fill_inbox, line, staged
 from tests.comparing import tuples_of
 from tillhouse.analytics.revenue import revenue_cube
 from tillhouse.analytics.star import star_sales
 from tillhouse.models import recommendations
 from tillhouse.operators import partitions
 from tillhouse.plans import star_load
-from tillhouse.sources import sales_files
+from tillhouse.sources import file_access, sales_files
 from tillhouse.sources.inbox import Inbox
-from tillhouse.tables import SALES, STAGING
+from tillhouse.tables import SALES, SALES_COLUMNS, STAGING
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -96,3 +98,30 @@ def test_a_few_violations_are_picked_out_without_shuffling_their_batch(spark, mo
     for bound in (0, 1, 3):
         monkeypatch.setattr(star_load, "MAX_BROADCAST_VIOLATIONS", bound)
         assert tuples_of(load.violating_rows(), "batch_no", "raw_id") == [(1, 1), (2, 4), (2, 5)]
+
+
+def test_regular_text_is_split_by_arrow_exactly_as_by_the_serial_reader():
+    dice, split = random.Random(3), 0
+    # Cells with the characters that matter to a CSV reader, some of them broken, made up for this test.
+    sound = ["", "a", "end", "NULL", " é ", "﻿", "\\", 'a"b', '""', '"a,b"', '"a""b"', '"a\r\n\nb"', '"a" b"c']
+    broken = ['"', '"a', "\r", "a\rb", "\0", ",", "\n", "\udcff"]
+    for _ in range(2000):
+        cells = (dice.choices(sound * 15 + broken, k=12) for _ in range(dice.randrange(4)))
+        text = "".join(",".join(row) + dice.choice(["\n", "\r\n", "\n\r\n", ""]) for row in cells)
+        content = text.encode(errors="surrogateescape")
+        if (records := file_access.regular_records(content, 12)) is not None:
+            lines = [dict(zip(SALES_COLUMNS, fields)) for fields in records.to_pylist()]
+            assert serial_model.read_file("raw_sales.csv", csv_bytes([]) + content) == ("ok", lines)
+            split += bool(lines)
+    assert split > 300
+    assert file_access.regular_records(b'a,"never closed\n', 2) is None
+
+
+def test_a_file_may_mix_regular_and_irregular_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sales_files, "PIECE_BYTES", 2 * file_access.MIN_BYTES_TO_SPLIT)
+    lines = [line(f"t{number}", product_name='Pan, 12"') for number in range(3000)]
+    lines[1000]["city"], lines[2000]["city"] = "many\nlines" * 10_000, "nul\0byte"
+    content = csv_bytes(lines) + b"short,record\n"
+    inbox = Inbox(spark, fill_inbox(tmp_path, {"raw_sales.csv": content}))
+    read = tuples_of(sales_files.read_files(inbox, inbox.files()).lines, "line_id", *SALES_COLUMNS)
+    assert [row[1:] for row in read] == [*(tuple(row.values()) for row in lines), ("short", "record", *[None] * 10)]

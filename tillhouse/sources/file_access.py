@@ -14,8 +14,9 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import csv, fs
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +31,15 @@ PIECES = pa.schema(
         "first_byte": pa.int64(),
         "header": pa.binary(),
         "content": pa.binary(),
+        "records": pa.list_(pa.list_(pa.string())),
         "failure": pa.string(),
         "read_error": pa.string(),
     }
 )
 FILES_PER_BATCH = 10_000
 BYTES_PER_BATCH = 4 << 20
+# A shorter piece is not worth a call of Arrow's parser and a batch of its own.
+MIN_BYTES_TO_SPLIT = 16 << 10
 # Far more than the twelve column names take, however they are quoted.
 HEADER_BYTES = 4096
 
@@ -56,8 +60,11 @@ def list_files(folder: str) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, LISTING)
 
 
-def read_pieces(ranges: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """For each range, the whole lines that begin from `start` to before `stop`, or why they cannot be had."""
+def read_pieces(ranges: Iterator[pa.RecordBatch], folder: str, width: int | None = None) -> Iterator[pa.RecordBatch]:
+    """For each range, the whole lines that begin from `start` to before `stop`, or why they cannot be had.
+
+    With a `width`, a long piece that `regular_records` can split comes as `records` instead of `content`.
+    """
     file_system, path = file_system_of(folder)
     pieces, held = [], 0
     for piece in (row for batch in ranges for row in batch.to_pylist()):
@@ -68,14 +75,47 @@ def read_pieces(ranges: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Re
         except Exception as error:
             piece["failure"] = NOT_FOUND if isinstance(error, FileNotFoundError) else NOT_PROCESSED
             piece["read_error"] = f"{type(error).__name__}: {error}"
+        content = piece.get("content", b"")
+        records = regular_records(content, width) if width and len(content) >= MIN_BYTES_TO_SPLIT else None
+        if records is not None:
+            batch = pa.RecordBatch.from_pylist([piece | {"content": b""}], PIECES)
+            nested = pa.ListArray.from_arrays([0, len(records)], records)
+            yield batch.set_column(PIECES.get_field_index("records"), "records", nested)
+            continue
         pieces.append(piece)
-        held += len(piece.get("content", b""))
+        held += len(content)
         if held >= BYTES_PER_BATCH or len(pieces) >= FILES_PER_BATCH:
             yield pa.RecordBatch.from_pylist(pieces, PIECES)
             pieces, held = [], 0
     yield pa.RecordBatch.from_pylist(pieces, PIECES)
 
 
+def regular_records(content: bytes, width: int) -> pa.ListArray | None:
+    """The fields of each record, as `csv_text` would split them but much faster; None if the text is irregular.
+
+    Regular text is UTF-8 without NUL or a lone CR, closes its quotes, and has `width` fields in every record.
+    """
+    if b"\0" in content or content.count(b"\r") != content.count(b"\r\n"):
+        return None
+    names = [str(number) for number in range(width)]
+    # Arrow would drop a byte order mark at the very start. An unclosed quote swallows the added last record.
+    framed = b"\n" + content + b"\n" + b",".join([b"end"] * width)
+    try:
+        table = csv.read_csv(
+            pa.BufferReader(framed),
+            csv.ReadOptions(column_names=names, use_threads=False, block_size=len(framed) + 1),
+            csv.ParseOptions(newlines_in_values=True),
+            csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+        )
+    except pa.ArrowInvalid:
+        return None
+    if table.columns[-1][-1].as_py() != "end":
+        return None
+    by_column = pa.concat_arrays([chunk for column in table.columns for chunk in column.chunks])
+    by_record = by_column.take(np.arange(len(by_column)).reshape(width, -1).T[:-1].ravel())
+    return pa.ListArray.from_arrays(np.arange(0, len(by_record) + 1, width, dtype=np.int32), by_record)
+
+
 def move_files(
     outcomes: Iterator[pa.RecordBatch], folder: str, destinations: Mapping[str, str]
 ) -> Iterator[pa.RecordBatch]:

@@ -50,10 +50,10 @@ class Inbox:
         self.spark.dataSource.register(source)
         return self.spark.readStream.format(source.name()).option("inbox", self.location).load()
 
-    def read(self, ranges: DataFrame, tasks: int) -> DataFrame:
+    def read(self, ranges: DataFrame, tasks: int, width: int | None = None) -> DataFrame:
         """`file_access.PIECES` for byte ranges given by `file_name`, `start` and `stop`, which is null at the end."""
         spread = ranges.select("file_name", "start", "stop").repartition(tasks)
-        read = partial(file_access.read_pieces, folder=self.location)
+        read = partial(file_access.read_pieces, folder=self.location, width=width)
         return spread.mapInArrow(read, from_arrow_schema(file_access.PIECES))
 
     def route(self, outcomes: DataFrame) -> None:

@@ -1,9 +1,10 @@
 """Reading sales files of any size and number, each judged by itself and bound by its own header.
 
-Files are cut at line ends into pieces, and the same expressions split every piece into records. A file of one
-piece is judged and numbered where it is read. For a longer one, the summaries of its pieces are combined. If a
-cut turns out to lie inside a quoted field, that file's cuts are moved to the ends of records and it is read
-again. So the result never depends on the size of a file, nor on the files beside it.
+Files are cut at line ends into pieces. Arrow splits the regular pieces into records, and column expressions split
+the others by the same rules. A file of one piece is judged and numbered where it is read. For a longer one, the
+summaries of its pieces are combined. If a cut turns out to lie inside a quoted field, that file's cuts are moved
+to the ends of records and it is read again. So the result never depends on the size of a file, nor on the files
+beside it.
 """
 
 from __future__ import annotations
@@ -50,13 +51,13 @@ def read_files(inbox: Inbox, listing: DataFrame, scratch: str | None = None) ->
     cores = inbox.spark.sparkContext.defaultParallelism
     tasks = max(1, min(cores, pieces), all_bytes // BYTES_PER_TASK, pieces // PIECES_PER_TASK)
 
-    records = materialize(_records(inbox.read(ranges, tasks)), scratch)
+    records = materialize(_records(inbox.read(ranges, tasks, len(SALES_COLUMNS))), scratch)
     if not cuts:
         return _whole_files(records)
     cut_in_quotes = _summaries(records).where("unclosed AND stop IS NOT NULL")
     if not cut_in_quotes.isEmpty():
         moved = materialize(_realigned(inbox.read(ranges.join(cut_in_quotes, "file_name", "semi"), tasks)), scratch)
-        again = materialize(_records(inbox.read(moved, tasks)), scratch)
+        again = materialize(_records(inbox.read(moved, tasks, len(SALES_COLUMNS))), scratch)
         records = records.join(moved, "file_name", "anti").unionByName(again)
     return _whole_files(records).union(_cut_files(records, scratch))
 
@@ -70,7 +71,7 @@ def _records(pieces: DataFrame) -> DataFrame:
     wanted = f"if({_WHOLE_FILE}, outcome = '{OK}', has_layout)"
     return (
         pieces.withColumn("decodable", F.is_valid_utf8(text))
-        .withColumn("records", F.when(F.col("decodable"), fields).otherwise(F.array()))
+        .withColumn("records", F.coalesce("records", F.when(F.col("decodable"), fields), F.array()))
         .withColumn("layout", F.when(quotes_close(header), header_layout(split_fields(header))))
         .select("file_name", "start", "stop", "records", "layout", summary.alias("summary"))
         .select("*", "summary.*")
