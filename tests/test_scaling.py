@@ -20,6 +20,8 @@ from tillhouse.operators import partitions
 from tillhouse.plans import star_load
 from tillhouse.sources import file_access, sales_files
 from tillhouse.sources.inbox import Inbox
+from tillhouse.sources.store import Store
+from tillhouse.streaming.files import stream_sales_files
 from tillhouse.tables import SALES, SALES_COLUMNS, STAGING
 
 
@@ -125,3 +127,17 @@ def test_a_file_may_mix_regular_and_irregular_pieces(spark, tmp_path, monkeypatc
     inbox = Inbox(spark, fill_inbox(tmp_path, {"raw_sales.csv": content}))
     read = tuples_of(sales_files.read_files(inbox, inbox.files()).lines, "line_id", *SALES_COLUMNS)
     assert [row[1:] for row in read] == [*(tuple(row.values()) for row in lines), ("short", "record", *[None] * 10)]
+
+
+def test_a_stream_stages_lines_unsorted_and_leaves_the_session_as_it_was(spark, tmp_path, monkeypatch):
+    setting, open_files, write_split = "spark.sql.maxConcurrentOutputFileWriters", {}, Store.write_split
+
+    def record(store, table, rows, *arguments, **options):
+        open_files[table.name] = int(rows.sparkSession.conf.get(setting))
+        return write_split(store, table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Store, "write_split", record)
+    inbox = fill_inbox(tmp_path / "inbox", {"raw_sales.csv": [line("a", price="free")]})
+    stream_sales_files(spark, inbox, str(tmp_path / "warehouse")).awaitTermination()
+    assert open_files[STAGING.name] > 1
+    assert spark.conf.get(setting, None) is None

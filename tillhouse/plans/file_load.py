@@ -36,7 +36,7 @@ from tillhouse.plans.star_load import (
     PreparedLoad,
     create_warehouse,
 )
-from tillhouse.session import run_together
+from tillhouse.session import default_setting, run_together
 from tillhouse.sources.folders import Folder, materialize
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.sales_csv import Delivery
@@ -59,6 +59,8 @@ from tillhouse.tables import (
 log = logging.getLogger(__name__)
 
 CONSTRAINT = "constraint"
+# A task writes to this many staging folders side by side. Only if it meets more does Spark sort its lines.
+OPEN_STAGING_FILES = 24
 
 _LISTING = Table("listing", "id bigint, file_name string, batch_no bigint, size bigint, modified_at timestamp_ntz")
 # Ledger rows that this library wrote also say which delivery of the file they are about.
@@ -300,7 +302,8 @@ class _Group:
         judged = judge_lines(delivery.lines, self.options.missing_markers, self.options.timestamp_formats, scratch)
         judged = judged.withColumns({"raw_id": F.col("line_id"), "batch_no": lookup(self.batches, "file_name")})
         label = F.expr("if(rejection_reason IS NULL, cast(batch_no AS string), 'rejected')")
-        return self.store.write_split(_STAGED_LINES, judged, label)
+        with default_setting(self.store.spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_STAGING_FILES)):
+            return self.store.write_split(_STAGED_LINES, judged, label)
 
     def _gate(self, files: DataFrame, lines: DataFrame) -> list[_File]:
         """The files in load order, with what reading, cleaning and the quality gate say of each."""
