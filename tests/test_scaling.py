@@ -18,6 +18,7 @@ from tillhouse.analytics.star import star_sales
 from tillhouse.models import recommendations
 from tillhouse.operators import partitions
 from tillhouse.plans import star_load
+from tillhouse.plans.file_load import LoadOptions, load_files
 from tillhouse.sources import file_access, sales_files
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.store import Store
@@ -141,3 +142,11 @@ def test_a_stream_stages_lines_unsorted_and_leaves_the_session_as_it_was(spark,
     stream_sales_files(spark, inbox, str(tmp_path / "warehouse")).awaitTermination()
     assert open_files[STAGING.name] > 1
     assert spark.conf.get(setting, None) is None
+
+
+def test_a_late_file_does_not_split_a_load_that_quarantines(spark, tmp_path, written):
+    days = ["20250110", "20250105", "20250120"]
+    inbox = fill_inbox(tmp_path / "inbox", {f"raw_sales_{no}.csv": [line(day, day)] for no, day in enumerate(days)})
+    loads = load_files(spark, inbox, str(tmp_path / "warehouse"), LoadOptions("quarantine"))
+    assert tuples_of(loads, "id", "sales_added", "rows_no_version") == [(1, 1, 0), (2, 0, 1), (3, 1, 0)]
+    assert sum("sale_id" in rows.columns for rows in written) == 1

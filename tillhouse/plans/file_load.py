@@ -4,7 +4,7 @@ Every file is its own batch and its own commit, and sees what the files before i
 not done file by file, though. A group of files is read, cleaned and gated at once, and the stored fact
 is scanned once for the whole group. The merges are then worked out for all accepted files in one plan,
 which has to be repeated for the files behind one that breaks a constraint. To make that rare, bad amounts are
-found beforehand, and a plan ends with a late file.
+found beforehand, and a plan ends with a late file. A load that quarantines refuses none, so it needs one plan.
 """
 
 from __future__ import annotations
@@ -263,8 +263,9 @@ class _Group:
             self._refuse_bad_amounts()
 
     def settle(self, files: list[_File]) -> int:
-        """Commit files up to and including the first that is late or breaks a constraint; return how many."""
-        files = _through_first_late(files)
+        """Commit files up to and including the first that is refused, or likely to be; return how many."""
+        if self.options.on_violation == "fail":
+            files = _through_first_late(files)
         merging = [file for file in files if file.status == SUCCESS and file.rows_staged]
         if not merging:
             self._commit(files, None)
