@@ -150,3 +150,14 @@ def test_a_late_file_does_not_split_a_load_that_quarantines(spark, tmp_path, wri
     loads = load_files(spark, inbox, str(tmp_path / "warehouse"), LoadOptions("quarantine"))
     assert tuples_of(loads, "id", "sales_added", "rows_no_version") == [(1, 1, 0), (2, 0, 1), (3, 1, 0)]
     assert sum("sale_id" in rows.columns for rows in written) == 1
+
+
+def test_files_are_read_in_full_waves_and_judged_without_a_scan_of_their_lines(spark, tmp_path, monkeypatch, written):
+    cores, content = spark.sparkContext.defaultParallelism, csv_bytes([line(f"t{number}") for number in range(500)])
+    monkeypatch.setattr(sales_files, "PIECE_BYTES", 500)
+    monkeypatch.setattr(sales_files, "BYTES_PER_TASK", len(content) // (cores + 1))
+    inbox = Inbox(spark, fill_inbox(tmp_path, {"raw_sales.csv": content}))
+    findings = sales_files.read_files(inbox, inbox.files()).findings
+    assert any(f"RoundRobinPartitioning({2 * cores})" in plan_of(rows) for rows in written)
+    assert "place#" not in plan_of(findings)
+    assert tuples_of(findings, "outcome", "data_rows") == [("ok", 500)]

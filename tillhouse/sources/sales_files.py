@@ -50,16 +50,22 @@ def read_files(inbox: Inbox, listing: DataFrame, scratch: str | None = None) ->
     pieces, cuts, all_bytes = ranges.agg(F.count("*"), F.count("stop"), or_zero(F.sum(length))).first()
     cores = inbox.spark.sparkContext.defaultParallelism
     tasks = max(1, min(cores, pieces), all_bytes // BYTES_PER_TASK, pieces // PIECES_PER_TASK)
+    if tasks > cores:
+        # The tasks take equally long, so a last wave that is not full would leave cores idle.
+        tasks += -tasks % cores
 
     records = materialize(_records(inbox.read(ranges, tasks, len(SALES_COLUMNS))), scratch)
     if not cuts:
-        return _whole_files(records)
-    cut_in_quotes = _summaries(records).where("unclosed AND stop IS NOT NULL")
+        return _whole_files(records, _summaries(records))
+    # Written down, so that Spark sees how few they are and numbers the lines where they lie.
+    summaries = materialize(_summaries(records), scratch)
+    cut_in_quotes = summaries.where("unclosed AND stop IS NOT NULL")
     if not cut_in_quotes.isEmpty():
         moved = materialize(_realigned(inbox.read(ranges.join(cut_in_quotes, "file_name", "semi"), tasks)), scratch)
         again = materialize(_records(inbox.read(moved, tasks, len(SALES_COLUMNS))), scratch)
         records = records.join(moved, "file_name", "anti").unionByName(again)
-    return _whole_files(records).union(_cut_files(records, scratch))
+        summaries = materialize(_summaries(records), scratch)
+    return _whole_files(records, summaries).union(_cut_files(records, summaries))
 
 
 def _records(pieces: DataFrame) -> DataFrame:
@@ -90,16 +96,14 @@ def _findings(files: DataFrame) -> DataFrame:
     return files.withColumn("outcome", file_outcome()).selectExpr("file_name", "outcome", data_rows, "read_error")
 
 
-def _whole_files(records: DataFrame) -> Delivery:
+def _whole_files(records: DataFrame, summaries: DataFrame) -> Delivery:
     records = records.where(_WHOLE_FILE)
     lines = records.where("place > 1").selectExpr("file_name", "bigint(place - 1) AS line_id", *SALES_COLUMNS)
-    return Delivery(_findings(_summaries(records)), lines)
+    return Delivery(_findings(summaries.where(_WHOLE_FILE)), lines)
 
 
-def _cut_files(records: DataFrame, scratch: str | None) -> Delivery:
-    """The summaries are written down, so that Spark sees how few they are and numbers the lines where they lie."""
-    records = records.where(f"NOT {_WHOLE_FILE}")
-    pieces = materialize(_summaries(records), scratch)
+def _cut_files(records: DataFrame, summaries: DataFrame) -> Delivery:
+    records, pieces = records.where(f"NOT {_WHOLE_FILE}"), summaries.where(f"NOT {_WHOLE_FILE}")
     totals = (F.expr(of_file).alias(name) for name, (_, of_file) in _FIGURES.items())
     findings = _findings(pieces.groupBy("file_name").agg(*totals))
     readable = pieces.join(findings.where(F.col("outcome") == OK), "file_name", "semi")
