@@ -17,6 +17,7 @@ from tillhouse.analytics.revenue import revenue_cube
 from tillhouse.analytics.star import star_sales
 from tillhouse.models import recommendations
 from tillhouse.operators import partitions
+from tillhouse.operators.facts import candidate_sales
 from tillhouse.plans import star_load
 from tillhouse.plans.file_load import LoadOptions, load_files
 from tillhouse.sources import file_access, sales_files
@@ -161,3 +162,21 @@ def test_files_are_read_in_full_waves_and_judged_without_a_scan_of_their_lines(s
     assert any(f"RoundRobinPartitioning({2 * cores})" in plan_of(rows) for rows in written)
     assert "place#" not in plan_of(findings)
     assert tuples_of(findings, "outcome", "data_rows") == [("ok", 500)]
+
+
+@pytest.mark.parametrize("all_or_nothing", [True, False])
+def test_known_transactions_cost_the_sales_no_shuffle_of_their_own(spark, configure, all_or_nothing):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    bound = spark.range(4).selectExpr(
+        "id AS raw_id",
+        "string(id div 2) AS transaction_id",
+        "id % 2 = 0 AS superseded",
+        "'a.csv' AS file_name",
+        "DATE '2025-01-10' AS transaction_date",
+        *(f"1 AS {name}" for name in ("batch_no", "price", "quantity", "customer_sk", "product_sk")),
+        *(f"1 AS {name}_matches" for name in ("customer", "product")),
+    )
+    sales = candidate_sales(bound, spark.range(1, 5).selectExpr("string(id) AS transaction_id"), 0, all_or_nothing)
+    assert plan_of(sales).count("Exchange") == 1
+    outcomes = ["duplicate", "loaded", "duplicate", "already_loaded"]
+    assert tuples_of(sales, "raw_id", "outcome") == list(enumerate(outcomes))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import LARGEST_AMOUNT, ONE_CENT
-from tillhouse.operators.joins import attach
 from tillhouse.operators.keys import LANE, with_surrogate_keys
 from tillhouse.tables import TRACED_SALES
 
@@ -27,7 +26,6 @@ HAS_BAD_AMOUNT = f"price * quantity NOT BETWEEN {ONE_CENT} AND {LARGEST_AMOUNT}"
 _OUTCOME_ON_ITS_OWN = f"""
     CASE
         WHEN superseded THEN '{DUPLICATE}'
-        WHEN is_known THEN '{ALREADY_LOADED}'
         WHEN {HAS_BAD_AMOUNT} THEN '{BAD_AMOUNT}'
         WHEN customer_sk IS NULL OR product_sk IS NULL THEN '{NO_VERSION}'
         WHEN customer_matches > 1 OR product_matches > 1 THEN '{MANY_VERSIONS}'
@@ -47,7 +45,7 @@ def candidate_sales(bound: DataFrame, known: DataFrame, last_sale_id: int, all_o
     A transaction is loaded once: not if its id is among the distinct `known` ones, nor if an earlier batch
     loads it. Batches that are `all_or_nothing` load every new transaction that they hold, if they count.
     """
-    rows = attach(bound, known.withColumn("is_known", F.lit(True)), ["transaction_id"]).selectExpr(
+    rows = bound.selectExpr(
         "transaction_id",
         "customer_sk",
         "product_sk",
@@ -59,6 +57,9 @@ def candidate_sales(bound: DataFrame, known: DataFrame, last_sale_id: int, all_o
         "raw_id",
         f"{_OUTCOME_ON_ITS_OWN} AS outcome",
     )
+    # Known ids count as loaded before the first batch, so the shuffle that hands out the keys finds them too.
+    loaded_before = known.selectExpr("transaction_id", f"'{LOADED}' AS outcome", "true AS is_known")
+    rows = rows.unionByName(loaded_before, allowMissingColumns=True)
     outcome, transaction = F.col("outcome"), F.col("transaction_id")
     # Duplicates are spread over all lanes, which leaves a transaction one row per batch in its own.
     spread_by = [transaction, F.when(outcome == DUPLICATE, F.col("raw_id"))]
@@ -69,4 +70,5 @@ def candidate_sales(bound: DataFrame, known: DataFrame, last_sale_id: int, all_o
     earlier = Window.partitionBy(LANE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     taken = F.last(F.when(takes_it, transaction), ignorenulls=True).over(earlier) == transaction
     outcome = F.when(taken & (outcome != DUPLICATE), ALREADY_LOADED).otherwise(outcome)
-    return CANDIDATE_SALES.conform(rows.withColumns({"outcome": outcome, "loaded_at": F.localtimestamp()}))
+    judged = rows.withColumns({"outcome": outcome, "loaded_at": F.localtimestamp()})
+    return CANDIDATE_SALES.conform(judged.where("is_known IS NULL"))
