@@ -180,3 +180,9 @@ def test_known_transactions_cost_the_sales_no_shuffle_of_their_own(spark, config
     assert plan_of(sales).count("Exchange") == 1
     outcomes = ["duplicate", "loaded", "duplicate", "already_loaded"]
     assert tuples_of(sales, "raw_id", "outcome") == list(enumerate(outcomes))
+
+
+def test_stored_ids_take_much_less_room_than_their_text(spark, tmp_path):
+    rows = [staged(key, transaction_id=sha256(str(key).encode()).hexdigest()) for key in range(5000)]
+    Store(spark, str(tmp_path)).write(STAGING, STAGING.of(spark, rows))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 0.7 * 64 * len(rows)

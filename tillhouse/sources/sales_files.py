@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.csv_text import first_record, quotes_close, split_fields, split_records
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.text import is_sales_file
-from tillhouse.sources.folders import materialize
+from tillhouse.sources.folders import DENSE_PARQUET, materialize
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.sales_csv import OK, Delivery, file_outcome, header_layout
 from tillhouse.tables import SALES_COLUMNS
@@ -54,7 +54,7 @@ def read_files(inbox: Inbox, listing: DataFrame, scratch: str | None = None) ->
         # The tasks take equally long, so a last wave that is not full would leave cores idle.
         tasks += -tasks % cores
 
-    records = materialize(_records(inbox.read(ranges, tasks, len(SALES_COLUMNS))), scratch)
+    records = materialize(_records(inbox.read(ranges, tasks, len(SALES_COLUMNS))), scratch, **DENSE_PARQUET)
     if not cuts:
         return _whole_files(records, _summaries(records))
     # Written down, so that Spark sees how few they are and numbers the lines where they lie.
@@ -62,7 +62,7 @@ def read_files(inbox: Inbox, listing: DataFrame, scratch: str | None = None) ->
     cut_in_quotes = summaries.where("unclosed AND stop IS NOT NULL")
     if not cut_in_quotes.isEmpty():
         moved = materialize(_realigned(inbox.read(ranges.join(cut_in_quotes, "file_name", "semi"), tasks)), scratch)
-        again = materialize(_records(inbox.read(moved, tasks, len(SALES_COLUMNS))), scratch)
+        again = materialize(_records(inbox.read(moved, tasks, len(SALES_COLUMNS))), scratch, **DENSE_PARQUET)
         records = records.join(moved, "file_name", "anti").unionByName(again)
         summaries = materialize(_summaries(records), scratch)
     return _whole_files(records, summaries).union(_cut_files(records, summaries))
