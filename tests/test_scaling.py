@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests import serial_model
-from tests.building import csv_bytes, fill_inbox, line, staged
+from tests.building import csv_bytes, customer, fill_inbox, line, product, sale, staged, write_tables
 from tests.comparing import tuples_of
 from tillhouse.analytics.revenue import revenue_cube
 from tillhouse.analytics.star import star_sales
 from tillhouse.models import recommendations
-from tillhouse.operators import partitions
+from tillhouse.operators import joins, partitions
 from tillhouse.operators.facts import candidate_sales
 from tillhouse.plans import star_load
 from tillhouse.plans.file_load import LoadOptions, load_files
@@ -24,7 +24,7 @@ from tillhouse.sources import file_access, sales_files
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.store import Store
 from tillhouse.streaming.files import stream_sales_files
-from tillhouse.tables import SALES, SALES_COLUMNS, STAGING
+from tillhouse.tables import CUSTOMERS, PRODUCTS, SALES, SALES_COLUMNS, STAGING
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -186,3 +186,18 @@ def test_stored_ids_take_much_less_room_than_their_text(spark, tmp_path):
     rows = [staged(key, transaction_id=sha256(str(key).encode()).hexdigest()) for key in range(5000)]
     Store(spark, str(tmp_path)).write(STAGING, STAGING.of(spark, rows))
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 0.7 * 64 * len(rows)
+
+
+@pytest.mark.parametrize("hashed_rows", [0, 1000], ids=["sorted", "hashed"])
+def test_a_large_delivery_is_not_broadcast_however_well_it_compresses(
+    spark, tmp_path, monkeypatch, written, hashed_rows
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
+    monkeypatch.setattr(joins, "MAX_HASHED_ROWS_PER_TASK", hashed_rows)
+    warehouse = write_tables(tmp_path / "star", {SALES: [sale(1)], CUSTOMERS: [customer(1)], PRODUCTS: [product(1)]})
+    lines = [line(f"s{key}", customer_id=f"c{key}", product_id=f"p{key}") for key in range(10)]
+    loads = load_files(spark, fill_inbox(tmp_path / "inbox", {"raw_sales.csv": lines}), warehouse)
+    assert tuples_of(loads, "sales_added", "rows_skipped", "customer_versions_added") == [(9, 1, 9)]
+    marks = {"run", "sale_id"}
+    joined = [plan_of(rows) for rows in written if rows.columns == ["transaction_id"] or marks & set(rows.columns)]
+    assert len(joined) == 4 and not any("Broadcast" in plan for plan in joined)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import literal, quoted
 
+MAX_BROADCAST_ROWS = 100_000
+MAX_HASHED_ROWS_PER_TASK = 1_000_000
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` with an aggregated summary in a way that lets Spark split hot keys.
@@ -23,6 +26,18 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.withColumnsRenamed(other), F.expr(same), how).drop(*other.values())
 
 
+def join_side(rows: DataFrame, row_count: int) -> DataFrame:
+    """Keep a side of a join that has about `row_count` rows from being broadcast, unless they are few.
+
+    Spark goes by compressed size, and so passes millions of rows through the application's own process.
+    A shuffled side is hashed, which spares both sides a sort, as long as each task's share fits in memory.
+    """
+    if row_count <= MAX_BROADCAST_ROWS:
+        return rows
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("shuffle_hash" if row_count <= tasks * MAX_HASHED_ROWS_PER_TASK else "merge")
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """An aggregate over all of `rows`, as a scalar subquery for use in any other DataFrame."""
     return rows.agg(aggregate).scalar()

@@ -37,7 +37,7 @@ from tillhouse.operators.history import (
     with_closings,
     with_corrections,
 )
-from tillhouse.operators.joins import attach, lookup
+from tillhouse.operators.joins import attach, join_side, lookup
 from tillhouse.session import run_together
 from tillhouse.sources.folders import Folder, materialize, scratch_scope
 from tillhouse.sources.store import Store, Transaction
@@ -180,17 +180,20 @@ class PreparedLoad:
         if not dimension.overwritten:
             # Closed versions that ended before the earliest sale can neither change nor match.
             stored = stored.where(f"is_current OR end_date IS NULL OR end_date > DATE '{min(first_days.values())}'")
-        closings, written = with_corrections(dimension, with_closings(dimension, stored, runs)), Observation()
-        closings = materialize(closings.observe(written, last_change_day().alias("settled")), scratch)
+        run_count, written = runs.count(), Observation()
+        closings = with_corrections(dimension, with_closings(dimension, stored, join_side(runs, run_count)))
+        figures = last_change_day().alias("settled"), F.count("*").alias("row_count")
+        closings = materialize(closings.observe(written, *figures), scratch)
         forms = version_forms(dimension, runs, closings)
         changes = table.changes.conform(forms.where("seen_from IS NOT NULL").withColumnRenamed("seen_from", "revision"))
         if dimension.overwritten:
             corrected = closings.where("corrected AND closed_in IS NULL").selectExpr("*", "run.opened_in AS revision")
             changes = changes.union(table.changes.conform(corrected))
+        versions = join_side(forms, run_count + written.get["row_count"])
         log, (lookup_day, matches) = run_together(
             self._store.spark,
             lambda: self._write_by_batch(table.changes, changes, F.col("revision")),
-            lambda: self._match(dimension, forms, written.get["settled"] or date.min, scratch),
+            lambda: self._match(dimension, versions, written.get["settled"] or date.min, scratch),
         )
         return _Merge(dimension, last_key, log, lookup_day, matches)
 
@@ -205,7 +208,8 @@ class PreparedLoad:
         _, *last_changes = accumulate(first_days.values(), max, initial=settled)
         day = F.least("transaction_date", lookup(dict(zip(first_days, last_changes)), "batch_no"))
         rows = self._batches.rows.withColumn("lookup_day", day)
-        return day, materialize(valid_versions(rows, dimension, forms, "lookup_day", "batch_no"), scratch)
+        matches = materialize(valid_versions(rows, dimension, forms, "lookup_day", "batch_no"), scratch)
+        return day, join_side(matches, matches.count())
 
     def _write_by_batch(self, table: Table, rows: DataFrame, label: Column) -> dict[str, str]:
         return self._store.write_split(table, rows, label, gather=len(self._batches.first_days) > 1)
