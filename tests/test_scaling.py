@@ -107,7 +107,7 @@ def test_a_few_violations_are_picked_out_without_shuffling_their_batch(spark, mo
 def test_regular_text_is_split_by_arrow_exactly_as_by_the_serial_reader():
     dice, split = random.Random(3), 0
     # Cells with the characters that matter to a CSV reader, some of them broken, made up for this test.
-    sound = ["", "a", "end", "NULL", " é ", "﻿", "\\", 'a"b', '""', '"a,b"', '"a""b"', '"a\r\n\nb"', '"a" b"c']
+    sound = ["", "a", "end", "NULL", " é ", "\ufeff", "\\", 'a"b', '""', '"a,b"', '"a""b"', '"a\r\n\nb"', '"a" b"c']
     broken = ['"', '"a', "\r", "a\rb", "\0", ",", "\n", "\udcff"]
     for _ in range(2000):
         cells = (dice.choices(sound * 15 + broken, k=12) for _ in range(dice.randrange(4)))
@@ -201,3 +201,13 @@ def test_a_large_delivery_is_not_broadcast_however_well_it_compresses(
     marks = {"run", "sale_id"}
     joined = [plan_of(rows) for rows in written if rows.columns == ["transaction_id"] or marks & set(rows.columns)]
     assert len(joined) == 4 and not any("Broadcast" in plan for plan in joined)
+
+
+def test_a_first_load_stages_a_long_file_without_shuffling_its_lines(spark, tmp_path, monkeypatch, configure, written):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    monkeypatch.setattr(sales_files, "PIECE_BYTES", 2 << 20)
+    lines = [line(sha256(str(number).encode()).hexdigest()[:50]) for number in range(30_000)]
+    loads = load_files(spark, fill_inbox(tmp_path / "inbox", {"raw_sales.csv": lines}), str(tmp_path / "warehouse"))
+    assert tuples_of(loads, "sales_added", "customer_versions_added") == [(len(lines), 1)]
+    (staging,) = (rows for rows in written if "received" in rows.columns)
+    assert "SortMergeJoin" not in plan_of(staging)
