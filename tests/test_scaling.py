@@ -16,7 +16,7 @@ from tests.comparing import tuples_of
 from tillhouse.analytics.revenue import revenue_cube
 from tillhouse.analytics.star import star_sales
 from tillhouse.models import recommendations
-from tillhouse.operators import joins, partitions
+from tillhouse.operators import cleaning, joins, partitions
 from tillhouse.operators.facts import candidate_sales
 from tillhouse.plans import star_load
 from tillhouse.plans.file_load import LoadOptions, load_files
@@ -211,3 +211,24 @@ def test_a_first_load_stages_a_long_file_without_shuffling_its_lines(spark, tmp_
     assert tuples_of(loads, "sales_added", "customer_versions_added") == [(len(lines), 1)]
     (staging,) = (rows for rows in written if "received" in rows.columns)
     assert "SortMergeJoin" not in plan_of(staging)
+
+
+def test_lines_are_staged_without_a_shuffle_however_many_ids_repeat(spark, tmp_path, configure, written):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    lines = [line(sha256(str(number).encode()).hexdigest()[:20]) for number in range(21_000)]
+    inbox = fill_inbox(tmp_path / "inbox", {"raw_sales.csv": lines + [cells | {"quantity": "0"} for cells in lines]})
+    loads = load_files(spark, inbox, str(tmp_path / "warehouse"))
+    assert tuples_of(loads, "rows_read", "rows_rejected", "failed_at") == [(42_000, 21_000, "gate")]
+    (staging,) = (rows for rows in written if "received" in rows.columns)
+    assert "SortMergeJoin" not in plan_of(staging)
+
+
+@pytest.mark.parametrize("keys, bitmaps", [(10_000, 0), (0, 100), (0, 0)], ids=["keys", "bitmaps", "shuffle"])
+def test_every_way_of_marking_copies_spares_just_the_last(spark, monkeypatch, keys, bitmaps):
+    monkeypatch.setattr(cleaning, "MAX_BROADCAST_KEYS", keys)
+    monkeypatch.setattr(cleaning, "MAX_BROADCAST_BITMAPS", bitmaps)
+    values = ["nullif(id % 3, 0) AS file", "id div 3 - 5000 AS place", "nullif(hash(id) % 2000, 0) AS key"]
+    rows = spark.range(30_000).selectExpr(*values)
+    expected = rows.selectExpr("*", "place < max(place) OVER (PARTITION BY key, file)")
+    marked = cleaning.mark_superseded(rows, ["key", "file"], "place", numbered_in="file")
+    assert tuples_of(marked) == tuples_of(expected)

@@ -24,6 +24,10 @@ from tillhouse.tables import SALE, SALES_COLUMNS, Table
 DUPLICATE_REASON = "duplicated transaction_id"
 BAD_CELL_REASON = 'empty or wrong data in "{column}" column'
 
+# At most this many repeated keys are broadcast, or this many bitmaps, each of which stands for 4,096 rows.
+MAX_BROADCAST_KEYS = 20_000
+MAX_BROADCAST_BITMAPS = 100_000
+
 _TYPED_COLUMNS = [name for name, kind in SALE.types.items() if kind != "string"]
 _RECEIVED = "struct<" + ",".join(f"{name}:string" for name in _TYPED_COLUMNS) + ">"
 JUDGED_LINES = Table(
@@ -32,17 +36,32 @@ JUDGED_LINES = Table(
 )
 
 
-def mark_superseded(rows: DataFrame, same: Sequence[str], position: str, scratch: str | None = None) -> DataFrame:
+def mark_superseded(
+    rows: DataFrame, same: Sequence[str], position: str, scratch: str | None = None, numbered_in: str | None = None
+) -> DataFrame:
     """Add `superseded`: whether a row with a higher `position` agrees in `same`, where nulls agree too.
 
     The last copy is found by an aggregate rather than a window, because a broken export may give most
     of its lines one id. The keys that do repeat are written down first: if they turn out to be few, Spark
-    broadcasts them and the rows are not shuffled at all.
+    broadcasts them and the rows are not shuffled at all. `numbered_in` may name a column of `same` within
+    which no position comes twice. The rows then stay in place even if many keys repeat, at one bit for each row.
     """
-    copies = rows.groupBy(*same).agg(F.min(position).alias("first_copy"), F.max(position).alias("last_copy"))
-    repeated = materialize(copies.where("first_copy < last_copy").drop("first_copy"), scratch)
+    ends = F.min(position).alias("first_copy"), F.max(position).alias("last_copy")
+    copies = rows.groupBy(*same).agg(*ends, F.count("*").alias("copies")).where("first_copy < last_copy")
+    repeated = materialize(copies if numbered_in else copies.select(*same, "last_copy"), scratch)
+    last_copies = repeated.select(*same, "last_copy")
+    if numbered_in and repeated.count() <= MAX_BROADCAST_KEYS:
+        last_copies = F.broadcast(last_copies)
+    elif numbered_in:
+        earlier = _earlier_copies(rows, repeated, same, position, scratch)
+        bitmaps = materialize(_bitmaps(earlier, numbered_in, position), scratch)
+        if bitmaps.count() <= MAX_BROADCAST_BITMAPS:
+            block, word, bit = _place_in_bitmap(position)
+            marked = attach(rows.withColumn("block", block), F.broadcast(bitmaps), [numbered_in, "block"])
+            is_set = F.getbit(F.get("words", word), bit).eqNullSafe(1)
+            return marked.withColumn("superseded", is_set).drop("block", "words")
     superseded = F.expr(f"({position} < last_copy) IS TRUE")
-    return attach(rows, repeated, same).withColumn("superseded", superseded).drop("last_copy")
+    return attach(rows, last_copies, same).withColumn("superseded", superseded).drop("last_copy")
 
 
 def judge_lines(
@@ -50,12 +69,14 @@ def judge_lines(
     missing_markers: Sequence[str] = MISSING_MARKERS,
     timestamp_formats: Sequence[str] = (),
     scratch: str | None = None,
+    numbered: bool = False,
 ) -> DataFrame:
     """Parse lines of `file_name`, `line_id` and the twelve text cells, and say which must be dropped.
 
     Of the lines of one file with the same transaction id only the last counts; missing ids are all the
     same id. That line is then dropped if a cell is missing or does not parse, so a bad correction takes
     the earlier copies with it. Dropped lines keep the text of their parsed cells in the struct `received`.
+    Lines are `numbered` if no `line_id` comes twice in a file; saying so spares them a shuffle.
     """
     parsed = {
         "parsed_transaction_date": parse_compact_date(F.col("transaction_date")),
@@ -69,7 +90,7 @@ def judge_lines(
         reason = reason.when(lost, BAD_CELL_REASON.format(column=name))
 
     lines = lines.withColumn("copy_of", present("transaction_id", missing_markers))
-    lines = mark_superseded(lines, ["copy_of", "file_name"], "line_id", scratch)
+    lines = mark_superseded(lines, ["copy_of", "file_name"], "line_id", scratch, "file_name" if numbered else None)
     lines = _computed_once(_computed_once(lines, parsed), {"rejection_reason": reason})
     values = (f"parsed_{name} AS {name}" if name in _TYPED_COLUMNS else name for name in SALES_COLUMNS)
     received = f"if(rejection_reason IS NULL, NULL, struct({', '.join(_TYPED_COLUMNS)})) AS received"
@@ -88,6 +109,34 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     return dropped.selectExpr("line_id", "file_name", *cells, "rejection_reason")
 
 
+def _earlier_copies(
+    rows: DataFrame, repeated: DataFrame, same: Sequence[str], position: str, scratch: str | None
+) -> DataFrame:
+    """The keys and positions of all copies but the last. Only keys with more than two need a look at the rows."""
+    many = attach(rows.select(*same, position), materialize(repeated.where("copies > 2"), scratch), same, "inner")
+    between = many.where(f"first_copy < {position} AND {position} < last_copy")
+    return between.select(*same, position).union(repeated.select(*same, "first_copy"))
+
+
+def _bitmaps(rows: DataFrame, group: str, position: str) -> DataFrame:
+    """For each group and `block` of positions that has rows, 64 `words` with a bit set for each of those rows."""
+    block, word, bit = _place_in_bitmap(position)
+    return (
+        rows.select(group, block.alias("block"), word.alias("word"), bit.alias("bit"))
+        .groupBy(group, "block", "word")
+        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits"))
+        .groupBy(group, "block")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS bits"))
+        .select(group, "block", F.expr("transform(sequence(0, 63), word -> try_element_at(bits, word)) AS words"))
+    )
+
+
+def _place_in_bitmap(position: str) -> tuple[Column, Column, Column]:
+    """A position's block, its word in that block and its bit in that word."""
+    word, bit = (F.shiftright(position, by).bitwiseAND(63).cast("int") for by in (6, 0))
+    return F.shiftright(position, 12), word, bit
+
+
 def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, for costly expressions that a filter will follow.
 

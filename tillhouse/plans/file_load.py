@@ -300,7 +300,8 @@ class _Group:
 
     def _clean(self, delivery: Delivery, scratch: str) -> dict[str, str]:
         """Write the judged lines: the valid ones to a folder for each batch, the others to one more."""
-        judged = judge_lines(delivery.lines, self.options.missing_markers, self.options.timestamp_formats, scratch)
+        parsing = self.options.missing_markers, self.options.timestamp_formats
+        judged = judge_lines(delivery.lines, *parsing, scratch, numbered=True)
         judged = judged.withColumns({"raw_id": F.col("line_id"), "batch_no": lookup(self.batches, "file_name")})
         label = F.expr("if(rejection_reason IS NULL, cast(batch_no AS string), 'rejected')")
         with default_setting(self.store.spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_STAGING_FILES)):
