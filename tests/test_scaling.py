@@ -232,3 +232,24 @@ def test_every_way_of_marking_copies_spares_just_the_last(spark, monkeypatch, ke
     expected = rows.selectExpr("*", "place < max(place) OVER (PARTITION BY key, file)")
     marked = cleaning.mark_superseded(rows, ["key", "file"], "place", numbered_in="file")
     assert tuples_of(marked) == tuples_of(expected)
+
+
+def test_a_backlog_gets_more_tasks_and_its_sales_are_written_where_they_are_judged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "TEXT_BYTES_PER_TASK", 100)
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        if "sale_id" in writer._df.columns:
+            plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    files = {f"raw_sales_{no}.csv": csv_bytes([line(f"{no}-{key}") for key in range(10)]) for no in range(2)}
+    settings = spark.conf.getAll
+    loads = load_files(spark, fill_inbox(tmp_path / "inbox", files), str(tmp_path / "warehouse"))
+    assert tuples_of(loads, "id", "sales_added") == [(1, 10), (2, 10)]
+    (plan,) = plans
+    assert "REBALANCE" not in plan
+    tasks = int(re.search(r"hashpartitioning\(_lane#\w+, (\d+)\)", plan)[1])
+    assert tasks == sum(map(len, files.values())) // 100 + 1
+    assert spark.conf.getAll == settings

@@ -1,10 +1,19 @@
-"""Sizing the tasks of steps that multiply their rows."""
+"""Sizing the tasks of steps that multiply their rows, or whose rows are far larger in memory than on disk."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.session import default_setting
 
 ROWS_PER_TASK = 500_000
+# A task's share of a delivery: as CSV text, as stored Parquet and as shuffled rows. Each is under a million sales.
+TEXT_BYTES_PER_TASK = 32 << 20
+STORED_BYTES_PER_TASK = 24 << 20
+SHUFFLED_BYTES_PER_TASK = 16 << 20
 
 
 def in_bounded_tasks(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
@@ -15,3 +24,18 @@ def in_bounded_tasks(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(cores, row_count // ROWS_PER_TASK + 1), *keys)
+
+
+@contextmanager
+def tasks_sized_for(spark: SparkSession, text_bytes: int) -> Iterator[None]:
+    """Within a `with` block, have more text make more tasks instead of larger ones, whose sorts would spill.
+
+    Unlike a fixed partitioning, this leaves Spark free to split hot keys. The session's own settings are kept.
+    """
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), text_bytes // TEXT_BYTES_PER_TASK + 1)
+    with (
+        default_setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(tasks)),
+        default_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(SHUFFLED_BYTES_PER_TASK)),
+        default_setting(spark, "spark.sql.files.maxPartitionBytes", str(STORED_BYTES_PER_TASK)),
+    ):
+        yield

@@ -26,6 +26,7 @@ from tillhouse.operators.facts import BAD_AMOUNT, HAS_BAD_AMOUNT, LOADED, MANY_V
 from tillhouse.operators.gate import file_verdicts
 from tillhouse.operators.history import Dimension
 from tillhouse.operators.joins import join_side, lookup
+from tillhouse.operators.partitions import tasks_sized_for
 from tillhouse.operators.quality import GATE_RULES, Rule
 from tillhouse.plans.marts import refresh_marts
 from tillhouse.plans.star_load import (
@@ -178,7 +179,7 @@ def publish_file_records(change: Transaction, folder: str, count: int) -> None:
 
 
 def _load_group(store: Store, inbox: Inbox, files: Sequence[Row], options: LoadOptions) -> None:
-    with Folder.temporary(store.spark) as scratch:
+    with Folder.temporary(store.spark) as scratch, tasks_sized_for(store.spark, sum(file.size for file in files)):
         group = _Group(store, inbox, files, options, scratch)
         pending, reach = group.files, len(files)
         while pending:

@@ -39,7 +39,7 @@ from tillhouse.operators.history import (
 )
 from tillhouse.operators.joins import attach, join_side, lookup
 from tillhouse.session import run_together
-from tillhouse.sources.folders import Folder, materialize, scratch_scope
+from tillhouse.sources.folders import DENSE_PARQUET, Folder, materialize, scratch_scope
 from tillhouse.sources.store import Store, Transaction
 from tillhouse.tables import CUSTOMERS, PRODUCTS, QUARANTINE, SALES, STAGING, WAREHOUSE, Table
 
@@ -50,6 +50,8 @@ OnViolation = Literal["fail", "quarantine"]
 STANDARD_DIMENSIONS = (CUSTOMER, PRODUCT)
 # The numbers of at most this many violating rows are broadcast, which spares their batches a shuffle.
 MAX_BROADCAST_VIOLATIONS = 500_000
+# The sales of up to this many batches are written by the tasks that judge them. More would make files too small.
+MAX_UNGATHERED_BATCHES = 16
 
 
 def create_warehouse(spark: SparkSession, location: str | None = None) -> Store:
@@ -126,7 +128,8 @@ class PreparedLoad:
             bound = reduce(lambda rows, merge: merge.bind(rows), self._merges, batches.rows)
             candidates = candidate_sales(bound, batches.known, self._last_sale_id, on_violation == "fail")
             label = F.expr(f"if(outcome = '{LOADED}', cast(batch_no AS string), 'not_loaded')")
-            self._sales = self._write_by_batch(CANDIDATE_SALES, candidates, label)
+            gather = len(batches.first_days) > MAX_UNGATHERED_BATCHES
+            self._sales = store.write_split(CANDIDATE_SALES, candidates, label, gather)
         self.candidates = store.read_folders(CANDIDATE_SALES, self._sales.values())
         self._tally = self._count()
 
@@ -175,7 +178,7 @@ class PreparedLoad:
         table, first_days = dimension.table, self._batches.first_days
         rows = self._batches.rows.withColumn("batch_start", midnight(lookup(first_days, "batch_no")))
         last_key = self._store.last_key(table)
-        runs = materialize(state_runs(dimension, rows, last_key), scratch)
+        runs = materialize(state_runs(dimension, rows, last_key), scratch, **DENSE_PARQUET)
         stored = self._store.read(table)
         if not dimension.overwritten:
             # Closed versions that ended before the earliest sale can neither change nor match.
@@ -183,7 +186,7 @@ class PreparedLoad:
         run_count, written = runs.count(), Observation()
         closings = with_corrections(dimension, with_closings(dimension, stored, join_side(runs, run_count)))
         figures = last_change_day().alias("settled"), F.count("*").alias("row_count")
-        closings = materialize(closings.observe(written, *figures), scratch)
+        closings = materialize(closings.observe(written, *figures), scratch, **DENSE_PARQUET)
         forms = version_forms(dimension, runs, closings)
         changes = table.changes.conform(forms.where("seen_from IS NOT NULL").withColumnRenamed("seen_from", "revision"))
         if dimension.overwritten:
